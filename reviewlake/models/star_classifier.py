@@ -1,7 +1,7 @@
 """A sentiment classifier that learns from star ratings and labels reviews by their words alone.
 
-It is a naive Bayes model over the presence of words, with negated words kept apart. Training is one
-pass over the texts, and the model is a table with a row per word, so its size has no limit.
+It is a naive Bayes model over word counts, with negated words kept apart. Training is one pass
+over the texts, and the model is a table with a row per word, so its size has no limit.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import text
 from reviewlake.functions.labels import SENTIMENTS, star_class
-from reviewlake.functions.reuse import once
 from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.lexicon import explode_tokens
 from reviewlake.sources.parquet import write_table
 from reviewlake.sources.scratch import materialize
 
@@ -28,8 +28,8 @@ def train_classifier(reviews: DataFrame, model_path: str) -> DataFrame:
     """
     rated = reviews.withColumn("label", star_class("rating")).where(F.col("label").isNotNull())
     counts = (
-        _with_tokens(rated)
-        .select("label", F.explode(_terms()).alias("term"))
+        _terms(rated, "label")
+        .dropna()
         .groupBy("term")
         .agg(*(F.count_if(F.col("label") == label).alias(label) for label in SENTIMENTS))
     )
@@ -50,9 +50,8 @@ def classify(reviews: DataFrame, model: DataFrame, *key: str) -> DataFrame:
     The ``key`` columns must identify a review and are returned with the result. A review without
     any known word is positive, the commonest class, with a confidence of one third.
     """
-    terms = _with_tokens(reviews).select(*key, F.explode_outer(_terms()).alias("term"))
     evidence = (
-        lookup_join(terms, model, "term")
+        lookup_join(_terms(reviews, *key), model, "term")
         .groupBy(*key)
         .agg(*(F.zeroifnull(F.sum(label)).alias(label) for label in SENTIMENTS))
         .withColumn("best", F.greatest(*SENTIMENTS))
@@ -63,16 +62,8 @@ def classify(reviews: DataFrame, model: DataFrame, *key: str) -> DataFrame:
     return evidence.select(*key, predicted.alias("predicted"), confidence.alias("confidence"))
 
 
-def _with_tokens(reviews: DataFrame) -> DataFrame:
-    whole_review = text.plain_apostrophes(F.concat_ws(" ", "title", "text"))
-    return reviews.withColumn("tokens", once(text.tokens(whole_review)))
-
-
-def _terms() -> Column:
-    tokens = F.col("tokens")
-
-    def term(token: Column, position: Column) -> Column:
-        negated = F.concat(F.lit("not "), token)
-        return F.when(text.is_negated(tokens, position), negated).otherwise(token)
-
-    return F.array_distinct(F.transform(tokens, term))
+def _terms(reviews: DataFrame, *kept: str) -> DataFrame:
+    """One row per word of the title and text; a negated word is a ``term`` of its own."""
+    tokens = text.tokens(text.plain_apostrophes(F.concat_ws(" ", "title", "text")))
+    term = F.when(F.col("negated"), F.concat(F.lit("not "), "token")).otherwise(F.col("token"))
+    return explode_tokens(reviews, tokens, *kept).select(*kept, term.alias("term"))

@@ -10,43 +10,47 @@ that matrix, whose size is fixed by ``vocabulary_size``, is factorised locally.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import json
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import text
 from reviewlake.functions.cleaning import event_date, valid_rating
+from reviewlake.functions.reuse import let, once
 from reviewlake.operators.products import totals_by_category
+from reviewlake.sources.scratch import cached
 
 MODEL_SCHEMA = "topic int, word string, weight double"
 NO_TOPIC = 0
 
 MIN_WORD_REVIEWS = 3
+# Correlations of words seen in only this many reviews are largely chance, and count half.
+RARE_WORD_REVIEWS = 50
 # A word whose reviews are rated this many stars off the mean, beyond chance, is an opinion.
 OPINION_STARS = 0.25
-# A theme keeps the words that weigh at least this share of its heaviest.
-MIN_WORD_WEIGHT = 0.3
+# A theme's words must weigh at least this share of a strong theme's heaviest word.
+MIN_WORD_WEIGHT = 0.5
+MIN_THEME_WORDS = 3
 LABEL_WORDS = 6
 
 
-def learn_topics(reviews: DataFrame, topics: int = 10, vocabulary_size: int = 500) -> DataFrame:
+def learn_topics(reviews: DataFrame, topics: int = 12, vocabulary_size: int = 500) -> DataFrame:
     """The words of up to ``topics`` themes, as rows of ``MODEL_SCHEMA``; strongest theme first."""
     halves = _in_halves(reviews)
     vocabulary = _neutral_vocabulary(halves, vocabulary_size)
     rows = []
     if len(vocabulary) > 1:
-        loadings = _factorise(_affinities(halves, vocabulary), min(topics, len(vocabulary)))
-        is_home = loadings == loadings.max(axis=1, keepdims=True)
-        themes = [theme / theme.max() for theme in (loadings * is_home).T if theme.max() > 0]
+        factors = _factorise(_affinities(halves, vocabulary), min(topics, len(vocabulary)))
         rows = [
             (topic, word, float(weight))
-            for topic, theme in enumerate(themes, start=1)
+            for topic, theme in enumerate(_coherent_themes(factors), start=1)
             for word, weight in zip(vocabulary, theme)
-            if weight >= MIN_WORD_WEIGHT
+            if weight > 0
         ]
     return reviews.sparkSession.createDataFrame(rows, MODEL_SCHEMA)
 
@@ -56,31 +60,26 @@ def with_topic(reviews: DataFrame, model: DataFrame) -> DataFrame:
 
     A review with no word of any theme gets ``NO_TOPIC``.
     """
-    themes: dict[int, dict[str, float]] = defaultdict(dict)
-    for topic, word, weight in sorted(model.collect(), key=lambda row: (-row.weight, row.word)):
-        themes[topic][word] = weight
-    telling = [word for theme in themes.values() for word in theme]
-
-    def candidate(score: Column, topic: int, label: str | None) -> Column:
-        return F.struct(
-            score.alias("score"),
-            F.lit(-topic).alias("precedence"),
-            F.lit(label).cast("string").alias("label"),
-        )
+    entries = sorted(model.collect(), key=lambda entry: (-entry.weight, entry.word))
+    table = {entry.word: {"topic": entry.topic, "weight": entry.weight} for entry in entries}
+    by_word = F.from_json(F.lit(json.dumps(table)), "map<string,struct<topic:int,weight:double>>")
+    labels = [
+        ", ".join([entry.word for entry in entries if entry.topic == topic][:LABEL_WORDS]) or None
+        for topic in range(max((entry.topic for entry in entries), default=NO_TOPIC) + 1)
+    ]
 
-    def score(theme: dict[str, float]) -> Column:
-        weights = F.map_from_arrays(F.lit(list(theme)), F.lit(list(theme.values())))
-        return text.sum_of(F.transform("_telling", lambda word: weights[word]))
+    def heaviest_topic(hits: Column) -> Column:
+        def standing(hit: Column) -> Column:
+            same_theme = F.filter(hits, lambda other: other["topic"] == hit["topic"])
+            return F.struct(-text.sum_of(same_theme["weight"]), hit["topic"].alias("topic"))
 
-    candidates = [candidate(F.lit(0.0), NO_TOPIC, None)] + [
-        candidate(score(theme), topic, ", ".join(list(theme)[:LABEL_WORDS]))
-        for topic, theme in themes.items()
-    ]
-    return (
-        reviews.withColumn("_telling", F.filter(text.tokens(_whole_review()), lambda w: w.isin(telling)))
-        .withColumn("_best", F.array_max(F.array(*candidates)))
-        .withColumns({"topic": -F.col("_best.precedence"), "topic_words": F.col("_best.label")})
-        .drop("_telling", "_best")
+        return F.array_min(F.transform(hits, standing))["topic"]
+
+    telling = F.filter(text.tokens(_whole_review()), lambda token: token.isin(list(table)))
+    hits = F.transform(F.array_distinct(telling), lambda word: by_word[word])
+    topic = F.coalesce(let(hits, heaviest_topic), F.lit(NO_TOPIC))
+    return reviews.withColumn("topic", once(topic)).withColumn(
+        "topic_words", F.get(F.lit(labels).cast("array<string>"), "topic")
     )
 
 
@@ -108,7 +107,7 @@ def topic_trends(reviews: DataFrame, products: DataFrame, model: DataFrame) -> D
 
 
 def _whole_review() -> Column:
-    return text.plain_apostrophes(F.concat_ws(".", "title", "text"))
+    return text.plain_apostrophes(F.concat_ws(". ", "title", "text"))
 
 
 def _in_halves(reviews: DataFrame) -> DataFrame:
@@ -117,14 +116,14 @@ def _in_halves(reviews: DataFrame) -> DataFrame:
     def half(parity: int) -> Column:
         return text.tokens(F.array_join(F.filter("sentences", lambda _, i: i % 2 == parity), " "))
 
-    return reviews.withColumn("sentences", text.sentences(_whole_review())).select(
+    return reviews.withColumn("sentences", F.split(_whole_review(), r"[.!?]\s")).select(
         valid_rating().alias("rating"), half(0).alias("even"), half(1).alias("odd")
     )
 
 
-def _neutral_vocabulary(halves: DataFrame, size: int) -> list[str]:
-    """The commonest words that are neither stop words nor tied to high or low ratings."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+def _neutral_vocabulary(halves: DataFrame, size: int) -> dict[str, int]:
+    """The commonest words that are neither stop words nor opinions, with their review counts."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
     lean = F.abs(F.col("word_rating") - halves.agg(F.avg("rating")).scalar())
     words = (
         halves.select("rating", F.explode(F.array_union("even", "odd")).alias("word"))
@@ -132,24 +131,32 @@ def _neutral_vocabulary(halves: DataFrame, size: int) -> list[str]:
         .agg(F.count("*").alias("reviews"), F.avg("rating").alias("word_rating"))
         .where(F.col("reviews") >= MIN_WORD_REVIEWS)
         .where(F.zeroifnull(lean) < OPINION_STARS + 1 / F.sqrt("reviews"))
-        .where((F.length("word") > 2) & ~F.array_contains(stop_words, F.col("word")))
+        .where((F.length("word") > 2) & ~F.col("word").isin(stop_words))
         .orderBy(F.desc("reviews"), "word")
     )
-    return [row.word for row in words.limit(size).collect()]
-
-
-def _affinities(halves: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How much more two words share a review across sentences than review length explains."""
-    for half in ("even", "odd"):
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, half, f"{half}_words", binary=True)
-        halves = encoder.transform(halves)
-    both = VectorAssembler(inputCols=["even_words", "odd_words"], outputCol="both").transform(halves)
-    size = len(vocabulary)
-    across = np.nan_to_num(Correlation.corr(both, "both").first()[0].toArray()[:size, size:])
-    across = (across + across.T) / 2
-    typical = np.maximum(np.median(across, axis=1), 0)
-    from_length = np.outer(typical, typical) / max(np.median(typical), typical.mean(), 1e-12)
-    return np.maximum(across - from_length, 0)
+    return {row.word: row.reviews for row in words.limit(size).collect()}
+
+
+def _affinities(halves: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
+    """The positive correlations between a word in one half of a review and another in the other."""
+    words = list(vocabulary)
+    encoders = [
+        *(
+            CountVectorizerModel.from_vocabulary(words, half, f"{half}_words", binary=True)
+            for half in ("even", "odd")
+        ),
+        VectorAssembler(inputCols=["even_words", "odd_words"], outputCol="both"),
+        # At unit length, a long review that touches on everything counts no more than a short one.
+        Normalizer(inputCol="both", outputCol="scaled"),
+    ]
+    with cached(PipelineModel(encoders).transform(halves).select("scaled")) as vectors:
+        vectors.count()
+        correlations = Correlation.corr(vectors, "scaled").first()[0].toArray()
+    across = np.nan_to_num(correlations[: len(words), len(words) :])
+    np.fill_diagonal(across, 0)
+    reviews = np.array(list(vocabulary.values()))
+    trust = np.sqrt(reviews / (reviews + RARE_WORD_REVIEWS))
+    return np.maximum(across + across.T, 0) * np.outer(trust, trust)
 
 
 def _factorise(affinities: np.ndarray, rank: int, steps: int = 300) -> np.ndarray:
@@ -159,3 +166,14 @@ def _factorise(affinities: np.ndarray, rank: int, steps: int = 300) -> np.ndarra
     for _ in range(steps):
         factors *= 0.5 + 0.5 * (affinities @ factors) / (factors @ (factors.T @ factors) + 1e-12)
     return factors[:, np.argsort(-np.square(factors).sum(axis=0))]
+
+
+def _coherent_themes(factors: np.ndarray) -> list[np.ndarray]:
+    """The word weights of the factors that are themes, each word kept in its best factor only.
+
+    Spare factors gather many loosely related words. Those weigh little, so they drop out here.
+    """
+    is_home = factors == factors.max(axis=1, keepdims=True)
+    is_heavy = factors >= MIN_WORD_WEIGHT * np.quantile(factors.max(axis=0), 0.75)
+    themes = (factors * (is_home & is_heavy)).T
+    return [theme for theme in themes if np.count_nonzero(theme) >= MIN_THEME_WORDS]

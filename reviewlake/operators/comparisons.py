@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import labels
 from reviewlake.functions.measures import measures, percentage
 from reviewlake.operators.dashboards import BRAND_MONTH, HAS_YEAR
+from reviewlake.operators.joins import union_all
 from reviewlake.operators.ranking import with_count_rank
 
 DRILL_PATH = ("review_year", "main_category", "brand")
 SEASONAL_FACTORS = ("season", "is_holiday_season", "is_weekend")
 
+_CREDITS = [f"first_at_{depth}" for depth in range(len(DRILL_PATH) + 1)]
+
 
 def period_comparison(gold: DataFrame) -> DataFrame:
     """Each category and brand per period, under both the 2020 divide and the pandemic periods."""
@@ -75,28 +78,33 @@ def drill_down(gold: DataFrame) -> DataFrame:
         F.count("ensemble_score").alias("scored"),
     )
     counted = {"unique_products": "asin_unified", "unique_reviewers": "reviewer_id"}
-    leaves = sums.unionByName(_first_occurrences(dated, *counted.values()), allowMissingColumns=True)
+    # A leaf without a year adds nothing, but makes the grand total appear even without reviews.
+    nothing = gold.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("total_reviews"))
+    leaves = union_all([sums, _first_occurrences(dated, *counted.values()), nothing])
+    depth = len(DRILL_PATH) - F.bit_count(F.grouping_id())
 
-    def distinct_count(kind: str):
+    def distinct_count(kind: str) -> Column:
         credits = [F.when(F.col("kind") == kind, F.col(name)).otherwise(0) for name in _CREDITS]
         return F.array(*map(F.sum, credits))[depth]
 
-    depth = len(DRILL_PATH) - F.bit_count(F.grouping_id())
-    groups = leaves.withColumn("leaf_brand", F.col("brand")).rollup(*DRILL_PATH)
-    totals = groups.agg(
-        depth.alias("depth"),
-        F.sum("total_reviews").alias("total_reviews"),
-        *(distinct_count(kind).alias(name) for name, kind in counted.items()),
-        F.count_distinct("leaf_brand").alias("unique_brands"),
-        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
-        F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg_sentiment"),
-        F.expr(percentage("sum(positive_reviews)", "sum(total_reviews)")).alias("positive_percentage"),
-        F.expr(percentage("sum(net_promoters)", "sum(total_reviews)")).alias("nps_score"),
-    )
-    return totals.select("depth", *(name for name in totals.columns if name != "depth"))
-
+    def share_of_reviews(count: str) -> Column:
+        return F.expr(percentage(f"sum({count})", "sum(total_reviews)"))
 
-_CREDITS = [f"first_at_{depth}" for depth in range(len(DRILL_PATH) + 1)]
+    totals = (
+        leaves.rollup(*DRILL_PATH)
+        .agg(
+            depth.alias("depth"),
+            F.sum("total_reviews").alias("total_reviews"),
+            *(distinct_count(kind).alias(name) for name, kind in counted.items()),
+            F.count_distinct("brand").alias("unique_brands"),
+            F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+            F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg_sentiment"),
+            share_of_reviews("positive_reviews").alias("positive_percentage"),
+            share_of_reviews("net_promoters").alias("nps_score"),
+        )
+        .where(f"depth = 0 OR {HAS_YEAR}")
+    )
+    return totals.select("depth", *totals.drop("depth").columns)
 
 
 def _first_occurrences(reviews: DataFrame, *columns: str) -> DataFrame:

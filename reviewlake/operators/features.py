@@ -27,8 +27,9 @@ def with_calendar(reviews: DataFrame) -> DataFrame:
         .withColumns({"review_year": F.year(date), "review_month": F.month(date)})
         .withColumns(
             {
-                "unix_ts": F.timestamp_diff("SECOND", F.expr(cleaning.EPOCH_SQL), time),
-                # date_format would shift times that the session's zone skips for daylight saving.
+                # timestamp_diff and date_format would shift the times that the session's zone
+                # skips for daylight saving.
+                "unix_ts": (time - F.expr(cleaning.EPOCH_SQL)).cast("bigint"),
                 "review_time": F.replace(time.cast("string"), F.lit(" "), F.lit("T")),
                 "review_quarter": F.quarter(date),
                 "day_of_month": F.dayofmonth(date),

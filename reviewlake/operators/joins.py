@@ -1,8 +1,9 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Combining tables, in ways that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,11 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, with columns matched by name; those that a table lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _left_join(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
     if null_safe:
         return null_safe_join(left, right, keys, "left")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.functions.reuse import once
+from reviewlake.functions.reuse import let, once
 from reviewlake.functions.text import is_negated
 from reviewlake.operators.joins import lookup_join
 
@@ -40,25 +40,26 @@ def starter_lexicon(spark: SparkSession) -> DataFrame:
 
 
 def with_lexicon_hits(
-    rows: DataFrame, lexicon: DataFrame, key: Sequence[str], max_inline: int = MAX_INLINE_WORDS
+    rows: DataFrame,
+    tokens: Column,
+    lexicon: DataFrame,
+    key: Sequence[str],
+    max_inline: int = MAX_INLINE_WORDS,
 ) -> DataFrame:
-    """Add ``hits``: the lexicon values of each listed word in ``tokens``, and if it is ``negated``.
+    """Add the ``token_count`` and, as ``hits``, each listed token's values and if it is ``negated``.
 
     With a lexicon of at most ``max_inline`` words this is a projection, and the texts are never
     shuffled. A larger one is joined token by token, for which ``key`` must identify a row.
     """
     entries = lexicon.select("word", F.hash("word").alias("word_hash"), *_VALUES)
     entries = entries.limit(max_inline + 1).collect()
-    if len(entries) <= max_inline:
-        return rows.withColumn("hits", once(_hits_by_lookup(entries)))
-    return _hits_by_join(rows, lexicon, key)
+    if len(entries) > max_inline:
+        return _hits_by_join(rows, tokens, lexicon, key)
+    found = once(let(tokens, lambda words: _hits_by_lookup(entries, words)))
+    return rows.withColumn("_found", found).select("*", "_found.*").drop("_found")
 
 
-def _hit(entry: Column, position: Column) -> Column:
-    return entry.withField("negated", is_negated(F.col("tokens"), position))
-
-
-def _hits_by_lookup(entries: Sequence[Row]) -> Column:
+def _hits_by_lookup(entries: Sequence[Row], tokens: Column) -> Column:
     # Spark searches a map from end to end, so the words are spread over many small maps.
     buckets: list[dict] = [{} for _ in range(len(entries) + 1)]
     for entry in entries:
@@ -66,25 +67,41 @@ def _hits_by_lookup(entries: Sequence[Row]) -> Column:
     entry_type = ",".join(f"{name}:double" for name in _VALUES)
     table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,struct<{entry_type}>>>")
 
-    def look_up(token: Column) -> Column:
-        return F.get(table, F.pmod(F.hash(token), len(buckets)))[token]
+    def hit_at(position: Column) -> Column:
+        token = F.get(tokens, position)
+        values = F.get(table, F.pmod(F.hash(token), len(buckets)))[token]
+        return let(values, lambda found: found.withField("negated", is_negated(tokens, position)))
 
-    return F.array_compact(F.transform(F.transform("tokens", look_up), _hit))
+    listed = [entry.word for entry in entries]
+    places = F.transform(tokens, lambda token, i: F.when(token.isin(listed), i).otherwise(-1))
+    hits = F.transform(F.array_remove(places, -1), hit_at)
+    return F.struct(F.array_size(tokens).alias("token_count"), hits.alias("hits"))
 
 
-def _hits_by_join(rows: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    occurrences = rows.select(*key, "tokens", F.posexplode("tokens").alias("position", "word"))
-    occurrences = occurrences.select(
-        *key, "position", "word", is_negated(F.col("tokens"), F.col("position")).alias("negated")
-    )
+def _hits_by_join(
+    rows: DataFrame, tokens: Column, lexicon: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    occurrences = explode_tokens(rows, tokens, *key).withColumnRenamed("token", "word")
     listed = lexicon.select("word", *_VALUES, F.lit(True).alias("listed"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", *_VALUES, "negated")))
-    hits = (
-        lookup_join(occurrences, listed, "word")
-        .where("listed")
-        .groupBy(*key)
-        .agg(F.transform(in_order, lambda hit: hit.dropFields("position")).alias("hits"))
+    hit = F.when(F.col("listed"), F.struct("position", *_VALUES, "negated"))
+    hits = F.transform(F.sort_array(F.collect_list(hit)), lambda h: h.dropFields("position"))
+    found = (
+        lookup_join(occurrences.where(F.col("token_count").isNotNull()), listed, "word")
+        .groupBy(*key, "token_count")
+        .agg(hits.alias("hits"))
     )
-    return rows.join(hits, list(key), "left").withColumn(
-        "hits", F.when(F.col("tokens").isNotNull(), F.coalesce("hits", F.array()))
+    return rows.join(found, list(key), "left")
+
+
+def explode_tokens(rows: DataFrame, tokens: Column, *kept: str) -> DataFrame:
+    """One row per ``token``, with its ``position``, if it is ``negated``, and the ``token_count``.
+
+    A row without tokens stays as one row with a null token.
+    """
+    return (
+        rows.select(*kept, once(tokens).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("position", "token"))
+        .withColumn("negated", is_negated(F.col("tokens"), F.col("position")))
+        .withColumn("token_count", F.array_size("tokens"))
+        .drop("tokens")
     )

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.joins import lookup_join, union_all
 
 MERGE_KEY = "parent_asin"
 
@@ -87,4 +86,4 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     ]
-    return reduce(DataFrame.unionByName, shapes)
+    return union_all(shapes)

@@ -7,12 +7,12 @@ type is null and does not affect the others. Values are not cleaned; Silver does
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import json_values as json
+from reviewlake.operators.joins import union_all
 from reviewlake.sources.scratch import materialize
 
 
@@ -88,7 +88,7 @@ def schema_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
         lines.select(F.lit(source).alias("source"), "landed_at", "line")
         for source, lines in feeds.items()
     ]
-    fields = _with_fields(reduce(DataFrame.unionByName, labelled)).select(
+    fields = _with_fields(union_all(labelled)).select(
         "source", "landed_at", F.posexplode_outer("_fields").alias("place", "field_name", "value")
     )
     # Each line is counted at its first field, so that the feeds are parsed only once.

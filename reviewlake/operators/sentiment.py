@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import labels
-from reviewlake.functions.reuse import once
 from reviewlake.functions.text import count_where, lower_cased, sum_of
 from reviewlake.operators.features import with_words
 from reviewlake.operators.lexicon import with_lexicon_hits
@@ -42,14 +41,13 @@ def with_scores(reviews: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
 
     ``key`` names a column that identifies a review.
     """
-    tokenized = with_words(reviews).withColumn("tokens", once(lower_cased("words")))
-    looked_up = with_lexicon_hits(tokenized, lexicon, [key]).withColumn("_signed", signed_valences())
+    looked_up = with_lexicon_hits(with_words(reviews), lower_cased("words"), lexicon, [key])
     working = {
         "_sum": sum_of("_signed"),
         "_above": count_where("_signed", lambda valence: valence > 0),
         "_below": count_where("_signed", lambda valence: valence < 0),
     }
-    counted = looked_up.withColumns(
+    counted = looked_up.withColumn("_signed", signed_valences()).withColumns(
         {
             **working,
             "positive_hits": count_where("hits.valence", lambda valence: valence > 0),
@@ -58,7 +56,7 @@ def with_scores(reviews: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
     )
     total, above, below = map(F.col, working)
     positive, negative = F.col("positive_hits"), F.col("negative_hits")
-    token_count = _at_least_one(F.array_size("tokens"))
+    token_count = _at_least_one(F.col("token_count"))
     return counted.withColumns(
         {
             "vader_compound": total / F.sqrt(total * total + COMPOUND_DAMPING),
@@ -69,7 +67,7 @@ def with_scores(reviews: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
             "textblob_subjectivity": _mean_or_zero("hits.subjectivity"),
             "rule_based_score": (positive - negative) / _at_least_one(positive + negative),
         }
-    ).drop("tokens", "hits", "_signed", *working)
+    ).drop("token_count", "hits", "_signed", *working)
 
 
 def with_ensemble(scored: DataFrame, weights: Sequence[float] = EQUAL_WEIGHTS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# An input this small may be a single Parquet row group, which only one task can read.
+# The usual size of a Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Below this, moving the rows costs more than working through them in one task.
 TRIVIAL_BYTES = 256 * 1024
@@ -21,13 +21,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work, in ranges of any ``order``.
 
-    A large input is already read in many splits and is returned as it is, without a shuffle.
+    An input with row groups enough for half the cores is returned as it is, without a shuffle.
     """
     size = estimated_bytes(rows)
-    if not TRIVIAL_BYTES < size < ROW_GROUP_BYTES:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, 2 * size // TRIVIAL_BYTES))
+    if not TRIVIAL_BYTES < size < ROW_GROUP_BYTES * cores / 2:
+        return rows
+    tasks = min(cores, 2 * size // TRIVIAL_BYTES)
+    return rows.repartitionByRange(tasks, *order) if order else rows.repartition(tasks)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import cleaning
 from reviewlake.functions.measures import measures, percentage
+from reviewlake.operators.joins import union_all
 from reviewlake.operators.products import totals_by_category
 
 MONTHS = 12
@@ -31,9 +32,7 @@ def rolling_category_trend(gold: DataFrame) -> DataFrame:
         .agg(F.sequence(F.min("month_no"), F.max("month_no")).alias("months"))
         .select("main_category", F.explode("months").alias("month_no"), F.lit(1).alias("in_series"))
     )
-    parts = monthly.unionByName(calendar, allowMissingColumns=True).unionByName(
-        _reviewer_changes(reviews), allowMissingColumns=True
-    )
+    parts = union_all([monthly, calendar, _reviewer_changes(reviews)])
     figures = [name for name in parts.columns if name not in ("main_category", "month_no")]
     series = parts.groupBy("main_category", "month_no").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in figures)

@@ -43,7 +43,7 @@ def aspect_sentiment(
     )
     score = F.col("score")
     per_product = (
-        with_lexicon_hits(sentences, lexicon, [key, "sentence_no"])
+        with_lexicon_hits(sentences, F.col("tokens"), lexicon, [key, "sentence_no"])
         .withColumn("score", text.sum_of(signed_valences()))
         .withColumn("aspect", F.explode(F.array_intersect("tokens", F.lit(aspects))))
         .groupBy("parent_asin", "aspect")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.operators.dashboards import DASHBOARDS
+from reviewlake.operators.joins import union_all
 from reviewlake.sources import catalog
 from reviewlake.sources.parquet import bindings
 from reviewlake.sources.storage import qualified, require_paths
@@ -50,4 +49,4 @@ def dashboards_report(spark: SparkSession, database: str | None = None) -> DataF
             reviews.alias("reviews_total"),
         )
 
-    return reduce(DataFrame.unionByName, map(measure, VIEWS))
+    return union_all(map(measure, VIEWS))

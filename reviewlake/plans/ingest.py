@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from reviewlake import schemas
 from reviewlake.concurrency import run_together
 from reviewlake.functions.cleaning import is_filled
 from reviewlake.operators import parsing
-from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.joins import lookup_join, union_all
 from reviewlake.operators.ranking import first_rows
 from reviewlake.operators.sizing import spread
 from reviewlake.plans.lake import Lake
@@ -130,7 +130,7 @@ def ingestion_report(spark: SparkSession, root: str) -> DataFrame:
         ]
         parts += [table.withColumn("source", F.lit(feed.name)) for table in tables]
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        union_all(parts)
         .groupBy("source", "file_name")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     )

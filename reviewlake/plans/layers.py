@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import validation
 from reviewlake.operators.gold import Lineage, silver_to_gold
+from reviewlake.operators.joins import union_all
 from reviewlake.operators.lexicon import starter_lexicon
 from reviewlake.operators.silver import bronze_to_silver
 from reviewlake.operators.sizing import spread
-from reviewlake.sources.parquet import write_table
+from reviewlake.sources.parquet import write_by_year, write_table
 from reviewlake.sources.storage import require_paths
 
 # A Bronze table may lie in several places, such as a bulk load of history and the daily ingestion.
@@ -24,7 +24,7 @@ def build_silver(
 ) -> DataFrame:
     """Rebuild Silver from all of Bronze, partitioned by year, and return the stored table."""
     silver = bronze_to_silver(_read_all(spark, bronze_reviews), _read_all(spark, bronze_products))
-    return write_table(silver, silver_path, replace=True, partition_by=["review_year"])
+    return write_by_year(silver, silver_path)
 
 
 def build_gold(
@@ -40,7 +40,9 @@ def build_gold(
     """
     require_paths(spark, silver=silver_path)
     lexicon = spark.read.parquet(lexicon_path) if lexicon_path else starter_lexicon(spark)
-    gold = silver_to_gold(spark.read.parquet(silver_path), lexicon, lineage)
+    # Silver's files each hold one year, so Gold inherits that layout without being rebalanced.
+    silver = spread(spark.read.parquet(silver_path), "review_year", "review_id")
+    gold = silver_to_gold(silver, lexicon, lineage)
     return write_table(gold, gold_path, replace=True, partition_by=["review_year"])
 
 
@@ -58,5 +60,4 @@ def _read_all(spark: SparkSession, locations: Locations) -> DataFrame:
     paths = [locations] if isinstance(locations, str) else locations
     for path in paths:
         require_paths(spark, bronze=path)
-    tables = [spark.read.parquet(path) for path in paths]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return union_all(map(spark.read.parquet, paths))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.concurrency import run_together
+from reviewlake.operators.joins import union_all
 from reviewlake.operators.marts import MARTS
 from reviewlake.operators.silver import normalize_silver, rows_per_year
 from reviewlake.plans.lake import Lake
@@ -91,4 +92,4 @@ def marts_report(spark: SparkSession, database: str) -> DataFrame:
             F.count_distinct(F.struct("year")).alias("years"),
         )
 
-    return reduce(DataFrame.unionByName, map(measure, MARTS))
+    return union_all(map(measure, MARTS))

@@ -18,7 +18,7 @@ from reviewlake.plans.layers import build_gold, build_silver
 from reviewlake.plans.marts import build_marts
 from reviewlake.plans.merge_export import merge_to_csv
 from reviewlake.sources.catalog import create_database
-from reviewlake.sources.parquet import write_table
+from reviewlake.sources.parquet import write_by_year
 from reviewlake.sources.storage import require_paths
 
 
@@ -28,7 +28,7 @@ def run_mart_track(
     """JSON Lines to a merged CSV in Bronze, that to Silver, and Silver to the published marts."""
     lake = Lake(root)
     merged = merge_to_csv(spark, reviews_path, products_path, lake.bronze("merged_csv")).rows
-    write_table(merged_to_silver(merged), lake.silver, replace=True, partition_by=["review_year"])
+    write_by_year(merged_to_silver(merged), lake.silver)
     build_marts(spark, root, database, replace=True)
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.operators import merge, parsing, validation
+from reviewlake.operators.joins import union_all
 from reviewlake.plans import ingest
 from reviewlake.plans.lake import register_tables
 from reviewlake.plans.layers import check_bronze
@@ -121,7 +120,7 @@ def ingest_bronze_capped(
     )
     shown = ("record_no", "line_id", "file_name", "parent_asin")
     records = [rows.select(F.lit(name).alias("source"), *shown) for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, records)
+    return union_all(records)
 
 
 INGEST_BRONZE_CAPPED_SQL = f"""

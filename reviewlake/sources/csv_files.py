@@ -8,10 +8,12 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from reviewlake.sources.storage import save_mode
 
-# Naming the line separator stops the parser from rewriting CRLF inside quoted text.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this defaults to the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    # Naming the line separator stops the parser from rewriting CRLF inside quoted text.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

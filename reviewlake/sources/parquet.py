@@ -36,6 +36,16 @@ def write_table(
     return stored
 
 
+def write_by_year(reviews: DataFrame, path: str) -> DataFrame:
+    """Replace a table that is partitioned by ``review_year``, and return the stored table.
+
+    Left as they are, all tasks would write a small file for every year. Rebalancing gathers each
+    year into files of even size, and splits a busy year over as many tasks as it needs.
+    """
+    clustered = reviews.hint("rebalance", "review_year")
+    return write_table(clustered, path, replace=True, partition_by=["review_year"])
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """A Silver folder as its sixteen declared columns, however its batches were written."""
     return read_batches(spark, path, schemas.SILVER)
@@ -94,9 +104,9 @@ def read_batches(spark: SparkSession, path: str, layout: schemas.Layout) -> Data
 
     scans = []
     for (schema, root), files in shapes.items():
-        reader = spark.read.schema(schema)
-        reader = reader.option("basePath", root) if root else reader.option("recursiveFileLookup", True)
-        scans.append(conform(reader.parquet(*(files if len(shapes) > 1 else [path])), layout))
+        options = {"basePath": root} if root else {"recursiveFileLookup": True}
+        paths = map(_as_literal_glob, files) if len(shapes) > 1 else [path]
+        scans.append(conform(spark.read.schema(schema).options(**options).parquet(*paths), layout))
     return reduce(DataFrame.unionByName, scans)
 
 
@@ -109,7 +119,11 @@ def _files_by_write(files: Sequence[str]) -> list[list[str]]:
 
 
 def _schema_of(spark: SparkSession, file: str) -> StructType:
-    return spark.read.parquet(file).schema
+    return spark.read.parquet(_as_literal_glob(file)).schema
+
+
+def _as_literal_glob(file: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
 
 
 def _partition_root(file: str) -> str | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests import support
+from tests import odd_tables, support
 
 
 @pytest.fixture(scope="session")
@@ -15,3 +15,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return support.data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return odd_tables.write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +80,22 @@ def without_broadcast(spark: SparkSession):
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to stop just before, or just after, one call of a function."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if afterwards:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped by"):
+        yield
+
+
 def arrow_table(layout: schemas.Layout, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a layout. Columns left out are null; ``row_id`` and ``line_id`` count from 1."""
     numbered = [{"row_id": n, "line_id": n, **row} for n, row in enumerate(rows, start=1)]
