@@ -17,7 +17,7 @@ from reviewlake.plans.lake import register_tables
 from reviewlake.plans.merge_export import merge_to_csv
 from reviewlake.queries import ready_made
 from reviewlake.session import build_session
-from reviewlake.sources.parquet import write_table
+from reviewlake.sources.parquet import read_gold, write_table
 from reviewlake.streaming import alerts, reviews, trends
 from reviewlake.streaming.runner import read_arrivals
 
@@ -25,7 +25,8 @@ Options = argparse.Namespace
 Job = Callable[[SparkSession, Options], DataFrame | None]
 
 SHOWN_ROWS = 50
-STREAMS = ("bronze", "silver", "top-reviews", "month-trend", "weekly-sentiment", "burst-alerts")
+FEEDS = {feed.name: feed for feed in (ingest.REVIEWS, ingest.PRODUCTS)}
+STREAMS = ("silver", "top-reviews", "month-trend", "weekly-sentiment", "burst-alerts")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -66,6 +67,18 @@ def _ingest_capped(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _ingest_stream(spark: SparkSession, options: Options) -> None:
+    """Add one feed's newly landed files to Bronze as a stream, in batches of a chosen size."""
+    reviews.ingest_stream(
+        spark,
+        options.input,
+        options.root,
+        FEEDS[options.feed],
+        landing_format=options.landing_format,
+        files_per_batch=options.files_per_batch,
+    )
+
+
 def _check_bronze(spark: SparkSession, options: Options) -> DataFrame:
     """Count the loaded reviews that break each quality rule, and store their ids."""
     return layers.check_bronze(spark, options.reviews, options.products, options.output)
@@ -100,6 +113,13 @@ def _dashboards(spark: SparkSession, options: Options) -> DataFrame:
     return dashboards.dashboards_report(spark, options.database)
 
 
+def _extracts(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the seven dashboards as tables, so that opening a report does not scan Gold."""
+    gold = read_gold(spark, options.gold, options.format)
+    extracts = dashboards.store_extracts(gold, options.root, replace=options.replace)
+    return dashboards.reconciliation(extracts)
+
+
 def _register(spark: SparkSession, options: Options) -> DataFrame:
     """Make stored data queryable by name."""
     locations = dict(binding.partition("=")[::2] for binding in options.tables)
@@ -141,8 +161,6 @@ def _stream(spark: SparkSession, options: Options) -> None:
         return spark.read.parquet(getattr(options, name))
 
     match options.table:
-        case "bronze":
-            reviews.ingest_stream(arrivals(schemas.LANDED_LINES), options.output)
         case "silver":
             reviews.maintain_silver(arrivals(), static("products"), options.output)
         case "top-reviews":
@@ -179,6 +197,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--format": {"default": "parquet", "help": "storage format (default: parquet)"},
         "--lexicon": {"help": "sentiment lexicon table (default: a small built-in one)"},
         "--batch-id": {"help": "stamped on the Gold rows (default: the current time)"},
+        "--replace": {"action": "store_true", "help": "replace the tables stored earlier"},
+        "--files-per-batch": {"type": int, "help": "default: all waiting files"},
     }
 
     def add(name: str, job: Job, *flags: str) -> argparse.ArgumentParser:
@@ -197,17 +217,19 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("ingest-capped", _ingest_capped, *sources, "--root", "--landing-format")
     command.add_argument("--max-reviews", type=int, required=True)
     command.add_argument("--max-products", type=int, required=True)
+    streamed = ("--input", "--root", "--landing-format", "--files-per-batch")
+    add("ingest-stream", _ingest_stream, *streamed).add_argument("feed", choices=FEEDS)
 
     add("check-bronze", _check_bronze, *sources, "--output")
     add("silver", _silver, *sources, "--output")
     add("gold", _gold, "--silver", "--output", "--lexicon", "--batch-id")
     add("check-gold", _check_gold, "--gold", "--format")
 
-    command = add("marts", _marts, "--root", "--database")
+    command = add("marts", _marts, "--root", "--database", "--replace")
     command.add_argument("--silver", help="Silver folder (default: ROOT/silver)")
-    command.add_argument("--replace", action="store_true", help="replace marts stored earlier")
 
     add("dashboards", _dashboards, "--gold", "--database", "--format")
+    add("extracts", _extracts, "--gold", "--root", "--format", "--replace")
     command = add("register", _register, "--database", "--format")
     command.add_argument("tables", nargs="+", metavar="NAME=PATH")
 
@@ -217,11 +239,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--review-history", help="Bronze reviews loaded before ingestion began")
     command.add_argument("--product-history", help="Bronze products loaded before ingestion began")
 
-    command = add("stream", _stream, "--input", "--output")
+    command = add("stream", _stream, "--input", "--output", "--files-per-batch")
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--products", help="Bronze products, for silver and weekly-sentiment")
     command.add_argument("--lexicon", help="sentiment lexicon table, for weekly-sentiment")
-    command.add_argument("--files-per-batch", type=int, help="default: all waiting files")
 
     command = add("query", _query, "--data")
     command.add_argument("name", choices=ready_made(), metavar="NAME", help="one of: %(choices)s")

@@ -12,10 +12,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions.literals import literal
 from reviewlake.functions.reuse import let
 
 _FIELDS = "map<string,variant>"
 
+# How the SQL types of variants begin. Numbers with an exponent are doubles.
+_STRING, _BOOLEAN, _ARRAY, _OBJECT, _NULL = "STR", "BOO", "ARR", "OBJ", "VOI"
+_INTEGER, _DECIMAL, _DOUBLE = _NUMBERS = "BIG", "DEC", "DOU"
+_JSON_TYPES = {
+    _STRING: "string",
+    _BOOLEAN: "boolean",
+    _ARRAY: "array",
+    _OBJECT: "object",
+    _NULL: "null",
+    **dict.fromkeys(_NUMBERS, "number"),
+}
+
 # Enough optional decimals to write any double without an exponent.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -46,57 +59,46 @@ def object_fields(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'; null for an absent field."""
-    names = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "object",
-        "VOI": "null",
-    }
-    by_prefix = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return by_prefix[_type_prefix(value)]
+    return literal(_JSON_TYPES, "map<string,string>")[_type_prefix(value)]
 
 
 def as_string(value: Column) -> Column:
     """A JSON string with its escapes decoded."""
-    return F.when(_type_prefix(value) == "STR", value.cast("string"))
+    return F.when(_type_prefix(value) == _STRING, value.cast("string"))
 
 
 def as_number(value: Column) -> Column:
     """Any JSON number as a double."""
-    return F.when(_type_prefix(value).isin("BIG", "DEC", "DOU"), value.try_cast("double"))
+    return F.when(_type_prefix(value).isin(*_NUMBERS), value.try_cast("double"))
 
 
 def as_integer(value: Column, sql_type: str = "int") -> Column:
     """A JSON number that is written as an integer and fits ``sql_type``."""
-    return F.when(_type_prefix(value) == "BIG", value.try_cast(sql_type))
+    return F.when(_type_prefix(value) == _INTEGER, value.try_cast(sql_type))
 
 
 def as_flag_text(value: Column) -> Column:
     """A JSON string unchanged, or a boolean as 'true' or 'false'."""
-    return F.when(_type_prefix(value).isin("STR", "BOO"), value.cast("string"))
+    return F.when(_type_prefix(value).isin(_STRING, _BOOLEAN), value.cast("string"))
 
 
 def as_decimal_text(value: Column) -> Column:
     """A JSON string unchanged, or a number as decimal text without an exponent."""
     prefix = _type_prefix(value)
     spelled_out = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DECIMAL))
-    return F.when(prefix.isin("STR", "BIG", "DEC"), value.cast("string")).when(
-        prefix == "DOU", spelled_out
+    return F.when(prefix.isin(_STRING, _INTEGER, _DECIMAL), value.cast("string")).when(
+        prefix == _DOUBLE, spelled_out
     )
 
 
 def as_object_text(value: Column) -> Column:
     """A JSON object as JSON text."""
-    return F.when(_type_prefix(value) == "OBJ", value.cast("string"))
+    return F.when(_type_prefix(value) == _OBJECT, value.cast("string"))
 
 
 def as_strings(value: Column) -> Column:
     """A JSON array of strings. Null elements are kept; any other element makes the result null."""
-    return _array_of(value, "STR", lambda element: element.cast("string"))
+    return _array_of(value, _STRING, lambda element: element.cast("string"))
 
 
 def as_records(value: Column, *names: str) -> Column:
@@ -107,7 +109,7 @@ def as_records(value: Column, *names: str) -> Column:
         fields = [as_string(member).alias(name) for member, name in zip(members, names)]
         return F.when(~F.is_variant_null(element), F.struct(*fields))
 
-    return _array_of(value, "OBJ", record)
+    return _array_of(value, _OBJECT, record)
 
 
 def scalar_text(document: Column, name: str) -> Column:
@@ -119,19 +121,18 @@ def scalar_text(document: Column, name: str) -> Column:
 
     def text_of(value: Column) -> Column:
         prefix = _type_prefix(value)
-        return F.when(prefix.isin("STR", "BOO"), value.cast("string")).when(
-            prefix.isin("BIG", "DEC", "DOU"), object_fields(numbers_quoted)[name].cast("string")
+        return F.when(prefix.isin(_STRING, _BOOLEAN), value.cast("string")).when(
+            prefix.isin(*_NUMBERS), object_fields(numbers_quoted)[name].cast("string")
         )
 
     return let(object_fields(document)[name], text_of)
 
 
 def _type_prefix(value: Column) -> Column:
-    """The first three letters of the variant's SQL type, which are enough to tell its JSON type."""
     return F.substring(F.schema_of_variant(value), 1, 3)
 
 
 def _array_of(value: Column, element_prefix: str, convert: Callable[[Column], Column]) -> Column:
     elements = F.try_variant_get(value, "$", "array<variant>")
-    well_typed = F.forall(elements, lambda item: _type_prefix(item).isin(element_prefix, "VOI"))
+    well_typed = F.forall(elements, lambda item: _type_prefix(item).isin(element_prefix, _NULL))
     return F.when(well_typed, F.transform(elements, convert))

@@ -1,4 +1,4 @@
-"""The chance that a review earns a helpful vote, from what it says and how, never from its votes."""
+"""The chance that a review earns a helpful vote, from what it says and how it says it."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.cleaning import is_filled, is_verified
+from reviewlake.functions.literals import small_table
 from reviewlake.sources.parquet import write_table
 from reviewlake.sources.scratch import materialize
 
@@ -51,13 +52,13 @@ def train_helpfulness(reviews: DataFrame, model_path: str) -> DataFrame:
         .count()
     )
     examples = materialize(examples, "helpfulness-examples")
-    weights = dict.fromkeys([INTERCEPT, *traits], 0.0)
+    layout = dict.fromkeys([INTERCEPT, *traits], "double")
+    weights = [0.0] * len(layout)
     if not examples.isEmpty():
         vectors = VectorAssembler(inputCols=list(traits), outputCol="features").transform(examples)
         fitted = LogisticRegression(weightCol="count", regParam=PENALTY).fit(vectors)
-        weights = dict(zip(weights, [fitted.intercept, *fitted.coefficients.toArray().tolist()]))
-    model = spark.range(1, numPartitions=1).select(*(F.lit(w).alias(n) for n, w in weights.items()))
-    return write_table(model, model_path)
+        weights = [fitted.intercept, *fitted.coefficients.toArray()]
+    return write_table(small_table(spark, layout, [weights]), model_path)
 
 
 def with_helpful_probability(reviews: DataFrame, model: DataFrame) -> DataFrame:

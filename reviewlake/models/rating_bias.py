@@ -7,13 +7,14 @@ product. That system is solved by conjugate gradients, with every vector held as
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewlake.functions.cleaning import is_filled
-from reviewlake.operators.joins import find_hot_keys, lookup_join
+from reviewlake.operators.joins import find_hot_keys, lookup_join, union_all
 from reviewlake.operators.ranking import arrival_order, best_per_key
 from reviewlake.operators.sizing import fits_broadcast
 from reviewlake.sources.scratch import materialize
@@ -39,49 +40,53 @@ def bias_adjusted_ratings(
 
     # A reviewer's offset is `pull` times the sum of what the products leave unexplained.
     users = ratings.groupBy(USER).agg(
-        F.count("*").alias("rated"), F.sum(F.col("rating") - mean).alias("surplus")
+        (F.count("*") > 1).alias("is_shared"),
+        (1 / (F.count("*") + penalty)).alias("pull"),
+        F.sum(F.col("rating") - mean).alias("surplus"),
     )
-    links = lookup_join(ratings, users, USER).withColumn("pull", 1 / (F.col("rated") + penalty))
-    links = materialize(links, "links")
+    links = materialize(lookup_join(ratings, users, USER), "links")
+    pull = F.col("pull")
     equations = links.groupBy(PRODUCT).agg(
         F.count("*").alias("reviewers"),
         F.avg("rating").alias("avg_rating"),
-        (F.count("*") + penalty - F.sum("pull")).alias("diagonal"),
-        (penalty * (1 + F.sum("pull"))).alias("row_sum"),
-        F.sum(F.col("rating") - mean - F.col("pull") * F.col("surplus")).alias("residual"),
+        (F.count("*") + penalty - F.sum(pull)).alias("diagonal"),
+        (penalty * (1 + F.sum(pull))).alias("row_sum"),
+        F.sum(F.when(F.col("is_shared"), pull).otherwise(0)).alias("shared_pull"),
+        F.sum(F.col("rating") - mean - pull * F.col("surplus")).alias("residual"),
     )
     # Only reviewers of several products tie the equations together.
-    shared = links.where(F.col("rated") > 1).select(USER, PRODUCT, "pull")
-    solved = _conjugate_gradients(equations, _coupling_through(shared), tolerance, max_steps)
+    multiply = _system_matrix(links.where("is_shared").select(USER, PRODUCT, "pull"))
+    solved = _conjugate_gradients(equations, multiply, tolerance, max_steps)
     adjusted = (F.col("offset") + mean).alias("adjusted_rating")
     return solved.select(PRODUCT, "reviewers", "avg_rating", adjusted)
 
 
-def _coupling_through(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives each product the pulled ``probe`` of its reviewers' other products.
+def _system_matrix(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``response``, the system's matrix times the vector ``probe``.
 
-    This is the off-diagonal part of the system, applied without forming any pair of products.
+    It sums the probes per reviewer and those sums per product, so no pair of products is formed.
     """
-    hot = {} if fits_broadcast(links) else {
-        key: materialize(find_hot_keys(links, key), "hot-keys") for key in (USER, PRODUCT)
-    }
+    skewed = () if fits_broadcast(links) else (USER, PRODUCT)
+    hot = {key: materialize(find_hot_keys(links, key), "hot-keys") for key in skewed}
 
-    def coupling(probes: DataFrame) -> DataFrame:
-        probed = lookup_join(links, probes, PRODUCT, hot_keys=hot.get(PRODUCT))
-        per_user = probed.groupBy(USER).agg(F.sum("probe").alias("all_probes"))
-        from_others = F.col("pull") * (F.col("all_probes") - F.col("probe"))
-        return (
-            lookup_join(probed, per_user, USER, hot_keys=hot.get(USER))
-            .groupBy(PRODUCT)
-            .agg(F.sum(from_others).alias("coupling"))
-        )
+    def along_links(values: DataFrame, key: str) -> DataFrame:
+        return lookup_join(links, values, key, "inner", hot_keys=hot.get(key))
+
+    def multiply(state: DataFrame) -> DataFrame:
+        probes = along_links(state.select(PRODUCT, "probe"), PRODUCT)
+        per_user = probes.groupBy(USER).agg(F.sum("probe").alias("probes"))
+        coupled = along_links(per_user, USER).selectExpr(PRODUCT, "-pull * probes AS response")
+        own = state.withColumn("response", F.expr("(diagonal + shared_pull) * probe"))
+        # Summing the two tables adds up the responses and carries the other columns along.
+        totals = [F.sum(name).alias(name) for name in own.columns if name != PRODUCT]
+        return union_all([own, coupled]).groupBy(PRODUCT).agg(*totals)
 
-    return coupling
+    return multiply
 
 
 def _conjugate_gradients(
     equations: DataFrame,
-    coupling: Callable[[DataFrame], DataFrame],
+    multiply: Callable[[DataFrame], DataFrame],
     tolerance: float,
     max_steps: int,
 ) -> DataFrame:
@@ -92,30 +97,25 @@ def _conjugate_gradients(
     no offset is further from the solution than the largest ``residual`` over ``row_sum``.
     """
     residual, probe, response = F.col("residual"), F.col("probe"), F.col("response")
+    metrics = {
+        "energy": F.sum(residual * probe),
+        "curvature": F.sum(response * probe),
+        "error_bound": F.zeroifnull(F.max(F.abs(residual) / F.col("row_sum"))),
+    }
     state = equations.withColumns(dict.fromkeys(["offset", "direction", "effect"], F.lit(0.0)))
-    last_energy = step_size = None
+    last_energy, step_size = math.inf, 1.0
     for _ in range(max_steps):
-        state = state.withColumn("probe", residual / F.col("diagonal"))
-        sums = Observation()
-        state = (
-            state.join(coupling(state.select(PRODUCT, "probe")), PRODUCT, "left")
-            .withColumn("response", F.col("diagonal") * probe - F.zeroifnull("coupling"))
-            .drop("coupling")
-            .observe(
-                sums,
-                F.sum(residual * probe).alias("energy"),
-                F.sum(response * probe).alias("curvature"),
-                F.max(F.abs(residual) / F.col("row_sum")).alias("error_bound"),
-            )
-        )
+        observed = Observation()
+        state = multiply(state.withColumn("probe", residual / F.col("diagonal")))
+        state = state.observe(observed, *(metric.alias(name) for name, metric in metrics.items()))
         state = materialize(state, "offsets")
-        energy, curvature, error_bound = (sums.get[k] for k in ("energy", "curvature", "error_bound"))
-        if not error_bound or error_bound <= tolerance:
+        sums = observed.get
+        energy, curvature, error_bound = (sums[name] for name in metrics)
+        if error_bound <= tolerance:
             return state
 
-        carry = energy / last_energy if last_energy else 0.0
-        step_size = energy / (curvature - (carry * energy / step_size if carry else 0.0))
-        last_energy = energy
+        carry, last_energy = energy / last_energy, energy
+        step_size = energy / (curvature - carry * energy / step_size)
         direction = probe + carry * F.col("direction")
         effect = response + carry * F.col("effect")
         state = state.withColumns(

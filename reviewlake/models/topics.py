@@ -10,8 +10,6 @@ that matrix, whose size is fixed by ``vocabulary_size``, is factorised locally.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover, VectorAssembler
@@ -21,11 +19,12 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import text
 from reviewlake.functions.cleaning import event_date, valid_rating
+from reviewlake.functions.literals import literal, small_table
 from reviewlake.functions.reuse import let, once
 from reviewlake.operators.products import totals_by_category
 from reviewlake.sources.scratch import cached
 
-MODEL_SCHEMA = "topic int, word string, weight double"
+MODEL_LAYOUT = {"topic": "int", "word": "string", "weight": "double"}
 NO_TOPIC = 0
 
 MIN_WORD_REVIEWS = 3
@@ -40,7 +39,7 @@ LABEL_WORDS = 6
 
 
 def learn_topics(reviews: DataFrame, topics: int = 12, vocabulary_size: int = 500) -> DataFrame:
-    """The words of up to ``topics`` themes, as rows of ``MODEL_SCHEMA``; strongest theme first."""
+    """The words of up to ``topics`` themes, as rows of ``MODEL_LAYOUT``; strongest theme first."""
     halves = _in_halves(reviews)
     vocabulary = _neutral_vocabulary(halves, vocabulary_size)
     rows = []
@@ -52,7 +51,7 @@ def learn_topics(reviews: DataFrame, topics: int = 12, vocabulary_size: int = 50
             for word, weight in zip(vocabulary, theme)
             if weight > 0
         ]
-    return reviews.sparkSession.createDataFrame(rows, MODEL_SCHEMA)
+    return small_table(reviews.sparkSession, MODEL_LAYOUT, rows)
 
 
 def with_topic(reviews: DataFrame, model: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def with_topic(reviews: DataFrame, model: DataFrame) -> DataFrame:
     """
     entries = sorted(model.collect(), key=lambda entry: (-entry.weight, entry.word))
     table = {entry.word: {"topic": entry.topic, "weight": entry.weight} for entry in entries}
-    by_word = F.from_json(F.lit(json.dumps(table)), "map<string,struct<topic:int,weight:double>>")
+    by_word = literal(table, "map<string,struct<topic:int,weight:double>>")
     labels = [
         ", ".join([entry.word for entry in entries if entry.topic == topic][:LABEL_WORDS]) or None
         for topic in range(max((entry.topic for entry in entries), default=NO_TOPIC) + 1)
@@ -79,7 +78,7 @@ def with_topic(reviews: DataFrame, model: DataFrame) -> DataFrame:
     hits = F.transform(F.array_distinct(telling), lambda word: by_word[word])
     topic = F.coalesce(let(hits, heaviest_topic), F.lit(NO_TOPIC))
     return reviews.withColumn("topic", once(topic)).withColumn(
-        "topic_words", F.get(F.lit(labels).cast("array<string>"), "topic")
+        "topic_words", F.get(literal(labels, "array<string>"), "topic")
     )
 
 

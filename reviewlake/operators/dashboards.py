@@ -45,8 +45,11 @@ class Dashboard:
 
     def __call__(self, gold: DataFrame) -> DataFrame:
         """The dashboard's rows for these Gold reviews."""
-        source = self.over(gold) if self.over else gold
-        return gold.sparkSession.sql(self.sql("{source}"), source=source)
+        return self.aggregate(self.over(gold) if self.over else gold)
+
+    def aggregate(self, source: DataFrame) -> DataFrame:
+        """The dashboard's rows for its direct input: Gold reviews, or the rows of ``over``."""
+        return source.sparkSession.sql(self.sql("{source}"), source=source)
 
     def busiest(self, gold: DataFrame, columns: Sequence[str], limit: int = 10) -> DataFrame:
         """The rows with the highest ``total_reviews``, numbered in ``rk``; ties go by the keys."""
@@ -79,7 +82,8 @@ executive_dashboard = Dashboard(
             overall_customer_satisfaction="avg_rating", overall_sentiment_score="avg_sentiment"
         ),
         **definitions("avg_confidence", "positive_reviews", "negative_reviews", "neutral_reviews"),
-        **definitions("positive_percentage", "negative_percentage", avg_review_quality="avg_quality"),
+        **definitions("positive_percentage", "negative_percentage"),
+        **definitions(avg_review_quality="avg_quality"),
         **definitions("avg_helpfulness", "verified_reviews", "verified_purchase_rate"),
         **definitions("avg_product_price", "high_rated_reviews", "high_rating_percentage"),
         **definitions("nps_score"),
@@ -108,7 +112,8 @@ product_performance = Dashboard(
         "price_category": labels.price_category.sql("product_price"),
         **definitions("total_reviews", "avg_rating", avg_sentiment_score="avg_sentiment"),
         **definitions("avg_confidence", "positive_reviews", "negative_reviews", "neutral_reviews"),
-        **definitions("positive_percentage", "negative_percentage", avg_quality_score="avg_quality"),
+        **definitions("positive_percentage", "negative_percentage"),
+        **definitions(avg_quality_score="avg_quality"),
         **definitions("avg_helpfulness", "verified_reviews", "verified_purchase_rate"),
         **definitions("avg_volatility", "avg_emotionality", "avg_word_count", "avg_readability"),
         "performance_category": labels.performance_category.sql("avg(rating)"),
@@ -189,7 +194,6 @@ historical_recent = _trends_by_period(
 )
 covid_impact = _trends_by_period("v_covid_impact_dashboard", "covid_period", labels.covid_period)
 
-# Each dashboard comes after the one it is built on.
 DASHBOARDS = (
     executive_dashboard,
     product_performance,

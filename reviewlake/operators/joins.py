@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.sizing import fits_broadcast
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 20_000
 MAX_SLICES = 16_384
 # A key outside the busiest thousand holds under a thousandth of the rows; adaptive execution
 # splits what skew is left.
@@ -21,11 +22,12 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
+    how: Literal["left", "inner"] = "left",
     *,
     hot_keys: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Left-join ``lookup`` to ``rows`` on ``key`` without sending a hot key to a single task.
+    """Join ``lookup`` to ``rows`` on ``key`` without sending a hot key to a single task.
 
     A lookup within the broadcast threshold is broadcast. Otherwise the rows of each hot key, null
     included, are dealt into slices, and only those keys' lookup rows are copied to every slice.
@@ -33,10 +35,11 @@ def lookup_join(
     Finding the hot keys takes a pass over ``rows``. Where that is costly, pass ``hot_keys`` from
     ``find_hot_keys`` on a cheaper table with much the same keys; they affect only the balance.
     """
+    join = null_safe_join if null_safe else _plain_join
     if fits_broadcast(lookup):
-        return _left_join(rows, F.broadcast(lookup), [key], null_safe)
+        return join(rows, F.broadcast(lookup), [key], how)
     if fits_broadcast(rows):
-        return _left_join(rows, lookup, [key], null_safe)
+        return join(rows, lookup, [key], how)
 
     hot = F.broadcast(find_hot_keys(rows, key) if hot_keys is None else hot_keys)
     slices = F.coalesce("_slices", F.lit(1))
@@ -47,16 +50,19 @@ def lookup_join(
     copied = null_safe_join(lookup, hot, [key], "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    joined = _left_join(dealt.drop("_slices"), copied.drop("_slices"), [key, "_slice"], null_safe)
-    return joined.drop("_slice")
+    return join(dealt.drop("_slices"), copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
 
 
 def find_hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys that are too large for one task, with the slices each needs."""
-    slices = F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+    return hot_keys_among(rows.groupBy(key).count(), key, rows_per_slice)
+
+
+def hot_keys_among(counts: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """``find_hot_keys`` for rows whose ``count`` per key is already known."""
+    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
     return (
-        rows.groupBy(key)
-        .agg(slices.alias("_slices"))
+        counts.select(key, slices.alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), key)
         .limit(MAX_HOT_KEYS)
@@ -77,8 +83,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _left_join(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    if null_safe:
-        return null_safe_join(left, right, keys, "left")
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """An equi-join that leaves the key columns where they are instead of moving them first."""
     added = [name for name in right.columns if name not in keys]
-    return left.join(right, keys, "left").select(*(f"`{name}`" for name in left.columns + added))
+    return left.join(right, keys, how).select(*(f"`{name}`" for name in left.columns + added))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.functions.literals import literal, small_table
 from reviewlake.functions.reuse import let, once
 from reviewlake.functions.text import is_negated
 from reviewlake.operators.joins import lookup_join
@@ -20,7 +20,7 @@ _VALUES = ("valence", "polarity", "subjectivity")
 
 # Common English review words by valence, from -4 to 4, for lakes that have no lexicon yet.
 STARTER_WORDS = {
-    3.0: "amazing awesome brilliant excellent fantastic flawless love loved perfect superb wonderful",
+    3.0: "amazing awesome excellent fantastic flawless love loved perfect superb wonderful",
     2.0: "beautiful best comfortable durable good great happy impressed recommend reliable sturdy",
     1.0: "affordable decent easy fast fine like liked nice pleasant smooth useful works worth",
     -1.0: "bulky difficult expensive mediocre noisy overpriced slow sticky uncomfortable weak",
@@ -36,7 +36,7 @@ def starter_lexicon(spark: SparkSession) -> DataFrame:
         for valence, listed in STARTER_WORDS.items()
         for word in listed.split()
     ]
-    return spark.createDataFrame(entries, schemas.ddl(schemas.LEXICON))
+    return small_table(spark, schemas.LEXICON, entries)
 
 
 def with_lexicon_hits(
@@ -46,7 +46,7 @@ def with_lexicon_hits(
     key: Sequence[str],
     max_inline: int = MAX_INLINE_WORDS,
 ) -> DataFrame:
-    """Add the ``token_count`` and, as ``hits``, each listed token's values and if it is ``negated``.
+    """Add ``token_count`` and ``hits``: each listed token's values, and if it is ``negated``.
 
     With a lexicon of at most ``max_inline`` words this is a projection, and the texts are never
     shuffled. A larger one is joined token by token, for which ``key`` must identify a row.
@@ -65,15 +65,16 @@ def _hits_by_lookup(entries: Sequence[Row], tokens: Column) -> Column:
     for entry in entries:
         buckets[entry.word_hash % len(buckets)][entry.word] = {v: entry[v] for v in _VALUES}
     entry_type = ",".join(f"{name}:double" for name in _VALUES)
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,struct<{entry_type}>>>")
+    table = literal(buckets, f"array<map<string,struct<{entry_type}>>>")
+
+    def look_up(token: Column) -> Column:
+        return F.get(table, F.pmod(F.hash(token), len(buckets)))[token]
 
     def hit_at(position: Column) -> Column:
-        token = F.get(tokens, position)
-        values = F.get(table, F.pmod(F.hash(token), len(buckets)))[token]
+        values = look_up(F.get(tokens, position))
         return let(values, lambda found: found.withField("negated", is_negated(tokens, position)))
 
-    listed = [entry.word for entry in entries]
-    places = F.transform(tokens, lambda token, i: F.when(token.isin(listed), i).otherwise(-1))
+    places = F.transform(tokens, lambda token, i: F.when(look_up(token).isNull(), -1).otherwise(i))
     hits = F.transform(F.array_remove(places, -1), hit_at)
     return F.struct(F.array_size(tokens).alias("token_count"), hits.alias("hits"))
 

@@ -31,13 +31,18 @@ def prefix_product_columns(products: DataFrame) -> DataFrame:
 
 
 def merge_reviews_metadata(
-    reviews: DataFrame, products: DataFrame, key: str = MERGE_KEY, *, null_safe: bool = False
+    reviews: DataFrame,
+    products: DataFrame,
+    key: str = MERGE_KEY,
+    *,
+    null_safe: bool = False,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Every review with each metadata row of its key, or once with nulls if there is none.
 
     Nothing is cleaned, so repeated metadata repeats the review. Names still on both sides after
     prefixing end in ``_x`` for the review and ``_y`` for the product. Null keys match each other
-    only if ``null_safe`` is set.
+    only if ``null_safe`` is set. For ``hot_keys``, see ``lookup_join``.
     """
     for side, rows in {"reviews": reviews, "products": products}.items():
         if key not in rows.columns:
@@ -48,6 +53,7 @@ def merge_reviews_metadata(
         reviews.withColumnsRenamed({name: f"{name}_x" for name in clashes}),
         products.withColumnsRenamed({name: f"{name}_y" for name in clashes}),
         key,
+        hot_keys=hot_keys,
         null_safe=null_safe,
     )
 
@@ -72,7 +78,8 @@ def merge_audit(reviews: DataFrame, products: DataFrame, key: str = MERGE_KEY) -
         "repeated_product_keys": "int(matches > 1)",
         "unreviewed_products": "int(matches > 0 AND reviews = 0)",
     }
-    return per_key.selectExpr(*(f"coalesce(sum({sql}), 0) AS {name}" for name, sql in totals.items()))
+    sums = [f"coalesce(sum({sql}), 0) AS {name}" for name, sql in totals.items()]
+    return per_key.selectExpr(*sums)
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,23 +22,22 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     Older feeds say ``overall`` for the rating and ``helpful_votes`` for the votes.
     """
     field = F.col("_fields")
-    return _with_fields(lines).withColumns(
-        {
-            "user_id": json.as_string(field["user_id"]),
-            "asin": json.as_string(field["asin"]),
-            "parent_asin": json.as_string(field["parent_asin"]),
-            "rating": F.coalesce(json.as_number(field["rating"]), json.as_number(field["overall"])),
-            "title": json.as_string(field["title"]),
-            "text": json.as_string(field["text"]),
-            "images": json.as_records(field["images"], "url", "kind"),
-            "timestamp": json.as_integer(field["timestamp"], "bigint"),
-            "helpful_vote": F.coalesce(
-                json.as_integer(field["helpful_vote"]), json.as_integer(field["helpful_votes"])
-            ),
-            "total_votes": json.as_integer(field["total_votes"]),
-            "verified_purchase": json.as_flag_text(field["verified_purchase"]),
-        }
-    ).drop("line", "_fields")
+    typed = {
+        "user_id": json.as_string(field["user_id"]),
+        "asin": json.as_string(field["asin"]),
+        "parent_asin": json.as_string(field["parent_asin"]),
+        "rating": F.coalesce(json.as_number(field["rating"]), json.as_number(field["overall"])),
+        "title": json.as_string(field["title"]),
+        "text": json.as_string(field["text"]),
+        "images": json.as_records(field["images"], "url", "kind"),
+        "timestamp": json.as_integer(field["timestamp"], "bigint"),
+        "helpful_vote": F.coalesce(
+            json.as_integer(field["helpful_vote"]), json.as_integer(field["helpful_votes"])
+        ),
+        "total_votes": json.as_integer(field["total_votes"]),
+        "verified_purchase": json.as_flag_text(field["verified_purchase"]),
+    }
+    return _with_fields(lines).withColumns(typed).drop("line", "_fields")
 
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:
@@ -47,24 +46,23 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     Older feeds say ``rating_count`` for the number of ratings.
     """
     field = F.col("_fields")
-    return _with_fields(lines).withColumns(
-        {
-            "parent_asin": json.as_string(field["parent_asin"]),
-            "main_category": json.as_string(field["main_category"]),
-            "title": json.as_string(field["title"]),
-            "rating_number": F.coalesce(
-                json.as_integer(field["rating_number"]), json.as_integer(field["rating_count"])
-            ),
-            "features": json.as_strings(field["features"]),
-            "description": json.as_strings(field["description"]),
-            "price": json.as_decimal_text(field["price"]),
-            "images": json.as_records(field["images"], "url", "kind"),
-            "videos": json.as_records(field["videos"], "url", "title"),
-            "store": json.as_string(field["store"]),
-            "categories": json.as_strings(field["categories"]),
-            "details": json.as_object_text(field["details"]),
-        }
-    ).drop("line", "_fields")
+    typed = {
+        "parent_asin": json.as_string(field["parent_asin"]),
+        "main_category": json.as_string(field["main_category"]),
+        "title": json.as_string(field["title"]),
+        "rating_number": F.coalesce(
+            json.as_integer(field["rating_number"]), json.as_integer(field["rating_count"])
+        ),
+        "features": json.as_strings(field["features"]),
+        "description": json.as_strings(field["description"]),
+        "price": json.as_decimal_text(field["price"]),
+        "images": json.as_records(field["images"], "url", "kind"),
+        "videos": json.as_records(field["videos"], "url", "title"),
+        "store": json.as_string(field["store"]),
+        "categories": json.as_strings(field["categories"]),
+        "details": json.as_object_text(field["details"]),
+    }
+    return _with_fields(lines).withColumns(typed).drop("line", "_fields")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -91,9 +89,9 @@ def schema_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     fields = _with_fields(union_all(labelled)).select(
         "source", "landed_at", F.posexplode_outer("_fields").alias("place", "field_name", "value")
     )
+    json_type = json.json_type(F.col("value")).alias("json_type")
     # Each line is counted at its first field, so that the feeds are parsed only once.
-    counts = fields.groupBy("source", "field_name", json.json_type(F.col("value")).alias("json_type"))
-    counts = counts.agg(
+    counts = fields.groupBy("source", "field_name", json_type).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("lines_begun"),
         F.min("landed_at").alias("first_seen"),

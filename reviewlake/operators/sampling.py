@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.cleaning import fingerprint
+from reviewlake.functions.reuse import once
 from reviewlake.operators.joins import lookup_join, null_safe_join
 from reviewlake.operators.ranking import top_per_group
 from reviewlake.sources.scratch import materialize
@@ -23,7 +24,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     seed and the row's content, so the sample does not depend on how the rows are partitioned.
     Only hashes are shuffled; the content of the drawn rows is fetched in a second pass.
     """
-    hashed = rows.withColumn("_content", fingerprint(*rows.columns))
+    hashed = rows.withColumn("_content", once(fingerprint(*rows.columns)))
     contents = hashed.groupBy(*strata, "_content").agg(F.count("*").alias("copies"))
     # No more than `size` copies of one row can be among a stratum's first `size`.
     candidates = contents.withColumn(
@@ -36,8 +37,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     draws = materialize(draws.agg(F.collect_list("draw_no").alias("draws")), "draws")
     others = [name for name in rows.columns if name not in strata]
     return (
-        lookup_join(hashed, draws, "_content")
-        .where(F.col("stratum_rows").isNotNull())
+        lookup_join(hashed, draws, "_content", "inner")
         .distinct()
         .select(
             *strata,

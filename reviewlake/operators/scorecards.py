@@ -1,4 +1,4 @@
-"""Judging single products by all their reviews."""
+"""Rating single products by all their reviews."""
 
 from __future__ import annotations
 

@@ -85,7 +85,8 @@ def merged_to_silver(merged: DataFrame) -> DataFrame:
     carried = [name for name in NORMALIZED_COLUMNS if name not in derived]
     order = ["helpful_vote", "row_id_x", "row_id_y"]
     needed = dict.fromkeys([*REVIEW_IDENTITY, *order, *carried])
-    reviews = best_per_key(merged.select(*needed), REVIEW_IDENTITY, order)
+    # Sources need not number their rows; the content then settles ties, so that reruns agree.
+    reviews = best_per_key(merged.select(*needed), REVIEW_IDENTITY, [*order, F.xxhash64(*carried)])
     return (
         _with_valid_time_and_rating(reviews)
         .withColumn("product_price", cleaning.plain_price("product_price"))

@@ -41,10 +41,8 @@ def unique_counts(summaries: DataFrame) -> DataFrame:
     ]
     periods = summaries.groupingSets([["year", "month"], ["year"]], "year", "month").agg(*totals)
     counts = periods.unionByName(summaries.agg(*totals), allowMissingColumns=True)
-    grain = (
-        F.when(F.col("year").isNull(), "all").when(F.col("month").isNull(), "year").otherwise("month")
-    )
-    return counts.select(grain.alias("grain"), "*")
+    grain = "CASE WHEN year IS NULL THEN 'all' WHEN month IS NULL THEN 'year' ELSE 'month' END"
+    return counts.selectExpr(f"{grain} AS grain", "*")
 
 
 def review_quantiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,10 +55,11 @@ def review_quantiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.length("text").cast("double").alias("review_length"),
         F.col("helpful_vote").cast("double"),
     )
+    names = ["review_length", "helpful_vote", "product_price"]
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         lookup_join(measured, priced, "parent_asin")
-        .unpivot("main_category", ["review_length", "helpful_vote", "product_price"], "measure", "value")
+        .unpivot("main_category", names, "measure", "value")
         .where(F.col("value").isNotNull())
         .groupBy("main_category", "measure")
         .agg(F.count("*").alias("value_count"), quantiles.alias("quantiles"))

@@ -36,7 +36,7 @@ GOLD_FAULTS = {
 
 
 def bronze_violations(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``row_id`` of every review that breaks one of the ``BRONZE_RULES``, with those it breaks."""
+    """The ``row_id`` and ``broken_rules`` of each review that breaks any ``BRONZE_RULES``."""
     votes = F.col("helpful_vote")
     own_faults = {
         "no_product_key": cleaning.product_key().isNull(),
@@ -51,7 +51,7 @@ def bronze_violations(reviews: DataFrame, products: DataFrame) -> DataFrame:
         cleaning.product_key().alias("code"),
         *(fault.alias(rule) for rule, fault in own_faults.items()),
     )
-    known = products.select(F.col("parent_asin").alias("code"), F.lit(True).alias("known")).distinct()
+    known = products.selectExpr("parent_asin AS code", "true AS known").distinct()
     # First deliveries are matched back by row_id, which is unique even if one review has
     # millions of copies.
     firsts = (

@@ -1,16 +1,25 @@
-"""Publishing the Gold reviews and their dashboards as SQL views."""
+"""Publishing the Gold reviews and their dashboards as SQL views or stored extracts."""
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.operators.dashboards import DASHBOARDS
+from reviewlake.concurrency import run_together
+from reviewlake.operators.dashboards import DASHBOARDS, Dashboard
 from reviewlake.operators.joins import union_all
+from reviewlake.plans.lake import Lake
 from reviewlake.sources import catalog
-from reviewlake.sources.parquet import bindings
-from reviewlake.sources.storage import qualified, require_paths
+from reviewlake.sources.parquet import bindings, write_table
+from reviewlake.sources.storage import qualified, require_paths, save_mode
+
+Made = TypeVar("Made")
 
 GOLD_VIEW = "v_gold_reviews_complete"
 VIEWS = (GOLD_VIEW, *(dashboard.view for dashboard in DASHBOARDS))
@@ -31,16 +40,41 @@ def publish_dashboards(
     columns = ", ".join(bindings(stored, schemas.GOLD))
     files = catalog.quoted(file_format, qualified(spark, gold_path))
     catalog.create_view(spark, database, GOLD_VIEW, f"SELECT {columns} FROM {files}")
+
+    def publish(dashboard: Dashboard, source: str) -> str:
+        query = dashboard.sql(catalog.quoted(database, source))
+        catalog.create_view(spark, database, dashboard.view, query)
+        return dashboard.view
+
+    _make_all(spark, GOLD_VIEW, publish)
+
+
+def store_extracts(gold: DataFrame, root: str, *, replace: bool = False) -> dict[str, DataFrame]:
+    """Store each dashboard's rows in ``gold/<view>/`` and return the stored tables by view name.
+
+    A view scans Gold whenever it is opened; on a large lake, reports should read these instead.
+    Dashboards that regroup another are made from its stored rows, without a further scan.
+    """
+    lake = Lake(root)
     for dashboard in DASHBOARDS:
-        source = catalog.quoted(database, dashboard.over.view if dashboard.over else GOLD_VIEW)
-        catalog.create_view(spark, database, dashboard.view, dashboard.sql(source))
+        save_mode(gold.sparkSession, lake.gold(dashboard.view), replace)
+
+    def store(dashboard: Dashboard, source: DataFrame) -> DataFrame:
+        return write_table(dashboard.aggregate(source), lake.gold(dashboard.view), replace=replace)
+
+    return _make_all(gold.sparkSession, gold, store)
 
 
 def dashboards_report(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Per published view, its size and the sum of its ``total_reviews``, to reconcile with Gold."""
+    """``reconciliation`` of the published views."""
+    lookups = [partial(spark.table, catalog.quoted(database, name)) for name in VIEWS]
+    return reconciliation(dict(zip(VIEWS, run_together(spark, lookups))))
+
+
+def reconciliation(views: Mapping[str, DataFrame]) -> DataFrame:
+    """Per view or extract, its size and the sum of its ``total_reviews``, to compare with Gold."""
 
-    def measure(name: str) -> DataFrame:
-        view = spark.table(catalog.quoted(database, name))
+    def measure(name: str, view: DataFrame) -> DataFrame:
         reviews = F.count("*") if name == GOLD_VIEW else F.zeroifnull(F.sum("total_reviews"))
         return view.agg(
             F.lit(name).alias("view_name"),
@@ -49,4 +83,20 @@ def dashboards_report(spark: SparkSession, database: str | None = None) -> DataF
             reviews.alias("reviews_total"),
         )
 
-    return union_all(map(measure, VIEWS))
+    return union_all(measure(name, view) for name, view in views.items())
+
+
+def _make_all(
+    spark: SparkSession, gold: Made, make: Callable[[Dashboard, Made], Made]
+) -> dict[str, Made]:
+    """Make the dashboards side by side, each from ``gold`` or from the one that it regroups."""
+
+    def branch(dashboard: Dashboard, source: Made) -> dict[str, Made]:
+        made = {dashboard.view: make(dashboard, source)}
+        for regrouping in DASHBOARDS:
+            if regrouping.over is dashboard:
+                made |= branch(regrouping, made[dashboard.view])
+        return made
+
+    jobs = [partial(branch, dashboard, gold) for dashboard in DASHBOARDS if not dashboard.over]
+    return dict(ChainMap(*run_together(spark, jobs)))

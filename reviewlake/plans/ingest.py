@@ -17,7 +17,7 @@ from reviewlake.operators.joins import lookup_join, union_all
 from reviewlake.operators.ranking import first_rows
 from reviewlake.operators.sizing import spread
 from reviewlake.plans.lake import Lake
-from reviewlake.sources.jsonl import read_landed_lines
+from reviewlake.sources.landing import landed_files, read_landed_lines
 from reviewlake.sources.parquet import write_table
 from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.sources.storage import child, require_paths
@@ -50,13 +50,9 @@ def ingest(
     """
     lake = Lake(root)
     require_paths(spark, review_lines=review_lines_path, product_lines=product_lines_path)
-    run_together(
-        spark,
-        [
-            partial(_ingest_new_files, read_landed_lines(spark, path, landing_format), feed, lake)
-            for feed, path in [(REVIEWS, review_lines_path), (PRODUCTS, product_lines_path)]
-        ],
-    )
+    land = partial(_ingest_new_files, spark, lake, landing_format)
+    jobs = [partial(land, REVIEWS, review_lines_path), partial(land, PRODUCTS, product_lines_path)]
+    run_together(spark, jobs)
 
 
 def ingest_capped(
@@ -140,14 +136,30 @@ def _ledger(spark: SparkSession, lake: Lake, feed: Feed) -> SnapshotTable:
     return SnapshotTable(spark, lake.progress(f"ingest_{feed.name}"))
 
 
-def _ingest_new_files(lines: DataFrame, feed: Feed, lake: Lake) -> None:
-    ledger = _ledger(lines.sparkSession, lake, feed)
+def _ingest_new_files(
+    spark: SparkSession, lake: Lake, file_format: str, feed: Feed, path: str
+) -> None:
+    ledger = _ledger(spark, lake, feed)
     if ledger.exists:
-        marked = lookup_join(lines, ledger.read(), "file_name")
-        lines = marked.where(F.col("line_count").isNull()).drop("line_count")
-        if lines.isEmpty():
-            return
+        lines = _unfinished_lines(spark, path, file_format, finished=ledger.read())
+    else:
+        lines = read_landed_lines(spark, path, file_format)
+    if lines is None:
+        return
+
     batch_no = ledger.last_batch + 1
     land_batch(lines, feed, lake, f"run-{batch_no:06d}")
     files = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
     ledger.commit(files.unionByName(ledger.read()) if ledger.exists else files, batch_no)
+
+
+def _unfinished_lines(
+    spark: SparkSession, path: str, file_format: str, finished: DataFrame
+) -> DataFrame | None:
+    """The lines of the files that are not in ``finished``; None if there is no such file."""
+    waiting = landed_files(spark, path, file_format).join(finished, "file_name", "left_anti")
+    since = waiting.agg(F.min("landed_at")).first()[0]
+    if since is None:
+        return None
+    recent = lookup_join(read_landed_lines(spark, path, file_format, since), finished, "file_name")
+    return recent.where(F.col("line_count").isNull()).drop("line_count")

@@ -78,7 +78,7 @@ def read_mart(spark: SparkSession, database: str, name: str) -> DataFrame:
 
 
 def marts_report(spark: SparkSession, database: str) -> DataFrame:
-    """Per published mart, its size and the reviews and years it covers, to reconcile with Silver."""
+    """Per published mart, its size and the reviews and years that it covers."""
 
     def measure(name: str) -> DataFrame:
         mart = read_mart(spark, database, name)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.operators.merge import MERGE_KEY, merge_reviews_metadata, table_shapes
+from reviewlake.operators.joins import hot_keys_among
+from reviewlake.operators.merge import MERGE_KEY, merge_reviews_metadata
 from reviewlake.sources.csv_files import read_csv, write_csv
 from reviewlake.sources.jsonl import lacks_field, read_jsonl
+from reviewlake.sources.scratch import cached
 from reviewlake.sources.storage import require_paths
 
 log = logging.getLogger(__name__)
@@ -39,23 +41,33 @@ def merge_to_csv(
     A layout of None is inferred from the files. Both sources are checked in full first, so a
     malformed line or a missing key leaves the earlier export as it was.
     """
-    paths = {"reviews": reviews_path, "products": products_path}
-    require_paths(spark, **paths)
-    for name, path in paths.items():
-        if lacks_field(spark, path, MERGE_KEY):
-            raise KeyError(f"No line of the {name} has the field {MERGE_KEY!r} to merge on")
-
-    reviews = read_jsonl(spark, reviews_path, review_layout)
-    products = read_jsonl(spark, products_path, product_layout)
-    merged = merge_reviews_metadata(reviews, products)
+    require_paths(spark, reviews=reviews_path, products=products_path)
+    reviews = _read_source(spark, "reviews", reviews_path, review_layout)
+    products = _read_source(spark, "products", products_path, product_layout)
+
+    # One pass over each source checks it, counts it and tells the join what to expect.
+    with cached(products), cached(reviews.groupBy(MERGE_KEY).count()) as per_key:
+        review_count = per_key.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        product_count = products.count()
+        hot_keys = hot_keys_among(per_key, MERGE_KEY)
+        merged = merge_reviews_metadata(reviews, products, hot_keys=hot_keys)
+        written = Observation()
+        write_csv(merged.observe(written, F.count("*").alias("rows")), output_path, replace=True)
+
     shapes = {
-        shape.table_name: (shape.row_count, shape.column_count)
-        for shape in table_shapes({"reviews": reviews, "products": products}).collect()
+        "reviews": (review_count, len(reviews.columns)),
+        "products": (product_count, len(products.columns)),
+        "merged": (written.get["rows"], len(merged.columns)),
     }
-
-    written = Observation()
-    write_csv(merged.observe(written, F.count("*").alias("rows")), output_path, replace=True)
-    shapes["merged"] = (written.get["rows"], len(merged.columns))
     for name, shape in shapes.items():
         log.info("%s: %d rows, %d columns", name, *shape)
     return MergedExport(read_csv(spark, output_path, merged.schema), shapes)
+
+
+def _read_source(
+    spark: SparkSession, name: str, path: str, layout: schemas.Layout | None
+) -> DataFrame:
+    rows = read_jsonl(spark, path, layout)
+    if MERGE_KEY not in rows.columns or lacks_field(spark, path, MERGE_KEY):
+        raise KeyError(f"The {name} have no field {MERGE_KEY!r} to merge on")
+    return rows

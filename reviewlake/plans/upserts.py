@@ -52,10 +52,9 @@ def upsert(
             # With few changes, the stored rows that they leave alone are copied without a shuffle.
             kept = null_safe_join(stored, F.broadcast(keys), key, "left_anti")
             contested = null_safe_join(stored, F.broadcast(keys), key, "left_semi")
-            merged = kept.unionByName(combine(contested.unionByName(changes)))
         else:
-            merged = combine(stored.unionByName(changes))
-        table.commit(merged, batch_id)
+            kept, contested = None, stored
+        table.commit(combine(contested.unionByName(changes)), batch_id, carried=kept)
     return touched
 
 
@@ -74,11 +73,12 @@ def review_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def load_reviews(
-    table: SnapshotTable, deliveries: DataFrame, fields: Iterable[str] = tuple(schemas.REVIEW_FIELDS)
+    table: SnapshotTable, deliveries: DataFrame, fields: Iterable[str] = schemas.REVIEW_FIELDS
 ) -> None:
     """Start the table with the ``fields`` of each review's best delivery, unless it exists."""
     if not table.exists:
-        table.commit(best_per_key(_review_versions(deliveries, fields), ["review_id"], _BEST_REVIEW))
+        versions = _review_versions(deliveries, fields)
+        table.commit(best_per_key(versions, ["review_id"], _BEST_REVIEW))
 
 
 def merge_review_lines(table: SnapshotTable, lines: DataFrame) -> list[int]:
@@ -132,8 +132,8 @@ def backfill_products(table: SnapshotTable, product_lines: DataFrame) -> list[in
     dimension = products.product_dimension(parse_product_lines(product_lines))
     with cached(dimension.select("parent_asin", *products.GOLD_ATTRIBUTES)) as known:
         waiting = table.read().where(products.awaits_product())
-        waiting = waiting.select("review_year", F.col("asin_unified").alias("parent_asin")).distinct()
-        touched = table.partitions_of(waiting.join(known, "parent_asin", "left_semi"))
+        codes = waiting.selectExpr("review_year", "asin_unified AS parent_asin").distinct()
+        touched = table.partitions_of(codes.join(known, "parent_asin", "left_semi"))
         if touched:
             table.commit(products.repair_unmatched(table.read(touched), known))
     return touched

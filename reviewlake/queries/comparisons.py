@@ -100,6 +100,8 @@ def rolling_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_category_trend(read_scored(spark, data_dir))
 
 
+_TRAILING_NET = """(count(*) FILTER (written > shown - 12 AND rating >= 4)
+    - count(*) FILTER (written > shown - 12 AND rating <= 2))"""
 ROLLING_CATEGORY_TREND_SQL = f"""
 WITH reviews AS (
         SELECT main_category, reviewer_id, rating, written: review_year * 12 + review_month - 1
@@ -114,18 +116,14 @@ SELECT months.main_category, review_year: (shown // 12)::INT, review_month: (sho
     reviews_12m: count(*) FILTER (written > shown - 12),
     reviewers_12m: count(DISTINCT reviewer_id) FILTER (written > shown - 12),
     avg_rating_12m: avg(rating) FILTER (written > shown - 12),
-    nps_12m: {percent(
-        "(count(*) FILTER (written > shown - 12 AND rating >= 4)"
-        " - count(*) FILTER (written > shown - 12 AND rating <= 2))",
-        "reviews_12m",
-    )}
+    nps_12m: {percent(_TRAILING_NET, "reviews_12m")}
 FROM months LEFT JOIN reviews ON reviews.main_category IS NOT DISTINCT FROM months.main_category
     AND written BETWEEN shown - 12 AND shown
 GROUP BY months.main_category, shown"""
 
 
 def rating_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sentiment model version against the stars: a confusion matrix with precision and recall."""
+    """A confusion matrix of each model version against the stars, with precision and recall."""
     return scorer_checks.confusion_matrix(read_scored(spark, data_dir))
 
 
@@ -140,7 +138,8 @@ SELECT sentiment_model_version, star_class: s.name, final_sentiment: l.name,
     share_of_star_class: avg((label = l.name)::INT) FILTER (stars = s.name),
     share_of_sentiment: avg((stars = s.name)::INT) FILTER (label = l.name),
     avg_confidence: avg(sentiment_confidence) FILTER (stars = s.name AND label = l.name),
-    low_confidence: count(*) FILTER (stars = s.name AND label = l.name AND sentiment_confidence < 0.5)
+    low_confidence: count(*) FILTER (
+        stars = s.name AND label = l.name AND sentiment_confidence < 0.5)
 FROM counted, classes s, classes l GROUP BY ALL"""
 
 

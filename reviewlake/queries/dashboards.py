@@ -11,6 +11,7 @@ from reviewlake.plans import dashboards as publishing
 from reviewlake.queries import sql_rules as sql
 from reviewlake.queries.sql_rules import labelled, percent, rows_where
 from reviewlake.queries.tables import read_scored, table_path
+from reviewlake.sources.scratch import scratch_folder
 
 _POSITIVE, _NEGATIVE, _NEUTRAL = map(labelled, ["positive", "negative", "neutral"])
 _HIGH, _VERIFIED = rows_where("rating >= 4"), rows_where("is_verified")
@@ -19,7 +20,7 @@ _MONTH = "review_year, review_month, main_category, brand"
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, satisfaction, sentiment and promoter score per month, category, brand and day type."""
+    """Volume, satisfaction, sentiment and promoter score per month, brand and kind of day."""
     return dashboards.executive_dashboard(read_scored(spark, data_dir))
 
 
@@ -44,13 +45,15 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.product_performance(read_scored(spark, data_dir))
 
 
-PERFORMANCE_CLASS_SQL = """['Poor (<3.0)', 'Average (3.0-3.9)', 'Good (4.0-4.4)', 'Excellent (≥4.5)']
-    [1 + ifnull((avg(rating) >= 3)::INT + (avg(rating) >= 4)::INT + (avg(rating) >= 4.5)::INT, 0)]"""
+PERFORMANCE_CLASS_SQL = """
+    ['Poor (<3.0)', 'Average (3.0-3.9)', 'Good (4.0-4.4)', 'Excellent (≥4.5)'][1 + ifnull(
+        (avg(rating) >= 3)::INT + (avg(rating) >= 4)::INT + (avg(rating) >= 4.5)::INT, 0)]"""
 
 PRODUCT_PERFORMANCE_SQL = f"""
 SELECT asin_unified, product_title_short: product_title[:200], brand, main_category, product_price,
     review_year, review_month,
-    price_category: ['Budget (≤$50)', 'Mid-Range ($51-$200)', 'Premium ($201-$500)', 'Luxury (>$500)']
+    price_category:
+        ['Budget (≤$50)', 'Mid-Range ($51-$200)', 'Premium ($201-$500)', 'Luxury (>$500)']
         [ifnull(1 + (product_price > 50)::INT + (product_price > 200)::INT
                   + (product_price > 500)::INT, 4)],
     total_reviews: count(*), avg_rating: avg(rating), avg_sentiment_score: avg(ensemble_score),
@@ -70,7 +73,7 @@ FROM {_DATED} AND {sql.filled("asin_unified")} GROUP BY ALL"""
 
 
 def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorers' means, spread and agreement with the stars per month, category, brand and label."""
+    """The scorers' means, spread and agreement with the stars per month, brand and label."""
     return dashboards.sentiment_analysis(read_scored(spark, data_dir))
 
 
@@ -152,7 +155,7 @@ HISTORICAL_RECENT_SQL = _trends_by_period_sql(f"time_period: {sql.TIME_PERIOD}")
 
 
 def covid_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category and brand before, during and after the pandemic, from the monthly trend rows."""
+    """Each category and brand before, during and after the pandemic, from the trend rows."""
     return dashboards.covid_impact(read_scored(spark, data_dir))
 
 
@@ -181,6 +184,15 @@ PUBLISH_DASHBOARDS_SQL = " UNION ALL ".join(
 )
 
 
+def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all seven dashboards as tables for reports to import, and report their sizes."""
+    root = scratch_folder(spark, "lake")
+    return publishing.reconciliation(publishing.store_extracts(read_scored(spark, data_dir), root))
+
+
+DASHBOARD_EXTRACTS_SQL = f"FROM ({PUBLISH_DASHBOARDS_SQL}) WHERE view_name LIKE '%dashboard'"
+
+
 def _top_sql(query: str, first: str, ties: str, columns: Sequence[str], limit: int = 10) -> str:
     order = ", ".join(f"{name} NULLS FIRST" for name in ties.split(", "))
     return f"""
@@ -197,7 +209,7 @@ LATEST_REVIEWS_SQL = _top_sql(
     f"SELECT *, product_title_short: product_title[:100] FROM {_DATED}",
     "review_year",
     "review_id, asin_unified, rating, final_sentiment, product_title_short",
-    ["review_id", "asin_unified", "rating", "review_year", "final_sentiment", "product_title_short"],
+    "review_id asin_unified rating review_year final_sentiment product_title_short".split(),
     limit=5,
 )
 

@@ -175,7 +175,7 @@ def _per_text_sql(measures: str) -> str:
 
 
 def valence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's negation-aware valence score, with its positive, neutral and negative shares."""
+    """Every review's negation-aware valence score, and the shares of its kinds of words."""
     return _scored(spark, data_dir).select(
         "row_id", "vader_compound", "vader_positive", "vader_neutral", "vader_negative"
     )
@@ -211,7 +211,7 @@ POLARITY_RULE_SCORES_SQL = _per_text_sql(
 
 
 def ensemble_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's combined sentiment, its intensity and confidence, and its fit with the stars."""
+    """Every review's combined sentiment, intensity and confidence, and its fit with the stars."""
     return sentiment.with_ensemble(_scored(spark, data_dir)).select(
         "row_id",
         "ensemble_score",
@@ -235,7 +235,8 @@ SELECT row_id, ensemble_score: list_avg(scores), sentiment_volatility: list_stdd
     rating_sentiment_alignment:
         ['misaligned', 'aligned'][1 + (rating_category = final_sentiment)::INT]
 FROM (SELECT *, scores: [vader_compound, textblob_polarity, rule_based_score] FROM raw_reviews
-      JOIN ({VALENCE_SCORES_SQL}) USING (row_id) JOIN ({POLARITY_RULE_SCORES_SQL}) USING (row_id))"""
+      JOIN ({VALENCE_SCORES_SQL}) USING (row_id)
+      JOIN ({POLARITY_RULE_SCORES_SQL}) USING (row_id))"""
 
 
 def review_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +252,8 @@ SELECT row_id,
     has_text: {filled("text")}, has_review_text: has_text,
     has_rating: {sql.VALID_RATING} IS NOT NULL, is_complete: has_text AND has_rating,
     has_sentiment: text IS NOT NULL, is_complete_record: is_complete AND has_key,
-    review_completeness: (has_text::INT + has_rating::INT + {filled("title")}::INT + has_key::INT) / 4,
+    review_completeness:
+        (has_text::INT + has_rating::INT + {filled("title")}::INT + has_key::INT) / 4,
     review_quality_score: (least(ifnull(len({sql.words("text")}), 0) / 100, 1)
         + ifnull(helpfulness_ratio, 0) + {sql.IS_VERIFIED}::INT + review_completeness) / 4
 FROM (SELECT *, has_key: {sql.PRODUCT_KEY} IS NOT NULL FROM raw_reviews)"""

@@ -18,7 +18,8 @@ from reviewlake.sources.snapshots import SnapshotTable
 
 _LAST_PRODUCT_LINES = f"""(
     SELECT parsed.* FROM ({PARSE_PRODUCT_LINES_SQL}) parsed JOIN product_lines USING (line_id)
-    QUALIFY row_number() OVER (PARTITION BY parent_asin ORDER BY landed_at DESC, line_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY parent_asin ORDER BY landed_at DESC, line_id DESC) = 1)"""
 
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

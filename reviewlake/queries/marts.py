@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.operators.spelling import unify_spellings
 from reviewlake.plans import marts
 from reviewlake.queries import sql_rules as sql
 from reviewlake.queries.tables import table_path
@@ -17,7 +18,8 @@ def silver_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SILVER_INSPECTION_SQL = """
-SELECT review_year, count(*) AS rows_per_year FROM beauty_reviews GROUP BY ALL ORDER BY 1 NULLS FIRST"""
+SELECT review_year, count(*) AS rows_per_year
+FROM beauty_reviews GROUP BY ALL ORDER BY 1 NULLS FIRST"""
 
 
 def silver_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,23 @@ def category_year(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_YEAR_SQL = _summary_sql("main_category AS category,")
 
 
+def category_year_unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category mart with spellings that differ only in case or outer spaces counted as one."""
+    silver = unify_spellings(silver_normalized(spark, data_dir), "main_category")
+    return marts.store_mart(silver, scratch_folder(spark, "lake"), "category_year")
+
+
+CATEGORY_YEAR_UNIFIED_SQL = f"""
+WITH usual AS (
+        SELECT folded: lower(trim(main_category, ' ')), spelling: main_category
+        FROM beauty_reviews GROUP BY main_category
+        QUALIFY row_number() OVER (PARTITION BY folded ORDER BY count(*) DESC, main_category) = 1),
+    unified AS (
+        SELECT * REPLACE (spelling AS main_category)
+        FROM beauty_reviews LEFT JOIN usual ON folded = lower(trim(main_category, ' ')))
+FROM (WITH beauty_reviews AS (FROM unified) {CATEGORY_YEAR_SQL})"""
+
+
 def month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, mean rating and verified share per month."""
     return _stored_mart(spark, data_dir, "month_trend")

@@ -24,7 +24,7 @@ def _split_by_time(reviews: DataFrame, label: Column) -> tuple[DataFrame, DataFr
 
 
 def learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a classifier on older reviews' stars, and label the others from their words."""
+    """Train and save a classifier on older reviews' stars, and label the others with it."""
     reviews = read_for_parsing(spark, data_dir, "raw_reviews")
     training, rest = _split_by_time(reviews, star_class("rating"))
     model = star_classifier.train_classifier(training, scratch_folder(spark, "star-classifier"))
@@ -59,9 +59,8 @@ def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_volume_forecast(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Each category's monthly review volume forecast from trend and season, beside the actual."""
-    return volume_forecast(
-        read_table(spark, data_dir, "raw_reviews"), read_table(spark, data_dir, "raw_products"), year
-    )
+    reviews = read_table(spark, data_dir, "raw_reviews")
+    return volume_forecast(reviews, read_table(spark, data_dir, "raw_products"), year)
 
 
 REVIEW_VOLUME_FORECAST_SQL = f"""

@@ -27,7 +27,7 @@ WHERE {filled("parent_asin")} AND side <> 'neutral' QUALIFY rk <= 3"""
 
 
 def product_lifetime_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product judged over its whole life and ranked by its number of reviews."""
+    """Each product measured over its whole life and ranked by its number of reviews."""
     return scorecards.lifetime_scorecard(read_scored(spark, data_dir))
 
 

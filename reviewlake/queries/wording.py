@@ -39,9 +39,8 @@ FROM scored GROUP BY ALL"""
 
 def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty two-word phrases most typical of negative reviews in each category."""
-    return wording.complaint_phrases(
-        read_for_parsing(spark, data_dir, "raw_reviews"), read_table(spark, data_dir, "raw_products")
-    )
+    reviews = read_for_parsing(spark, data_dir, "raw_reviews")
+    return wording.complaint_phrases(reviews, read_table(spark, data_dir, "raw_products"))
 
 
 COMPLAINT_PHRASES_SQL = f"""

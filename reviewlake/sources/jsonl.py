@@ -1,12 +1,11 @@
-"""JSON Lines files: read strictly as typed rows, or as raw lines for ingestion."""
+"""JSON Lines files, read strictly as typed rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.functions.cleaning import EPOCH_SQL
 
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
@@ -30,7 +29,9 @@ def read_jsonl(spark: SparkSession, path: str, layout: schemas.Layout | None = N
     )
     is_whole = F.col("parsed.record").isNotNull() & (F.col("parsed.end") == end_mark)
     failure = F.raise_error(F.concat(F.lit(f"Malformed line in {path}: "), line))
-    return parsed.select(F.inline(F.array(F.when(is_whole, F.col("parsed.record")).otherwise(failure))))
+    record = F.when(is_whole, F.col("parsed.record")).otherwise(failure)
+    # As a generator, the check runs once per line, even if no field is selected later.
+    return parsed.select(F.inline(F.array(record)))
 
 
 def lacks_field(spark: SparkSession, path: str, name: str) -> bool:
@@ -43,28 +44,3 @@ def lacks_field(spark: SparkSession, path: str, name: str) -> bool:
 def write_jsonl(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row to a new folder, null fields included."""
     rows.write.json(path, ignoreNullFields=False)
-
-
-def read_landed_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The lines of a landing area in the ``LANDED_LINES`` layout, broken ones included.
-
-    With ``file_format="jsonl"`` the area holds the delivered files themselves: ``landed_at`` is
-    then a file's modification time, and ``line_id`` rises within each file. Any other format names
-    a table that already has the layout.
-    """
-    if file_format != "jsonl":
-        return spark.read.schema(schemas.ddl(schemas.LANDED_LINES)).format(file_format).load(path)
-
-    modified = F.unix_micros("_metadata.file_modification_time")
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.timestamp_add("MICROSECOND", modified, F.expr(EPOCH_SQL)).alias("landed_at"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    # Lines are numbered within their split, so no task needs a whole file. A split has no more
-    # lines than bytes plus one, which keeps its numbers below those of the next split.
-    split = Window.partitionBy("file_name", "split_start").orderBy("read_order")
-    line_id = 2 * F.col("split_start") + F.row_number().over(split)
-    return lines.withColumn("line_id", line_id).select(*schemas.LANDED_LINES)

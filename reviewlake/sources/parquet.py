@@ -57,7 +57,7 @@ def read_gold(spark: SparkSession, path: str, file_format: str = "parquet") -> D
 
 
 def conform(rows: DataFrame, layout: schemas.Layout) -> DataFrame:
-    """Bind columns to a layout by name: cast those present, add absent ones as null, drop others."""
+    """Bind columns to a layout by name: cast them, add absent ones as null, drop all others."""
     return rows.selectExpr(*bindings(rows.schema, layout))
 
 
@@ -68,15 +68,14 @@ def bindings(stored: StructType, layout: schemas.Layout) -> list[str]:
     def value(name: str, sql_type: str) -> str:
         if name not in stored_types:
             return f"CAST(NULL AS {sql_type})"
+        if stored_types[name] == sql_type:
+            return f"`{name}`"
         if (stored_types[name], sql_type) == ("timestamp", "timestamp_ntz"):
             # A plain cast would give the time in the session's zone instead of UTC.
             return f"timestampadd(MICROSECOND, unix_micros(`{name}`), {EPOCH_SQL})"
         return f"CAST(`{name}` AS {sql_type})"
 
-    return [
-        f"`{name}`" if stored_types.get(name) == sql_type else f"{value(name, sql_type)} AS `{name}`"
-        for name, sql_type in layout.items()
-    ]
+    return [f"{value(name, sql_type)} AS `{name}`" for name, sql_type in layout.items()]
 
 
 def column_types(schema: StructType) -> dict[str, str]:

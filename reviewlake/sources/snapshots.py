@@ -36,6 +36,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, year: Column | None = None):
         self.spark = spark
         self.path = path
+        self._is_divided = year is not None
         self._partition = F.lit(UNDATED) if year is None else year_partition(year)
         self._manifest = self._latest_manifest()
 
@@ -70,11 +71,23 @@ class SnapshotTable:
         """The partitions in which these rows belong; at most one per plausible year."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace each partition that occurs in ``rows`` by its rows there; keep all others."""
+    def commit(
+        self, rows: DataFrame, batch_id: int | None = None, *, carried: DataFrame | None = None
+    ) -> None:
+        """Replace each partition that occurs in ``rows`` by its rows there; keep all others.
+
+        The rows are rebalanced into files of even size. ``carried`` are further rows, read from
+        this table: they are in order already and are written without a shuffle.
+        """
+        output = rows.withColumn(_PARTITION, self._partition)
+        if self._is_divided:
+            output = output.hint("rebalance", _PARTITION)
+        if carried is not None:
+            output = output.unionByName(carried.withColumn(_PARTITION, self._partition))
+
         folder = f"data/{uuid.uuid4().hex}"
         location = storage.child(self.path, folder)
-        rows.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION).parquet(location)
+        output.write.partitionBy(_PARTITION).parquet(location)
         written = {
             name.partition("=")[2]: f"{folder}/{name}"
             for name in storage.list_names(self.spark, location)

@@ -61,7 +61,7 @@ def save_mode(spark: SparkSession, folder: str, replace: bool) -> str:
         raise FileExistsError(f"{folder} is not empty; ask to replace it or choose another folder")
     foreign = [name for name in names if not _TABLE_ENTRY.fullmatch(name)]
     if foreign:
-        raise FileExistsError(f"{folder} is not replaced: it holds more than a table ({foreign[0]})")
+        raise FileExistsError(f"{folder} is not replaced: {foreign[0]} is not part of a table")
     return "overwrite"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def maintain_burst_alerts(
 
     A window starts every UTC day. Counting reviewers exactly, however late they come, means
     remembering them: each batch adds its low ratings to a log beside the alerts, and the windows
-    that it touches are recounted from that log.
+    that it touches are recounted from that log. Logging a rating twice changes no count.
     """
     spark = reviews.sparkSession
     table = SnapshotTable(spark, path, year=F.year("window_start"))
@@ -32,16 +34,14 @@ def maintain_burst_alerts(
     def store(batch: DataFrame, batch_id: int) -> None:
         sightings = batch.groupBy("month", *ALERT_KEY, "user_id").agg(*_time_span("ts", "ts"))
         # Sorted files let the scan below skip the months that this batch does not touch.
-        sightings = sightings.sortWithinPartitions("month")
-        added = write_table(sightings, child(log_path, f"batch={batch_id}"), replace=True)
+        entry = child(log_path, f"attempt={batch_id}-{uuid.uuid4().hex}")
+        added = write_table(sightings.sortWithinPartitions("month"), entry)
         months = [row.month for row in added.select("month").distinct().collect()]
         log = spark.read.schema(added.schema).parquet(log_path).where(F.col("month").isin(months))
 
         window = F.struct(*ALERT_KEY).alias("window")
-        touched = added.select(window, F.lit(True).alias("touched")).distinct()
         alerts = (
-            lookup_join(log.select("*", window), touched, "window")
-            .where("touched")
+            lookup_join(log.select("*", window), added.select(window).distinct(), "window", "inner")
             .groupBy(*ALERT_KEY)
             .agg(F.count_distinct("user_id").alias("reviewers"), *_time_span("first_ts", "last_ts"))
             .where(F.col("reviewers") >= min_reviewers)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake import schemas
 from reviewlake.functions import cleaning
 from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.products import latest_products
@@ -12,17 +13,37 @@ from reviewlake.operators.ranking import best_per_key, top_per_group
 from reviewlake.plans import ingest
 from reviewlake.plans.lake import Lake
 from reviewlake.plans.upserts import upsert
+from reviewlake.sources import landing
 from reviewlake.sources.scratch import materialize
 from reviewlake.sources.snapshots import SnapshotTable
-from reviewlake.streaming.runner import checkpoint_of, drain
+from reviewlake.streaming.runner import checkpoint_of, drain, read_arrivals
 
 
-def ingest_stream(lines: DataFrame, root: str, feed: ingest.Feed = ingest.REVIEWS) -> None:
-    """Append the lines of files not seen before to Bronze or the quarantine, each exactly once."""
+def ingest_stream(
+    spark: SparkSession,
+    landing_path: str,
+    root: str,
+    feed: ingest.Feed = ingest.REVIEWS,
+    *,
+    landing_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> None:
+    """Append the lines of files not seen before to Bronze or the quarantine, each exactly once.
+
+    A landing area is to be fed through either this stream or the batch ingestion, not both.
+    """
     lake = Lake(root)
+    is_text = landing_format == landing.JSONL
+    if is_text:
+        files = read_arrivals(spark, landing_path, {"value": "string"}, files_per_batch, "text")
+        lines = landing.with_origin(files)
+    else:
+        layout = schemas.LANDED_LINES
+        lines = read_arrivals(spark, landing_path, layout, files_per_batch, landing_format)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        ingest.land_batch(batch, feed, lake, f"stream-{batch_id:06d}")
+        numbered = landing.number_lines(batch) if is_text else batch
+        ingest.land_batch(numbered, feed, lake, f"stream-{batch_id:06d}")
 
     drain(lines, lake.progress(f"stream_{feed.name}"), store)
 

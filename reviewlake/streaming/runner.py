@@ -10,13 +10,25 @@ from reviewlake import schemas
 from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.sources.storage import child
 
+# Spark would otherwise pass over a file that is stamped a week older than the newest one seen.
+_REMEMBER_FILES_FOR = "36500d"
+
 
 def read_arrivals(
-    spark: SparkSession, folder: str, layout: schemas.Layout, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    layout: schemas.Layout,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream of rows of the layout."""
-    reader = spark.readStream.schema(schemas.ddl(layout))
-    return reader.option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    """The files that arrive in a folder, as a stream of rows of the layout.
+
+    Without ``files_per_batch``, all files that are waiting form one batch.
+    """
+    options = {"maxFileAge": _REMEMBER_FILES_FOR}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.load(folder, file_format, schemas.ddl(layout), **options)
 
 
 def checkpoint_of(table: SnapshotTable) -> str:

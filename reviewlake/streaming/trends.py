@@ -17,7 +17,7 @@ from reviewlake.streaming.runner import checkpoint_of, drain
 
 
 def maintain_month_trend(silver: DataFrame, path: str) -> SnapshotTable:
-    """Keep the monthly trend mart, with each month's ``latest_event``, current with a Silver stream.
+    """Keep the monthly trend mart, plus each month's ``latest_event``, current with a stream.
 
     Spark's state store holds the running sums, one row for each month.
     """
@@ -32,7 +32,7 @@ def maintain_month_trend(silver: DataFrame, path: str) -> SnapshotTable:
 def maintain_weekly_sentiment(
     reviews: DataFrame, products: DataFrame, lexicon: DataFrame, path: str
 ) -> SnapshotTable:
-    """Score a stream of reviews by their word balance and add them to weekly counts per category."""
+    """Score a stream of reviews by their word balance and count them per week and category."""
     table = SnapshotTable(reviews.sparkSession, path)
     key = ["week_start", "main_category"]
     score = F.col("rule_based_score")

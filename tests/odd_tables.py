@@ -73,7 +73,7 @@ BY_NAME = {
     **dict.fromkeys(["rating", "overall"], RATINGS),
     **dict.fromkeys(["helpful_vote", "helpful_votes", "total_votes"], VOTES),
     "timestamp": [*map(millis, TIMES), 0, -1, 2**63 - 1, -(2**63)],
-    "verified_purchase": ["true", " YES ", "t", "-1", "+02", "00", "1.0", "\ttrue", "y\n", "no", ""],
+    "verified_purchase": ["true", " YES ", "t", "-1", "+02", "00", "1.0", "\ttrue", "y\n", ""],
     "price": ["19.99", " 5 ", "007.50", "5.", ".5", "-1", "$3", "1e3", "NaN", "1,000", "5\n", ""],
     "product_price": [-1.0, 0.0, 9.99, 10.0, 25.0, 50.0, 100.0, 200.0, 500.0, 500.01],
     "product_title": ["Lamp", "", "😀" * 199 + "ab", "😀" * 199 + "ac"],

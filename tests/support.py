@@ -81,7 +81,7 @@ def without_broadcast(spark: SparkSession):
 
 
 @contextmanager
-def stopping_at(owner: object, name: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+def stopping_at(owner, name: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
     """Expect the enclosed job to stop just before, or just after, one call of a function."""
     original, calls = getattr(owner, name), itertools.count(1)
 

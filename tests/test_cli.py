@@ -14,7 +14,6 @@ from tests.support import LAYOUTS, data_folder
 RAW = "--reviews {raw_reviews} --products {raw_products}"
 JSONL = "--reviews {out}/raw_reviews --products {out}/raw_products"
 LINES = "--reviews {review_lines} --products {product_lines} --landing-format parquet"
-STREAM_INPUTS = {"bronze": "review_lines", "month-trend": "beauty_reviews"}
 
 
 @pytest.fixture
@@ -38,8 +37,10 @@ def run(spark, tables, tmp_path):
         (f"merge-csv {JSONL} --output {{out}}/csv --infer-schema", "csv/_SUCCESS"),
         (f"ingest {JSONL} --root {{out}}", "bronze/reviews"),
         (f"ingest-capped {LINES} --root {{out}} --max-reviews 5 --max-products 1", "bronze"),
+        ("ingest-stream products --input {out}/raw_products --root {out}", "bronze/products"),
         (f"check-bronze {RAW} --output {{out}}/violations", "violations/_SUCCESS"),
         ("marts --root {out} --database cli --silver {beauty_reviews}", "gold/top_reviews"),
+        ("extracts --gold {scored_reviews} --root {out}", "gold/v_covid_impact_dashboard"),
         (f"mart-track {JSONL} --root {{out}} --database cli", "gold/brand_year"),
         (f"dashboard-track {LINES} --root {{out}} --database cli", "gold/reviews"),
     ],
@@ -60,14 +61,14 @@ def test_stages_can_be_run_one_by_one(spark, run, capsys):
 
     run("dashboards --gold {out}/gold --database staged")
     run("register --database staged silver_reviews={out}/silver")
-    gold, silver = spark.table("staged.v_gold_reviews_complete"), spark.table("staged.silver_reviews")
-    assert gold.count() == silver.count() > 0
+    published = spark.table("staged.v_gold_reviews_complete")
+    assert published.count() == spark.table("staged.silver_reviews").count() > 0
 
 
 @pytest.mark.parametrize("table", cli.STREAMS)
 def test_streams(spark, run, tables, tmp_path, table):
-    source = read_table(spark, tables, STREAM_INPUTS.get(table, "raw_reviews"))
-    source.write.parquet(str(tmp_path / "in"))
+    source = "beauty_reviews" if table == "month-trend" else "raw_reviews"
+    read_table(spark, tables, source).write.parquet(str(tmp_path / "in"))
     lookups = "--products {raw_products} --lexicon {lexicon}"
     run(f"stream {table} --input {{out}}/in --output {{out}}/kept {lookups}")
 

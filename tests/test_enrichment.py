@@ -85,7 +85,7 @@ def test_readability(spark):
 
 def test_quality_rises_with_each_of_its_parts(spark):
     plain = {"text": "fine", "helpful_vote": 0, "total_votes": 2}
-    better = [{"text": "fine indeed"}, {"helpful_vote": 1}, {"verified_purchase": "y"}, {"asin": "A"}]
+    better = [{"text": "so fine"}, {"helpful_vote": 1}, {"verified_purchase": "y"}, {"asin": "A"}]
     rows = reviews(spark, {}, plain, *({**plain, **change} for change in better))
     empty, base, *improved = column(features.with_quality(rows), "review_quality_score")
 
@@ -150,9 +150,8 @@ def test_gold_has_the_declared_layout_and_needs_no_shuffle(spark):
 
     assert gold.dtypes == list(schemas.GOLD.items())
     assert "Exchange" not in physical_plan(gold)
-    assert tuples(gold, "rating_sentiment_alignment", "processing_batch_id", "processed_timestamp") == [
-        ("aligned", "b7", datetime(2024, 4, 30, 23))
-    ]
+    shown = ("rating_sentiment_alignment", "processing_batch_id", "processed_timestamp")
+    assert tuples(gold, *shown) == [("aligned", "b7", datetime(2024, 4, 30, 23))]
 
 
 def test_gold_validation_accepts_other_types_only_if_every_value_fits(spark):

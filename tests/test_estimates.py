@@ -102,7 +102,8 @@ def test_quantiles_are_observed_values_within_half_a_percent_of_their_rank(spark
 
 
 def test_the_audit_sample_draws_real_rows_from_every_stratum(spark, odd_dir):
-    shown = ["main_category", "final_sentiment", "review_id", "review_year", "rating", "review_text"]
+    strata = ["main_category", "final_sentiment"]
+    shown = [*strata, "review_id", "review_year", "rating", "ensemble_score", "review_text"]
     population = Counter(tuples(read_scored(spark, odd_dir), *shown))
     sizes = Counter(row[:2] for row in population.elements())
 

@@ -16,7 +16,7 @@ from reviewlake.plans import ingest, layers, marts, tracks
 from reviewlake.plans.lake import Lake
 from reviewlake.plans.merge_export import merge_to_csv
 from reviewlake.sources.snapshots import SnapshotTable
-from tests.support import column, frame, millis, products, reviews, stopping_at, tuples
+from tests.support import column, frame, lines, millis, products, reviews, stopping_at, tuples
 
 REVIEW = {
     "user_id": "u1",
@@ -52,7 +52,8 @@ def test_the_export_reports_shapes_and_replaces_its_earlier_output(spark, feeds,
     export = merge_to_csv(spark, *feeds, root)
 
     assert export.shapes == {"reviews": (2, 12), "products": (1, 13), "merged": (2, 24)}
-    assert [json.loads(d) for d in column(export.rows, "product_details")] == [{"brand": "Acme"}] * 2
+    details = column(export.rows, "product_details")
+    assert list(map(json.loads, details)) == [{"brand": "Acme"}] * 2
 
 
 def test_the_export_can_keep_fields_that_no_layout_declares(spark, tmp_path, feeds, root):
@@ -103,6 +104,16 @@ def test_a_retried_ingestion_lands_every_line_once(spark, tmp_path, feeds, root,
     assert sorted(column(quarantine, "line")) == ["", "<html>"]
 
 
+def test_a_file_stamped_earlier_than_the_finished_ones_is_still_ingested(spark, tmp_path, root):
+    landing = str(tmp_path / "lines")
+    for day in (2, 3, 1):
+        lines(spark, "{}", day=day).write.mode("append").parquet(landing)
+        ingest.ingest(spark, landing, landing, root)
+
+    stored = ingest.read_bronze(spark, Lake(root), ingest.REVIEWS)
+    assert sorted(column(stored, "line_id")) == [1000, 2000, 3000]
+
+
 def test_a_smaller_cap_lands_a_prefix_and_replaces_the_earlier_trial(spark, tmp_path, feeds, root):
     source = land(tmp_path / "trial", "1.jsonl", "broken", *({"asin": code} for code in "abc"))
 

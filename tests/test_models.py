@@ -46,7 +46,8 @@ def test_a_saved_classifier_handles_negation_and_unknown_words(spark, tmp_path):
 
 def test_helpfulness_ranks_helpful_newer_reviews_higher(spark, data_dir):
     scored = models.learned_helpfulness(spark, data_dir).toPandas()
-    chances = {label: rows.to_numpy() for label, rows in scored.groupby("was_helpful").helpful_probability}
+    by_outcome = scored.groupby("was_helpful").helpful_probability
+    chances = {outcome: rows.to_numpy() for outcome, rows in by_outcome}
 
     assert scored.helpful_probability.between(0, 1).all()
     assert (np.sign(chances[True][:, None] - chances[False]).mean() + 1) / 2 > 0.62
@@ -56,7 +57,8 @@ def test_helpfulness_ranks_helpful_newer_reviews_higher(spark, data_dir):
 def test_helpfulness_copes_with_one_sided_or_no_examples(spark, tmp_path, votes, expected):
     training = reviews(spark, {"helpful_vote": votes, "text": "a?"}, {"helpful_vote": votes})
     helpfulness.train_helpfulness(training, str(tmp_path))
-    scored = helpfulness.with_helpful_probability(reviews(spark, {}), spark.read.parquet(str(tmp_path)))
+    saved = spark.read.parquet(str(tmp_path))
+    scored = helpfulness.with_helpful_probability(reviews(spark, {}), saved)
 
     assert column(scored, "helpful_probability") == [expected]
 
@@ -118,8 +120,9 @@ def assert_minimises_rating_error(raw):
 
     result = bias_adjusted_ratings(raw).toPandas().set_index("parent_asin")
 
-    assert result.reviewers.to_dict() == rated.parent_asin.value_counts().to_dict()
-    assert result.avg_rating.to_dict() == approx(rated.groupby("parent_asin").rating.mean().to_dict())
+    by_product = rated.groupby("parent_asin").rating
+    assert result.reviewers.to_dict() == by_product.count().to_dict()
+    assert result.avg_rating.to_dict() == approx(by_product.mean().to_dict())
     assert result.adjusted_rating.to_dict() == approx(dict(zip(items, mean + offsets)), abs=1e-8)
 
 

@@ -92,8 +92,9 @@ def test_count_rank_equals_the_window_rank(spark):
     expected = counts.withColumns(
         {"rank": F.rank().over(shelf.orderBy(F.desc("n"))), "total": F.sum("n").over(shelf)}
     )
+    ranked = ranking.with_count_rank(counts, ["shelf"], "n", "rank", "total")
 
-    assert tuples(ranking.with_count_rank(counts, ["shelf"], "n", "rank", "total")) == tuples(expected)
+    assert tuples(ranked) == tuples(expected)
 
 
 def test_only_a_small_input_is_shuffled_to_use_all_cores(spark):

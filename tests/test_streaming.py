@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -147,8 +148,8 @@ def test_month_trend_stream(play):
 
 
 def test_weekly_sentiment_stream(spark, play, catalogue):
-    lexicon = frame(spark, schemas.LEXICON, odd_tables.LEXICON)
-    table = play(lambda rows, path: trends.maintain_weekly_sentiment(rows, catalogue, lexicon, path))
+    lookups = catalogue, frame(spark, schemas.LEXICON, odd_tables.LEXICON)
+    table = play(lambda stream, path: trends.maintain_weekly_sentiment(stream, *lookups, path))
 
     weeks = defaultdict(list)
     for row in DELIVERIES:
@@ -196,7 +197,7 @@ def test_ingest_stream_lands_every_line_once(spark, tmp_path):
             # The broken line is made up for the test.
             file = lines(spark, '{"rating": 5}', '{"rating": 5}', '{"cut', day=day)
             file.coalesce(1).write.mode("append").parquet(landing)
-        reviews.ingest_stream(read_arrivals(spark, landing, schemas.LANDED_LINES, 1), lake.root)
+        reviews.ingest_stream(spark, landing, lake.root, files_per_batch=1)
 
     with stopping_at(ingest, "write_table", call=4):
         arrive(3, 1)
@@ -207,3 +208,20 @@ def test_ingest_stream_lands_every_line_once(spark, tmp_path):
     rejected = column(ingest.read_quarantine(spark, lake, ingest.REVIEWS), "line_id")
     assert sorted(accepted) == [1000, 1001, 2000, 2001, 3000, 3001]
     assert sorted(rejected) == [1002, 2002, 3002]
+
+
+def test_ingest_stream_takes_a_delivered_file_however_old_its_stamp(spark, tmp_path):
+    landing, lake = tmp_path / "landing", Lake(str(tmp_path / "lake"))
+    landing.mkdir()
+    for year in (2023, 2001):
+        file = landing / f"{year}.jsonl"
+        file.write_text(f'{{"title": "{year} a"}}\n{{"title": "{year} b"}}\n')
+        os.utime(file, (0, millis(f"{year}-06-01") / 1000))
+        reviews.ingest_stream(spark, str(landing), lake.root, landing_format="jsonl")
+
+    bronze = ingest.read_bronze(spark, lake, ingest.REVIEWS)
+    assert tuples(bronze, "landed_at", "line_id", "title") == [
+        (datetime(year, 6, 1), line_id, f"{year} {letter}")
+        for year in (2001, 2023)
+        for line_id, letter in [(1, "a"), (2, "b")]
+    ]
