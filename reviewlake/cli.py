@@ -7,10 +7,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schemas
 from reviewlake.operators.gold import Lineage
+from reviewlake.operators.merge import MissingKeyError
 from reviewlake.operators.validation import gold_faults
 from reviewlake.plans import dashboards, ingest, layers, marts, tracks
 from reviewlake.plans.lake import register_tables
@@ -24,6 +26,16 @@ from reviewlake.streaming.runner import read_arrivals
 Options = argparse.Namespace
 Job = Callable[[SparkSession, Options], DataFrame | None]
 
+# Errors that describe a fault in the input or the arguments, and need no traceback.
+REFUSALS = (
+    FileNotFoundError,
+    FileExistsError,
+    schemas.LayoutError,
+    MissingKeyError,
+    AnalysisException,
+    SparkRuntimeException,
+)
+
 SHOWN_ROWS = 50
 FEEDS = {feed.name: feed for feed in (ingest.REVIEWS, ingest.PRODUCTS)}
 STREAMS = ("silver", "top-reviews", "month-trend", "weekly-sentiment", "burst-alerts")
@@ -36,10 +48,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("reviewlake").setLevel(logging.INFO)
     try:
         report = options.job(spark or build_session(), options)
-    except (FileNotFoundError, FileExistsError, schemas.LayoutError) as refusal:
+    except REFUSALS as refusal:
         raise SystemExit(f"reviewlake: {refusal}") from refusal
     if report is not None:
-        report.show(SHOWN_ROWS, truncate=60)
+        report.show(SHOWN_ROWS, truncate=120)
 
 
 def _merge_csv(spark: SparkSession, options: Options) -> None:
@@ -80,7 +92,7 @@ def _ingest_stream(spark: SparkSession, options: Options) -> None:
 
 
 def _check_bronze(spark: SparkSession, options: Options) -> DataFrame:
-    """Count the loaded reviews that break each quality rule, and store their ids."""
+    """Count the Bronze reviews that break each quality rule, and store their ids."""
     return layers.check_bronze(spark, options.reviews, options.products, options.output)
 
 
@@ -152,7 +164,7 @@ def _dashboard_track(spark: SparkSession, options: Options) -> DataFrame:
 def _stream(spark: SparkSession, options: Options) -> None:
     """Work through the Parquet files that have arrived since the stream's last run."""
 
-    def arrivals(layout: schemas.Layout = schemas.BRONZE_REVIEWS) -> DataFrame:
+    def arrivals(layout: schemas.Layout = schemas.DELIVERIES) -> DataFrame:
         return read_arrivals(spark, options.input, layout, options.files_per_batch)
 
     def static(name: str) -> DataFrame:

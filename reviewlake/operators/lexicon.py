@@ -11,7 +11,7 @@ from reviewlake import schemas
 from reviewlake.functions.literals import literal, small_table
 from reviewlake.functions.reuse import let, once
 from reviewlake.functions.text import is_negated
-from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.joins import lookup_join, null_safe_join
 
 # A lexicon of up to this many words, about a megabyte, is shipped with the query plan.
 MAX_INLINE_WORDS = 20_000
@@ -51,6 +51,8 @@ def with_lexicon_hits(
     With a lexicon of at most ``max_inline`` words this is a projection, and the texts are never
     shuffled. A larger one is joined token by token, for which ``key`` must identify a row.
     """
+    if not key:
+        raise ValueError("Name the columns that identify a row")
     entries = lexicon.select("word", F.hash("word").alias("word_hash"), *_VALUES)
     entries = entries.limit(max_inline + 1).collect()
     if len(entries) > max_inline:
@@ -91,7 +93,7 @@ def _hits_by_join(
         .groupBy(*key, "token_count")
         .agg(hits.alias("hits"))
     )
-    return rows.join(found, list(key), "left")
+    return null_safe_join(rows, found, key, "left")
 
 
 def explode_tokens(rows: DataFrame, tokens: Column, *kept: str) -> DataFrame:

@@ -25,6 +25,10 @@ PREFIXED_COLUMNS = (
 )
 
 
+class MissingKeyError(KeyError):
+    """One side of the merge lacks the field to merge on."""
+
+
 def prefix_product_columns(products: DataFrame) -> DataFrame:
     """Put ``product_`` before those of the ``PREFIXED_COLUMNS`` that are present."""
     return products.withColumnsRenamed({name: f"product_{name}" for name in PREFIXED_COLUMNS})
@@ -46,7 +50,7 @@ def merge_reviews_metadata(
     """
     for side, rows in {"reviews": reviews, "products": products}.items():
         if key not in rows.columns:
-            raise KeyError(f"The {side} have no column {key!r} to merge on")
+            raise MissingKeyError(f"The {side} have no column {key!r} to merge on")
     products = prefix_product_columns(products)
     clashes = (set(reviews.columns) & set(products.columns)) - {key}
     return lookup_join(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import null_safe_join
+from reviewlake.schemas import ARRIVAL
 from reviewlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -16,13 +17,9 @@ Order = Sequence[Column | str]
 # Up to this many rows, a top list is merged from the tasks' own top lists in one task.
 SMALL_TOP = 10_000
 
-# Columns that say when a Bronze row came in. Bulk-loaded rows have only the last one, and as null
-# sorts first, they count as earlier than every landed line.
-ARRIVAL = ("landed_at", "line_id", "file_name", "row_id")
-
 
 def arrival_order(rows: DataFrame) -> list[str]:
-    """Those of the ``ARRIVAL`` columns that the rows have."""
+    """Those of the ``ARRIVAL`` columns that the rows have. Together they identify a row."""
     order = [name for name in ARRIVAL if name in rows.columns]
     if not order:
         raise ValueError(f"Rows need one of {', '.join(ARRIVAL)} to tell which came last")

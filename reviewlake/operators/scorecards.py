@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions import cleaning, labels
 from reviewlake.functions.measures import measures, percentage
 from reviewlake.operators.dashboards import HAS_PRODUCT
-from reviewlake.operators.ranking import best_per_key, top_per_group, with_count_rank
+from reviewlake.operators.ranking import arrival_order, best_per_key, top_per_group, with_count_rank
 
 
 def lifetime_scorecard(gold: DataFrame) -> DataFrame:
@@ -43,17 +43,18 @@ def lifetime_scorecard(gold: DataFrame) -> DataFrame:
 
 def top_reviews_per_product(deliveries: DataFrame, limit: int = 3) -> DataFrame:
     """Each product's most helpful favourable and critical reviews, resent ones counted once."""
-    shown = ("row_id", "helpful_vote", "rating", "title")
+    arrival = arrival_order(deliveries)
+    merit = ["helpful_vote", *arrival]
+    shown = [*arrival, "helpful_vote", "rating", "title"]
     coded = deliveries.where(cleaning.is_filled("parent_asin")).select(
         cleaning.review_id().alias("review_id"), "parent_asin", *shown
     )
     reviews = (
-        best_per_key(coded, ["review_id"], ["helpful_vote", "row_id"])
+        best_per_key(coded, ["review_id"], merit)
         .withColumn("side", labels.star_class("rating"))
         .where(F.col("side") != "neutral")
     )
-    order = [F.desc("helpful_vote"), F.desc("row_id")]
-    best = top_per_group(reviews, ["parent_asin", "side"], order, limit)
+    best = top_per_group(reviews, ["parent_asin", "side"], [*map(F.desc, merit)], limit)
     return best.select("parent_asin", "side", "rk", *shown)
 
 

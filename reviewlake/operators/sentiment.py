@@ -31,7 +31,7 @@ def signed_valences(hits: Column | str = "hits") -> Column:
     )
 
 
-def with_scores(reviews: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
+def with_scores(reviews: DataFrame, lexicon: DataFrame, *key: str) -> DataFrame:
     """Add the columns of all three scorers, from one lexicon lookup. Null text gives nulls.
 
     * Valence: the sum of the words' valences after negation, squeezed into -1 to 1, and the
@@ -39,9 +39,9 @@ def with_scores(reviews: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
     * Polarity: the mean polarity and subjectivity of the listed words.
     * Rule: positive minus negative words, over their sum.
 
-    ``key`` names a column that identifies a review.
+    The ``key`` columns must identify a review.
     """
-    looked_up = with_lexicon_hits(with_words(reviews), lower_cased("words"), lexicon, [key])
+    looked_up = with_lexicon_hits(with_words(reviews), lower_cased("words"), lexicon, key)
     working = {
         "_sum": sum_of("_signed"),
         "_above": count_where("_signed", lambda valence: valence > 0),

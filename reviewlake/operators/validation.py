@@ -10,6 +10,7 @@ from reviewlake import schemas
 from reviewlake.functions import cleaning
 from reviewlake.functions.labels import SENTIMENTS
 from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.ranking import arrival_order
 from reviewlake.sources.parquet import column_types, conform
 
 BRONZE_RULES = (
@@ -36,7 +37,7 @@ GOLD_FAULTS = {
 
 
 def bronze_violations(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``row_id`` and ``broken_rules`` of each review that breaks any ``BRONZE_RULES``."""
+    """The arrival columns and ``broken_rules`` of each review that breaks any ``BRONZE_RULES``."""
     votes = F.col("helpful_vote")
     own_faults = {
         "no_product_key": cleaning.product_key().isNull(),
@@ -46,22 +47,23 @@ def bronze_violations(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "bad_time": cleaning.valid_millis().isNull(),
         "bad_votes": (votes < 0) | (votes > F.col("total_votes")),
     }
+    arrival = F.struct(*arrival_order(reviews))
     checked = reviews.select(
-        "row_id",
+        arrival.alias("arrival"),
         cleaning.product_key().alias("code"),
         *(fault.alias(rule) for rule, fault in own_faults.items()),
     )
     known = products.selectExpr("parent_asin AS code", "true AS known").distinct()
-    # First deliveries are matched back by row_id, which is unique even if one review has
+    # First deliveries are matched back by their arrival, which is unique even if one review has
     # millions of copies.
     firsts = (
         reviews.groupBy(cleaning.review_id())
-        .agg(F.min("row_id").alias("row_id"))
-        .select("row_id", F.lit(True).alias("is_first"))
+        .agg(F.min(arrival).alias("arrival"))
+        .select("arrival", F.lit(True).alias("is_first"))
     )
     flagged = (
         lookup_join(checked, known, "code")
-        .join(firsts, "row_id", "left")
+        .join(firsts, "arrival", "left")
         .withColumns(
             {
                 "unknown_product": F.col("code").isNotNull() & F.col("known").isNull(),
@@ -70,11 +72,15 @@ def bronze_violations(reviews: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     broken = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in BRONZE_RULES)))
-    return flagged.where(" OR ".join(BRONZE_RULES)).select("row_id", broken.alias("broken_rules"))
+    failing = flagged.where(" OR ".join(BRONZE_RULES))
+    return failing.select("arrival.*", broken.alias("broken_rules"))
 
 
 def violation_report(violations: DataFrame, checked_rows: int) -> DataFrame:
-    """One row for each of the ``BRONZE_RULES``, broken or not, from ``bronze_violations``."""
+    """One row for each of the ``BRONZE_RULES``, broken or not, from ``bronze_violations``.
+
+    ``first_row_id`` points to an example among the bulk-loaded rows.
+    """
 
     def summary(rule: str):
         failed = F.when(F.array_contains("broken_rules", rule), F.col("row_id"))
@@ -85,7 +91,8 @@ def violation_report(violations: DataFrame, checked_rows: int) -> DataFrame:
             F.min(failed).alias("first_row_id"),
         )
 
-    summaries = violations.agg(F.array(*map(summary, BRONZE_RULES)).alias("rules"))
+    numbered = conform(violations, {"row_id": "bigint", "broken_rules": "array<string>"})
+    summaries = numbered.agg(F.array(*map(summary, BRONZE_RULES)).alias("rules"))
     return summaries.select(F.inline("rules"))
 
 

@@ -13,37 +13,32 @@ from reviewlake.functions import text
 from reviewlake.functions.reuse import once
 from reviewlake.operators.lexicon import with_lexicon_hits
 from reviewlake.operators.products import totals_by_category, with_category
-from reviewlake.operators.ranking import top_per_group
+from reviewlake.operators.ranking import arrival_order, top_per_group
 from reviewlake.operators.sentiment import signed_valences
 
 ASPECTS = ("battery", "screen", "sound", "scent", "texture", "shipping", "price")
 
 
 def aspect_sentiment(
-    reviews: DataFrame,
-    products: DataFrame,
-    lexicon: DataFrame,
-    aspects: Sequence[str] = ASPECTS,
-    key: str = "row_id",
+    reviews: DataFrame, products: DataFrame, lexicon: DataFrame, aspects: Sequence[str] = ASPECTS
 ) -> DataFrame:
     """Per category and aspect, how the sentences that name the aspect score.
 
-    A sentence's score is the sum of its words' valences after negation. ``key`` names a column
-    that identifies a review.
+    A sentence's score is the sum of its words' valences after negation.
     """
     aspects = [aspect.lower() for aspect in aspects]
+    key = [*arrival_order(reviews), "sentence_no"]
     # A substring test is far cheaper than splitting into words and rules out most sentences.
     may_mention = reduce(operator.or_, (F.col("lowered").contains(name) for name in aspects))
     sentences = (
-        reviews.select(key, "parent_asin", F.posexplode(text.sentences("text")))
-        .toDF(key, "parent_asin", "sentence_no", "sentence")
+        reviews.select("*", F.posexplode(text.sentences("text")).alias("sentence_no", "sentence"))
         .withColumn("lowered", once(F.lower("sentence")))
         .where(may_mention)
-        .select(key, "parent_asin", "sentence_no", text.tokens("sentence").alias("tokens"))
+        .select(*key, "parent_asin", text.tokens("sentence").alias("tokens"))
     )
     score = F.col("score")
     per_product = (
-        with_lexicon_hits(sentences, F.col("tokens"), lexicon, [key, "sentence_no"])
+        with_lexicon_hits(sentences, F.col("tokens"), lexicon, key)
         .withColumn("score", text.sum_of(signed_valences()))
         .withColumn("aspect", F.explode(F.array_intersect("tokens", F.lit(aspects))))
         .groupBy("parent_asin", "aspect")

@@ -17,7 +17,7 @@ from reviewlake.operators.joins import union_all
 from reviewlake.plans.lake import Lake
 from reviewlake.sources import catalog
 from reviewlake.sources.parquet import bindings, write_table
-from reviewlake.sources.storage import qualified, require_paths, save_mode
+from reviewlake.sources.storage import check_target, qualified, require_paths
 
 Made = TypeVar("Made")
 
@@ -57,7 +57,7 @@ def store_extracts(gold: DataFrame, root: str, *, replace: bool = False) -> dict
     """
     lake = Lake(root)
     for dashboard in DASHBOARDS:
-        save_mode(gold.sparkSession, lake.gold(dashboard.view), replace)
+        check_target(gold.sparkSession, lake.gold(dashboard.view), replace)
 
     def store(dashboard: Dashboard, source: DataFrame) -> DataFrame:
         return write_table(dashboard.aggregate(source), lake.gold(dashboard.view), replace=replace)

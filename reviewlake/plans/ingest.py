@@ -46,7 +46,7 @@ def ingest(
     """Add the files of both landing areas that have not been ingested yet to Bronze.
 
     A ledger of finished files is committed last. Until then a retry gets the same batch number and
-    writes over what the failed attempt left, so no row is lost or doubled.
+    replaces what the failed attempt left, so no row is lost or doubled.
     """
     lake = Lake(root)
     require_paths(spark, review_lines=review_lines_path, product_lines=product_lines_path)

@@ -14,7 +14,7 @@ from reviewlake.operators.silver import normalize_silver, rows_per_year
 from reviewlake.plans.lake import Lake
 from reviewlake.sources import catalog
 from reviewlake.sources.parquet import read_silver, write_table
-from reviewlake.sources.storage import require_paths, save_mode
+from reviewlake.sources.storage import check_target, require_paths
 
 SILVER_VIEW = "vw_silver"
 
@@ -59,7 +59,7 @@ def build_marts(
     lake = Lake(root)
     silver = open_silver(spark, silver_path or lake.silver)
     for name in MARTS:
-        save_mode(spark, lake.gold(name), replace)
+        check_target(spark, lake.gold(name), replace)
     catalog.create_database(spark, database, lake.warehouse)
 
     def publish(name: str) -> None:

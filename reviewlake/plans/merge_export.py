@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.operators.joins import hot_keys_among
-from reviewlake.operators.merge import MERGE_KEY, merge_reviews_metadata
+from reviewlake.operators.merge import MERGE_KEY, MissingKeyError, merge_reviews_metadata
 from reviewlake.sources.csv_files import read_csv, write_csv
 from reviewlake.sources.jsonl import lacks_field, read_jsonl
 from reviewlake.sources.scratch import cached
@@ -69,5 +69,5 @@ def _read_source(
 ) -> DataFrame:
     rows = read_jsonl(spark, path, layout)
     if MERGE_KEY not in rows.columns or lacks_field(spark, path, MERGE_KEY):
-        raise KeyError(f"The {name} have no field {MERGE_KEY!r} to merge on")
+        raise MissingKeyError(f"The {name} have no field {MERGE_KEY!r} to merge on")
     return rows

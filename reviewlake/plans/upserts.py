@@ -16,14 +16,14 @@ from reviewlake.functions import cleaning
 from reviewlake.operators import marts, products
 from reviewlake.operators.joins import null_safe_join
 from reviewlake.operators.parsing import parse_product_lines, parse_review_lines
-from reviewlake.operators.ranking import ARRIVAL, best_per_key
+from reviewlake.operators.ranking import best_per_key
 from reviewlake.operators.sizing import fits_broadcast
 from reviewlake.sources.parquet import conform
 from reviewlake.sources.scratch import cached
 from reviewlake.sources.snapshots import SnapshotTable
 
-_ORIGIN = {"row_id": "bigint"} | {name: schemas.LANDED_LINES[name] for name in ARRIVAL[:-1]}
-_BEST_REVIEW = ("helpful_vote", *ARRIVAL)
+_NEWEST = tuple(schemas.ARRIVAL)
+_BEST_REVIEW = ("helpful_vote", *_NEWEST)
 
 
 def upsert(
@@ -100,7 +100,7 @@ def load_products(table: SnapshotTable, records: DataFrame) -> None:
     """Start the table with each product's last record, unless it exists."""
     if not table.exists:
         priced = records.withColumn("loaded_price", cleaning.plain_price())
-        table.commit(best_per_key(_product_versions(priced), ["parent_asin"], ARRIVAL))
+        table.commit(best_per_key(_product_versions(priced), ["parent_asin"], _NEWEST))
 
 
 def merge_product_lines(table: SnapshotTable, lines: DataFrame) -> None:
@@ -111,7 +111,7 @@ def merge_product_lines(table: SnapshotTable, lines: DataFrame) -> None:
 
     def newest(versions: DataFrame) -> DataFrame:
         loaded = {name: F.max(name) for name in ("row_id", "loaded_price")}
-        return best_per_key(versions, ["parent_asin"], ARRIVAL, **loaded)
+        return best_per_key(versions, ["parent_asin"], _NEWEST, **loaded)
 
     upsert(table, _product_versions(parse_product_lines(lines)), ["parent_asin"], newest)
 
@@ -180,10 +180,11 @@ class MonthTrendMart:
 
 
 def _review_versions(deliveries: DataFrame, fields: Iterable[str]) -> DataFrame:
-    layout = {"review_id": "string", **_ORIGIN, **{f: schemas.REVIEW_FIELDS[f] for f in fields}}
+    kept = {name: schemas.REVIEW_FIELDS[name] for name in fields}
+    layout = {"review_id": "string", **schemas.ARRIVAL, **kept}
     return conform(deliveries.withColumn("review_id", cleaning.review_id()), layout)
 
 
 def _product_versions(records: DataFrame) -> DataFrame:
-    layout = {**_ORIGIN, **schemas.PRODUCT_FIELDS, "loaded_price": "double"}
+    layout = {**schemas.ARRIVAL, **schemas.PRODUCT_FIELDS, "loaded_price": "double"}
     return conform(records.where(cleaning.is_filled("parent_asin")), layout)

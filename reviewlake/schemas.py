@@ -49,6 +49,18 @@ PRODUCT_FIELDS: Layout = {
 BRONZE_REVIEWS: Layout = {"row_id": "bigint", **REVIEW_FIELDS}
 BRONZE_PRODUCTS: Layout = {"row_id": "bigint", **PRODUCT_FIELDS}
 
+# When a Bronze row came in. Ingested rows have the first three columns and bulk-loaded rows the
+# last; as null sorts first, bulk-loaded rows count as earlier than all ingested ones.
+ARRIVAL: Layout = {
+    "landed_at": "timestamp_ntz",
+    "line_id": "bigint",
+    "file_name": "string",
+    "row_id": "bigint",
+}
+
+# Bronze reviews of either kind.
+DELIVERIES: Layout = {**ARRIVAL, **REVIEW_FIELDS}
+
 LEXICON: Layout = {
     "word": "string",
     "valence": "double",

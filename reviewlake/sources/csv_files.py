@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from reviewlake.sources.storage import save_mode
+from reviewlake.sources.storage import writing_to
 
 _DIALECT = {
     "header": True,
@@ -28,8 +28,9 @@ def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> None:
     flat = rows.withColumns(
         {field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)}
     )
-    writer = flat.write.mode(save_mode(rows.sparkSession, path, replace))
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path, emptyValue="", **_DIALECT)
+    writer = flat.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
+    with writing_to(path, rows, replace) as folder:
+        writer.csv(folder, emptyValue="", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas
 
-_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
 def read_jsonl(spark: SparkSession, path: str, layout: schemas.Layout | None = None) -> DataFrame:
@@ -18,17 +18,25 @@ def read_jsonl(spark: SparkSession, path: str, layout: schemas.Layout | None = N
     Spark's JSON reader skips empty lines, unpacks arrays and ignores trailing text. Here each line
     is parsed as a member of an envelope that ends with the line's hash, which rules all that out.
     """
-    fields = schemas.ddl(layout) if layout else spark.read.json(path, **_STRICT).schema.toDDL()
+    if layout:
+        fields = schemas.ddl(layout)
+    else:
+        fields = spark.read.json(path, mode="FAILFAST").schema.toDDL()
     line = F.col("value")
     end_mark = F.xxhash64(line)
     envelope = F.concat(
         F.lit('{"record":'), line, F.lit(',"end":'), end_mark.cast("string"), F.lit("}")
     )
-    parsed = spark.read.text(path).withColumn(
-        "parsed", F.from_json(envelope, f"record struct<{fields}>, `end` bigint", _STRICT)
+    envelope_type = f"record struct<{fields}>, `end` bigint, unreadable string"
+    parsed = spark.read.text(path).select(
+        line, "_metadata.file_path", F.from_json(envelope, envelope_type, _OPTIONS).alias("parsed")
     )
-    is_whole = F.col("parsed.record").isNotNull() & (F.col("parsed.end") == end_mark)
-    failure = F.raise_error(F.concat(F.lit(f"Malformed line in {path}: "), line))
+    is_whole = (
+        F.col("parsed.unreadable").isNull()
+        & F.col("parsed.record").isNotNull()
+        & (F.col("parsed.end") == end_mark)
+    )
+    failure = F.raise_error(F.format_string("Malformed line in %s: %s", "file_path", line))
     record = F.when(is_whole, F.col("parsed.record")).otherwise(failure)
     # As a generator, the check runs once per line, even if no field is selected later.
     return parsed.select(F.inline(F.array(record)))

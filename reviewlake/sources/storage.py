@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Data files, partition folders, commit markers and checksums: all that Spark puts in a table.
 _TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*")
@@ -48,21 +52,43 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[i].getPath().getName() for i in range(len(entries)))
 
 
-def save_mode(spark: SparkSession, folder: str, replace: bool) -> str:
-    """The Spark save mode with which a table may be written to ``folder``.
+def check_target(spark: SparkSession, folder: str, replace: bool) -> bool:
+    """Fail unless a table may be written to the folder; return whether one is there already.
 
-    A folder that is not empty is refused unless ``replace`` is set. Even then it must hold nothing
-    but an earlier table, so that a mistyped path cannot cost anyone their files.
+    A folder that is not empty is refused unless ``replace`` is set and it holds only a table.
     """
     names = list_names(spark, folder)
-    if not names:
-        return "append"
-    if not replace:
-        raise FileExistsError(f"{folder} is not empty; ask to replace it or choose another folder")
-    foreign = [name for name in names if not _TABLE_ENTRY.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} is not replaced: {foreign[0]} is not part of a table")
-    return "overwrite"
+    if names and not replace:
+        raise FileExistsError(f"{folder} is not empty; use the replace option or another folder")
+    for name in names:
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{folder} is not replaced: {name} is not part of a table")
+    return bool(names)
+
+
+@contextmanager
+def writing_to(folder: str, rows: DataFrame, replace: bool) -> Iterator[str]:
+    """Yield an empty folder in which to write the rows, and make it ``folder`` afterwards.
+
+    An earlier table stays readable until the new one is complete. It is never deleted, but kept in
+    a ``_replaced`` folder next to it, which Spark's readers ignore.
+    """
+    spark = rows.sparkSession
+    if not check_target(spark, folder, replace):
+        yield folder
+        return
+
+    folder = qualified(spark, folder)
+    inside = urlsplit(folder).path + "/"
+    if any(unquote(urlsplit(file).path).startswith(inside) for file in rows.inputFiles()):
+        raise FileExistsError(f"{folder} is not replaced: it holds the input of this job")
+    parent, _, name = folder.rpartition("/")
+    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged = child(parent, "_staged", version)
+    yield staged
+    _move(spark, folder, child(parent, "_replaced", version))
+    _move(spark, staged, folder)
+    spark.catalog.refreshByPath(folder)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -77,15 +103,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
+    _move(spark, draft, path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(f"{target} was written by another job")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def _resolve(spark: SparkSession, path: str):

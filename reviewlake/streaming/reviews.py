@@ -9,7 +9,7 @@ from reviewlake import schemas
 from reviewlake.functions import cleaning
 from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.products import latest_products
-from reviewlake.operators.ranking import best_per_key, top_per_group
+from reviewlake.operators.ranking import arrival_order, best_per_key, top_per_group
 from reviewlake.plans import ingest
 from reviewlake.plans.lake import Lake
 from reviewlake.plans.upserts import upsert
@@ -56,17 +56,21 @@ def maintain_silver(deliveries: DataFrame, products: DataFrame, path: str) -> Sn
     table = SnapshotTable(deliveries.sparkSession, path, year=F.year("event_ts"))
     titles = latest_products(products, "title", "main_category")
     titles = materialize(titles.withColumnRenamed("title", "product_title"), "product-titles")
+    arrival = arrival_order(deliveries)
     versions = deliveries.select(
         cleaning.review_id().alias("review_id"),
-        *("row_id", "user_id", "parent_asin"),
+        *arrival,
+        "user_id",
+        "parent_asin",
         cleaning.event_time().alias("event_ts"),
         cleaning.valid_rating().alias("rating"),
-        *("text", "helpful_vote"),
+        "text",
+        "helpful_vote",
         F.lit(1).cast("bigint").alias("deliveries"),
     )
 
     def best(rows: DataFrame) -> DataFrame:
-        order = ["helpful_vote", "row_id"]
+        order = ["helpful_vote", *arrival]
         return best_per_key(rows, ["review_id"], order, deliveries=F.sum("deliveries"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +87,7 @@ def maintain_top_reviews(deliveries: DataFrame, path: str, limit: int = 100) ->
     the list can return only through a new delivery, and the list itself is all the state needed.
     """
     table = SnapshotTable(deliveries.sparkSession, path)
-    merit = ["helpful_vote", "rating", "row_id"]
+    merit = ["helpful_vote", "rating", *arrival_order(deliveries)]
     versions = deliveries.select(
         F.year(cleaning.event_date()).alias("year"),
         cleaning.review_id().alias("review_id"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.cleaning import event_date
 from reviewlake.operators.marts import month_trend
 from reviewlake.operators.products import totals_by_category
+from reviewlake.operators.ranking import arrival_order
 from reviewlake.operators.sentiment import with_scores
 from reviewlake.operators.silver import normalize_silver
 from reviewlake.operators.sizing import spread
@@ -42,8 +43,9 @@ def maintain_weekly_sentiment(
         "negative_reviews": F.count_if(score < 0),
         "score_sum": F.sum(score),
     }
+    arrival = arrival_order(reviews)
     texts = reviews.select(
-        "row_id", "parent_asin", "text", F.trunc(event_date(), "week").alias("week_start")
+        *arrival, "parent_asin", "text", F.trunc(event_date(), "week").alias("week_start")
     ).dropna(subset=["text", "week_start"])
 
     def added_up(weeks: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def maintain_weekly_sentiment(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         per_product = (
-            with_scores(spread(batch), lexicon, "row_id")
+            with_scores(spread(batch), lexicon, *arrival)
             .groupBy("parent_asin", "week_start")
             .agg(*(total.alias(name) for name, total in totals.items()))
         )

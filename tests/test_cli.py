@@ -9,6 +9,7 @@ import pytest
 from reviewlake import cli
 from reviewlake.queries.tables import read_table, table_path
 from reviewlake.sources.jsonl import write_jsonl
+from reviewlake.sources.snapshots import SnapshotTable
 from tests.support import LAYOUTS, data_folder
 
 RAW = "--reviews {raw_reviews} --products {raw_products}"
@@ -65,6 +66,17 @@ def test_stages_can_be_run_one_by_one(spark, run, capsys):
     assert published.count() == spark.table("staged.silver_reviews").count() > 0
 
 
+def test_ingested_bronze_can_be_checked_and_streamed(spark, run, tmp_path, capsys):
+    run(f"ingest {LINES} --root {{out}}")
+    bronze = "--reviews {out}/bronze/reviews --products {out}/bronze/products"
+    run(f"check-bronze {bronze} --output {{out}}/violations")
+    run("stream top-reviews --input {out}/bronze/reviews --output {out}/top")
+
+    assert "unknown_product" in capsys.readouterr().out
+    top = SnapshotTable(spark, str(tmp_path / "top")).read()
+    assert top.count() == top.dropna(subset="line_id").count() > 0
+
+
 @pytest.mark.parametrize("table", cli.STREAMS)
 def test_streams(spark, run, tables, tmp_path, table):
     source = "beauty_reviews" if table == "month-trend" else "raw_reviews"
@@ -82,6 +94,17 @@ def test_a_query_is_shown_and_stored(run, tables, tmp_path, capsys):
     assert (tmp_path / "top" / "_SUCCESS").exists()
 
 
-def test_a_missing_input_is_reported_without_a_traceback(run):
-    with pytest.raises(SystemExit, match="Missing input: gold"):
-        run("dashboards --gold {out}/absent --database nowhere")
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("dashboards --gold {out}/absent --database nowhere", "Missing input: gold"),
+        ("query time_trends --data {out}/absent", "Path does not exist"),
+        ("merge-csv --reviews {out}/cut --products {out}/cut --output {out}/csv", "Malformed line"),
+    ],
+)
+def test_faulty_input_is_reported_without_a_traceback(run, tmp_path, command, message):
+    # The cut-off line is made up for the test.
+    (tmp_path / "cut").write_text('{"parent_asin": "A"}\n{"parent_asin": \n')
+
+    with pytest.raises(SystemExit, match=message):
+        run(command)

@@ -66,12 +66,12 @@ def test_jsonl_gives_back_every_value(spark, tmp_path):
 
 # The malformed lines are made up for the test.
 @pytest.mark.parametrize(
-    "line", ['{"a": 1', "", "null", '[{"a": 1}]', '{"a": 1}{"a": 2}', '{"a": 1}}', "{'a': 1}"]
+    "line", ['{"a": 1', "", "null", "[{}]", "{}{}", "{}}", "{'a': 1}", '{"a": "one"}']
 )
 def test_jsonl_fails_on_a_malformed_line_even_when_only_counting(spark, tmp_path, line):
     (tmp_path / "in.jsonl").write_text(f'{{"a": 1}}\n{line}\n{{"a": 3}}\n')
 
-    with pytest.raises(Exception, match="(?i)malformed"):
+    with pytest.raises(Exception, match="Malformed line in .*in.jsonl"):
         read_jsonl(spark, str(tmp_path), {"a": "int"}).count()
 
 
@@ -101,7 +101,29 @@ def test_write_table_accepts_an_empty_folder_and_refuses_a_used_one(spark, tmp_p
     assert parquet.write_table(spark.range(2), str(tmp_path)).count() == 2
     with pytest.raises(FileExistsError):
         parquet.write_table(spark.range(3), str(tmp_path))
-    assert parquet.write_table(spark.range(3), str(tmp_path), replace=True).count() == 3
+
+
+def test_a_replaced_table_is_kept_and_survives_a_failed_replacement(spark, tmp_path):
+    path = str(tmp_path / "table")
+    parquet.write_table(spark.range(2), path)
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('stopped')) AS id")
+
+    with pytest.raises(Exception, match="stopped"):
+        parquet.write_table(failing, path, replace=True)
+    assert spark.read.parquet(path).count() == 2
+
+    assert parquet.write_table(spark.range(3), path, replace=True).count() == 3
+    [earlier] = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 2
+
+
+def test_a_job_cannot_replace_its_own_input(spark, tmp_path):
+    path = str(tmp_path / "bronze 100%")
+    stored = parquet.write_table(spark.range(2), path)
+
+    with pytest.raises(FileExistsError, match="input"):
+        parquet.write_table(stored.distinct(), path, replace=True)
+    assert stored.count() == 2
 
 
 def test_replacing_never_costs_files_that_are_not_a_table(spark, tmp_path):
