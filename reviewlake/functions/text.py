@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_CHARACTER = r"[\p{L}']"
+# A word is a run of letters and ASCII apostrophes.
+WORD_CHARACTERS = r"\p{L}'"
 SENTENCE_ENDS = ".!?"
 
 NEGATORS = ("not", "no", "never")
@@ -17,19 +18,22 @@ NEGATING_SUFFIX = "n't"
 NEGATION_REACH = 3
 
 
-def words(text: Column | str) -> Column:
-    """The runs of letters and ASCII apostrophes in the text, as written."""
-    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
+def only_words(text: Column | str) -> Column:
+    """The text with spaces in place of everything that is not part of a word.
 
+    Replacing the few marks and then splitting at spaces is faster than matching every word.
+    """
+    return F.regexp_replace(text, f"[^{WORD_CHARACTERS} ]+", " ")
 
-def lower_cased(word_array: Column | str) -> Column:
-    """The words in lower case. One call on the joined words is faster than one per word."""
-    return F.array_remove(F.split(F.lower(F.array_join(word_array, " ")), " "), "")
+
+def split_at_spaces(text: Column | str) -> Column:
+    """The non-empty pieces between spaces."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def tokens(text: Column | str) -> Column:
     """The words of the text in lower case."""
-    return lower_cased(words(text))
+    return split_at_spaces(F.lower(only_words(text)))
 
 
 def plain_apostrophes(text: Column | str) -> Column:

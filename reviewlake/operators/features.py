@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import cleaning, labels, text
 
 HOLIDAY_MONTHS = (11, 12)
 VOWELS = "aeiouyAEIOUY"
+LONG_WORD = 7
 
 # Flesch's reading ease (1948): a base, less penalties for long sentences and long words.
 FLESCH_BASE = 206.835
@@ -18,6 +19,53 @@ FLESCH_PER_SYLLABLE_IN_WORD = 84.6
 # A review of this many words earns the full quality credit for length.
 THOROUGH_WORDS = 100
 
+# What each step adds.
+CALENDAR_COLUMNS = (
+    "unix_ts",
+    "review_time",
+    "review_date",
+    "review_year",
+    "review_month",
+    "review_quarter",
+    "day_of_month",
+    "day_of_week",
+    "week_of_year",
+    "is_weekend",
+    "is_month_start",
+    "is_month_end",
+    "season",
+    "is_holiday_season",
+    "period",
+)
+TEXT_COLUMNS = (
+    "review_length",
+    "summary_length",
+    "word_count",
+    "avg_word_length",
+    "question_count",
+    "exclamation_count",
+    "has_exclamation",
+    "has_caps",
+)
+READABILITY_COLUMNS = (
+    "word_count",
+    "sentence_count",
+    "syllable_count",
+    "reading_ease",
+    "complexity_score",
+)
+QUALITY_COLUMNS = (
+    "helpfulness_ratio",
+    "has_text",
+    "has_review_text",
+    "has_rating",
+    "is_complete",
+    "has_sentiment",
+    "is_complete_record",
+    "review_completeness",
+    "review_quality_score",
+)
+
 
 def with_calendar(reviews: DataFrame) -> DataFrame:
     """Add the calendar columns of ``event_ts``, a UTC time without zone. Null gives nulls."""
@@ -47,25 +95,29 @@ def with_calendar(reviews: DataFrame) -> DataFrame:
 
 
 def with_words(reviews: DataFrame) -> DataFrame:
-    """Add ``words`` unless an earlier step has, so that a chain of steps splits the text once."""
-    if "words" in reviews.columns:
+    """Add ``words``, the text's words with spaces around each, and their ``word_count``.
+
+    The steps below all begin with this. In a chain of them, only the first does the work.
+    """
+    if {"words", "word_count"} <= set(reviews.columns):
         return reviews
-    return reviews.withColumn("words", text.words("text"))
+    padded = F.concat(F.lit(" "), text.only_words("text"), F.lit(" "))
+    word_count = F.array_size(text.split_at_spaces("words"))
+    return reviews.withColumn("words", padded).withColumn("word_count", word_count)
 
 
 def with_text_features(reviews: DataFrame) -> DataFrame:
     """Add the length, word, punctuation and shouting measures of ``text`` and ``title``."""
-    word_count = F.array_size("words")
+    word_characters = F.length(F.replace("words", F.lit(" "), F.lit("")))
     return with_words(reviews).withColumns(
         {
             "review_length": F.length("text"),
             "summary_length": F.length("title"),
-            "word_count": word_count,
-            "avg_word_length": F.try_divide(F.length(F.array_join("words", "")), word_count),
+            "avg_word_length": F.try_divide(word_characters, "word_count"),
             "question_count": text.occurrences("text", "?"),
             "exclamation_count": text.occurrences("text", "!"),
             "has_exclamation": F.col("text").contains("!"),
-            "has_caps": _between_spaces("words").rlike(" [A-Z]{3,}+ "),
+            "has_caps": F.col("words").rlike(" [A-Z]{3,}+ "),
         }
     )
 
@@ -73,17 +125,16 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 def with_readability(reviews: DataFrame) -> DataFrame:
     """Add Flesch's reading ease and, as ``complexity_score``, the share of long words."""
     # A sentence runs from its first word to its end mark.
-    sentence = f"{text.WORD_CHARACTER}[^{text.SENTENCE_ENDS}]*"
+    sentence = f"[{text.WORD_CHARACTERS}][^{text.SENTENCE_ENDS}]*"
     # A syllable is a run of vowels, or a whole word without any.
     syllable = f"[{VOWELS}]+| [^ {VOWELS}]++(?= )"
     counted = with_words(reviews).withColumns(
         {
-            "word_count": F.array_size("words"),
             "sentence_count": F.regexp_count("text", F.lit(sentence)),
-            "syllable_count": F.regexp_count(_between_spaces("words"), F.lit(syllable)),
+            "syllable_count": F.regexp_count("words", F.lit(syllable)),
         }
     )
-    long_words = text.count_where("words", lambda word: F.length(word) >= 7)
+    long_words = text.count_where(F.split("words", " "), lambda word: F.length(word) >= LONG_WORD)
     return counted.withColumns(
         {
             "reading_ease": FLESCH_BASE
@@ -118,13 +169,9 @@ def with_quality(reviews: DataFrame) -> DataFrame:
         }
     )
     credits = [
-        F.least(F.coalesce(F.array_size("words"), F.lit(0)) / THOROUGH_WORDS, F.lit(1.0)),
+        F.least(F.zeroifnull("word_count") / THOROUGH_WORDS, F.lit(1.0)),
         F.coalesce("helpfulness_ratio", F.lit(0.0)),
         cleaning.verified_flag(),
         F.col("review_completeness"),
     ]
     return flagged.withColumn("review_quality_score", sum(credits) / len(credits))
-
-
-def _between_spaces(word_array: str) -> Column:
-    return F.concat(F.lit(" "), F.array_join(word_array, " "), F.lit(" "))

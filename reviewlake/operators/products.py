@@ -131,19 +131,17 @@ def awaits_product() -> Column:
 def repair_unmatched(gold: DataFrame, dimension: DataFrame) -> DataFrame:
     """Give unmatched Gold reviews the attributes of products that have since become known.
 
-    ``repaired`` marks them, and stays set on rows repaired before. Only unmatched rows are joined;
-    all others pass through without a shuffle.
+    ``repaired`` marks them, and stays set on rows repaired before. All other rows are unchanged.
     """
     if "repaired" not in gold.columns:
         gold = gold.withColumn("repaired", F.lit(False))
-    is_waiting = awaits_product()
     known = dimension.select(
         F.col("parent_asin").alias("asin_unified"), F.struct(*GOLD_ATTRIBUTES).alias("_product")
     )
-    found = F.col("_product").isNotNull()
+    is_repairable = awaits_product() & F.col("_product").isNotNull()
     updates = {name: F.col(f"_product.{name}") for name in GOLD_ATTRIBUTES}
     updates |= {"match_type": F.lit("parent_asin"), "repaired": F.lit(True)}
-    revisited = lookup_join(gold.where(is_waiting), known, "asin_unified").withColumns(
-        {name: F.when(found, value).otherwise(F.col(name)) for name, value in updates.items()}
+    repaired = lookup_join(gold, known, "asin_unified").withColumns(
+        {name: F.when(is_repairable, new).otherwise(F.col(name)) for name, new in updates.items()}
     )
-    return gold.where(~is_waiting).unionByName(revisited.drop("_product"))
+    return repaired.drop("_product")

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators.joins import null_safe_join
+from reviewlake.operators.joins import hot_keys_among, lookup_join
 from reviewlake.schemas import ARRIVAL
 from reviewlake.sources.scratch import materialize
 
@@ -84,10 +84,15 @@ def with_count_rank(
     sqrt(2n) different values, so its window stays small however many rows a group has.
     ``total``, if given, names a further column for the sum of the group's counts.
     """
-    histogram = rows.groupBy(*groups, count).agg(F.count("*").alias("_ties"))
-    group = Window.partitionBy(*groups)
-    higher = group.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
-    added = {rank: F.coalesce(F.sum("_ties").over(higher), F.lit(0)) + 1}
+    keyed = rows.withColumn("_tie", F.struct(*groups, count))
+    histogram = keyed.groupBy("_tie").count()
+    value, ties = F.col(f"_tie.{count}"), F.col("count")
+    group = Window.partitionBy(*(f"_tie.{name}" for name in groups))
+    higher = group.orderBy(value.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    added = {rank: F.zeroifnull(F.sum(ties).over(higher)) + 1}
     if total:
-        added[total] = F.sum(F.col(count) * F.col("_ties")).over(group)
-    return null_safe_join(rows, histogram.withColumns(added).drop("_ties"), [*groups, count])
+        added[total] = F.sum(value * ties).over(group)
+    # Most rows share the few lowest counts, which makes those hot keys.
+    ranks = histogram.withColumns(added).drop("count")
+    hot_keys = hot_keys_among(histogram, "_tie")
+    return lookup_join(keyed, ranks, "_tie", hot_keys=hot_keys).drop("_tie")

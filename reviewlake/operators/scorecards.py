@@ -33,12 +33,13 @@ def lifetime_scorecard(gold: DataFrame) -> DataFrame:
         F.expr(percentage("sum(net_promoters)", "sum(reviews)")).alias("nps_score"),
     )
     reviewers = reviews.groupBy("asin_unified").agg(*measures("unique_reviewers"))
-    scorecard = products.join(reviewers, "asin_unified", "left").select(
+    ranked = with_count_rank(products, [], "total_reviews", rank="volume_rank")
+    return ranked.join(reviewers, "asin_unified").select(
         *("asin_unified", "total_reviews", "unique_reviewers", "first_review", "last_review"),
         *("avg_rating", "median_rating", "avg_sentiment", "nps_score"),
         labels.performance_category("avg_rating").alias("performance_category"),
+        "volume_rank",
     )
-    return with_count_rank(scorecard, [], "total_reviews", rank="volume_rank")
 
 
 def top_reviews_per_product(deliveries: DataFrame, limit: int = 3) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import labels
-from reviewlake.functions.text import count_where, lower_cased, sum_of
-from reviewlake.operators.features import with_words
+from reviewlake.functions.text import count_where, sum_of, tokens
 from reviewlake.operators.lexicon import with_lexicon_hits
 
 SCORERS = ("vader_compound", "textblob_polarity", "rule_based_score")
@@ -41,7 +40,7 @@ def with_scores(reviews: DataFrame, lexicon: DataFrame, *key: str) -> DataFrame:
 
     The ``key`` columns must identify a review.
     """
-    looked_up = with_lexicon_hits(with_words(reviews), lower_cased("words"), lexicon, key)
+    looked_up = with_lexicon_hits(reviews, tokens("text"), lexicon, key)
     working = {
         "_sum": sum_of("_signed"),
         "_above": count_where("_signed", lambda valence: valence > 0),

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The usual size of a Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Below this, moving the rows costs more than working through them in one task.
 TRIVIAL_BYTES = 256 * 1024
+# Below this, moving the rows costs less than finding out whether they need to be moved.
+CHEAP_SHUFFLE_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,11 +27,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame, *order: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, in ranges of any ``order``.
 
-    An input with row groups enough for half the cores is returned as it is, without a shuffle.
+    An input that is large, or is already read in even splits, is returned without a shuffle.
     """
     size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if not TRIVIAL_BYTES < size < ROW_GROUP_BYTES * cores / 2:
         return rows
+    if size > CHEAP_SHUFFLE_BYTES and _largest_split_share(rows) <= 2 / cores:
+        return rows
     tasks = min(cores, 2 * size // TRIVIAL_BYTES)
     return rows.repartitionByRange(tasks, *order) if order else rows.repartition(tasks)
+
+
+def _largest_split_share(rows: DataFrame) -> float:
+    """Counted without reading any column."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    return sizes.agg(F.zeroifnull(F.max("count") / F.sum("count"))).first()[0]

@@ -12,6 +12,7 @@ from reviewlake.operators.joins import union_all
 from reviewlake.operators.lexicon import starter_lexicon
 from reviewlake.operators.silver import bronze_to_silver
 from reviewlake.operators.sizing import spread
+from reviewlake.session import UNFUSED_WIDE_ROWS, settings
 from reviewlake.sources.parquet import write_by_year, write_table
 from reviewlake.sources.storage import require_paths
 
@@ -43,7 +44,8 @@ def build_gold(
     # Silver's files each hold one year, so Gold inherits that layout without being rebalanced.
     silver = spread(spark.read.parquet(silver_path), "review_year", "review_id")
     gold = silver_to_gold(silver, lexicon, lineage)
-    return write_table(gold, gold_path, replace=True, partition_by=["review_year"])
+    with settings(spark, UNFUSED_WIDE_ROWS):
+        return write_table(gold, gold_path, replace=True, partition_by=["review_year"])
 
 
 def check_bronze(

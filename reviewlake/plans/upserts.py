@@ -18,6 +18,7 @@ from reviewlake.operators.joins import null_safe_join
 from reviewlake.operators.parsing import parse_product_lines, parse_review_lines
 from reviewlake.operators.ranking import best_per_key
 from reviewlake.operators.sizing import fits_broadcast
+from reviewlake.session import UNFUSED_WIDE_ROWS, settings
 from reviewlake.sources.parquet import conform
 from reviewlake.sources.scratch import cached
 from reviewlake.sources.snapshots import SnapshotTable
@@ -124,18 +125,23 @@ def gold_table(spark: SparkSession, path: str) -> SnapshotTable:
 def load_gold(table: SnapshotTable, gold: DataFrame) -> None:
     """Start the table with all Gold rows and a ``repaired`` flag, unless it exists."""
     if not table.exists:
-        table.commit(gold.withColumn("repaired", F.lit(False)))
+        with settings(table.spark, UNFUSED_WIDE_ROWS):
+            table.commit(gold.withColumn("repaired", F.lit(False)))
 
 
 def backfill_products(table: SnapshotTable, product_lines: DataFrame) -> list[int]:
     """Repair the reviews whose product the lines describe; return the partitions rewritten."""
     dimension = products.product_dimension(parse_product_lines(product_lines))
     with cached(dimension.select("parent_asin", *products.GOLD_ATTRIBUTES)) as known:
-        waiting = table.read().where(products.awaits_product())
+        is_waiting = products.awaits_product()
+        waiting = table.read().where(is_waiting)
         codes = waiting.selectExpr("review_year", "asin_unified AS parent_asin").distinct()
         touched = table.partitions_of(codes.join(known, "parent_asin", "left_semi"))
         if touched:
-            table.commit(products.repair_unmatched(table.read(touched), known))
+            stored = table.read(touched)
+            revisited = products.repair_unmatched(stored.where(is_waiting), known)
+            with settings(table.spark, UNFUSED_WIDE_ROWS):
+                table.commit(revisited, carried=stored.where(~is_waiting))
     return touched
 
 

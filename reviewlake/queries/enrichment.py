@@ -102,9 +102,8 @@ LEFT JOIN ({PRODUCT_DIMENSION_SQL}) p ON p.parent_asin = asin_unified"""
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's calendar, season and period columns."""
     reviews = read_table(spark, data_dir, "raw_reviews")
-    dated = features.with_calendar(reviews.select("row_id", event_time().alias("event_ts")))
-    leading = ["row_id", "unix_ts", "review_time"]
-    return dated.select(*leading, *dated.drop("event_ts", *leading).columns)
+    dated = features.with_calendar(reviews.withColumn("event_ts", event_time()))
+    return dated.select("row_id", *features.CALENDAR_COLUMNS)
 
 
 CALENDAR_FEATURES_SQL = f"""
@@ -125,8 +124,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's length, words, punctuation and shouting."""
-    texts = _texts(spark, data_dir).select("row_id", "title", "text")
-    return features.with_text_features(texts).drop("title", "text", "words")
+    measured = features.with_text_features(_texts(spark, data_dir))
+    return measured.select("row_id", *features.TEXT_COLUMNS)
 
 
 TEXT_FEATURES_SQL = f"""
@@ -142,8 +141,8 @@ FROM (SELECT *, words: {sql.words("text")} FROM raw_reviews)"""
 
 def readability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easy and how complex every review is to read."""
-    texts = _texts(spark, data_dir).select("row_id", "text")
-    return features.with_readability(texts).drop("text", "words")
+    scored = features.with_readability(_texts(spark, data_dir))
+    return scored.select("row_id", *features.READABILITY_COLUMNS)
 
 
 READABILITY_SQL = f"""
@@ -241,8 +240,8 @@ FROM (SELECT *, scores: [vader_compound, textblob_polarity, rule_based_score] FR
 
 def review_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every review lacks, and its helpfulness, completeness and quality."""
-    reviews = _texts(spark, data_dir)
-    return features.with_quality(reviews).drop("words", *reviews.drop("row_id").columns)
+    scored = features.with_quality(_texts(spark, data_dir))
+    return scored.select("row_id", *features.QUALITY_COLUMNS)
 
 
 REVIEW_QUALITY_SQL = f"""

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Fused into one method, a stage over all 72 Gold columns takes the JVM a minute or more to compile,
+# and all other new code runs unoptimised until then.
+UNFUSED_WIDE_ROWS = {"spark.sql.codegen.maxFields": "60"}
+
 DEFAULT_SETTINGS = {
+    **UNFUSED_WIDE_ROWS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,13 +23,26 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with ``DEFAULT_SETTINGS``, overridden by ``settings``.
+    """Return a session with the ``DEFAULT_SETTINGS`` and any ``overrides``.
 
     No result depends on these settings, so the jobs can also run in a session made elsewhere.
     """
     builder = SparkSession.builder.appName("reviewlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -20,13 +20,13 @@ from reviewlake.streaming.runner import checkpoint_of, drain
 def maintain_month_trend(silver: DataFrame, path: str) -> SnapshotTable:
     """Keep the monthly trend mart, plus each month's ``latest_event``, current with a stream.
 
-    Spark's state store holds the running sums, one row for each month.
+    Spark's state store holds the running sums, one row for each month, so a few stores suffice.
     """
     table = SnapshotTable(silver.sparkSession, path)
     trend = month_trend(normalize_silver(silver), latest_event=F.max("event_ts")).select(
         "year", "month", "reviews_cnt", "avg_rating", "pct_verified", "latest_event"
     )
-    drain(trend, checkpoint_of(table), table.commit, output_mode="complete")
+    drain(trend, checkpoint_of(table), table.commit, output_mode="complete", state_partitions=4)
     return table
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from reviewlake.operators import ranking
 from reviewlake.operators.joins import find_hot_keys, lookup_join
 from reviewlake.operators.sizing import spread
-from tests.support import column, physical_plan, settings, tuples, without_broadcast
+from reviewlake.session import settings
+from tests.support import column, physical_plan, tuples, without_broadcast
 
 
 @pytest.fixture
@@ -98,5 +99,6 @@ def test_count_rank_equals_the_window_rank(spark):
 
 
 def test_only_a_small_input_is_shuffled_to_use_all_cores(spark):
-    assert "Exchange" in physical_plan(spread(spark.range(10**6)))
-    assert "Exchange" not in physical_plan(spread(spark.range(10**12)))
+    assert "Exchange" in physical_plan(spread(spark.range(10**6, numPartitions=1)))
+    assert "Exchange" not in physical_plan(spread(spark.range(5 * 10**6)))
+    assert "Exchange" not in physical_plan(spread(spark.range(10**12, numPartitions=1)))

@@ -13,13 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.session import settings
 from reviewlake.sources import catalog, parquet
 from reviewlake.sources.csv_files import read_csv, write_csv
 from reviewlake.sources.jsonl import read_jsonl, write_jsonl
 from reviewlake.sources.landing import read_landed_lines
 from reviewlake.sources.scratch import materialize, scratch_folder
 from reviewlake.sources.snapshots import UNDATED, SnapshotTable
-from tests.support import column, frame, physical_plan, records, reviews, settings, tuples
+from tests.support import column, frame, physical_plan, records, reviews, tuples
 
 
 def awkward_reviews(spark):

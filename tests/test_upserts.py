@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.plans import upserts
+from reviewlake.session import settings
 from reviewlake.sources import storage
 from reviewlake.sources.snapshots import SnapshotTable
-from tests.support import frame, lines, millis, products, reviews, settings, stopping_at, tuples
+from tests.support import frame, lines, millis, products, reviews, stopping_at, tuples
 
 OLD = {"user_id": "u1", "text": "old", "timestamp": millis("2015-03-01"), "rating": 2.0}
 RESENT = {"user_id": "u2", "text": "resent", "timestamp": millis("2020-03-01"), "rating": 3.0}
