@@ -6,8 +6,9 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from reviewlake.operators.sizing import fits_broadcast
 
@@ -17,6 +18,8 @@ MAX_SLICES = 16_384
 # splits what skew is left.
 MAX_HOT_KEYS = 1_000
 
+_PLAIN_TYPES = (NumericType, StringType)
+
 
 def lookup_join(
     rows: DataFrame,
@@ -43,9 +46,8 @@ def lookup_join(
 
     hot = F.broadcast(find_hot_keys(rows, key) if hot_keys is None else hot_keys)
     slices = F.coalesce("_slices", F.lit(1))
-    # A row's partition is the same when a task is retried, and differs between identical rows.
     dealt = null_safe_join(rows, hot, [key], "left").withColumn(
-        "_slice", F.pmod(F.spark_partition_id(), slices)
+        "_slice", F.pmod(_salt(rows, key), slices)
     )
     copied = null_safe_join(lookup, hot, [key], "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
@@ -83,6 +85,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def _salt(rows: DataFrame, key: str) -> Column:
+    """A number that varies among a key's rows but, unlike a random one, survives a task's retry.
+
+    A few values tell apart the rows of one partition, and the partition tells apart equal rows.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)]
+    values = [f"`{name}`" for name in plain if name != key]
+    return F.xxhash64(F.spark_partition_id(), *values[:2])
+
+
 def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """An equi-join that leaves the key columns where they are instead of moving them first."""
     added = [name for name in right.columns if name not in keys]

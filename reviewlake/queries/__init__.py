@@ -1,7 +1,8 @@
 """Ready-made queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds one ``<table>.parquet`` per input table; the README lists them. Queries that
-store something do so in a new folder under ``spark.checkpoint.dir``.
+store something do so in a new folder under ``spark.checkpoint.dir``, and any database that they
+need is named ``adhoc_*``.
 
 Where SQL can state a query's result, a ``*_SQL`` constant beside it does so in DuckDB's dialect,
 independently of the Spark code. The tests compare the two.

@@ -294,9 +294,10 @@ def landing_to_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
         review_history=table_path(data_dir, "raw_reviews"),
         product_history=table_path(data_dir, "raw_products"),
         lexicon=table_path(data_dir, "lexicon"),
+        database="adhoc_dashboards",
     )
     run_dashboard_track(spark, settings, AD_HOC)
-    return spark.table(time_trends.view)
+    return spark.table(f"{settings.database}.{time_trends.view}")
 
 
 def _with_lines_sql(history: str, parsed: str, lines: str) -> str:

@@ -40,8 +40,9 @@ def maintain_burst_alerts(
         log = spark.read.schema(added.schema).parquet(log_path).where(F.col("month").isin(months))
 
         window = F.struct(*ALERT_KEY).alias("window")
+        logged = log.select(window, "user_id", *ALERT_KEY, "first_ts", "last_ts")
         alerts = (
-            lookup_join(log.select("*", window), added.select(window).distinct(), "window", "inner")
+            lookup_join(logged, added.select(window).distinct(), "window", "inner")
             .groupBy(*ALERT_KEY)
             .agg(F.count_distinct("user_id").alias("reviewers"), *_time_span("first_ts", "last_ts"))
             .where(F.col("reviewers") >= min_reviewers)

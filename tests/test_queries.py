@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,28 +16,41 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+UNSCALABLE_STEPS = ("EvalPython", "CartesianProduct", "NestedLoop")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    rows = QUERIES[name](spark, data_dir)
-
-    assert_matches_sql(rows, STATEMENTS[name], data_dir)
+def compare_with_sql(spark, name, folder):
+    rows = QUERIES[name](spark, folder)
+    assert_matches_sql(rows, STATEMENTS[name], folder)
     plan = physical_plan(rows)
-    assert not [step for step in ("EvalPython", "CartesianProduct", "NestedLoop") if step in plan]
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, name):
+def compare_without_broadcasts(spark, name, folder):
     with without_broadcast(spark):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+        compare_with_sql(spark, name, folder)
+
 
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables, started side by side in sessions of their own.
+
+    On tables this small a query spends its time planning, which uses a single core.
+    """
+    folder = request.getfixturevalue(request.param)
+    compare = compare_without_broadcasts if request.param == "odd_dir" else compare_with_sql
+    selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in selected if case.get("comparisons") == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark.newSession(), name, folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir)
 
-    if name in STATEMENTS:
-        assert_matches_sql(rows, STATEMENTS[name], empty_dir)
-    else:
-        assert rows.count() == (1 if name == "approx_unique_counts" else 0)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == (1 if name == "approx_unique_counts" else 0)

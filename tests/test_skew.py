@@ -37,7 +37,10 @@ def test_a_sliced_join_equals_the_plain_join(spark, skewed, lookup, null_safe):
         assert tuples(joined) == tuples(expected)
 
 
-def test_no_task_of_a_sliced_join_gets_a_whole_hot_key(spark, skewed, lookup):
+@pytest.mark.parametrize("shape", ["distinct rows", "equal rows", "one partition"])
+def test_no_task_of_a_sliced_join_gets_a_whole_hot_key(spark, skewed, lookup, shape):
+    reshaped = {"equal rows": skewed.drop("id"), "one partition": skewed.coalesce(1)}
+    skewed = reshaped.get(shape, skewed)
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with without_broadcast(spark), settings(spark, fixed_tasks):
         hot = find_hot_keys(skewed, "key", rows_per_slice=50)
