@@ -21,7 +21,7 @@ from reviewlake.functions import text
 from reviewlake.functions.cleaning import event_date, valid_rating
 from reviewlake.functions.literals import literal, small_table
 from reviewlake.functions.reuse import let, once
-from reviewlake.operators.products import totals_by_category
+from reviewlake.operators.products import product_categories, totals_by_category
 from reviewlake.sources.scratch import cached
 
 MODEL_LAYOUT = {"topic": "int", "word": "string", "weight": "double"}
@@ -97,7 +97,7 @@ def topic_trends(reviews: DataFrame, products: DataFrame, model: DataFrame) -> D
         )
     )
     all_topics = F.sum("reviews").over(Window.partitionBy("main_category", "review_year"))
-    return totals_by_category(per_product, products, *keys).select(
+    return totals_by_category(per_product, product_categories(products), *keys).select(
         *("topic", "topic_words", "main_category", "review_year", "reviews"),
         (F.col("reviews") / all_topics).alias("review_share"),
         F.try_divide("stars", "rated").alias("avg_rating"),

@@ -75,19 +75,20 @@ def match_products(
     return matched.withColumn("match_type", match_type).drop("_found")
 
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the latest ``main_category`` of each row's ``parent_asin``; null if it is unknown."""
-    return lookup_join(rows, latest_products(products, "main_category"), "parent_asin")
+def product_categories(products: DataFrame) -> DataFrame:
+    """Each ``parent_asin`` with its latest ``main_category``."""
+    return latest_products(products, "main_category")
 
 
-def totals_by_category(per_product: DataFrame, products: DataFrame, *keys: str) -> DataFrame:
+def totals_by_category(per_product: DataFrame, categories: DataFrame, *keys: str) -> DataFrame:
     """Add up figures kept per ``parent_asin`` and ``keys`` to ones per category and ``keys``.
 
+    ``categories`` are those of ``product_categories``; unknown products fall under null.
     Aggregating by product first leaves a few rows per product, so this join has no hot keys.
     """
     figures = [name for name in per_product.columns if name not in ("parent_asin", *keys)]
     return (
-        per_product.join(latest_products(products, "main_category"), "parent_asin", "left")
+        per_product.join(categories, "parent_asin", "left")
         .groupBy("main_category", *keys)
         .agg(*(F.sum(name).alias(name) for name in figures))
     )

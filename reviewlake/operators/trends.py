@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions import cleaning
 from reviewlake.functions.measures import measures, percentage
 from reviewlake.operators.joins import union_all
-from reviewlake.operators.products import totals_by_category
+from reviewlake.operators.products import product_categories, totals_by_category
 
 MONTHS = 12
 
@@ -139,7 +139,7 @@ def volume_forecast(
     )
     by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("history", "actual"))))
     categories = (
-        totals_by_category(per_product, products, "month")
+        totals_by_category(per_product, product_categories(products), "month")
         .groupBy("main_category")
         .agg(
             F.sum("history").alias("history"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 from reviewlake.functions import cleaning
 from reviewlake.functions.labels import SENTIMENTS
-from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.joins import lookup_join, union_all
 from reviewlake.operators.ranking import arrival_order
 from reviewlake.sources.parquet import column_types, conform
 
@@ -122,15 +122,23 @@ def require_layout(rows: DataFrame, layout: schemas.Layout) -> DataFrame:
 def gold_faults(stored_gold: DataFrame) -> DataFrame:
     """Per processing batch, the number of rows with each fault that would distort a dashboard."""
     gold = require_layout(stored_gold, schemas.GOLD)
-    per_id = gold.groupBy("review_id", "processing_batch_id").agg(
-        F.count("*").alias("copies"),
+    batch = "processing_batch_id"
+    own_faults = gold.groupBy(batch).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("review_id").isNull()).alias("missing_id"),
         *(F.count_if(F.expr(condition)).alias(fault) for fault, condition in GOLD_FAULTS.items()),
     )
-    # An id has one row per batch here, however often it is repeated.
-    per_id = per_id.withColumn("all_copies", F.sum("copies").over(Window.partitionBy("review_id")))
-    return per_id.groupBy("processing_batch_id").agg(
-        F.sum("copies").alias("row_count"),
-        F.expr("sum(if(review_id IS NULL, copies, 0))").alias("missing_id"),
-        F.expr("sum(if(review_id IS NOT NULL AND all_copies > 1, copies, 0))").alias("shared_id"),
-        *(F.sum(fault).alias(fault) for fault in GOLD_FAULTS),
+    # However often an id is repeated, its window holds one row for each batch.
+    shared_ids = (
+        gold.dropna(subset="review_id")
+        .groupBy("review_id", batch)
+        .agg(F.count("*").alias("shared_id"))
+        .withColumn("holders", F.sum("shared_id").over(Window.partitionBy("review_id")))
+        .where(F.col("holders") > 1)
+    )
+    counts = ["row_count", "missing_id", "shared_id", *GOLD_FAULTS]
+    return (
+        union_all([own_faults, shared_ids])
+        .groupBy(batch)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import text
 from reviewlake.functions.reuse import once
+from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.lexicon import with_lexicon_hits
-from reviewlake.operators.products import totals_by_category, with_category
+from reviewlake.operators.products import product_categories, totals_by_category
 from reviewlake.operators.ranking import arrival_order, top_per_group
 from reviewlake.operators.sentiment import signed_valences
 
@@ -49,7 +50,7 @@ def aspect_sentiment(
             F.sum(score).alias("score"),
         )
     )
-    totals = totals_by_category(per_product, products, "aspect")
+    totals = totals_by_category(per_product, product_categories(products), "aspect")
     return totals.withColumn("avg_score", score / F.col("mentions")).drop("score")
 
 
@@ -59,7 +60,7 @@ def complaint_phrases(
     """Each category's two-word phrases that most set negative reviews apart from positive ones."""
     found = F.explode(F.array_distinct(text.phrases(F.col("tokens"))))
     counts = (
-        with_category(_one_sided(reviews, "parent_asin"), products)
+        lookup_join(_one_sided(reviews, "parent_asin"), product_categories(products), "parent_asin")
         .withColumn("tokens", text.tokens("text"))
         .select("main_category", "is_positive", found.alias("phrase"))
         .groupBy("main_category", "phrase")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from reviewlake import schemas
 from reviewlake.concurrency import run_together
 from reviewlake.functions.cleaning import EPOCH_SQL
-from reviewlake.sources.storage import writing_to
+from reviewlake.sources.storage import list_names, writing_to
 
 _WRITE_ID = re.compile(r"part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 _PARTITION_FOLDERS = re.compile(r"(?:/[^/=]+=[^/]*)+$")
@@ -27,13 +27,13 @@ def write_table(
 
     A folder that is not empty is refused unless ``replace`` is set.
     """
+    spark = rows.sparkSession
     with writing_to(path, rows, replace) as folder:
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-    if partition_by and not stored.inputFiles():
-        # A partitioned write of no rows leaves no file from which readers could learn the schema.
-        rows.limit(0).write.mode("append").parquet(path)
-    return stored
+        if partition_by and not any("=" in name for name in list_names(spark, folder)):
+            # A partitioned write of no rows leaves no file from which to learn the schema.
+            rows.limit(0).write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_by_year(reviews: DataFrame, path: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.cleaning import event_date
 from reviewlake.operators.marts import month_trend
-from reviewlake.operators.products import totals_by_category
+from reviewlake.operators.products import product_categories, totals_by_category
 from reviewlake.operators.ranking import arrival_order
 from reviewlake.operators.sentiment import with_scores
 from reviewlake.operators.silver import normalize_silver
 from reviewlake.operators.sizing import spread
 from reviewlake.plans.upserts import upsert
+from reviewlake.sources.scratch import materialize
 from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.streaming.runner import checkpoint_of, drain
 
@@ -35,6 +36,7 @@ def maintain_weekly_sentiment(
 ) -> SnapshotTable:
     """Score a stream of reviews by their word balance and count them per week and category."""
     table = SnapshotTable(reviews.sparkSession, path)
+    categories = materialize(product_categories(products), "product-categories")
     key = ["week_start", "main_category"]
     score = F.col("rule_based_score")
     totals = {
@@ -60,7 +62,7 @@ def maintain_weekly_sentiment(
             .groupBy("parent_asin", "week_start")
             .agg(*(total.alias(name) for name, total in totals.items()))
         )
-        weeks = totals_by_category(per_product, products, "week_start")
+        weeks = totals_by_category(per_product, categories, "week_start")
         upsert(table, with_mean(weeks), key, added_up, batch_id)
 
     drain(texts, checkpoint_of(table), store)

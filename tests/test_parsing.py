@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from decimal import Decimal
 
 from reviewlake.operators import parsing
@@ -24,6 +25,34 @@ def test_a_line_is_accepted_only_if_all_of_it_is_one_object(spark):
     assert parsing.parse_review_lines(landed).count() == len(VALID)
 
 
+def is_json_object(text: str) -> bool:
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return isinstance(json.loads(text, parse_constant=refuse), dict)
+    except ValueError:
+        return False
+
+
+def test_randomly_damaged_lines_are_accepted_as_by_a_strict_parser(spark):
+    whole = '{"a": [1, -2.5e3, null], "b": {"c": "x\\n\\u00e9"}, "d": true}'
+    stray = [*'{}[],:"\\/ \t0+-.eE#\'', "\0", "\x0c", "\xa0", "\ufeff", "NaN", "/**/", "é", ""]
+    draw = random.Random(8)
+    damaged = []
+    for _ in range(5000):
+        text = whole
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(stray) + text[at + draw.randint(0, 2) :]
+        damaged.append(text)
+
+    accepted = column(parsing.accepted_lines(lines(spark, *damaged)), "line")
+
+    assert set(accepted) ^ set(filter(is_json_object, damaged)) == set()
+    assert 100 < len(accepted) < len(damaged)
+
+
 def test_a_wrongly_typed_field_is_null_and_leaves_the_others_alone(spark):
     wrong = {
         "user_id": 5,
