@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.joins import lookup_join, union_all
+from reviewlake.operators.joins import ROWS_PER_SLICE, hot_keys_among, lookup_join, union_all
 
 MERGE_KEY = "parent_asin"
 
@@ -40,28 +40,41 @@ def merge_reviews_metadata(
     key: str = MERGE_KEY,
     *,
     null_safe: bool = False,
-    hot_keys: DataFrame | None = None,
+    review_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Every review with each metadata row of its key, or once with nulls if there is none.
 
     Nothing is cleaned, so repeated metadata repeats the review. Names still on both sides after
     prefixing end in ``_x`` for the review and ``_y`` for the product. Null keys match each other
-    only if ``null_safe`` is set. For ``hot_keys``, see ``lookup_join``.
+    only if ``null_safe`` is set. Passing the reviews' ``count`` per key saves a pass over them.
     """
     for side, rows in {"reviews": reviews, "products": products}.items():
         if key not in rows.columns:
             raise MissingKeyError(f"The {side} have no column {key!r} to merge on")
+    if review_counts is None:
+        review_counts = reviews.groupBy(key).count()
     products = prefix_product_columns(products)
     clashes = (set(reviews.columns) & set(products.columns)) - {key}
     return lookup_join(
         reviews.withColumnsRenamed({name: f"{name}_x" for name in clashes}),
         products.withColumnsRenamed({name: f"{name}_y" for name in clashes}),
         key,
-        hot_keys=hot_keys,
+        hot_keys=merge_hot_keys(review_counts, products, key),
         null_safe=null_safe,
     )
 
 
+def merge_hot_keys(review_counts: DataFrame, products: DataFrame, key: str) -> DataFrame:
+    """The keys with many merged rows, whether from many reviews or from repeated metadata.
+
+    A key gets no more slices than it has reviews, since further ones would stay empty.
+    """
+    records = products.dropna(subset=key).groupBy(key).agg(F.count("*").alias("records"))
+    weight = F.least(F.coalesce("records", F.lit(1)), F.lit(ROWS_PER_SLICE))
+    work = review_counts.join(records, key, "left").withColumn("count", F.col("count") * weight)
+    return hot_keys_among(work, key)
+
+
 def merge_audit(reviews: DataFrame, products: DataFrame, key: str = MERGE_KEY) -> DataFrame:
     """One row that says how the merge would turn out, from key counts alone and without joining."""
     keys = reviews.select(F.col(key).alias("code"), F.lit(True).alias("is_review")).union(

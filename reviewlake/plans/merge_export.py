@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.operators.joins import hot_keys_among
 from reviewlake.operators.merge import MERGE_KEY, MissingKeyError, merge_reviews_metadata
 from reviewlake.sources.csv_files import read_csv, write_csv
 from reviewlake.sources.jsonl import lacks_field, read_jsonl
@@ -49,8 +48,7 @@ def merge_to_csv(
     with cached(products), cached(reviews.groupBy(MERGE_KEY).count()) as per_key:
         review_count = per_key.agg(F.zeroifnull(F.sum("count"))).first()[0]
         product_count = products.count()
-        hot_keys = hot_keys_among(per_key, MERGE_KEY)
-        merged = merge_reviews_metadata(reviews, products, hot_keys=hot_keys)
+        merged = merge_reviews_metadata(reviews, products, review_counts=per_key)
         written = Observation()
         write_csv(merged.observe(written, F.count("*").alias("rows")), output_path, replace=True)
 

@@ -11,8 +11,8 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Data files, partition folders, commit markers and checksums: all that Spark puts in a table.
-_TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*")
+# What a table's folder holds: data files, partition folders, commit markers and checksums.
+_TABLE_ENTRY = re.compile(r"part-.*|.*\.(?:parquet|csv|crc)|\w+=.*|_.*|\.spark-staging-.*")
 
 
 def child(root: str, *names: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import ranking
 from reviewlake.operators.joins import find_hot_keys, lookup_join
+from reviewlake.operators.merge import merge_reviews_metadata
 from reviewlake.operators.sizing import spread
 from reviewlake.session import settings
 from tests.support import column, physical_plan, tuples, without_broadcast
@@ -51,6 +52,18 @@ def test_no_task_of_a_sliced_join_gets_a_whole_hot_key(spark, skewed, lookup, sh
     assert max(sizes) < 600
 
 
+def test_a_merge_is_sliced_where_repeated_metadata_multiplies_the_reviews(spark):
+    reviews = spark.range(500).selectExpr("id AS row_id", "string(id div 1000) AS parent_asin")
+    products = spark.range(1000).selectExpr("id AS row_id", "string(id div 1000) AS parent_asin")
+
+    with without_broadcast(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merged = merge_reviews_metadata(reviews, products)
+        sizes = column(merged.groupBy(F.spark_partition_id()).count(), "count")
+
+    assert sum(sizes) == 500 * 1000
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
     def plan(lookup_rows):
         known = spark.range(lookup_rows).withColumn("value", F.lit(1))

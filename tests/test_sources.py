@@ -118,6 +118,13 @@ def test_a_replaced_table_is_kept_and_survives_a_failed_replacement(spark, tmp_p
     assert spark.read.parquet(str(earlier)).count() == 2
 
 
+def test_a_table_written_by_another_tool_can_be_replaced(spark, tmp_path):
+    (tmp_path / "mart").mkdir()
+    pq.write_table(pa.table({"old": [1]}), tmp_path / "mart" / "export.parquet")
+
+    assert parquet.write_table(spark.range(3), str(tmp_path / "mart"), replace=True).count() == 3
+
+
 def test_a_job_cannot_replace_its_own_input(spark, tmp_path):
     path = str(tmp_path / "bronze 100%")
     stored = parquet.write_table(spark.range(2), path)
