@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.cleaning import non_blank
 from reviewlake.operators.joins import lookup_join
-from reviewlake.sources.scratch import materialize
+from reviewlake.sources.scratch import materialize, workspace
 
 
 def product_families(reviews: DataFrame) -> DataFrame:
@@ -41,21 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     parents = edges.selectExpr("stack(2, a, nullif(b, a), b, NULL) AS (node, parent)")
     merges = parents.groupBy("node").agg(F.coalesce(F.min("parent"), "node").alias("component"))
-    steps = []
-    while True:
-        steps.append(materialize(merges, "merges"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
-        if edges.isEmpty():
-            break
-        merges = _random_neighbours(edges, seed=len(steps))
-
-    # Resolving from the last step backwards makes each join only as large as its step's graph.
-    components = steps.pop()
-    for step in reversed(steps):
-        components = _follow(step, "component", components)
-        if step is not steps[0]:
-            components = materialize(components, "components")
-    return components
+    with workspace(edges.sparkSession, "contraction") as store:
+        steps = []
+        while True:
+            steps.append(store(merges))
+            edges = store(_contract(edges, steps[-1]))
+            if edges.isEmpty():
+                break
+            merges = _random_neighbours(edges, seed=len(steps))
+
+        # Resolving from the last step backwards makes each join only as large as its step's graph.
+        components = steps.pop()
+        for step in reversed(steps):
+            components = _follow(step, "component", components)
+            if step is not steps[0]:
+                components = store(components)
+        return materialize(components, "components")
 
 
 def _random_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Fused into one method, a stage over all 72 Gold columns takes the JVM a minute or more to compile,
 # and all other new code runs unoptimised until then.
@@ -35,6 +35,16 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with other settings, which no other job sees."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in values.items():
+        copy.conf.set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

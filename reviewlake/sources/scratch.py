@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.sources.storage import child
+from reviewlake.session import with_settings
+from reviewlake.sources.storage import NewFolder, child
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Once rows are stored, the shuffle files that led to them only take up the executors' disks.
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -22,10 +31,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts their lineage, and lets later joins be planned from their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Yield a ``materialize`` for a job's intermediate steps, whose tables go when the job ends."""
+    folder = NewFolder(spark, _shared_folder(spark), purpose)
+    try:
+        yield lambda rows: _store(rows, child(folder.path, uuid.uuid4().hex))
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -38,6 +54,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    with_settings(rows, _STORING).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -100,7 +100,7 @@ class SnapshotTable:
             "folders": self._manifest["folders"] | written,
         }
         manifest_path = storage.child(self.path, "manifests", f"{manifest['version']:010d}.json")
-        storage.publish_text(self.spark, manifest_path, json.dumps(manifest))
+        storage.publish_file(self.spark, manifest_path, json.dumps(manifest).encode())
         self._manifest = manifest
 
     def _latest_manifest(self) -> dict:

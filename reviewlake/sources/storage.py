@@ -15,6 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 _TABLE_ENTRY = re.compile(r"part-.*|.*\.(?:parquet|csv|crc)|\w+=.*|_.*|\.spark-staging-.*")
 
 
+class NewFolder:
+    """A folder that this run makes under a name of its own: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        self.path = child(parent, self.name)
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that has been written to it."""
+        self._file_system.delete(self._location, True)
+
+
 def child(root: str, *names: str) -> str:
     """The path of ``names`` under ``root``, which may be a URI."""
     return "/".join([str(root).rstrip("/"), *names])
@@ -101,13 +115,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     _move(spark, draft, path)

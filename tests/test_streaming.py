@@ -69,7 +69,7 @@ def play(request, spark, tmp_path):
                 pq.write_table(arrow_table(layout, rows[part::4]), landing / f"{part}.parquet")
             return job(read_arrivals(spark, str(landing), layout, 1), str(tmp_path / "table"))
 
-        with stopping_at(storage, "publish_text", call=2, afterwards=request.param):
+        with stopping_at(storage, "publish_file", call=2, afterwards=request.param):
             arrive(0, 1, 2)
         arrive(3)
         return arrive().read()

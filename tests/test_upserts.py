@@ -48,7 +48,7 @@ def test_a_merge_that_stops_loses_nothing_and_can_be_run_again(spark, tmp_path):
         return upserts.review_table(spark, str(tmp_path))
 
     upserts.load_reviews(table(), reviews(spark, OLD, RESENT))
-    with stopping_at(storage, "publish_text"):
+    with stopping_at(storage, "publish_file"):
         upserts.merge_review_lines(table(), file_of(spark, 1, RESENT, NEW))
     assert tuples(table().read(), "text", "line_id") == [("old", None), ("resent", None)]
 
@@ -99,7 +99,7 @@ def test_backfill_repairs_only_unmatched_rows_and_only_once(spark, tmp_path):
     table = upserts.gold_table(spark, str(tmp_path))
     upserts.load_gold(table, frame(spark, schemas.GOLD, [waiting, waiting, matched, unknown]))
 
-    with stopping_at(storage, "publish_text"):
+    with stopping_at(storage, "publish_file"):
         upserts.backfill_products(table, arrived)
     assert upserts.backfill_products(table, arrived) == [2020]
     assert upserts.backfill_products(table, arrived) == []
@@ -120,7 +120,7 @@ def test_a_refresh_rewrites_only_touched_years_and_survives_a_stop(spark, tmp_pa
     mart().build(reviews(spark, OLD, RESENT))
     untouched = mart().table.folders[2015]
     landed = file_of(spark, 1, {**RESENT, "rating": 4}, NEW, {"text": "undated"})
-    with stopping_at(storage, "publish_text", call=2):
+    with stopping_at(storage, "publish_file", call=2):
         mart().refresh(landed)
     for _ in range(2):
         mart().refresh(landed)
