@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.sources.catalog import quoted
+
 # A million numeric keys make a hash table of some 50 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_STOWED = "stowed_"
+
 
 def stow(docs: DataFrame, *working: Column | str) -> DataFrame:
-    """Put each row away in a struct, so that no name of its own clashes with a working column."""
-    return docs.select(F.struct("*").alias("document"), *working)
+    """Put all columns away under a prefix, so that none clashes with a ``working`` column."""
+    own = (F.col(quoted(name)).alias(_STOWED + name) for name in docs.columns)
+    return docs.select(*own, *working)
 
 
 def restore(rows: DataFrame, *added: str) -> DataFrame:
     """The columns put away by ``stow``, then the ``added`` ones, which replace their namesakes."""
-    names = [name for name in rows.schema["document"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("document")[name].alias(name) for name in names), *added)
+    names = [name.removeprefix(_STOWED) for name in rows.columns if name.startswith(_STOWED)]
+    own = (F.col(quoted(_STOWED + name)).alias(name) for name in names if name.lower() not in added)
+    return rows.select(*own, *added)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
