@@ -66,7 +66,8 @@ def signatures(
         .groupBy(*key_names, "whole")
         .agg(F.collect_list(F.when(in_band, F.col("term"))).alias("terms"))
     )
-    terms = F.when(F.size("terms") > 0, F.sort_array("terms")).otherwise(F.array("whole"))
+    in_order = F.sort_array(F.array_distinct("terms"))
+    terms = F.when(F.size("terms") > 0, in_order).otherwise(F.array("whole"))
 
     def summary(kept: Column) -> Column:
         return F.struct(F.size(kept).alias("terms"), F.xxhash64(kept).alias("hash"))
