@@ -4,87 +4,92 @@ A theme is a set of words that keep turning up in different sentences of the sam
 who writes about the battery goes on to the charger. Stock phrases stay within one sentence and
 praise or blame follows the stars, so neither is mistaken for a theme.
 
-Spark reads all texts twice to learn: once for the vocabulary and once for its correlations. Only
-that matrix, whose size is fixed by ``vocabulary_size``, is factorised locally.
+The words' affinities are a sparse table, in which any word can take part however rare it is. They
+are grouped by shared nearest neighbours (Jarvis and Patrick 1973), so the number of themes follows
+from the texts.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover, VectorAssembler
-from pyspark.ml.stat import Correlation
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import text
 from reviewlake.functions.cleaning import event_date, valid_rating
-from reviewlake.functions.literals import literal, small_table
-from reviewlake.functions.reuse import let, once
+from reviewlake.functions.reuse import once
+from reviewlake.operators.families import connected_components
+from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.lexicon import with_lexicon_hits
 from reviewlake.operators.products import product_categories, totals_by_category
-from reviewlake.sources.scratch import cached
+from reviewlake.operators.ranking import arrival_order, number_rows, top_per_group
+from reviewlake.sources.scratch import Store, materialize, workspace
 
-MODEL_LAYOUT = {"topic": "int", "word": "string", "weight": "double"}
 NO_TOPIC = 0
+LABEL_WORDS = 6
 
-MIN_WORD_REVIEWS = 3
-# Correlations of words seen in only this many reviews are largely chance, and count half.
-RARE_WORD_REVIEWS = 50
+# A word is paired with those of later sentences among so many that follow it, stop words aside.
+# The pairs thus grow only in proportion to a review's length.
+REACH_WORDS = 10
 # A word whose reviews are rated this many stars off the mean, beyond chance, is an opinion.
 OPINION_STARS = 0.25
-# A theme's words must weigh at least this share of a strong theme's heaviest word.
-MIN_WORD_WEIGHT = 0.5
-MIN_THEME_WORDS = 3
-LABEL_WORDS = 6
+# Related words meet this many times as often as by chance, and so many standard errors beyond it.
+MIN_LIFT = 2
+MIN_STANDARD_ERRORS = 3
+# A word's neighbours are its closest related words, down to a share of the highest affinity.
+NEIGHBOURS = 10
+MIN_AFFINITY_SHARE = 0.4
 
 
-def learn_topics(reviews: DataFrame, topics: int = 12, vocabulary_size: int = 500) -> DataFrame:
-    """The words of up to ``topics`` themes, as rows of ``MODEL_LAYOUT``; strongest theme first."""
-    halves = _in_halves(reviews)
-    vocabulary = _neutral_vocabulary(halves, vocabulary_size)
-    rows = []
-    if len(vocabulary) > 1:
-        factors = _factorise(_affinities(halves, vocabulary), min(topics, len(vocabulary)))
-        rows = [
-            (topic, word, float(weight))
-            for topic, theme in enumerate(_coherent_themes(factors), start=1)
-            for word, weight in zip(vocabulary, theme)
-            if weight > 0
-        ]
-    return small_table(reviews.sparkSession, MODEL_LAYOUT, rows)
+def learn_topics(reviews: DataFrame) -> DataFrame:
+    """Each theme's ``word``s with their ``weight``; ``topic`` counts from the heaviest theme.
 
+    Two words are of one theme if each is a neighbour of the other and they have a third in common.
+    """
+    with workspace(reviews.sparkSession, "themes") as store:
+        worded = _in_words(reviews)
+        neutral = store(_neutral_words(worded, reviews.agg(F.avg(valid_rating())).scalar()))
+        ties = store(_ties(_affinities(store(_meetings(worded)), neutral, store), store))
+        weights = ties.groupBy(F.col("a").alias("node")).agg(F.sum("affinity").alias("weight"))
+        words = store(connected_components(ties.select("a", "b")).join(weights, "node"))
+        themes = words.groupBy("component").agg(
+            F.round(F.sum("weight"), 9).alias("total"), F.min("node").alias("first")
+        )
+        numbered = number_rows(themes, [F.desc("total"), "first"], "topic")
+        model = lookup_join(words, numbered, "component").selectExpr(
+            "int(topic) AS topic", "node AS word", "weight"
+        )
+        return materialize(model, "themes")
 
-def with_topic(reviews: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``topic`` whose words weigh most in each review, and its leading ``topic_words``.
 
-    A review with no word of any theme gets ``NO_TOPIC``.
-    """
-    entries = sorted(model.collect(), key=lambda entry: (-entry.weight, entry.word))
-    table = {entry.word: {"topic": entry.topic, "weight": entry.weight} for entry in entries}
-    by_word = literal(table, "map<string,struct<topic:int,weight:double>>")
-    labels = [
-        ", ".join([entry.word for entry in entries if entry.topic == topic][:LABEL_WORDS]) or None
-        for topic in range(max((entry.topic for entry in entries), default=NO_TOPIC) + 1)
-    ]
+def with_topic(reviews: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``topic`` whose different words weigh most in each review, or else ``NO_TOPIC``."""
 
     def heaviest_topic(hits: Column) -> Column:
-        def standing(hit: Column) -> Column:
-            same_theme = F.filter(hits, lambda other: other["topic"] == hit["topic"])
-            return F.struct(-text.sum_of(same_theme["weight"]), hit["topic"].alias("topic"))
+        def standing(topic: Column) -> Column:
+            own = F.filter(hits, lambda hit: hit["topic"] == topic)
+            return F.struct(-text.sum_of(own["weight"]), topic.alias("topic"))
 
-        return F.array_min(F.transform(hits, standing))["topic"]
+        return F.array_min(F.transform(F.array_distinct(hits["topic"]), standing))["topic"]
 
-    telling = F.filter(text.tokens(_whole_review()), lambda token: token.isin(list(table)))
-    hits = F.transform(F.array_distinct(telling), lambda word: by_word[word])
-    topic = F.coalesce(let(hits, heaviest_topic), F.lit(NO_TOPIC))
-    return reviews.withColumn("topic", once(topic)).withColumn(
-        "topic_words", F.get(literal(labels, "array<string>"), "topic")
+    words = F.array_distinct(text.tokens(_whole_review()))
+    found = with_lexicon_hits(
+        reviews, words, model, arrival_order(reviews), values=["topic", "weight"]
     )
+    topic = F.coalesce(heaviest_topic(F.col("hits")).cast("int"), F.lit(NO_TOPIC))
+    return found.withColumn("topic", once(topic)).drop("hits", "token_count")
+
+
+def topic_labels(model: DataFrame) -> DataFrame:
+    """Each ``topic`` with its heaviest words as ``topic_words``."""
+    leading = top_per_group(model, ["topic"], [F.round("weight", 9).desc(), "word"], LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rk", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
 
 
 def topic_trends(reviews: DataFrame, products: DataFrame, model: DataFrame) -> DataFrame:
     """Per theme, category and year: reviews, their share, and their mean and critical ratings."""
-    keys = ("topic", "topic_words", "review_year")
+    keys = ("topic", "review_year")
     per_product = (
         with_topic(reviews, model)
         .withColumn("review_year", F.year(event_date()))
@@ -97,7 +102,8 @@ def topic_trends(reviews: DataFrame, products: DataFrame, model: DataFrame) -> D
         )
     )
     all_topics = F.sum("reviews").over(Window.partitionBy("main_category", "review_year"))
-    return totals_by_category(per_product, product_categories(products), *keys).select(
+    totals = totals_by_category(per_product, product_categories(products), *keys)
+    return totals.join(topic_labels(model), "topic", "left").select(
         *("topic", "topic_words", "main_category", "review_year", "reviews"),
         (F.col("reviews") / all_topics).alias("review_share"),
         F.try_divide("stars", "rated").alias("avg_rating"),
@@ -109,70 +115,80 @@ def _whole_review() -> Column:
     return text.plain_apostrophes(F.concat_ws(". ", "title", "text"))
 
 
-def _in_halves(reviews: DataFrame) -> DataFrame:
-    """Each review's valid rating, and the tokens of its ``even`` and of its ``odd`` sentences."""
+def _in_words(reviews: DataFrame) -> DataFrame:
+    """Each review's valid ``rating``, and its telling ``words`` with their sentences' numbers."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
 
-    def half(parity: int) -> Column:
-        return text.tokens(F.array_join(F.filter("sentences", lambda _, i: i % 2 == parity), " "))
+    def words_of(sentence: Column, number: Column) -> Column:
+        telling = F.filter(text.tokens(sentence), lambda w: (F.length(w) > 2) & ~w.isin(stop_words))
+        return F.transform(telling, lambda w: F.struct(w.alias("word"), number.alias("sentence")))
 
-    return reviews.withColumn("sentences", F.split(_whole_review(), r"[.!?]\s")).select(
-        valid_rating().alias("rating"), half(0).alias("even"), half(1).alias("odd")
-    )
+    words = F.flatten(F.transform(F.split(_whole_review(), r"[.!?]\s"), words_of))
+    return reviews.select(valid_rating().alias("rating"), once(words).alias("words"))
 
 
-def _neutral_vocabulary(halves: DataFrame, size: int) -> dict[str, int]:
-    """The commonest words that are neither stop words nor opinions, with their review counts."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    lean = F.abs(F.col("word_rating") - halves.agg(F.avg("rating")).scalar())
-    words = (
-        halves.select("rating", F.explode(F.array_union("even", "odd")).alias("word"))
+def _neutral_words(worded: DataFrame, mean_rating: Column) -> DataFrame:
+    """Every ``word`` that is not an opinion."""
+    lean = F.abs(F.col("word_rating") - mean_rating)
+    return (
+        worded.select("rating", F.explode(F.array_distinct("words.word")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("reviews"), F.avg("rating").alias("word_rating"))
-        .where(F.col("reviews") >= MIN_WORD_REVIEWS)
         .where(F.zeroifnull(lean) < OPINION_STARS + 1 / F.sqrt("reviews"))
-        .where((F.length("word") > 2) & ~F.col("word").isin(stop_words))
-        .orderBy(F.desc("reviews"), "word")
+        .select("word")
     )
-    return {row.word: row.reviews for row in words.limit(size).collect()}
-
-
-def _affinities(halves: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
-    """The positive correlations between a word in one half of a review and another in the other."""
-    words = list(vocabulary)
-    encoders = [
-        *(
-            CountVectorizerModel.from_vocabulary(words, half, f"{half}_words", binary=True)
-            for half in ("even", "odd")
-        ),
-        VectorAssembler(inputCols=["even_words", "odd_words"], outputCol="both"),
-        # At unit length, a long review that touches on everything counts no more than a short one.
-        Normalizer(inputCol="both", outputCol="scaled"),
-    ]
-    with cached(PipelineModel(encoders).transform(halves).select("scaled")) as vectors:
-        vectors.count()
-        correlations = Correlation.corr(vectors, "scaled").first()[0].toArray()
-    across = np.nan_to_num(correlations[: len(words), len(words) :])
-    np.fill_diagonal(across, 0)
-    reviews = np.array(list(vocabulary.values()))
-    trust = np.sqrt(reviews / (reviews + RARE_WORD_REVIEWS))
-    return np.maximum(across + across.T, 0) * np.outer(trust, trust)
-
-
-def _factorise(affinities: np.ndarray, rank: int, steps: int = 300) -> np.ndarray:
-    """Symmetric non-negative factors (Ding, He and Simon 2005), started from the eigenvectors."""
-    values, vectors = np.linalg.eigh(affinities)
-    factors = np.abs(vectors[:, -rank:]) * np.sqrt(np.maximum(values[-rank:], 0))
-    for _ in range(steps):
-        factors *= 0.5 + 0.5 * (affinities @ factors) / (factors @ (factors.T @ factors) + 1e-12)
-    return factors[:, np.argsort(-np.square(factors).sum(axis=0))]
-
-
-def _coherent_themes(factors: np.ndarray) -> list[np.ndarray]:
-    """The word weights of the factors that are themes, each word kept in its best factor only.
-
-    Spare factors gather many loosely related words. Those weigh little, so they drop out here.
+
+
+def _meetings(worded: DataFrame) -> DataFrame:
+    """For each two words ``a`` and ``b``, the ``reviews`` in which they meet and their ``mass``.
+
+    In the mass, a long review that touches on everything counts no more than a short one.
     """
-    is_home = factors == factors.max(axis=1, keepdims=True)
-    is_heavy = factors >= MIN_WORD_WEIGHT * np.quantile(factors.max(axis=0), 0.75)
-    themes = (factors * (is_home & is_heavy)).T
-    return [theme for theme in themes if np.count_nonzero(theme) >= MIN_THEME_WORDS]
+
+    def pairs_from(entry: Column, place: Column) -> Column:
+        following = F.slice("words", place + 2, REACH_WORDS)
+        later = F.filter(following, lambda other: other.sentence > entry.sentence).word
+        return F.transform(
+            F.array_remove(later, entry.word),
+            lambda word: F.concat_ws(" ", F.least(word, entry.word), F.greatest(word, entry.word)),
+        )
+
+    pairs = F.array_distinct(F.flatten(F.transform("words", pairs_from)))
+    return (
+        worded.select(F.size("words").alias("length"), "words")
+        .select("length", F.explode(pairs).alias("pair"))
+        .groupBy("pair")
+        .agg(F.count("*").alias("reviews"), F.sum(1 / F.col("length")).alias("mass"))
+        .withColumns({end: F.split("pair", " ")[place] for place, end in enumerate("ab")})
+        .selectExpr("stack(2, a, b, b, a) AS (a, b)", "reviews", "mass")
+    )
+
+
+def _affinities(meetings: DataFrame, neutral: DataFrame, store: Store) -> DataFrame:
+    """The ``affinity`` of related words: their mass beyond chance, relative to their own."""
+    for end in "ab":
+        meetings = lookup_join(meetings, neutral.toDF(end), end, "inner")
+    masses = store(meetings.groupBy("a").agg(F.sum("mass").alias("own")))
+    # Fewer meetings cannot be so many standard errors from any expectation.
+    meetings = meetings.where(F.col("reviews") >= MIN_STANDARD_ERRORS**2)
+    for end in "ab":
+        meetings = lookup_join(meetings, masses.toDF(end, f"mass_{end}"), end)
+    both = F.col("mass_a") * F.col("mass_b")
+    expected = both / masses.agg(F.sum("own")).scalar()
+    lift = F.col("mass") / expected
+    is_related = (lift >= MIN_LIFT) & (F.sqrt("reviews") * (1 - 1 / lift) >= MIN_STANDARD_ERRORS)
+    affinity = (F.col("mass") - expected) / F.sqrt(both)
+    return meetings.where(is_related).select("a", "b", affinity.alias("affinity"))
+
+
+def _ties(affinities: DataFrame, store: Store) -> DataFrame:
+    """The pairs of mutual neighbours that have a further neighbour in common."""
+    closest = top_per_group(affinities, ["a"], [F.round("affinity", 9).desc(), "b"], NEIGHBOURS)
+    word = Window.partitionBy("a")
+    near = store(
+        closest.withColumn("highest", F.max("affinity").over(word))
+        .where(F.col("affinity") >= MIN_AFFINITY_SHARE * F.col("highest"))
+        .select("a", "b", "affinity", F.collect_list("b").over(word).alias("circle"))
+    )
+    mutual = near.join(near.selectExpr("b AS a", "a AS b", "circle AS other_circle"), ["a", "b"])
+    return mutual.where(F.arrays_overlap("circle", "other_circle")).select("a", "b", "affinity")

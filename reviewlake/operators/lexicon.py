@@ -12,6 +12,7 @@ from reviewlake.functions.literals import literal, small_table
 from reviewlake.functions.reuse import let, once
 from reviewlake.functions.text import is_negated
 from reviewlake.operators.joins import lookup_join, null_safe_join
+from reviewlake.operators.sizing import fits_broadcast
 
 # A lexicon of up to this many words, about a megabyte, is shipped with the query plan.
 MAX_INLINE_WORDS = 20_000
@@ -45,36 +46,40 @@ def with_lexicon_hits(
     lexicon: DataFrame,
     key: Sequence[str],
     max_inline: int = MAX_INLINE_WORDS,
+    values: Sequence[str] = _VALUES,
 ) -> DataFrame:
-    """Add ``token_count`` and ``hits``: each listed token's values, and if it is ``negated``.
+    """Add ``token_count`` and ``hits``: each listed token's ``values``, and if it is ``negated``.
 
-    With a lexicon of at most ``max_inline`` words this is a projection, and the texts are never
-    shuffled. A larger one is joined token by token, for which ``key`` must identify a row.
+    A word that is listed several times counts once, with the means of its values. With a lexicon
+    of at most ``max_inline`` words this is a projection, and the texts are never shuffled. A larger
+    one is joined token by token, with the same result; ``key`` should then tell most rows apart.
     """
     if not key:
         raise ValueError("Name the columns that identify a row")
-    entries = lexicon.select("word", F.hash("word").alias("word_hash"), *_VALUES)
-    entries = entries.limit(max_inline + 1).collect()
+    listed = lexicon.coalesce(1) if fits_broadcast(lexicon) else lexicon
+    means = [F.avg(name).cast("double").alias(name) for name in values]
+    merged = listed.dropna(subset="word").groupBy("word").agg(*means)
+    entries = merged.withColumn("word_hash", F.hash("word")).limit(max_inline + 1).collect()
     if len(entries) > max_inline:
-        return _hits_by_join(rows, tokens, lexicon, key)
-    found = once(let(tokens, lambda words: _hits_by_lookup(entries, words)))
+        return _hits_by_join(rows, tokens, merged, key, values)
+    found = once(let(tokens, lambda words: _hits_by_lookup(entries, words, values)))
     return rows.withColumn("_found", found).select("*", "_found.*").drop("_found")
 
 
-def _hits_by_lookup(entries: Sequence[Row], tokens: Column) -> Column:
+def _hits_by_lookup(entries: Sequence[Row], tokens: Column, values: Sequence[str]) -> Column:
     # Spark searches a map from end to end, so the words are spread over many small maps.
     buckets: list[dict] = [{} for _ in range(len(entries) + 1)]
     for entry in entries:
-        buckets[entry.word_hash % len(buckets)][entry.word] = {v: entry[v] for v in _VALUES}
-    entry_type = ",".join(f"{name}:double" for name in _VALUES)
+        buckets[entry.word_hash % len(buckets)][entry.word] = {v: entry[v] for v in values}
+    entry_type = ",".join(f"{name}:double" for name in values)
     table = literal(buckets, f"array<map<string,struct<{entry_type}>>>")
 
     def look_up(token: Column) -> Column:
         return F.get(table, F.pmod(F.hash(token), len(buckets)))[token]
 
     def hit_at(position: Column) -> Column:
-        values = look_up(F.get(tokens, position))
-        return let(values, lambda found: found.withField("negated", is_negated(tokens, position)))
+        entry = look_up(F.get(tokens, position))
+        return let(entry, lambda found: found.withField("negated", is_negated(tokens, position)))
 
     places = F.transform(tokens, lambda token, i: F.when(look_up(token).isNull(), -1).otherwise(i))
     hits = F.transform(F.array_remove(places, -1), hit_at)
@@ -82,18 +87,20 @@ def _hits_by_lookup(entries: Sequence[Row], tokens: Column) -> Column:
 
 
 def _hits_by_join(
-    rows: DataFrame, tokens: Column, lexicon: DataFrame, key: Sequence[str]
+    rows: DataFrame, tokens: Column, lexicon: DataFrame, key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
+    # Rows that share a key are told apart by their tokens, and true copies share one set of hits.
+    rows, key = rows.withColumn("_wording", F.xxhash64(tokens.isNull(), tokens)), [*key, "_wording"]
     occurrences = explode_tokens(rows, tokens, *key).withColumnRenamed("token", "word")
-    listed = lexicon.select("word", *_VALUES, F.lit(True).alias("listed"))
-    hit = F.when(F.col("listed"), F.struct("position", *_VALUES, "negated"))
-    hits = F.transform(F.sort_array(F.collect_list(hit)), lambda h: h.dropFields("position"))
+    listed = lexicon.withColumn("listed", F.lit(True))
+    hit = F.when(F.col("listed"), F.struct("position", *values, "negated"))
+    hits = F.transform(F.sort_array(F.collect_set(hit)), lambda h: h.dropFields("position"))
     found = (
         lookup_join(occurrences.where(F.col("token_count").isNotNull()), listed, "word")
         .groupBy(*key, "token_count")
         .agg(hits.alias("hits"))
     )
-    return null_safe_join(rows, found, key, "left")
+    return null_safe_join(rows, found, key, "left").drop("_wording")
 
 
 def explode_tokens(rows: DataFrame, tokens: Column, *kept: str) -> DataFrame:

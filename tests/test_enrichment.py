@@ -135,6 +135,16 @@ def test_a_lexicon_too_large_to_ship_is_joined_with_the_same_result(spark, lexic
     assert records(joined.orderBy("row_id")) == records(shipped)
 
 
+@pytest.mark.parametrize("max_inline", [0, 10], ids=["joined", "shipped"])
+def test_repeated_words_and_keys_do_not_multiply_hits(spark, max_inline):
+    listed = frame(spark, schemas.LEXICON, [{"word": "good", "valence": v} for v in (1.0, 3.0)])
+    rows = reviews(spark, *({"row_id": 1, "text": t} for t in ("good", "good", "bad", "", None)))
+    found = with_lexicon_hits(rows, tokens("text"), listed, ["row_id"], max_inline)
+
+    expected = [(None, None), ("", []), ("bad", []), ("good", [2.0]), ("good", [2.0])]
+    assert tuples(found, "text", "hits.valence") == expected
+
+
 def test_negation_does_not_reach_into_the_next_sentence_on_an_aspect(spark, lexicon):
     rows = texts(spark, "Why not? Good PRICE, price and sound. Not a good price. Priceless!")
     result = wording.aspect_sentiment(rows, products(spark), lexicon)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -181,7 +182,7 @@ def test_planted_themes_are_found_and_assigned_to_unseen_reviews(spark):
         sentences += draw.choice([[], ["Bought last week for home"]])
         return {"text": ". ".join(sentences), "rating": stars}
 
-    model = topics.learn_topics(reviews(spark, *map(review, themes * 300), {}), topics=3)
+    model = topics.learn_topics(reviews(spark, *map(review, themes * 300), {}))
     found = dict(tuples(model.groupBy("topic").agg(F.collect_set("word"))))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, themes))
 
@@ -193,6 +194,19 @@ def test_planted_themes_are_found_and_assigned_to_unseen_reviews(spark):
     assert tuples(trends, "topic", "review_share") == [(0, 0.4), (1, 0.2), (2, 0.2), (3, 0.2)]
 
 
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
+    draw = random.Random(5)
+    # The words and reviews are made up for the test; each common word is in about fifty of them.
+    common = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    rare = ["zipper", "stitching", "lining", "buckle"]
+    texts = [". ".join(draw.sample(common, 20)) for _ in range(5500)]
+    texts += [". ".join(draw.sample(rare, 4)) for _ in range(24)]
+    texts.append(". ".join(draw.choices(common, k=20_000)))
+    rows = reviews(spark, *({"text": text, "rating": 4.0} for text in texts)).repartition(4)
+
+    assert tuples(topics.learn_topics(rows), "topic", "word") == [(1, w) for w in sorted(rare)]
+
+
 def test_every_review_is_counted_under_one_theme(spark, odd_dir):
     counted = sum(column(wording.review_topics(spark, odd_dir), "reviews"))
 
