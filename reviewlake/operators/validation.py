@@ -83,12 +83,12 @@ def violation_report(violations: DataFrame, checked_rows: int) -> DataFrame:
     """
 
     def summary(rule: str):
-        failed = F.when(F.array_contains("broken_rules", rule), F.col("row_id"))
+        failed = F.array_contains("broken_rules", rule)
         return F.struct(
             F.lit(rule).alias("rule_name"),
             F.lit(checked_rows).cast("bigint").alias("checked_rows"),
-            F.count(failed).alias("failed_rows"),
-            F.min(failed).alias("first_row_id"),
+            F.count_if(failed).alias("failed_rows"),
+            F.min(F.when(failed, F.col("row_id"))).alias("first_row_id"),
         )
 
     numbered = conform(violations, {"row_id": "bigint", "broken_rules": "array<string>"})
