@@ -16,6 +16,7 @@ REVIEW_IDENTITY = ("timestamp", "user_id", "parent_asin", "text")
 
 # Spellings of "verified", in any case. Any non-zero integer means the same.
 VERIFIED_WORDS = ("true", "t", "yes", "y")
+VERIFIED_PATTERN = rf"(?i)\A *(?:{'|'.join(VERIFIED_WORDS)}|[+-]?0*[1-9][0-9]*) *\z"
 
 EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MILLIS_PER_DAY = 86_400_000
@@ -38,8 +39,7 @@ def non_blank(column: Column | str) -> Column:
 
 def is_verified(column: Column | str = "verified_purchase") -> Column:
     """Whether free-form text such as ``' YES '`` or ``'2'`` marks a verified purchase."""
-    pattern = rf"(?i)\A *(?:{'|'.join(VERIFIED_WORDS)}|[+-]?0*[1-9][0-9]*) *\z"
-    return F.coalesce(as_column(column).rlike(pattern), F.lit(False))
+    return F.coalesce(as_column(column).rlike(VERIFIED_PATTERN), F.lit(False))
 
 
 def verified_flag(column: Column | str = "verified_purchase") -> Column:

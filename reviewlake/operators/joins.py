@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from reviewlake.operators.sizing import fits_broadcast
 
+SLICE = "_slice"
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 16_384
 # A key outside the busiest thousand holds under a thousandth of the rows; adaptive execution
@@ -44,15 +45,21 @@ def lookup_join(
     if fits_broadcast(rows):
         return join(rows, lookup, [key], how)
 
-    hot = F.broadcast(find_hot_keys(rows, key) if hot_keys is None else hot_keys)
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = null_safe_join(rows, hot, [key], "left").withColumn(
-        "_slice", F.pmod(_salt(rows, key), slices)
-    )
+    hot = find_hot_keys(rows, key) if hot_keys is None else hot_keys
+    dealt, copied = in_slices(rows, lookup, key, hot, _salt(rows, key))
+    return join(dealt, copied, [key, SLICE], how).drop(SLICE)
+
+
+def in_slices(
+    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: DataFrame, salt: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``SLICE`` to join on too: the rows dealt by ``salt``, the lookup copied."""
+    hot, slices = F.broadcast(hot_keys), F.coalesce("_slices", F.lit(1))
+    dealt = null_safe_join(rows, hot, [key], "left").withColumn(SLICE, F.pmod(salt, slices))
     copied = null_safe_join(lookup, hot, [key], "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+        SLICE, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))
     )
-    return join(dealt.drop("_slices"), copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
+    return dealt.drop("_slices"), copied.drop("_slices")
 
 
 def find_hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,41 +33,50 @@ def latest_products(products: DataFrame, *columns: str) -> DataFrame:
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
-    """One row per non-blank product code with the ``PRODUCT_ATTRIBUTES`` of its last record.
+    """One row per non-blank product code with the ``PRODUCT_ATTRIBUTES`` of its last record."""
+    return last_states(products, "parent_asin")
+
+
+def last_states(products: DataFrame, *keys: str) -> DataFrame:
+    """The ``PRODUCT_ATTRIBUTES`` of the last record for each of the ``keys``, blank codes aside.
 
     Sellers put the brand in the details under either spelling, or leave it to the store's name.
     """
     json.allow_repeated_names(products.sparkSession)
     order = arrival_order(products)
-    latest = latest_products(
-        products.where(is_filled("parent_asin")),
-        *order,
+    records = products.where(is_filled("parent_asin")).select(
+        *("parent_asin", *order),
         *("title", "main_category", "price", "store", "rating_number", "details"),
-    ).withColumn("attributes", json.object_fields(F.col("details")))
+    )
+    latest = best_per_key(records, keys, order)
     brands = [json.as_string(F.col("attributes")[name]) for name in ("brand", "Brand")]
-    return latest.withColumns(
-        {
-            "product_title": F.col("title"),
-            "product_price": plain_price(),
-            "brand": F.coalesce(*map(non_blank, brands), non_blank("store")),
-            "product_details": F.col("details"),
-        }
-    ).select("parent_asin", *order, *PRODUCT_ATTRIBUTES)
+    derived = {
+        "product_title": F.col("title"),
+        "product_price": plain_price(),
+        "brand": F.coalesce(*map(non_blank, brands), non_blank("store")),
+        "product_details": F.col("details"),
+    }
+    return (
+        latest.withColumn("attributes", json.object_fields(F.col("details")))
+        .withColumns(derived)
+        .select("parent_asin", *order, *PRODUCT_ATTRIBUTES)
+    )
 
 
 def match_products(
-    reviews: DataFrame, dimension: DataFrame, hot_keys: DataFrame | None = None
+    reviews: DataFrame,
+    dimension: DataFrame,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup_join,
 ) -> DataFrame:
     """Add ``asin_unified``, the columns of its row in the dimension, and ``match_type``.
 
-    The dimension has one row per ``parent_asin``, so no review is repeated or lost.
+    The dimension has one row per ``parent_asin``, so a left ``join`` repeats or loses no review.
     """
     products = dimension.withColumnRenamed("parent_asin", "asin_unified")
-    matched = lookup_join(
+    matched = join(
         reviews.withColumn("asin_unified", product_key()),
         products.withColumn("_found", F.lit(True)),
         "asin_unified",
-        hot_keys=hot_keys,
     )
     match_type = (
         F.when(F.col("_found").isNull(), "unmatched")

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import cleaning
 from reviewlake.functions.cleaning import REVIEW_IDENTITY
-from reviewlake.operators.joins import find_hot_keys
+from reviewlake.operators.joins import SLICE, find_hot_keys, in_slices, lookup_join
 from reviewlake.operators.products import PRODUCT_ATTRIBUTES, match_products, product_dimension
 from reviewlake.operators.ranking import arrival_order, best_per_key
-
-# Columns that older Silver batches hold under another name.
-ALIASES = {"rating": "overall", "helpful_vote": "helpful_votes", "rating_number": "rating_count"}
+from reviewlake.operators.sizing import fits_broadcast
+from reviewlake.schemas import ALIASES
 
 NORMALIZED_COLUMNS = (
     "review_year",
@@ -50,43 +51,37 @@ REVIEW_COLUMNS = (
 )
 
 
-def deduplicate_reviews(deliveries: DataFrame, **totals: Column) -> DataFrame:
-    """One row per review: the delivery with the most helpful votes, and of those the last.
-
-    Votes only grow, so they tell the newest state of a review even if it arrives out of order.
-    """
-    order = ["helpful_vote", *arrival_order(deliveries)]
-    return best_per_key(deliveries, REVIEW_IDENTITY, order, **totals)
-
-
 def bronze_to_silver(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One typed row per review, with a stable id and its product's latest attributes.
 
-    Impossible times and ratings become null; no review is dropped.
+    A review is its delivery with the most helpful votes, and of those the last: votes only grow, so
+    they tell the newest state even if it arrives out of order. Impossible times and ratings become
+    null; no review is dropped.
     """
-    codes = reviews.select(cleaning.product_key().alias("asin_unified"))
     matched = match_products(
-        deduplicate_reviews(reviews.drop("images")),
+        reviews.drop("images").withColumn("review_id", cleaning.review_id()),
         product_dimension(products).select("parent_asin", *PRODUCT_ATTRIBUTES),
-        hot_keys=find_hot_keys(codes, "asin_unified"),
+        _deduplicate_and_join,
     )
-    typed = _with_valid_time_and_rating(matched).withColumns(
-        {"review_id": cleaning.review_id(), "verified_flag": cleaning.verified_flag()}
-    )
-    return typed.select(*arrival_order(reviews), *REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES)
+    typed = _with_valid_time_and_rating(matched)
+    flagged = typed.withColumn("verified_flag", cleaning.verified_flag())
+    return flagged.select(*arrival_order(reviews), *REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES)
 
 
-def merged_to_silver(merged: DataFrame) -> DataFrame:
+def merged_to_silver(
+    merged: DataFrame, arrival: Sequence[str] = ("row_id_x", "row_id_y")
+) -> DataFrame:
     """Silver rows from the raw merge, in which resent reviews and repeated metadata multiply rows.
 
-    Each review keeps its most helpful, then its last delivery, with the last product record.
+    Values count under either of their names. Each review keeps its most helpful delivery, and of
+    those the row that is last by ``arrival``.
     """
     derived = ("review_year", "event_ts", "verified_flag")
     carried = [name for name in NORMALIZED_COLUMNS if name not in derived]
-    order = ["helpful_vote", "row_id_x", "row_id_y"]
-    needed = dict.fromkeys([*REVIEW_IDENTITY, *order, *carried])
+    order = ["helpful_vote", *arrival]
+    deliveries = _fold_aliases(merged).select(*dict.fromkeys([*REVIEW_IDENTITY, *order, *carried]))
     # Sources need not number their rows; the content then settles ties, so that reruns agree.
-    reviews = best_per_key(merged.select(*needed), REVIEW_IDENTITY, [*order, F.xxhash64(*carried)])
+    reviews = best_per_key(deliveries, REVIEW_IDENTITY, [*order, F.xxhash64(*carried)])
     return (
         _with_valid_time_and_rating(reviews)
         .withColumn("product_price", cleaning.plain_price("product_price"))
@@ -96,19 +91,53 @@ def merged_to_silver(merged: DataFrame) -> DataFrame:
 
 def normalize_silver(silver: DataFrame) -> DataFrame:
     """Fold the ``ALIASES`` into one column each and add ``verified_flag``. Every row is kept."""
-    unified = {
-        name: F.coalesce(name, alias) for name, alias in ALIASES.items() if alias in silver.columns
-    }
-    flagged = silver.withColumns(unified | {"verified_flag": cleaning.verified_flag()})
+    flagged = _fold_aliases(silver).withColumn("verified_flag", cleaning.verified_flag())
     return flagged.select(*NORMALIZED_COLUMNS)
 
 
+def normalized_query(silver: str) -> str:
+    """``normalize_silver`` as SQL text for a lasting view, over a query in the Silver layout."""
+    derived = {name: f"coalesce({name}, {alias})" for name, alias in ALIASES.items()}
+    derived["verified_flag"] = f"if(verified_purchase RLIKE r'{cleaning.VERIFIED_PATTERN}', 1, 0)"
+    columns = ", ".join(f"{derived.get(name, name)} AS {name}" for name in NORMALIZED_COLUMNS)
+    return f"SELECT {columns} FROM ({silver})"
+
+
 def rows_per_year(silver: DataFrame) -> DataFrame:
     """The number of rows in each stored year, oldest first and the undated before all."""
     per_year = silver.groupBy("review_year").agg(F.count("*").alias("rows_per_year"))
     return per_year.orderBy("review_year")
 
 
+def _fold_aliases(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {name: F.coalesce(name, alias) for name, alias in ALIASES.items() if alias in rows.columns}
+    )
+
+
+def _deduplicate_and_join(deliveries: DataFrame, products: DataFrame, key: str) -> DataFrame:
+    """Each review's best delivery with its product, for one shuffle of the texts.
+
+    A review's deliveries share their product and their slice of it, so the join's shuffle brings
+    them together as well. Two kinds are thinned out beforehand: those without a parent, whose
+    variants may differ, and those of an author, product and time that would fill a task.
+    """
+    order = ["helpful_vote", *arrival_order(deliveries)]
+    if fits_broadcast(products):
+        return lookup_join(best_per_key(deliveries, ["review_id"], order), products, key)
+
+    sent = deliveries.withColumn("_occasion", F.xxhash64("timestamp", "user_id", "parent_asin"))
+    marked = sent.join(F.broadcast(find_hot_keys(sent, "_occasion")), "_occasion", "left")
+    is_usual = cleaning.is_filled("parent_asin") & F.col("_slices").isNull()
+    unusual = best_per_key(marked.where(~is_usual).select(deliveries.columns), ["review_id"], order)
+    thinned = marked.where(is_usual).select(deliveries.columns).unionByName(unusual)
+
+    hot_keys = find_hot_keys(deliveries, key)
+    dealt, copied = in_slices(thinned, products, key, hot_keys, F.xxhash64("review_id"))
+    reviews = best_per_key(dealt.repartition(key, SLICE), [key, SLICE, "review_id"], order)
+    return reviews.join(copied, [key, SLICE], "left").drop(SLICE)
+
+
 def _with_valid_time_and_rating(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(
         {"event_ts": cleaning.event_time(), "rating": cleaning.valid_rating()}

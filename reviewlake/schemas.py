@@ -45,6 +45,11 @@ PRODUCT_FIELDS: Layout = {
     "details": "string",
 }
 
+# Fields that older feeds and Silver batches hold under another name.
+ALIASES = {"rating": "overall", "helpful_vote": "helpful_votes", "rating_number": "rating_count"}
+OLDER_REVIEW_FIELDS: Layout = {"overall": "double", "helpful_votes": "int"}
+OLDER_PRODUCT_FIELDS: Layout = {"rating_count": "int"}
+
 # Bulk-loaded Bronze rows are numbered in the order in which they were loaded.
 BRONZE_REVIEWS: Layout = {"row_id": "bigint", **REVIEW_FIELDS}
 BRONZE_PRODUCTS: Layout = {"row_id": "bigint", **PRODUCT_FIELDS}
