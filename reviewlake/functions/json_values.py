@@ -3,10 +3,15 @@
 ``from_json`` turns any value into text on request and ignores what follows the first value. Feeds
 need the opposite: a line is valid only as a whole, and a field of the wrong type is null. So
 objects are read as maps of variants, which remember their JSON type.
+
+Spark's parser has two limits. Text that is nested 1,000 or more levels deep counts as invalid. A
+number with an exponent or with over 38 digits is read as a double, so it may be rounded, and beyond
+1e308 it is infinite: null as a price, and the string "Infinity" within an object.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
@@ -85,9 +90,10 @@ def as_flag_text(value: Column) -> Column:
 def as_decimal_text(value: Column) -> Column:
     """A JSON string unchanged, or a number as decimal text without an exponent."""
     prefix = _type_prefix(value)
-    spelled_out = F.call_function("format_number", value.try_cast("double"), F.lit(_PLAIN_DECIMAL))
+    number = value.try_cast("double")
+    spelled_out = F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL))
     return F.when(prefix.isin(_STRING, _INTEGER, _DECIMAL), value.cast("string")).when(
-        prefix == _DOUBLE, spelled_out
+        (prefix == _DOUBLE) & (F.abs(number) < math.inf), spelled_out
     )
 
 

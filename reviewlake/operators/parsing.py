@@ -6,38 +6,61 @@ type is null and does not affect the others. Values are not cleaned; Silver does
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake import schemas
 from reviewlake.functions import json_values as json
+from reviewlake.functions.reuse import once
 from reviewlake.operators.joins import union_all
 from reviewlake.sources.scratch import materialize
 
+# How to read each field of a feed. A field's older name is read in the same way.
+Readers = Mapping[str, Callable[[Column], Column]]
+
+REVIEW_READERS: Readers = {
+    "user_id": json.as_string,
+    "asin": json.as_string,
+    "parent_asin": json.as_string,
+    "rating": json.as_number,
+    "title": json.as_string,
+    "text": json.as_string,
+    "images": lambda value: json.as_records(value, "url", "kind"),
+    "timestamp": partial(json.as_integer, sql_type="bigint"),
+    "helpful_vote": json.as_integer,
+    "total_votes": json.as_integer,
+    "verified_purchase": json.as_flag_text,
+}
+
+PRODUCT_READERS: Readers = {
+    "parent_asin": json.as_string,
+    "main_category": json.as_string,
+    "title": json.as_string,
+    "rating_number": json.as_integer,
+    "features": json.as_strings,
+    "description": json.as_strings,
+    "price": json.as_decimal_text,
+    "images": lambda value: json.as_records(value, "url", "kind"),
+    "videos": lambda value: json.as_records(value, "url", "title"),
+    "store": json.as_string,
+    "categories": json.as_strings,
+    "details": json.as_object_text,
+}
+
+# A feed with more different field names than this is sending data as names, and is refused.
+MAX_FIELD_NAMES = 2_000
+
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """The accepted lines as review fields, next to the lines' own columns other than ``line``.
 
     Older feeds say ``overall`` for the rating and ``helpful_votes`` for the votes.
     """
-    field = F.col("_fields")
-    typed = {
-        "user_id": json.as_string(field["user_id"]),
-        "asin": json.as_string(field["asin"]),
-        "parent_asin": json.as_string(field["parent_asin"]),
-        "rating": F.coalesce(json.as_number(field["rating"]), json.as_number(field["overall"])),
-        "title": json.as_string(field["title"]),
-        "text": json.as_string(field["text"]),
-        "images": json.as_records(field["images"], "url", "kind"),
-        "timestamp": json.as_integer(field["timestamp"], "bigint"),
-        "helpful_vote": F.coalesce(
-            json.as_integer(field["helpful_vote"]), json.as_integer(field["helpful_votes"])
-        ),
-        "total_votes": json.as_integer(field["total_votes"]),
-        "verified_purchase": json.as_flag_text(field["verified_purchase"]),
-    }
-    return _with_fields(lines).withColumns(typed).drop("line", "_fields")
+    return _with_fields(lines).withColumns(_typed(REVIEW_READERS)).drop("line", "_fields")
 
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:
@@ -45,24 +68,39 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
 
     Older feeds say ``rating_count`` for the number of ratings.
     """
-    field = F.col("_fields")
-    typed = {
-        "parent_asin": json.as_string(field["parent_asin"]),
-        "main_category": json.as_string(field["main_category"]),
-        "title": json.as_string(field["title"]),
-        "rating_number": F.coalesce(
-            json.as_integer(field["rating_number"]), json.as_integer(field["rating_count"])
-        ),
-        "features": json.as_strings(field["features"]),
-        "description": json.as_strings(field["description"]),
-        "price": json.as_decimal_text(field["price"]),
-        "images": json.as_records(field["images"], "url", "kind"),
-        "videos": json.as_records(field["videos"], "url", "title"),
-        "store": json.as_string(field["store"]),
-        "categories": json.as_strings(field["categories"]),
-        "details": json.as_object_text(field["details"]),
-    }
-    return _with_fields(lines).withColumns(typed).drop("line", "_fields")
+    return _with_fields(lines).withColumns(_typed(PRODUCT_READERS)).drop("line", "_fields")
+
+
+def parse_or_keep(lines: DataFrame, readers: Readers) -> DataFrame:
+    """Every line, parsed once. An accepted one has its fields; only a rejected one has ``line``."""
+    return _parsed_or_kept(lines, _typed(readers))
+
+
+def parse_as_sent(
+    lines: DataFrame, readers: Readers, taken: Iterable[str], suffix: str
+) -> DataFrame:
+    """``parse_or_keep`` with a column for every top-level field, older and unknown ones included.
+
+    Unknown fields are text: a string's value, or else JSON. Their names get the ``suffix`` until
+    they differ, in more than case, from each other and from the ``taken`` ones.
+    """
+    found = _with_fields(lines).select(F.explode(F.map_keys("_fields"))).distinct()
+    names = sorted(row[0] for row in found.take(MAX_FIELD_NAMES + 1))
+    if len(names) > MAX_FIELD_NAMES:
+        raise schemas.LayoutError(f"A feed has more than {MAX_FIELD_NAMES} different fields")
+
+    older = {schemas.ALIASES[name]: readers[name] for name in readers if name in schemas.ALIASES}
+    known = {**readers, **older}
+    columns = {name: read(F.col("_fields")[name]) for name, read in known.items()}
+    used = {"", *(name.lower() for name in [*taken, *known, *lines.columns])}
+    for name in (name for name in names if name not in known):
+        # A leading underscore marks working columns, and the rest would upset SQL or CSV.
+        label = re.sub(r"^_+|[`\x00-\x1f]", "", name)
+        while label.lower() in used:
+            label += suffix
+        used.add(label.lower())
+        columns[label] = F.col("_fields")[name].cast("string")
+    return _parsed_or_kept(lines, columns)
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -71,12 +109,6 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return lines.where(json.object_fields(F.col("line")).isNotNull())
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are anything else: empty, cut off, an array, two objects and so on."""
-    json.allow_repeated_names(lines.sparkSession)
-    return lines.where(json.object_fields(F.col("line")).isNull())
-
-
 def schema_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every top-level field and JSON type in each feed: how common it is and when it was seen.
 
@@ -114,6 +146,22 @@ def schema_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _typed(readers: Readers) -> dict[str, Column]:
+    """Each field's value, or else that under its older name."""
+    field = F.col("_fields")
+    typed = {name: read(field[name]) for name, read in readers.items()}
+    for name in readers.keys() & schemas.ALIASES:
+        typed[name] = F.coalesce(typed[name], readers[name](field[schemas.ALIASES[name]]))
+    return typed
+
+
+def _parsed_or_kept(lines: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    json.allow_repeated_names(lines.sparkSession)
+    rejected = F.when(F.col("_fields").isNull(), F.ifnull("line", F.lit("")))
+    parsed = lines.withColumn("_fields", once(json.object_fields(F.col("line"))))
+    return parsed.withColumns(columns | {"line": rejected}).drop("_fields")
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Keep the accepted lines and add their fields.
 

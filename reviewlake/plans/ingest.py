@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +18,7 @@ from reviewlake.operators.sizing import spread
 from reviewlake.plans.lake import Lake
 from reviewlake.sources.landing import landed_files, read_landed_lines
 from reviewlake.sources.parquet import write_table
+from reviewlake.sources.scratch import Store, workspace
 from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.sources.storage import child, require_paths
 
@@ -29,11 +29,11 @@ class Feed:
 
     name: str
     fields: schemas.Layout
-    parse: Callable[[DataFrame], DataFrame]
+    readers: parsing.Readers
 
 
-REVIEWS = Feed("reviews", schemas.REVIEW_FIELDS, parsing.parse_review_lines)
-PRODUCTS = Feed("products", schemas.PRODUCT_FIELDS, parsing.parse_product_lines)
+REVIEWS = Feed("reviews", schemas.REVIEW_FIELDS, parsing.REVIEW_READERS)
+PRODUCTS = Feed("products", schemas.PRODUCT_FIELDS, parsing.PRODUCT_READERS)
 
 
 def ingest(
@@ -76,10 +76,10 @@ def ingest_capped(
         raise ValueError("A record cap cannot be negative")
 
     def land(feed: Feed, path: str, cap: int) -> tuple[str, DataFrame]:
-        records = parsing.accepted_lines(read_landed_lines(spark, path, landing_format))
-        first = first_rows(records, ["landed_at", "line_id", "file_name"], cap, "record_no")
-        table = lake.bronze(f"{feed.name}_capped")
-        return feed.name, write_table(feed.parse(first), table, replace=True)
+        with workspace(spark, "first-records") as store:
+            first = _first_records(spark, path, landing_format, cap, store)
+            records = parsing.parse_or_keep(first, feed.readers).drop("line")
+            return feed.name, write_table(records, lake.bronze(f"{feed.name}_capped"), replace=True)
 
     jobs = [
         partial(land, REVIEWS, review_lines_path, max_reviews),
@@ -88,16 +88,24 @@ def ingest_capped(
     return dict(run_together(spark, jobs))
 
 
-def land_batch(lines: DataFrame, feed: Feed, lake: Lake, batch: str) -> None:
-    """Write one batch to its own partition of Bronze and of the quarantine; safe to repeat."""
-    partition = f"ingest_batch={batch}"
-    lines = spread(lines)
-    outputs = {
-        child(lake.bronze(feed.name), partition): feed.parse(lines),
-        child(lake.quarantine(feed.name), partition): parsing.rejected_lines(lines),
-    }
-    writes = [partial(write_table, rows, path, replace=True) for path, rows in outputs.items()]
-    run_together(lines.sparkSession, writes)
+def land_batch(lines: DataFrame, feed: Feed, lake: Lake, batch: str) -> DataFrame:
+    """Write one batch to its own partition of Bronze and of the quarantine; safe to repeat.
+
+    Each line is parsed once. Returns each file's ``line_count``, from what has been stored.
+    """
+    spark, partition = lines.sparkSession, f"ingest_batch={batch}"
+    with workspace(spark, "parsed-lines") as store:
+        parsed = store(parsing.parse_or_keep(spread(lines), feed.readers))
+        outputs = {
+            lake.bronze(feed.name): parsed.where("line IS NULL").drop("line"),
+            lake.quarantine(feed.name): parsed.where("line IS NOT NULL").select(*lines.columns),
+        }
+        writes = [
+            partial(write_table, rows, child(folder, partition), replace=True)
+            for folder, rows in outputs.items()
+        ]
+        stored = union_all(rows.select("file_name") for rows in run_together(spark, writes))
+    return stored.groupBy("file_name").agg(F.count("*").alias("line_count"))
 
 
 def read_bronze(spark: SparkSession, lake: Lake, feed: Feed) -> DataFrame:
@@ -132,6 +140,27 @@ def ingestion_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _first_records(
+    spark: SparkSession, path: str, file_format: str, cap: int, store: Store
+) -> DataFrame:
+    """The first ``cap`` accepted lines, from ever more of the earliest files until they suffice.
+
+    Only the lines' keys are ranked, so no task gathers their texts.
+    """
+    order = F.struct("landed_at", "line_id", "file_name").alias("order")
+    times = store(landed_files(spark, path, file_format).select("landed_at").distinct())
+    arrivals = 2
+    while True:
+        earliest = times.orderBy("landed_at").limit(arrivals)
+        until, found = earliest.agg(F.max("landed_at"), F.count("*")).first()
+        lines = read_landed_lines(spark, path, file_format, until=until).select("*", order)
+        accepted = store(parsing.accepted_lines(lines).select("order"))
+        if found < arrivals or accepted.count() >= cap:
+            first = store(first_rows(accepted, ["order"], cap, "record_no"))
+            return lines.join(first, "order").drop("order")
+        arrivals *= 4
+
+
 def _ledger(spark: SparkSession, lake: Lake, feed: Feed) -> SnapshotTable:
     return SnapshotTable(spark, lake.progress(f"ingest_{feed.name}"))
 
@@ -148,8 +177,7 @@ def _ingest_new_files(
         return
 
     batch_no = ledger.last_batch + 1
-    land_batch(lines, feed, lake, f"run-{batch_no:06d}")
-    files = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
+    files = land_batch(lines, feed, lake, f"run-{batch_no:06d}")
     ledger.commit(files.unionByName(ledger.read()) if ledger.exists else files, batch_no)
 
 

@@ -7,15 +7,16 @@ that already has the layout. A file is taken to be complete once it appears.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.functions.cleaning import EPOCH_SQL
 
 JSONL = "jsonl"
+_LAYOUT = schemas.ddl(schemas.LANDED_LINES)
 _MODIFIED = "_metadata.file_modification_time"
 
 
@@ -28,16 +29,23 @@ def landed_files(spark: SparkSession, path: str, file_format: str = "parquet") -
 
 
 def read_landed_lines(
-    spark: SparkSession, path: str, file_format: str = "parquet", since: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """All lines, or those landed from the UTC time ``since`` on; earlier files are then skipped."""
+    """All lines, or those of the files that landed from ``since`` to ``until``, in UTC."""
     if file_format == JSONL:
-        files = spark.read.text(path, recursiveFileLookup=True)
-        if since:
-            files = files.where(F.col(_MODIFIED) >= since.replace(tzinfo=UTC))
-        return number_lines(with_origin(files))
-    lines = spark.read.load(path, file_format, schemas.ddl(schemas.LANDED_LINES))
-    return lines.where(f"landed_at >= TIMESTAMP_NTZ '{since}'") if since else lines
+        rows, landed = spark.read.text(path, recursiveFileLookup=True), _MODIFIED
+        moment = "TIMESTAMP '{}Z'"
+    else:
+        rows, landed = spark.read.load(path, file_format, _LAYOUT), "landed_at"
+        moment = "TIMESTAMP_NTZ '{}'"
+    for comparison, limit in {">=": since, "<=": until}.items():
+        if limit:
+            rows = rows.where(f"{landed} {comparison} {moment.format(limit)}")
+    return number_lines(with_origin(rows)) if file_format == JSONL else rows
 
 
 def with_origin(text_files: DataFrame) -> DataFrame:
@@ -49,13 +57,17 @@ def with_origin(text_files: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give the rows of ``with_origin``, still in the order in which they were read, a ``line_id``.
 
-    Lines are numbered within their split, so no task needs a whole file. A split has at most twice
-    as many lines as bytes, which keeps its numbers below those of the next split.
+    A task counts its lines as it reads them, and a first pass finds where that count stands at the
+    start of each split. So no line is shuffled, and what is broadcast is no longer than the list
+    of splits. A split has at most twice as many lines as bytes, which keeps its numbers below
+    those of the next split.
     """
-    split = Window.partitionBy("file_name", "split_start").orderBy("read_order")
+    counted = lines.withColumn("place", F.monotonically_increasing_id())
+    split = ["file_name", "split_start"]
+    firsts = counted.groupBy(*split).agg(F.min("place").alias("first_place"))
     return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("line_id", 2 * F.col("split_start") + F.row_number().over(split))
+        counted.join(F.broadcast(firsts), split, "left")
+        .withColumn("line_id", F.expr("2 * split_start + place - first_place + 1"))
         .select(*schemas.LANDED_LINES)
     )
 

@@ -21,7 +21,7 @@ def test_a_line_is_accepted_only_if_all_of_it_is_one_object(spark):
     landed = lines(spark, *VALID, *BROKEN)
 
     assert column(parsing.accepted_lines(landed), "line") == VALID
-    assert column(parsing.rejected_lines(landed), "line") == BROKEN
+    assert column(parsing.parse_or_keep(landed, {}).dropna(subset="line"), "line") == BROKEN
     assert parsing.parse_review_lines(landed).count() == len(VALID)
 
 
@@ -132,3 +132,19 @@ def test_schema_profile_tells_null_from_absent_and_counts_empty_objects(spark):
         ("a", "array", 1, 0.25),
         ("a", "number", 2, 0.5),
     ]
+
+
+def test_the_documented_limits_of_the_json_parser(spark):
+    def nested(depth):
+        return '{"title": "deep", "extra": ' + "[" * (depth - 1) + "]" * (depth - 1) + "}"
+
+    prices = ["9" * 38, "1" + "0" * 38 + "1", "1e400"]
+    priced = [f'{{"price": {price}, "details": {{"a": 1e400}}}}' for price in prices]
+    parsed = parsing.parse_product_lines(lines(spark, nested(999), nested(1000), *priced))
+
+    assert tuples(parsed, "line_id", "title", "price", "details") == [
+        (1000, "deep", None, None),
+        (1002, None, "9" * 38, '{"a":"Infinity"}'),
+        (1003, None, "1" + "0" * 39, '{"a":"Infinity"}'),
+        (1004, None, None, '{"a":"Infinity"}'),
+    ]
