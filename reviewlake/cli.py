@@ -14,12 +14,14 @@ from reviewlake import schemas
 from reviewlake.operators.gold import Lineage
 from reviewlake.operators.merge import MissingKeyError
 from reviewlake.operators.validation import gold_faults
-from reviewlake.plans import dashboards, ingest, layers, marts, tracks
+from reviewlake.plans import dashboards, ingest, layers, marts, tracks, upkeep, upserts
 from reviewlake.plans.lake import register_tables
 from reviewlake.plans.merge_export import merge_to_csv
 from reviewlake.queries import ready_made
 from reviewlake.session import build_session
+from reviewlake.sources.landing import read_landed_lines
 from reviewlake.sources.parquet import read_gold, write_table
+from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.streaming import alerts, reviews, trends
 from reviewlake.streaming.runner import read_arrivals
 
@@ -145,6 +147,33 @@ def _mart_track(spark: SparkSession, options: Options) -> DataFrame:
     return marts.marts_report(spark, options.database)
 
 
+def _landed_mart_track(spark: SparkSession, options: Options) -> DataFrame:
+    """Run everything from landed feeds of mixed vintage to the published marts."""
+    feeds = options.reviews, options.products
+    tracks.run_landed_mart_track(
+        spark, *feeds, options.root, options.database, options.landing_format
+    )
+    return marts.marts_report(spark, options.database)
+
+
+def _update(spark: SparkSession, options: Options) -> None:
+    """Merge landed lines into a review or product table, or repair Gold from product lines."""
+    lines = read_landed_lines(spark, options.input, options.landing_format)
+    match options.kind:
+        case "reviews":
+            upserts.merge_review_lines(upserts.review_table(spark, options.table), lines)
+        case "products":
+            upserts.merge_product_lines(SnapshotTable(spark, options.table), lines)
+        case "gold":
+            upserts.backfill_products(upserts.gold_table(spark, options.table), lines)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Compact an updatable table, and list the folders that it no longer needs."""
+    for folder in upkeep.compact_table(spark, options.table, options.retained_versions):
+        print(folder)
+
+
 def _dashboard_track(spark: SparkSession, options: Options) -> DataFrame:
     """Run everything from newly landed files to the published dashboards."""
     settings = tracks.DashboardTrack(
@@ -156,6 +185,7 @@ def _dashboard_track(spark: SparkSession, options: Options) -> DataFrame:
         product_history=options.product_history,
         lexicon=options.lexicon,
         database=options.database,
+        incremental=options.incremental,
     )
     tracks.run_dashboard_track(spark, settings, _lineage(options))
     return dashboards.dashboards_report(spark, options.database)
@@ -246,11 +276,18 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("tables", nargs="+", metavar="NAME=PATH")
 
     add("mart-track", _mart_track, *sources, "--root", "--database")
-    settings = ("--root", "--database", "--landing-format", "--lexicon", "--batch-id")
-    command = add("dashboard-track", _dashboard_track, *sources, *settings)
+    landed = (*sources, "--root", "--database", "--landing-format")
+    add("landed-mart-track", _landed_mart_track, *landed)
+    command = add("dashboard-track", _dashboard_track, *landed, "--lexicon", "--batch-id")
+    command.add_argument("--incremental", action="store_true", help="score only what has changed")
     command.add_argument("--review-history", help="Bronze reviews loaded before ingestion began")
     command.add_argument("--product-history", help="Bronze products loaded before ingestion began")
 
+    command = add("update", _update, "--input", "--table", "--landing-format")
+    command.add_argument("kind", choices=("reviews", "products", "gold"))
+    command = add("compact", _compact, "--table")
+    command.add_argument("--retained-versions", type=int, default=0, help="earlier ones to keep")
+
     command = add("stream", _stream, "--input", "--output", "--files-per-batch")
     command.add_argument("table", choices=STREAMS)
     command.add_argument("--products", help="Bronze products, for silver and weekly-sentiment")

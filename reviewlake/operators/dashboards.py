@@ -8,12 +8,14 @@ not reviews, and means are unweighted means of means. ``comparisons`` has the pe
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake import schemas
 from reviewlake.functions import labels
 from reviewlake.functions.measures import definitions, percentage
 from reviewlake.operators.ranking import top_rows
@@ -204,6 +206,12 @@ DASHBOARDS = (
     covid_impact,
 )
 
+GOLD_COLUMNS_USED = tuple(
+    name
+    for name in schemas.GOLD
+    if any(re.search(rf"\b{name}\b", board.sql("gold")) for board in DASHBOARDS if not board.over)
+)
+
 
 def latest_reviews(gold: DataFrame, limit: int = 5) -> DataFrame:
     """A few reviews of the latest year, to see at a glance that Gold is current and readable."""

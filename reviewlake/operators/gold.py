@@ -41,8 +41,9 @@ def silver_to_gold(
     lexicon: DataFrame,
     lineage: Lineage,
     weights: Sequence[float] = sentiment.EQUAL_WEIGHTS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """The 72 Gold columns for each row of ``bronze_to_silver``, in one pass over the texts."""
+    """The 72 Gold columns and any ``carried`` ones for each Silver row, in one pass over texts."""
     return (
         silver.transform(features.with_calendar)
         .transform(features.with_text_features)
@@ -53,7 +54,7 @@ def silver_to_gold(
         .transform(with_lineage, lineage)
         .withColumn("is_verified", F.col("verified_flag") == 1)
         .withColumnsRenamed(GOLD_NAMES)
-        .select(*schemas.GOLD)
+        .select(*schemas.GOLD, *carried)
     )
 
 

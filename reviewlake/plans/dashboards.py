@@ -16,11 +16,14 @@ from reviewlake.operators.dashboards import DASHBOARDS, Dashboard
 from reviewlake.operators.joins import union_all
 from reviewlake.plans.lake import Lake
 from reviewlake.sources import catalog
-from reviewlake.sources.parquet import bindings, write_table
-from reviewlake.sources.storage import check_target, qualified, require_paths
+from reviewlake.sources.batches import find_batches
+from reviewlake.sources.parquet import bindings, bound_query, require_gold, write_table
+from reviewlake.sources.snapshots import SnapshotTable
+from reviewlake.sources.storage import check_target, require_paths
 
 Made = TypeVar("Made")
 
+GOLD_TABLE = "gold_reviews"
 GOLD_VIEW = "v_gold_reviews_complete"
 VIEWS = (GOLD_VIEW, *(dashboard.view for dashboard in DASHBOARDS))
 
@@ -31,15 +34,14 @@ def publish_dashboards(
     """Create or replace the typed Gold view and the seven dashboard views on top of it.
 
     The views store nothing, so they always show the Gold table as it is now. With a ``database``
-    they are kept in the catalog for every client; without one they last for this session.
+    they are kept in the catalog for every client; without one they last for this session. An
+    updatable Gold table needs a database, in which it is first registered as ``gold_reviews``.
     """
     require_paths(spark, gold=gold_path)
     if database:
         catalog.create_database(spark, database)
-    stored = spark.read.format(file_format).load(gold_path).schema
-    columns = ", ".join(bindings(stored, schemas.GOLD))
-    files = catalog.quoted(file_format, qualified(spark, gold_path))
-    catalog.create_view(spark, database, GOLD_VIEW, f"SELECT {columns} FROM {files}")
+    gold = _gold_query(spark, gold_path, file_format, database)
+    catalog.create_view(spark, database, GOLD_VIEW, gold)
 
     def publish(dashboard: Dashboard, source: str) -> str:
         query = dashboard.sql(catalog.quoted(database, source))
@@ -86,6 +88,20 @@ def reconciliation(views: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(measure(name, view) for name, view in views.items())
 
 
+def _gold_query(spark: SparkSession, path: str, file_format: str, database: str | None) -> str:
+    table = SnapshotTable(spark, path)
+    if not table.exists:
+        batches = find_batches(spark, path, file_format)
+        require_gold(path, [batch.rows.schema for batch in batches])
+        return bound_query(batches, schemas.GOLD)
+    if not database:
+        raise ValueError("An updatable table can be served only from a database")
+    require_gold(path, [table.schema])
+    table.serve(database, GOLD_TABLE)
+    columns = ", ".join(bindings(table.schema, schemas.GOLD))
+    return f"SELECT {columns} FROM {catalog.quoted(database, GOLD_TABLE)}"
+
+
 def _make_all(
     spark: SparkSession, gold: Made, make: Callable[[Dashboard, Made], Made]
 ) -> dict[str, Made]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.merge import table_shapes
 from reviewlake.sources import catalog
+from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.sources.storage import child, require_paths
 
 
@@ -27,6 +28,11 @@ class Lake:
         """A table of raw but typed rows."""
         return child(self.root, "bronze", table)
 
+    @property
+    def merged_csv(self) -> str:
+        """The export of reviews with their product metadata."""
+        return self.bronze("merged_csv")
+
     def quarantine(self, source: str) -> str:
         """The lines of a source that could not be read."""
         return child(self.root, "quarantine", source)
@@ -44,6 +50,11 @@ class Lake:
         """A mart, or the enriched ``reviews``."""
         return child(self.root, "gold", table)
 
+    @property
+    def current_gold(self) -> str:
+        """The enriched reviews as an updatable table."""
+        return self.gold("current_reviews")
+
     @property
     def warehouse(self) -> str:
         """The folder of the lake's database, for tables that its users create."""
@@ -60,13 +71,19 @@ def register_tables(
 ) -> DataFrame:
     """Bind table names to stored data without copying it, and return an inventory of the tables.
 
-    Tables are Parquet unless ``formats`` says otherwise. A name begins with its layer, as in
-    ``bronze_reviews``. Running this again changes nothing.
+    Tables are Parquet unless ``formats`` says otherwise; an updatable one becomes a view that
+    follows its updates. A name begins with its layer, as in ``bronze_reviews``. Running this again
+    changes nothing.
     """
     require_paths(spark, **locations)
     catalog.create_database(spark, database, warehouse)
     for name, path in locations.items():
-        catalog.register_table(spark, database, name, path, (formats or {}).get(name, "parquet"))
+        updatable = SnapshotTable(spark, path)
+        if updatable.exists:
+            updatable.serve(database, name)
+        else:
+            file_format = (formats or {}).get(name, "parquet")
+            catalog.register_table(spark, database, name, path, file_format)
     shapes = table_shapes({name: spark.table(catalog.quoted(database, name)) for name in locations})
     layer = F.substring_index("table_name", "_", 1).alias("layer")
     return shapes.select("table_name", layer, "row_count", "column_count", "column_names")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators import validation
 from reviewlake.operators.gold import Lineage, silver_to_gold
+from reviewlake.operators.history import product_versions, with_review_totals
 from reviewlake.operators.joins import union_all
 from reviewlake.operators.lexicon import starter_lexicon
 from reviewlake.operators.silver import bronze_to_silver
 from reviewlake.operators.sizing import spread
-from reviewlake.session import UNFUSED_WIDE_ROWS, settings
+from reviewlake.session import UNFUSED_WIDE_ROWS, with_settings
 from reviewlake.sources.parquet import write_by_year, write_table
+from reviewlake.sources.scratch import workspace
 from reviewlake.sources.storage import require_paths
 
 # A Bronze table may lie in several places, such as a bulk load of history and the daily ingestion.
@@ -35,26 +37,35 @@ def build_gold(
     lineage: Lineage,
     lexicon_path: str | None = None,
 ) -> DataFrame:
-    """Rebuild Gold from Silver, partitioned by year, and return the stored table.
-
-    Without a lexicon table, the small starter lexicon is used.
-    """
+    """Rebuild Gold from Silver, partitioned by year, and return the stored table."""
     require_paths(spark, silver=silver_path)
-    lexicon = spark.read.parquet(lexicon_path) if lexicon_path else starter_lexicon(spark)
+    lexicon = read_lexicon(spark, lexicon_path)
     # Silver's files each hold one year, so Gold inherits that layout without being rebalanced.
     silver = spread(spark.read.parquet(silver_path), "review_year", "review_id")
     gold = silver_to_gold(silver, lexicon, lineage)
-    with settings(spark, UNFUSED_WIDE_ROWS):
-        return write_table(gold, gold_path, replace=True, partition_by=["review_year"])
+    unfused = with_settings(gold, UNFUSED_WIDE_ROWS)
+    write_table(unfused, gold_path, replace=True, partition_by=["review_year"])
+    return spark.read.schema(gold.schema).parquet(gold_path).select(*gold.columns)
+
+
+def read_lexicon(spark: SparkSession, path: str | None) -> DataFrame:
+    """The lexicon table at the path; without one, the small starter lexicon."""
+    return spark.read.parquet(path) if path else starter_lexicon(spark)
+
+
+def build_product_history(records: DataFrame, reviews: DataFrame, path: str) -> DataFrame:
+    """Rebuild the table of product versions from Bronze products and one row per review."""
+    with workspace(records.sparkSession, "product-versions") as store:
+        history = with_review_totals(store(product_versions(records)), reviews)
+        return write_table(history, path, replace=True)
 
 
 def check_bronze(
-    spark: SparkSession, reviews_path: str, products_path: str, violations_path: str
+    spark: SparkSession, bronze_reviews: Locations, bronze_products: Locations, violations_path: str
 ) -> DataFrame:
     """Store the reviews that break a quality rule in a new folder; return the count per rule."""
-    require_paths(spark, reviews=reviews_path, products=products_path)
-    reviews = spark.read.parquet(reviews_path)
-    violations = validation.bronze_violations(spread(reviews), spark.read.parquet(products_path))
+    reviews = _read_all(spark, bronze_reviews)
+    violations = validation.bronze_violations(spread(reviews), _read_all(spark, bronze_products))
     return validation.violation_report(write_table(violations, violations_path), reviews.count())
 
 

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake import schemas
 from reviewlake.concurrency import run_together
 from reviewlake.operators.joins import union_all
 from reviewlake.operators.marts import MARTS
-from reviewlake.operators.silver import normalize_silver, rows_per_year
+from reviewlake.operators.silver import normalize_silver, normalized_query, rows_per_year
 from reviewlake.plans.lake import Lake
 from reviewlake.sources import catalog
-from reviewlake.sources.parquet import read_silver, write_table
+from reviewlake.sources.batches import Batch, find_batches
+from reviewlake.sources.parquet import bound_query, bound_rows, read_as_stored, write_table
 from reviewlake.sources.storage import check_target, require_paths
 
 SILVER_VIEW = "vw_silver"
@@ -23,16 +25,13 @@ def inspect_silver(
     spark: SparkSession, silver_path: str, preview_rows: int = 100
 ) -> tuple[DataFrame, DataFrame]:
     """A preview of a Silver folder as it is stored, and its number of rows per year."""
-    stored = spark.read.parquet(silver_path)
+    stored = read_as_stored(spark, silver_path, schemas.SILVER)
     return stored.limit(preview_rows), rows_per_year(stored)
 
 
 def open_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """The normalised rows of a Silver folder, also offered to SQL as the view ``vw_silver``."""
-    require_paths(spark, silver=silver_path)
-    silver = normalize_silver(read_silver(spark, silver_path))
-    silver.createOrReplaceTempView(SILVER_VIEW)
-    return silver
+    return _open_batches(spark, silver_path)[0]
 
 
 def store_mart(silver: DataFrame, root: str, name: str, *, replace: bool = False) -> DataFrame:
@@ -54,10 +53,11 @@ def build_marts(
     """Store all marts, each as the table ``ext_gold_<name>`` behind the view ``gold_<name>``.
 
     Reports use the views, whose names stay the same if the tables move. Silver is read from the
-    lake unless ``silver_path`` says otherwise. If any mart's folder is refused, none is written.
+    lake unless ``silver_path`` says otherwise, and stays in the database as the view ``vw_silver``.
+    If any mart's folder is refused, none is written.
     """
     lake = Lake(root)
-    silver = open_silver(spark, silver_path or lake.silver)
+    silver, batches = _open_batches(spark, silver_path or lake.silver)
     for name in MARTS:
         check_target(spark, lake.gold(name), replace)
     catalog.create_database(spark, database, lake.warehouse)
@@ -69,7 +69,9 @@ def build_marts(
         query = f"SELECT * FROM {catalog.quoted(database, table)}"
         catalog.create_view(spark, database, f"gold_{name}", query)
 
-    run_together(spark, [partial(publish, name) for name in MARTS])
+    definition = normalized_query(bound_query(batches, schemas.SILVER))
+    publish_silver = partial(catalog.create_view, spark, database, SILVER_VIEW, definition)
+    run_together(spark, [publish_silver, *(partial(publish, name) for name in MARTS)])
 
 
 def read_mart(spark: SparkSession, database: str, name: str) -> DataFrame:
@@ -93,3 +95,11 @@ def marts_report(spark: SparkSession, database: str) -> DataFrame:
         )
 
     return union_all(map(measure, MARTS))
+
+
+def _open_batches(spark: SparkSession, silver_path: str) -> tuple[DataFrame, list[Batch]]:
+    require_paths(spark, silver=silver_path)
+    batches = find_batches(spark, silver_path)
+    silver = normalize_silver(bound_rows(batches, schemas.SILVER))
+    silver.createOrReplaceTempView(SILVER_VIEW)
+    return silver, batches

@@ -9,10 +9,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.operators.merge import MERGE_KEY, MissingKeyError, merge_reviews_metadata
+from reviewlake.operators import parsing
+from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.merge import (
+    MERGE_KEY,
+    PREFIXED_COLUMNS,
+    MissingKeyError,
+    merge_reviews_metadata,
+    prefix_product_columns,
+)
+from reviewlake.operators.products import latest_products
+from reviewlake.operators.ranking import arrival_order
+from reviewlake.operators.sizing import spread
+from reviewlake.plans.lake import Lake
 from reviewlake.sources.csv_files import read_csv, write_csv
 from reviewlake.sources.jsonl import lacks_field, read_jsonl
-from reviewlake.sources.scratch import cached
+from reviewlake.sources.landing import read_landed_lines
+from reviewlake.sources.parquet import write_table
+from reviewlake.sources.scratch import cached, workspace
 from reviewlake.sources.storage import require_paths
 
 log = logging.getLogger(__name__)
@@ -62,6 +76,44 @@ def merge_to_csv(
     return MergedExport(read_csv(spark, output_path, merged.schema), shapes)
 
 
+def merge_landed_feeds(
+    spark: SparkSession,
+    review_lines_path: str,
+    product_lines_path: str,
+    root: str,
+    landing_format: str = "parquet",
+) -> DataFrame:
+    """Export every review line with its product's last record, and return the CSV as read back.
+
+    The export in ``bronze/merged_csv`` has every top-level field of either feed, as it was sent.
+    Broken lines go to the quarantines ``merged_reviews`` and ``merged_products``. All three replace
+    those of an earlier run.
+    """
+    lake = Lake(root)
+    require_paths(spark, review_lines=review_lines_path, product_lines=product_lines_path)
+    taken = [*schemas.SILVER, *schemas.ARRIVAL, *schemas.REVIEW_FIELDS, *schemas.PRODUCT_FIELDS]
+    taken += [f"product_{name}" for name in PREFIXED_COLUMNS]
+
+    with workspace(spark, "feeds") as store:
+
+        def records(name: str, path: str, readers: parsing.Readers, suffix: str) -> DataFrame:
+            lines = spread(read_landed_lines(spark, path, landing_format))
+            parsed = store(parsing.parse_as_sent(lines, readers, taken, suffix))
+            broken = parsed.where("line IS NOT NULL").select(*schemas.LANDED_LINES)
+            write_table(broken, lake.quarantine(f"merged_{name}"), replace=True)
+            taken.extend(parsed.columns)
+            return parsed.where("line IS NULL").drop("line")
+
+        reviews = records("reviews", review_lines_path, parsing.REVIEW_READERS, "_x")
+        products = records("products", product_lines_path, parsing.PRODUCT_READERS, "_y")
+        arrival = arrival_order(products)
+        last = latest_products(products, *arrival)
+        products = store(products.join(last, last.columns, "left_semi").drop(*arrival))
+        merged = lookup_join(reviews, prefix_product_columns(products), MERGE_KEY)
+        write_csv(merged, lake.merged_csv, replace=True)
+    return read_csv(spark, lake.merged_csv, merged.schema)
+
+
 def _read_source(
     spark: SparkSession, name: str, path: str, layout: schemas.Layout | None
 ) -> DataFrame:

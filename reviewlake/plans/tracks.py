@@ -1,4 +1,4 @@
-"""The two end-to-end runs. A stage starts only when the one before it has succeeded.
+"""The end-to-end runs. A stage starts only when the one before it has succeeded.
 
 Every stage can be repeated, so a run that stopped anywhere is finished by starting it again.
 """
@@ -9,14 +9,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from reviewlake import schemas
 from reviewlake.operators.gold import Lineage
+from reviewlake.operators.ranking import arrival_order
 from reviewlake.operators.silver import merged_to_silver
 from reviewlake.plans.dashboards import publish_dashboards
 from reviewlake.plans.ingest import PRODUCTS, REVIEWS, ingest
 from reviewlake.plans.lake import Lake
-from reviewlake.plans.layers import build_gold, build_silver
+from reviewlake.plans.layers import build_gold, build_silver, read_lexicon
 from reviewlake.plans.marts import build_marts
-from reviewlake.plans.merge_export import merge_to_csv
+from reviewlake.plans.merge_export import merge_landed_feeds, merge_to_csv
+from reviewlake.plans.upserts import gold_table, refresh_gold
 from reviewlake.sources.catalog import create_database
 from reviewlake.sources.parquet import write_by_year
 from reviewlake.sources.storage import require_paths
@@ -25,10 +28,34 @@ from reviewlake.sources.storage import require_paths
 def run_mart_track(
     spark: SparkSession, reviews_path: str, products_path: str, root: str, database: str
 ) -> None:
-    """JSON Lines to a merged CSV in Bronze, that to Silver, and Silver to the published marts."""
+    """JSON Lines to a merged CSV in Bronze, that to Silver, and Silver to the published marts.
+
+    This is for bulk files: values count under their older names too, but a broken line is an error.
+    """
     lake = Lake(root)
-    merged = merge_to_csv(spark, reviews_path, products_path, lake.bronze("merged_csv")).rows
-    write_by_year(merged_to_silver(merged), lake.silver)
+    export = merge_to_csv(
+        spark,
+        reviews_path,
+        products_path,
+        lake.merged_csv,
+        review_layout={**schemas.BRONZE_REVIEWS, **schemas.OLDER_REVIEW_FIELDS},
+        product_layout={**schemas.BRONZE_PRODUCTS, **schemas.OLDER_PRODUCT_FIELDS},
+    )
+    write_by_year(merged_to_silver(export.rows), lake.silver)
+    build_marts(spark, root, database, replace=True)
+
+
+def run_landed_mart_track(
+    spark: SparkSession,
+    review_lines_path: str,
+    product_lines_path: str,
+    root: str,
+    database: str,
+    landing_format: str = "parquet",
+) -> None:
+    """The mart track for feeds of mixed vintage: with unknown fields, odd types, broken lines."""
+    merged = merge_landed_feeds(spark, review_lines_path, product_lines_path, root, landing_format)
+    write_by_year(merged_to_silver(merged, arrival_order(merged)), Lake(root).silver)
     build_marts(spark, root, database, replace=True)
 
 
@@ -38,6 +65,9 @@ class DashboardTrack:
 
     ``review_history`` and ``product_history`` name bulk-loaded Bronze tables from before the daily
     ingestion began. They are read where they are, and every ingested row counts as newer.
+
+    If ``incremental``, Gold is an updatable table in which only new and changed reviews are scored.
+    That needs a ``database``.
     """
 
     root: str
@@ -48,6 +78,7 @@ class DashboardTrack:
     product_history: str | None = None
     lexicon: str | None = None
     database: str | None = None
+    incremental: bool = False
 
     def inputs(self) -> dict[str, str]:
         """The paths that must exist: the landing areas and whichever others are set."""
@@ -61,15 +92,20 @@ class DashboardTrack:
 
 
 def run_dashboard_track(spark: SparkSession, settings: DashboardTrack, lineage: Lineage) -> None:
-    """Ingest the new files, rebuild Silver and then Gold, and publish the dashboards."""
+    """Ingest the new files, rebuild Silver, rebuild or refresh Gold, and publish the dashboards."""
     lake = Lake(settings.root)
     require_paths(spark, **settings.inputs())
 
     ingest(spark, settings.review_lines, settings.product_lines, lake.root, settings.landing_format)
     reviews = [path for path in (settings.review_history, lake.bronze(REVIEWS.name)) if path]
     products = [path for path in (settings.product_history, lake.bronze(PRODUCTS.name)) if path]
-    build_silver(spark, reviews, products, lake.silver)
-    build_gold(spark, lake.silver, lake.gold("reviews"), lineage, settings.lexicon)
+    silver = build_silver(spark, reviews, products, lake.silver)
+    if settings.incremental:
+        gold_path, lexicon = lake.current_gold, read_lexicon(spark, settings.lexicon)
+        refresh_gold(gold_table(spark, gold_path), silver, lexicon, lineage)
+    else:
+        gold_path = lake.gold("reviews")
+        build_gold(spark, lake.silver, gold_path, lineage, settings.lexicon)
     if settings.database:
         create_database(spark, settings.database, lake.warehouse)
-    publish_dashboards(spark, lake.gold("reviews"), database=settings.database)
+    publish_dashboards(spark, gold_path, database=settings.database)

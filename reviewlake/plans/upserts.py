@@ -1,12 +1,12 @@
 """Keeping stored tables current without rebuilding them.
 
-All of them are ``SnapshotTable``s: an update rewrites only the years that it touches, and one that
+All of them are ``SnapshotTable``s: an update writes only the rows that it changes, and one that
 stops midway changes nothing and can be run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,49 +14,22 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 from reviewlake.functions import cleaning
 from reviewlake.operators import marts, products
-from reviewlake.operators.joins import null_safe_join
+from reviewlake.operators.gold import GOLD_NAMES, Lineage, silver_to_gold
 from reviewlake.operators.parsing import parse_product_lines, parse_review_lines
 from reviewlake.operators.ranking import best_per_key
-from reviewlake.operators.sizing import fits_broadcast
-from reviewlake.session import UNFUSED_WIDE_ROWS, settings
+from reviewlake.operators.sizing import spread
 from reviewlake.sources.parquet import conform
-from reviewlake.sources.scratch import cached
-from reviewlake.sources.snapshots import SnapshotTable
+from reviewlake.sources.scratch import cached, workspace
+from reviewlake.sources.snapshots import MergeRule, SnapshotTable
 
 _NEWEST = tuple(schemas.ARRIVAL)
 _BEST_REVIEW = ("helpful_vote", *_NEWEST)
 
-
-def upsert(
-    table: SnapshotTable,
-    changes: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int | None = None,
-) -> list[int]:
-    """Merge ``changes`` into the table, and return the partitions that were rewritten.
-
-    ``combine`` reduces any number of versions to one row per ``key``, with the same columns. All
-    versions of a key must belong to the same year. A ``batch_id`` is applied at most once.
-    """
-    if batch_id is not None and batch_id <= table.last_batch:
-        return []
-    if not table.exists:
-        table.commit(combine(changes), batch_id)
-        return sorted(table.folders)
-
-    with cached(changes):
-        touched = table.partitions_of(changes)
-        stored = table.read(touched)
-        keys = changes.select(*key)
-        if fits_broadcast(keys) and not fits_broadcast(stored):
-            # With few changes, the stored rows that they leave alone are copied without a shuffle.
-            kept = null_safe_join(stored, F.broadcast(keys), key, "left_anti")
-            contested = null_safe_join(stored, F.broadcast(keys), key, "left_semi")
-        else:
-            kept, contested = None, stored
-        table.commit(combine(contested.unionByName(changes)), batch_id, carried=kept)
-    return touched
+# Gold rows have no key of their own, so the updatable table gives them one.
+_LAST_GOLD_ROW = MergeRule(["row_key"])
+# The Silver columns that can change under one review id: those that scores use, and the product's.
+_SCORED_INPUTS = ("title", "rating", "helpful_vote", "total_votes", "is_verified", "asin_unified")
+_PRODUCT_INPUTS = ("match_type", *products.GOLD_ATTRIBUTES)
 
 
 def outcome() -> Column:
@@ -83,18 +56,15 @@ def load_reviews(
 
 
 def merge_review_lines(table: SnapshotTable, lines: DataFrame) -> list[int]:
-    """Insert new reviews and update resent ones; return the partitions that were rewritten.
+    """Insert new reviews and update resent ones; return the partitions that were touched.
 
     The version with the most helpful votes wins, then the last. So the order in which files are
     merged does not matter, nor does merging one twice. ``row_id`` stays that of the loaded row.
     """
-    columns = table.read().columns if table.exists else schemas.REVIEW_FIELDS
+    columns = table.schema.names if table.exists else schemas.REVIEW_FIELDS
     fields = [name for name in columns if name in schemas.REVIEW_FIELDS]
-
-    def best(versions: DataFrame) -> DataFrame:
-        return best_per_key(versions, ["review_id"], _BEST_REVIEW, row_id=F.max("row_id"))
-
-    return upsert(table, _review_versions(parse_review_lines(lines), fields), ["review_id"], best)
+    rule = MergeRule(["review_id"], _BEST_REVIEW, {"row_id": "max"})
+    return table.upsert(_review_versions(parse_review_lines(lines), fields), rule)
 
 
 def load_products(table: SnapshotTable, records: DataFrame) -> None:
@@ -109,12 +79,8 @@ def merge_product_lines(table: SnapshotTable, lines: DataFrame) -> None:
 
     ``row_id`` and ``loaded_price`` stay those of the loaded row.
     """
-
-    def newest(versions: DataFrame) -> DataFrame:
-        loaded = {name: F.max(name) for name in ("row_id", "loaded_price")}
-        return best_per_key(versions, ["parent_asin"], _NEWEST, **loaded)
-
-    upsert(table, _product_versions(parse_product_lines(lines)), ["parent_asin"], newest)
+    rule = MergeRule(["parent_asin"], _NEWEST, {"row_id": "max", "loaded_price": "max"})
+    table.upsert(_product_versions(parse_product_lines(lines)), rule)
 
 
 def gold_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -123,26 +89,46 @@ def gold_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def load_gold(table: SnapshotTable, gold: DataFrame) -> None:
-    """Start the table with all Gold rows and a ``repaired`` flag, unless it exists."""
+    """Start the table with all Gold rows, ``repaired`` and a ``row_key``, unless it exists."""
     if not table.exists:
-        with settings(table.spark, UNFUSED_WIDE_ROWS):
-            table.commit(gold.withColumn("repaired", F.lit(False)))
+        row_key = F.monotonically_increasing_id().cast("string")
+        table.commit(gold.withColumns({"repaired": F.lit(False), "row_key": row_key}))
 
 
 def backfill_products(table: SnapshotTable, product_lines: DataFrame) -> list[int]:
-    """Repair the reviews whose product the lines describe; return the partitions rewritten."""
+    """Repair the reviews whose product the lines describe; return the partitions touched."""
     dimension = products.product_dimension(parse_product_lines(product_lines))
     with cached(dimension.select("parent_asin", *products.GOLD_ATTRIBUTES)) as known:
-        is_waiting = products.awaits_product()
-        waiting = table.read().where(is_waiting)
-        codes = waiting.selectExpr("review_year", "asin_unified AS parent_asin").distinct()
-        touched = table.partitions_of(codes.join(known, "parent_asin", "left_semi"))
-        if touched:
-            stored = table.read(touched)
-            revisited = products.repair_unmatched(stored.where(is_waiting), known)
-            with settings(table.spark, UNFUSED_WIDE_ROWS):
-                table.commit(revisited, carried=stored.where(~is_waiting))
-    return touched
+        revisited = products.repair_unmatched(table.read().where(products.awaits_product()), known)
+        return table.upsert(revisited.where(~products.awaits_product()), _LAST_GOLD_ROW)
+
+
+def refresh_gold(
+    table: SnapshotTable, silver: DataFrame, lexicon: DataFrame, lineage: Lineage
+) -> list[int]:
+    """Bring Gold up to date with Silver, and return the partitions that were touched.
+
+    The two are compared without their texts. Only new and changed reviews are scored and stamped;
+    one whose product alone has changed gets the new attributes and keeps the rest. After a change
+    of the lexicon, Gold has to be rebuilt instead.
+    """
+
+    def scored(reviews: DataFrame) -> DataFrame:
+        marked = spread(reviews).withColumn("repaired", F.lit(False))
+        return silver_to_gold(marked, lexicon, lineage, carried=["repaired", "row_key"])
+
+    if not table.exists:
+        table.commit(scored(silver.withColumn("row_key", F.col("review_id"))))
+        return sorted(table.folders)
+
+    stored = table.read()
+    with workspace(table.spark, "gold-changes") as store:
+        changes = store(_gold_changes(silver, stored))
+        keys = changes.where("rescore").select("review_id", "row_key")
+        rescored = store(silver.join(keys, "review_id"))
+        attributes = changes.where("NOT rescore").select("row_key", "product.*")
+        refreshed = stored.drop(*_PRODUCT_INPUTS).join(attributes, "row_key")
+        return table.upsert(scored(rescored).unionByName(refreshed), _LAST_GOLD_ROW)
 
 
 class MonthTrendMart:
@@ -185,6 +171,23 @@ class MonthTrendMart:
         )
 
 
+def _gold_changes(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The reviews whose Gold row is missing or out of date, and whether they need a ``rescore``."""
+
+    def inputs(rows: DataFrame, age: str, *kept: str) -> DataFrame:
+        review, product = F.struct(*_SCORED_INPUTS), F.struct(*_PRODUCT_INPUTS)
+        return rows.select(*kept, review.alias(f"{age}review"), product.alias(f"{age}product"))
+
+    now = inputs(silver.withColumn("is_verified", F.col("verified_flag") == 1), "", "review_id")
+    renamed = gold.withColumnsRenamed({new: old for old, new in GOLD_NAMES.items()})
+    return (
+        now.join(inputs(renamed, "old_", "review_id", "row_key"), "review_id", "left")
+        .withColumn("rescore", F.expr("NOT review <=> old_review"))
+        .where("rescore OR NOT product <=> old_product")
+        .selectExpr("review_id", "coalesce(row_key, review_id) AS row_key", "rescore", "product")
+    )
+
+
 def _review_versions(deliveries: DataFrame, fields: Iterable[str]) -> DataFrame:
     kept = {name: schemas.REVIEW_FIELDS[name] for name in fields}
     layout = {"review_id": "string", **schemas.ARRIVAL, **kept}

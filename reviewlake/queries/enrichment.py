@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from reviewlake.operators.dashboards import time_trends
 from reviewlake.plans.lake import Lake
 from reviewlake.plans.layers import build_gold, build_silver
 from reviewlake.plans.tracks import DashboardTrack, run_dashboard_track
+from reviewlake.plans.upserts import gold_table, refresh_gold
 from reviewlake.queries import sql_rules as sql
 from reviewlake.queries.dashboards import TIME_TRENDS_SQL
 from reviewlake.queries.ingestion import PARSE_PRODUCT_LINES_SQL, PARSE_REVIEW_LINES_SQL
@@ -285,17 +287,21 @@ JOIN ({ENSEMBLE_SENTIMENT_SQL}) USING (row_id)
 JOIN ({REVIEW_QUALITY_SQL}) USING (row_id)"""
 
 
-def landing_to_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingestion, Silver and Gold on top of the loaded history; return the published trends."""
-    settings = DashboardTrack(
+def _dashboard_track(spark: SparkSession, data_dir: str, **settings) -> DashboardTrack:
+    return DashboardTrack(
         root=scratch_folder(spark, "lake"),
         review_lines=table_path(data_dir, "review_lines"),
         product_lines=table_path(data_dir, "product_lines"),
         review_history=table_path(data_dir, "raw_reviews"),
         product_history=table_path(data_dir, "raw_products"),
         lexicon=table_path(data_dir, "lexicon"),
-        database="adhoc_dashboards",
+        **settings,
     )
+
+
+def landing_to_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingestion, Silver and Gold on top of the loaded history; return the published trends."""
+    settings = _dashboard_track(spark, data_dir, database="adhoc_dashboards")
     run_dashboard_track(spark, settings, AD_HOC)
     return spark.table(f"{settings.database}.{time_trends.view}")
 
@@ -308,11 +314,44 @@ def _with_lines_sql(history: str, parsed: str, lines: str) -> str:
     FROM ({parsed}) parsed JOIN {lines} USING (line_id)"""
 
 
-LANDING_TO_DASHBOARDS_SQL = f"""
-WITH all_reviews AS MATERIALIZED (
-        {_with_lines_sql("raw_reviews", PARSE_REVIEW_LINES_SQL, "review_lines")}),
-    all_products AS MATERIALIZED (
-        {_with_lines_sql("raw_products", PARSE_PRODUCT_LINES_SQL, "product_lines")})
-FROM (WITH raw_reviews AS (FROM all_reviews), raw_products AS (FROM all_products),
-          scored_reviews AS ({SILVER_TO_GOLD_SQL})
-      {TIME_TRENDS_SQL})"""
+def _after_landing_sql(query: str) -> str:
+    """A query on the Gold table that the loaded rows and the landed lines give together."""
+    return f"""
+    WITH all_reviews AS MATERIALIZED (
+            {_with_lines_sql("raw_reviews", PARSE_REVIEW_LINES_SQL, "review_lines")}),
+        all_products AS MATERIALIZED (
+            {_with_lines_sql("raw_products", PARSE_PRODUCT_LINES_SQL, "product_lines")})
+    FROM (WITH raw_reviews AS (FROM all_reviews), raw_products AS (FROM all_products),
+              scored_reviews AS ({SILVER_TO_GOLD_SQL})
+          {query})"""
+
+
+LANDING_TO_DASHBOARDS_SQL = _after_landing_sql(TIME_TRENDS_SQL)
+
+_SCORED_FROM = ("summary", "rating", "helpful_votes", "total_votes", "is_verified", "asin_unified")
+_REFRESH_REPORT = (
+    *("review_id", *_SCORED_FROM, "match_type", *products.GOLD_ATTRIBUTES),
+    *("review_year", "ensemble_score", "rating_sentiment_alignment", "review_quality_score"),
+)
+
+
+def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the loaded history, then only what the landed lines add or change.
+
+    ``rescored`` tells the reviews of the second run from those that kept their scores.
+    """
+    settings = _dashboard_track(spark, data_dir, database="adhoc_incremental", incremental=True)
+    lake, lexicon = Lake(settings.root), read_table(spark, data_dir, "lexicon")
+    table = gold_table(spark, lake.current_gold)
+    refresh_gold(table, _build_silver(spark, data_dir, lake), lexicon, AD_HOC)
+    run_dashboard_track(spark, settings, replace(AD_HOC, batch_id="refresh"))
+    table.refresh()
+    return table.read().selectExpr(*_REFRESH_REPORT, "processing_batch_id = 'refresh' AS rescored")
+
+
+INCREMENTAL_GOLD_SQL = f"""
+SELECT {", ".join(f"late.{name}" for name in _REFRESH_REPORT)},
+    rescored: early.review_id IS NULL OR {
+        " OR ".join(f"late.{name} IS DISTINCT FROM early.{name}" for name in _SCORED_FROM)}
+FROM ({_after_landing_sql("FROM scored_reviews")}) late
+LEFT JOIN ({SILVER_TO_GOLD_SQL}) early ON early.review_id = late.review_id"""

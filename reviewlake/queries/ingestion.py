@@ -70,6 +70,11 @@ SELECT line_id, parent_asin: {json_field("doc", "parent_asin")},
     details: json_normalize({json_field("doc", "details", "OBJECT")})::VARCHAR
 FROM {_ALL_LINES} WHERE source = 'products' AND doc IS NOT NULL"""
 
+LAST_PRODUCT_LINES = f"""(
+    SELECT parsed.* FROM ({PARSE_PRODUCT_LINES_SQL}) parsed JOIN product_lines USING (line_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY parent_asin ORDER BY landed_at DESC, line_id DESC) = 1)"""
+
 
 def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type in both feeds, to show where names and types drift."""

@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.cleaning import plain_price
+from reviewlake.functions.cleaning import event_date, plain_price
+from reviewlake.operators.dashboards import executive_dashboard
+from reviewlake.operators.joins import null_safe_join, union_all
+from reviewlake.operators.parsing import parse_product_lines
 from reviewlake.operators.products import GOLD_ATTRIBUTES
-from reviewlake.plans import upserts
+from reviewlake.plans import upkeep, upserts
+from reviewlake.plans.dashboards import publish_dashboards
 from reviewlake.plans.lake import Lake
+from reviewlake.plans.layers import build_product_history
 from reviewlake.queries import sql_rules as sql
+from reviewlake.queries.dashboards import EXECUTIVE_DASHBOARD_SQL
 from reviewlake.queries.enrichment import PRODUCT_DIMENSION_SQL
-from reviewlake.queries.ingestion import PARSE_PRODUCT_LINES_SQL, PARSE_REVIEW_LINES_SQL
+from reviewlake.queries.ingestion import (
+    LAST_PRODUCT_LINES,
+    PARSE_PRODUCT_LINES_SQL,
+    PARSE_REVIEW_LINES_SQL,
+)
 from reviewlake.queries.tables import read_for_parsing, read_scored, read_table
 from reviewlake.sources.scratch import scratch_folder
 from reviewlake.sources.snapshots import SnapshotTable
 
-_LAST_PRODUCT_LINES = f"""(
-    SELECT parsed.* FROM ({PARSE_PRODUCT_LINES_SQL}) parsed JOIN product_lines USING (line_id)
-    QUALIFY row_number() OVER (
-        PARTITION BY parent_asin ORDER BY landed_at DESC, line_id DESC) = 1)"""
+_ATTRIBUTES = ", ".join(GOLD_ATTRIBUTES)
+_THIRDS_OF_A_MONTH = ((1, 10), (11, 20), (21, 31))
 
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +54,39 @@ FROM (SELECT *, loaded_row: max(row_id) OVER (PARTITION BY {sql.SAME_REVIEW})
           ORDER BY helpful_vote DESC NULLS LAST, landed_at DESC NULLS LAST, line_id DESC) = 1)"""
 
 
+def review_table_compaction(
+    spark: SparkSession, data_dir: str, retained_versions: int = 0
+) -> DataFrame:
+    """Merge the landed reviews in three batches, compact and expire; per year, what is stored."""
+    table = upserts.review_table(spark, scratch_folder(spark, "reviews"))
+    upserts.load_reviews(table, read_table(spark, data_dir, "raw_reviews"))
+    lines = read_for_parsing(spark, data_dir, "review_lines")
+    for days in _THIRDS_OF_A_MONTH:
+        upserts.merge_review_lines(table, lines.where(F.dayofmonth("landed_at").between(*days)))
+    upkeep.compact_table(spark, table.path)
+    table.refresh()
+    table.expire(retained_versions)
+
+    year = F.year(event_date()).alias("review_year")
+    current = (
+        table.read()
+        .groupBy(year)
+        .agg(
+            F.count("*").alias("reviews_cnt"),
+            F.count("line_id").alias("from_lines"),
+            F.zeroifnull(F.sum("helpful_vote")).alias("helpful_votes"),
+        )
+    )
+    return null_safe_join(current, upkeep.stored_files(table, year), ["review_year"])
+
+
+# All of that result but the number of files.
+REVIEWS_PER_YEAR_SQL = f"""
+SELECT review_year: year({sql.EVENT_TS})::INT, reviews_cnt: count(*), from_lines: count(line_id),
+    helpful_votes: ifnull(sum(helpful_vote), 0)::BIGINT, stored_rows: count(*)
+FROM ({REVIEW_UPSERT_SQL}) GROUP BY ALL"""
+
+
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the loaded products, let landed records replace them, and show old and new prices."""
     table = SnapshotTable(spark, scratch_folder(spark, "products"))
@@ -65,8 +106,8 @@ SELECT parent_asin,
     line_id, winner.title, winner.main_category, winner.store, winner.rating_number,
     product_price: {sql.price_value("winner.price")},
     previous_price: {sql.price_value("loaded.price")}
-FROM (FROM {_LAST_PRODUCT_LINES} UNION ALL BY NAME
-      FROM {sql.LATEST_PRODUCTS} ANTI JOIN {_LAST_PRODUCT_LINES} USING (parent_asin)) winner
+FROM (FROM {LAST_PRODUCT_LINES} UNION ALL BY NAME
+      FROM {sql.LATEST_PRODUCTS} ANTI JOIN {LAST_PRODUCT_LINES} USING (parent_asin)) winner
 LEFT JOIN {sql.LATEST_PRODUCTS} loaded USING (parent_asin)
 WHERE {sql.filled("parent_asin")}"""
 
@@ -81,14 +122,32 @@ def gold_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_REPAIRS = ", ".join(f"if(p.row_id IS NULL, g.{a}, p.{a}) AS {a}" for a in GOLD_ATTRIBUTES)
+_REPAIRED_GOLD = f"""(
+    SELECT g.* REPLACE (if(p.row_id IS NULL, match_type, 'parent_asin') AS match_type, {_REPAIRS}),
+        repaired: p.row_id IS NOT NULL
+    FROM scored_reviews g
+    LEFT JOIN (WITH raw_products AS (SELECT *, row_id: line_id FROM {LAST_PRODUCT_LINES})
+               {PRODUCT_DIMENSION_SQL}) p
+        ON p.parent_asin = if(match_type = 'unmatched', asin_unified, NULL))"""
+
 GOLD_PRODUCT_BACKFILL_SQL = f"""
-SELECT review_id, asin_unified, match_type: if(p.row_id IS NULL, match_type, 'parent_asin'),
-    {", ".join(f"{name}: if(p.row_id IS NULL, g.{name}, p.{name})" for name in GOLD_ATTRIBUTES)},
-    repaired: p.row_id IS NOT NULL
-FROM scored_reviews g
-LEFT JOIN (WITH raw_products AS (SELECT *, row_id: line_id FROM {_LAST_PRODUCT_LINES})
-           {PRODUCT_DIMENSION_SQL}) p
-    ON p.parent_asin = if(match_type = 'unmatched', asin_unified, NULL)"""
+SELECT review_id, asin_unified, match_type, {_ATTRIBUTES}, repaired FROM {_REPAIRED_GOLD}"""
+
+
+def serve_updated_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboards on an updatable Gold, repair it, and read the executive one again."""
+    database = "adhoc_served_gold"
+    table = upserts.gold_table(spark, scratch_folder(spark, "gold"))
+    upserts.load_gold(table, read_scored(spark, data_dir))
+    publish_dashboards(spark, table.path, database=database)
+    upserts.backfill_products(table, read_for_parsing(spark, data_dir, "product_lines"))
+    return spark.table(f"{database}.{executive_dashboard.view}")
+
+
+SERVE_UPDATED_GOLD_SQL = f"""
+WITH updated AS MATERIALIZED {_REPAIRED_GOLD}
+FROM (WITH scored_reviews AS (FROM updated) {EXECUTIVE_DASHBOARD_SQL})"""
 
 
 def month_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +166,41 @@ FROM (SELECT year({sql.EVENT_TS})::INT AS year, month({sql.EVENT_TS})::INT AS mo
           reviews_cnt: count(*), added_reviews: count(*) FILTER (outcome = 'inserted'),
           avg_rating: avg({sql.VALID_RATING}), pct_verified: avg({sql.IS_VERIFIED}::INT)
       FROM ({REVIEW_UPSERT_SQL}) GROUP BY ALL)"""
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each product's versions, with the volume and rating of the reviews under each."""
+    lake = Lake(scratch_folder(spark, "lake"))
+    reviews = upserts.review_table(spark, lake.progress("product_history"))
+    fields = ("parent_asin", "timestamp", "rating", "helpful_vote")
+    upserts.load_reviews(reviews, read_table(spark, data_dir, "raw_reviews"), fields)
+    upserts.merge_review_lines(reviews, read_for_parsing(spark, data_dir, "review_lines"))
+    landed = parse_product_lines(read_for_parsing(spark, data_dir, "product_lines"))
+    records = union_all([read_table(spark, data_dir, "raw_products"), landed])
+    return build_product_history(records, reviews.read(), lake.gold("product_history"))
+
+
+# Each arrival poses as a product of its own, so that the product dimension derives its state.
+PRODUCT_HISTORY_SQL = f"""
+WITH records AS MATERIALIZED (
+        FROM (FROM raw_products UNION ALL BY NAME
+              SELECT parsed.*, row_id: line_id, landed_at
+              FROM ({PARSE_PRODUCT_LINES_SQL}) parsed JOIN product_lines USING (line_id))
+        SELECT *, arrival: concat(landed_at, '/', parent_asin) WHERE {sql.filled("parent_asin")}),
+    states AS (
+        SELECT arrivals.parent_asin, valid_from: landed_at, {_ATTRIBUTES}
+        FROM (WITH raw_products AS (SELECT * REPLACE (arrival AS parent_asin) FROM records)
+              {PRODUCT_DIMENSION_SQL}) derived
+        JOIN (SELECT DISTINCT arrival, parent_asin, landed_at FROM records) arrivals
+            ON arrival = derived.parent_asin),
+    versions AS (
+        SELECT parent_asin, version_no: (row_number() OVER in_time)::INT, valid_from,
+            valid_to: lead(valid_from) OVER in_time, {_ATTRIBUTES}
+        FROM (FROM states QUALIFY ({_ATTRIBUTES}) IS DISTINCT FROM lag(({_ATTRIBUTES})) OVER (
+                  PARTITION BY parent_asin ORDER BY valid_from NULLS FIRST))
+        WINDOW in_time AS (PARTITION BY parent_asin ORDER BY valid_from NULLS FIRST))
+SELECT versions.*, reviews_cnt: count(ts), avg_rating: avg({sql.VALID_RATING})
+FROM versions LEFT JOIN (SELECT *, ts: {sql.EVENT_TS} FROM ({REVIEW_UPSERT_SQL})) r
+    ON r.parent_asin = versions.parent_asin
+    AND ts >= ifnull(valid_from, '-infinity') AND ts < ifnull(valid_to, 'infinity')
+GROUP BY ALL"""

@@ -1,12 +1,15 @@
-"""Silver inspection and the marts, over ``beauty_reviews``."""
+"""Silver inspection and the marts, over ``beauty_reviews`` or from the landed lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.operators.joins import null_safe_join
 from reviewlake.operators.spelling import unify_spellings
 from reviewlake.plans import marts
+from reviewlake.plans.tracks import run_landed_mart_track
 from reviewlake.queries import sql_rules as sql
+from reviewlake.queries.ingestion import LAST_PRODUCT_LINES, PARSE_REVIEW_LINES_SQL
 from reviewlake.queries.tables import table_path
 from reviewlake.sources.scratch import scratch_folder
 
@@ -159,3 +162,32 @@ SILVER_TO_MARTS_SQL = " UNION ALL ".join(
         ("top_reviews", TOP_REVIEWS_SQL, 10, "1"),
     ]
 )
+
+
+def landing_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the mart track on the landed lines; return the top reviews with their year's summary."""
+    database = "adhoc_landed_marts"
+    feeds = [table_path(data_dir, name) for name in ("review_lines", "product_lines")]
+    run_landed_mart_track(spark, *feeds, scratch_folder(spark, "lake"), database)
+    years = marts.read_mart(spark, database, "year_summary").drop("positive_pct", "negative_pct")
+    return null_safe_join(marts.read_mart(spark, database, "top_reviews"), years, ["year"])
+
+
+LANDING_TO_MARTS_SQL = f"""
+WITH merged AS (
+        SELECT landed_at, r.line_id, timestamp, rating, helpful_vote, price,
+            user_id: nullif(user_id, ''), parent_asin: nullif(r.parent_asin, ''),
+            title: nullif(r.title, ''), text: nullif(text, ''), product_title: nullif(p.title, ''),
+            verified_purchase: nullif(verified_purchase, '')
+        FROM ({PARSE_REVIEW_LINES_SQL}) r JOIN review_lines l ON l.line_id = r.line_id
+        LEFT JOIN {LAST_PRODUCT_LINES} p ON p.parent_asin = r.parent_asin),
+    beauty_reviews AS MATERIALIZED (
+        SELECT * REPLACE ({sql.VALID_RATING} AS rating), event_ts: {sql.EVENT_TS},
+            review_year: year(event_ts)::INT, product_price: {sql.price_value("price")},
+            overall: NULL, helpful_votes: NULL, rating_number: NULL, rating_count: NULL,
+            main_category: NULL, product_details: NULL
+        FROM merged QUALIFY row_number() OVER (PARTITION BY {sql.SAME_REVIEW}
+            ORDER BY helpful_vote DESC NULLS LAST, landed_at DESC, line_id DESC) = 1)
+SELECT top.*, reviews_cnt, avg_rating, pct_verified
+FROM ({TOP_REVIEWS_SQL}) top
+JOIN ({YEAR_SUMMARY_SQL}) years ON years.year IS NOT DISTINCT FROM top.year"""

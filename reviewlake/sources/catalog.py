@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +15,16 @@ def quoted(*parts: str | None) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts if part is not None)
 
 
+def option_list(options: Mapping[str, str]) -> str:
+    """Names and values in brackets, as SQL takes table properties and reader options."""
+    return f"({', '.join(f'{_text(name)} = {_text(value)}' for name, value in options.items())})"
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists; by default in the session's warehouse folder."""
     statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
     if location:
-        escaped = qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
+        statement += f" LOCATION {_text(qualified(spark, location))}"
     spark.sql(statement)
 
 
@@ -45,10 +50,29 @@ def register_table(
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
-def create_view(spark: SparkSession, database: str | None, name: str, query: str) -> None:
+def create_view(
+    spark: SparkSession,
+    database: str | None,
+    name: str,
+    query: str,
+    view_properties: Mapping[str, str] | None = None,
+) -> None:
     """Create or replace a view in the database; without one, for this session only."""
     kind = "VIEW" if database else "TEMPORARY VIEW"
-    spark.sql(f"CREATE OR REPLACE {kind} {quoted(database, name)} AS {query}")
+    noted = f" TBLPROPERTIES {option_list(view_properties)}" if view_properties else ""
+    spark.sql(f"CREATE OR REPLACE {kind} {quoted(database, name)}{noted} AS {query}")
+
+
+def properties(spark: SparkSession, database: str, name: str) -> dict[str, str]:
+    """The properties of a table or view; none if there is no such name."""
+    table = quoted(database, name)
+    if not spark.catalog.tableExists(table):
+        return {}
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _describe(spark: SparkSession, table: str) -> dict:

@@ -15,6 +15,7 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     # Naming the line separator stops the parser from rewriting CRLF inside quoted text.
     "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -30,7 +31,7 @@ def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> None:
     )
     writer = flat.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
     with writing_to(path, rows, replace) as folder:
-        writer.csv(folder, emptyValue="", **_DIALECT)
+        writer.options(**_DIALECT).csv(folder, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,8 +40,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     flat_schema = StructType(
         [StructField(f.name, StringType() if f.name in nested else f.dataType) for f in schema]
     )
-    flat = spark.read.csv(
-        path, flat_schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
+    flat = spark.read.options(**_DIALECT).csv(
+        path, flat_schema, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
     return flat.withColumns(
         {name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in nested.items()}

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlake import schemas
-from reviewlake.concurrency import run_together
 from reviewlake.functions.cleaning import EPOCH_SQL
+from reviewlake.operators.dashboards import GOLD_COLUMNS_USED
+from reviewlake.operators.joins import union_all
+from reviewlake.sources.batches import Batch, find_batches
+from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.sources.storage import list_names, writing_to
 
-_WRITE_ID = re.compile(r"part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-_PARTITION_FOLDERS = re.compile(r"(?:/[^/=]+=[^/]*)+$")
-
 
 def write_table(
     rows: DataFrame, path: str, *, replace: bool = False, partition_by: Sequence[str] = ()
@@ -48,12 +44,49 @@ def write_by_year(reviews: DataFrame, path: str) -> DataFrame:
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """A Silver folder as its sixteen declared columns, however its batches were written."""
-    return read_batches(spark, path, schemas.SILVER)
+    return bound_rows(find_batches(spark, path), schemas.SILVER)
 
 
 def read_gold(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The Gold table as its 72 declared columns, from any format that the session can read."""
-    return conform(spark.read.format(file_format).load(path), schemas.GOLD)
+    """The Gold table as its 72 declared columns: updatable, or in any format that Spark reads."""
+    updatable = SnapshotTable(spark, path)
+    if updatable.exists:
+        require_gold(path, [updatable.schema])
+        return conform(updatable.read(), schemas.GOLD)
+    batches = find_batches(spark, path, file_format)
+    require_gold(path, [batch.rows.schema for batch in batches])
+    return bound_rows(batches, schemas.GOLD)
+
+
+def require_gold(path: str, stored: Sequence[StructType]) -> None:
+    """Refuse a table that nowhere has some column that the dashboards need."""
+    present = {name for schema in stored for name in column_types(schema)}
+    if missing := [name for name in GOLD_COLUMNS_USED if name not in present]:
+        raise schemas.LayoutError(f"{path} is not a Gold table; it lacks {', '.join(missing)}")
+
+
+def read_as_stored(spark: SparkSession, path: str, declared: schemas.Layout) -> DataFrame:
+    """All columns of all batches. Where their types differ, the ``declared`` one holds, or text."""
+    batches = find_batches(spark, path)
+    layout: dict[str, str] = {}
+    for batch in batches:
+        for name, sql_type in column_types(batch.rows.schema).items():
+            if layout.setdefault(name, sql_type) != sql_type:
+                layout[name] = declared.get(name, "string")
+    return batches[0].rows if len(batches) == 1 else bound_rows(batches, layout)
+
+
+def bound_rows(batches: Sequence[Batch], layout: schemas.Layout) -> DataFrame:
+    """The batches as one table of the layout; each is scanned as it is stored and then cast."""
+    return union_all(conform(batch.rows, layout) for batch in batches)
+
+
+def bound_query(batches: Sequence[Batch], layout: schemas.Layout) -> str:
+    """``bound_rows`` as SQL text, for a view."""
+    return " UNION ALL ".join(
+        f"SELECT {', '.join(bindings(batch.rows.schema, layout))} FROM {batch.relation}"
+        for batch in batches
+    )
 
 
 def conform(rows: DataFrame, layout: schemas.Layout) -> DataFrame:
@@ -81,51 +114,3 @@ def bindings(stored: StructType, layout: schemas.Layout) -> list[str]:
 def column_types(schema: StructType) -> dict[str, str]:
     """SQL type by column name, in lower case because Spark ignores the case of names."""
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
-
-
-def read_batches(spark: SparkSession, path: str, layout: schemas.Layout) -> DataFrame:
-    """Read a folder whose Parquet files differ in columns and types as one table of ``layout``.
-
-    Spark's schema merging rejects a column that is, say, a boolean here and text there. So files
-    are grouped by their stored schema, and each group is scanned as it is and then cast. The files
-    of one Spark write share a schema, so only one footer is read for each write.
-    """
-    listing = spark.read.schema(schemas.ddl(layout)).parquet(path, recursiveFileLookup=True)
-    writes = _files_by_write(sorted(unquote(uri) for uri in listing.inputFiles()))
-    if not writes:
-        return listing
-    stored_schemas = run_together(spark, [partial(_schema_of, spark, files[0]) for files in writes])
-
-    shapes: dict[tuple[StructType, str | None], list[str]] = defaultdict(list)
-    for schema, files in zip(stored_schemas, writes):
-        for file in files:
-            shapes[schema, _partition_root(file)].append(file)
-
-    scans = []
-    for (schema, root), files in shapes.items():
-        options = {"basePath": root} if root else {"recursiveFileLookup": True}
-        paths = map(_as_literal_glob, files) if len(shapes) > 1 else [path]
-        scans.append(conform(spark.read.schema(schema).options(**options).parquet(*paths), layout))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _files_by_write(files: Sequence[str]) -> list[list[str]]:
-    writes = defaultdict(list)
-    for file in files:
-        named_by_spark = _WRITE_ID.match(file.rpartition("/")[2])
-        writes[named_by_spark.group(1) if named_by_spark else file].append(file)
-    return list(writes.values())
-
-
-def _schema_of(spark: SparkSession, file: str) -> StructType:
-    return spark.read.parquet(_as_literal_glob(file)).schema
-
-
-def _as_literal_glob(file: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
-
-
-def _partition_root(file: str) -> str | None:
-    """The folder above the ``name=value`` folders that hold the file; None if there are none."""
-    root, partitioned = _PARTITION_FOLDERS.subn("", file.rpartition("/")[0])
-    return root if partitioned else None

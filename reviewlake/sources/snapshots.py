@@ -1,20 +1,25 @@
-"""Parquet tables that can be updated without ever being half written."""
+"""Parquet tables that can be updated at the cost of the change, and are never half written."""
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlake.functions.cleaning import FIRST_YEAR, LAST_YEAR
-from reviewlake.sources import storage
+from reviewlake.operators.ranking import best_per_key
+from reviewlake.session import UNFUSED_WIDE_ROWS, with_settings
+from reviewlake.sources import catalog, storage
 
 UNDATED = 0
-_PARTITION = "stored_year"
+
+_PARTITION, _VERSION, _FOLDER = "stored_year", "stored_version", "folder_year"
+_VIEW_PROPERTY = "reviewlake.table"
 
 
 def year_partition(year: Column) -> Column:
@@ -22,23 +27,48 @@ def year_partition(year: Column) -> Column:
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), year).otherwise(UNDATED)
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How the versions of a row, which agree in ``key`` and in their year, become one.
+
+    The version that is highest in ``order`` wins, then the one stored last. ``totals`` names the
+    columns that are instead the ``sum``, ``min`` or ``max`` of all versions.
+    """
+
+    key: Sequence[str]
+    order: Sequence[str] = ()
+    totals: Mapping[str, str] = field(default_factory=dict)
+
+    def combine(self, versions: DataFrame) -> DataFrame:
+        """One row for each key."""
+        totals = {name: F.call_function(how, F.col(name)) for name, how in self.totals.items()}
+        return best_per_key(versions, self.key, self.order or self.key, **totals)
+
+
 class SnapshotTable:
-    """A table whose years are replaced together or not at all.
+    """A table whose updates appear whole or not at all.
 
     Overwriting plain Parquet deletes before it writes, so a job that stops in between loses rows.
-    Here an update writes the years it changes to a new folder and then publishes a small manifest
-    that names the current folder of every year. Stored files are never changed, so an unfinished
-    update is invisible and can simply be run again. A table has one writer at a time.
+    Here an update writes to a new folder and then publishes a small manifest that names all current
+    folders. Stored files are never changed, so an unfinished update is invisible and can simply be
+    run again. A table has one writer at a time.
 
-    ``year`` says which year a row belongs to. Without it, every update replaces the whole table.
+    ``commit`` replaces whole years. ``upsert`` stores only its changes, which readers merge in
+    until ``compact`` does so for good. ``year`` says which year a row belongs to; without it there
+    is a single partition. Reading and compacting need only the path.
     """
 
     def __init__(self, spark: SparkSession, path: str, year: Column | None = None):
         self.spark = spark
         self.path = path
-        self._is_divided = year is not None
         self._partition = F.lit(UNDATED) if year is None else year_partition(year)
-        self._manifest = self._latest_manifest()
+        self._written: list[storage.NewFolder] = []
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what has been committed through other handles."""
+        blank = {"version": 0, "last_batch": -1, "folders": {}, "changes": {}}
+        self._manifest = blank | next(iter(self._newest_manifests(1)), {})
 
     @property
     def exists(self) -> bool:
@@ -50,9 +80,16 @@ class SnapshotTable:
         """The highest ``batch_id`` committed so far, or -1."""
         return self._manifest["last_batch"]
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the committed rows."""
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been committed at {self.path}")
+        return StructType.fromJson(self._manifest["schema"])
+
     @property
     def folders(self) -> dict[int, str]:
-        """The current folder of each partition. All others under ``data`` may be expired."""
+        """The folder in which each partition was last written whole."""
         return {
             int(partition): storage.child(self.path, folder)
             for partition, folder in self._manifest["folders"].items()
@@ -60,52 +97,184 @@ class SnapshotTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of all. Later commits do not affect it."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been committed at {self.path}")
-        folders = self.folders
-        wanted = folders if partitions is None else folders.keys() & set(partitions)
-        reader = self.spark.read.schema(StructType.fromJson(self._manifest["schema"]))
-        return reader.parquet(*(folders[partition] for partition in sorted(wanted)))
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which these rows belong; at most one per plausible year."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
-
-    def commit(
-        self, rows: DataFrame, batch_id: int | None = None, *, carried: DataFrame | None = None
-    ) -> None:
-        """Replace each partition that occurs in ``rows`` by its rows there; keep all others.
-
-        The rows are rebalanced into files of even size. ``carried`` are further rows, read from
-        this table: they are in order already and are written without a shuffle.
+        return self._read(partitions, self.schema.names)
+
+    def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Replace each partition that occurs in ``rows`` by its rows there; keep all others."""
+        written = self._write(rows.withColumn(_PARTITION, self._partition))
+        self._publish(batch_id, schema=rows.schema.jsonValue(), **self._replacing(written))
+
+    def upsert(self, changes: DataFrame, rule: MergeRule, batch_id: int | None = None) -> list[int]:
+        """Add versions of rows without reading any stored one; return the partitions touched.
+
+        A ``batch_id`` is applied at most once.
         """
-        output = rows.withColumn(_PARTITION, self._partition)
-        if self._is_divided:
-            output = output.hint("rebalance", _PARTITION)
-        if carried is not None:
-            output = output.unionByName(carried.withColumn(_PARTITION, self._partition))
-
-        folder = f"data/{uuid.uuid4().hex}"
-        location = storage.child(self.path, folder)
-        output.write.partitionBy(_PARTITION).parquet(location)
-        written = {
-            name.partition("=")[2]: f"{folder}/{name}"
-            for name in storage.list_names(self.spark, location)
-            if name.startswith(f"{_PARTITION}=")
+        if batch_id is not None and batch_id <= self.last_batch:
+            return []
+        rows = rule.combine(changes)
+        if self.exists:
+            rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in self.schema.toNullable()))
+        written = self._write(rows.withColumn(_PARTITION, self._partition))
+        folders, pending = self._manifest["folders"], self._manifest["changes"]
+        added = {year: [*pending.get(year, ()), written[year]] for year in written.keys() & folders}
+        self._publish(
+            batch_id,
+            schema=rows.schema.jsonValue(),
+            rule=asdict(rule),
+            folders=written | folders,
+            changes=pending | added,
+        )
+        return sorted(map(int, written))
+
+    def compact(self) -> list[int]:
+        """Rewrite the partitions that have changes, with the same rows; return which they were."""
+        changed = sorted(map(int, self._manifest["changes"]))
+        if changed:
+            written = self._write(self._read(changed, [*self.schema.names, _PARTITION]))
+            self._publish(None, **self._replacing(written))
+        return changed
+
+    def superseded(self, retained_versions: int = 0) -> list[str]:
+        """The data folders that neither the newest version needs, nor so many before it."""
+        needed = {
+            storage.child(self.path, folder)
+            for manifest in self._newest_manifests(retained_versions + 1)
+            for folders in (manifest["folders"].values(), *manifest.get("changes", {}).values())
+            for folder in folders
         }
-        manifest = {
-            "version": self._manifest["version"] + 1,
-            "last_batch": self.last_batch if batch_id is None else batch_id,
-            "schema": rows.schema.jsonValue(),
+        data = storage.child(self.path, "data")
+        stored = [
+            storage.child(data, update, name)
+            for update in storage.list_names(self.spark, data)
+            for name in storage.list_names(self.spark, storage.child(data, update))
+            if "=" in name
+        ]
+        return [folder for folder in stored if folder not in needed]
+
+    def expire(self, retained_versions: int = 0) -> None:
+        """Remove the ``superseded`` folders that this very handle wrote.
+
+        Those of earlier runs are known only from storage, and no path found there is ever removed.
+        """
+        own = {folder.path: folder for folder in self._written}
+        for path in self.superseded(retained_versions):
+            update, _, name = path.rpartition("/")
+            if update in own:
+                own[update].remove(name)
+
+    def serve(self, database: str, name: str) -> None:
+        """Offer the table to SQL as a view, which every later update points at the new state."""
+        self._create_view(database, name)
+        marker = storage.child(self.path, "views", quote(json.dumps([database, name]), safe=""))
+        if not storage.exists(self.spark, f"{marker}.view"):
+            storage.publish_file(self.spark, f"{marker}.view", b"")
+
+    def _create_view(self, database: str, name: str) -> None:
+        root = storage.qualified(self.spark, self.path)
+
+        def relation(folders: list[str]) -> str:
+            if not folders:
+                return f"(SELECT inline(CAST(array() AS array<struct<{self.schema.toDDL()}>>)))"
+            return catalog.quoted("parquet", storage.any_of([f"{root}/{f}" for f in folders]))
+
+        query = self._current_rows(None, self.schema.names, relation)
+        catalog.create_view(self.spark, database, name, query, {_VIEW_PROPERTY: root})
+
+    def _update_views(self) -> None:
+        """Views that have been dropped, or given to another table since, are left alone."""
+        for marker in storage.list_names(self.spark, storage.child(self.path, "views")):
+            if marker.endswith(".view"):
+                view = json.loads(unquote(marker.removesuffix(".view")))
+                shown = catalog.properties(self.spark, *view).get(_VIEW_PROPERTY)
+                if shown == storage.qualified(self.spark, self.path):
+                    self._create_view(*view)
+
+    def _read(self, partitions: Iterable[int] | None, columns: list[str]) -> DataFrame:
+        stored = self.schema.add(_PARTITION, "integer").add(_VERSION, "integer")
+        scans: dict[str, DataFrame] = {}
+
+        def relation(folders: list[str]) -> str:
+            name, paths = f"scan_{len(scans)}", [storage.child(self.path, f) for f in folders]
+            scans[name] = self.spark.read.schema(stored).parquet(*paths)
+            return f"{{{name}}}"
+
+        return self.spark.sql(self._current_rows(partitions, columns, relation), **scans)
+
+    def _current_rows(
+        self, partitions: Iterable[int] | None, columns: list[str], relation: Callable[..., str]
+    ) -> str:
+        """The query for the table's rows. ``relation`` turns a list of folders into SQL.
+
+        Only the stored rows that have changes are merged. The others pass through an anti join,
+        which shuffles nothing as long as the changed keys are few enough to broadcast.
+        """
+        folders, changes = self._manifest["folders"], self._manifest["changes"]
+        years = sorted(folders if partitions is None else folders.keys() & map(str, partitions))
+        changed, listed = [year for year in years if year in changes], _listed(columns)
+        settled = [folders[year] for year in years if year not in changes]
+        parts = [f"SELECT {listed} FROM {relation(settled)}"] if settled or not changed else []
+        if changed:
+            rule = MergeRule(**self._manifest["rule"])
+            old = relation([folders[year] for year in changed])
+            new = relation([folder for year in changed for folder in changes[year]])
+            same = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in rule.key)
+            versions = f"SELECT * FROM {old} old SEMI JOIN {new} new ON {same}"
+            parts += [
+                f"SELECT {listed} FROM {old} old ANTI JOIN {new} new ON {same}",
+                _merged(f"{versions} UNION ALL SELECT * FROM {new}", columns, rule),
+            ]
+        return " UNION ALL ".join(parts)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Store the rows in files of even size, and return the new folder of each partition."""
+        folder = storage.NewFolder(self.spark, storage.child(self.path, "data"), "update")
+        self._written.append(folder)
+        stamped = rows.withColumns(
+            {_VERSION: F.lit(self._manifest["version"] + 1), _FOLDER: F.col(_PARTITION)}
+        )
+        output = with_settings(stamped.hint("rebalance", _FOLDER), UNFUSED_WIDE_ROWS)
+        output.write.mode("append").partitionBy(_FOLDER).parquet(folder.path)
+        return {
+            name.partition("=")[2]: f"data/{folder.name}/{name}"
+            for name in storage.list_names(self.spark, folder.path)
+            if name.startswith(f"{_FOLDER}=")
+        }
+
+    def _replacing(self, written: dict[str, str]) -> dict:
+        changes = self._manifest["changes"]
+        return {
             "folders": self._manifest["folders"] | written,
+            "changes": {year: changes[year] for year in changes.keys() - written},
         }
-        manifest_path = storage.child(self.path, "manifests", f"{manifest['version']:010d}.json")
-        storage.publish_file(self.spark, manifest_path, json.dumps(manifest).encode())
+
+    def _publish(self, batch_id: int | None, **entries) -> None:
+        manifest = self._manifest | entries | {"version": self._manifest["version"] + 1}
+        if batch_id is not None:
+            manifest["last_batch"] = batch_id
+        path = storage.child(self.path, "manifests", f"{manifest['version']:010d}.json")
+        storage.publish_file(self.spark, path, json.dumps(manifest).encode())
         self._manifest = manifest
+        self._update_views()
 
-    def _latest_manifest(self) -> dict:
+    def _newest_manifests(self, count: int) -> list[dict]:
+        if count < 1:
+            raise ValueError("The number of retained versions cannot be negative")
         folder = storage.child(self.path, "manifests")
         names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "last_batch": -1, "folders": {}}
-        return json.loads(storage.read_text(self.spark, storage.child(folder, names[-1])))
+        paths = [storage.child(folder, name) for name in names[-count:]]
+        return [json.loads(storage.read_text(self.spark, path)) for path in paths]
+
+
+def _merged(versions: str, columns: list[str], rule: MergeRule) -> str:
+    """The rule in SQL. Each update stores a key at most once, so its window stays small."""
+    by_key = f"PARTITION BY {_listed(rule.key)}"
+    best_first = ", ".join(f"`{name}` DESC" for name in [*rule.order, _VERSION])
+    totals = {name: f"{how}(`{name}`) OVER ({by_key})" for name, how in rule.totals.items()}
+    values = ", ".join(f"{totals.get(name, f'`{name}`')} AS `{name}`" for name in columns)
+    place = f"row_number() OVER ({by_key} ORDER BY {best_first}) AS _place"
+    ranked = f"SELECT {values}, {place} FROM ({versions})"
+    return f"SELECT {_listed(columns)} FROM ({ranked}) WHERE _place = 1"
+
+
+def _listed(columns: Iterable[str]) -> str:
+    return ", ".join(map(catalog.quoted, columns))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from os.path import commonprefix
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ class NewFolder:
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self.name = f"{purpose}-{uuid.uuid4().hex}"
         self.path = child(parent, self.name)
-        self._file_system, self._location = _resolve(spark, self.path)
-        self._file_system.mkdirs(self._location)
+        self._spark = spark
+        file_system, location = _resolve(spark, self.path)
+        file_system.mkdirs(location)
 
-    def remove(self) -> None:
-        """Delete the folder with all that has been written to it."""
-        self._file_system.delete(self._location, True)
+    def remove(self, *inner_names: str) -> None:
+        """Delete the folder, or one inside it, with all that has been written there."""
+        file_system, location = _resolve(self._spark, child(self.path, *inner_names))
+        file_system.delete(location, True)
 
 
 def child(root: str, *names: str) -> str:
@@ -40,6 +43,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def any_of(paths: Sequence[str]) -> str:
+    """A glob that matches exactly these paths of one file system."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    if len(literal) == 1:
+        return literal[0]
+    shared = commonprefix(literal).rpartition("/")[0]
+    choices = (path[len(shared) + 1 :].replace(",", r"\,") for path in literal)
+    return f"{shared}/{{{','.join(choices)}}}"
+
+
 def require_paths(spark: SparkSession, **paths: str) -> None:
     """Fail, naming every input that is not set or not there, before any work is done."""
     missing = [

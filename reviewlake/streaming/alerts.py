@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.cleaning import event_time, is_filled
 from reviewlake.operators.joins import lookup_join
-from reviewlake.plans.upserts import upsert
 from reviewlake.sources.parquet import write_table
-from reviewlake.sources.snapshots import SnapshotTable
+from reviewlake.sources.snapshots import MergeRule, SnapshotTable
 from reviewlake.sources.storage import child
 from reviewlake.streaming.runner import checkpoint_of, drain
 
 ALERT_KEY = ("parent_asin", "window_start")
 
+# An alert only ever grows, so its newest state is the widest of its versions.
+_WIDEST = MergeRule(ALERT_KEY, ["reviewers"], {"first_ts": "min", "last_ts": "max"})
+
 
 def maintain_burst_alerts(
     reviews: DataFrame, path: str, min_reviewers: int = 3, window_days: int = 2
@@ -47,7 +49,7 @@ def maintain_burst_alerts(
             .agg(F.count_distinct("user_id").alias("reviewers"), *_time_span("first_ts", "last_ts"))
             .where(F.col("reviewers") >= min_reviewers)
         )
-        upsert(table, alerts, ALERT_KEY, _fullest, batch_id)
+        table.upsert(alerts, _WIDEST, batch_id)
 
     drain(_low_ratings(reviews, window_days), checkpoint_of(table), store)
     return table
@@ -66,12 +68,5 @@ def _low_ratings(reviews: DataFrame, window_days: int) -> DataFrame:
     )
 
 
-def _fullest(alerts: DataFrame) -> DataFrame:
-    """An alert only ever grows, so its newest state is the widest of its versions."""
-    return alerts.groupBy(*ALERT_KEY).agg(
-        F.max("reviewers").alias("reviewers"), *_time_span("first_ts", "last_ts")
-    )
-
-
 def _time_span(first: str, last: str) -> list[Column]:
     return [F.min(first).alias("first_ts"), F.max(last).alias("last_ts")]

@@ -12,10 +12,9 @@ from reviewlake.operators.products import latest_products
 from reviewlake.operators.ranking import arrival_order, best_per_key, top_per_group
 from reviewlake.plans import ingest
 from reviewlake.plans.lake import Lake
-from reviewlake.plans.upserts import upsert
 from reviewlake.sources import landing
 from reviewlake.sources.scratch import materialize
-from reviewlake.sources.snapshots import SnapshotTable
+from reviewlake.sources.snapshots import MergeRule, SnapshotTable
 from reviewlake.streaming.runner import checkpoint_of, drain, read_arrivals
 
 
@@ -68,13 +67,10 @@ def maintain_silver(deliveries: DataFrame, products: DataFrame, path: str) -> Sn
         "helpful_vote",
         F.lit(1).cast("bigint").alias("deliveries"),
     )
-
-    def best(rows: DataFrame) -> DataFrame:
-        order = ["helpful_vote", *arrival]
-        return best_per_key(rows, ["review_id"], order, deliveries=F.sum("deliveries"))
+    rule = MergeRule(["review_id"], ["helpful_vote", *arrival], {"deliveries": "sum"})
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, lookup_join(batch, titles, "parent_asin"), ["review_id"], best, batch_id)
+        table.upsert(lookup_join(batch, titles, "parent_asin"), rule, batch_id)
 
     drain(versions, checkpoint_of(table), store)
     return table

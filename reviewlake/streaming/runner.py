@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schemas
-from reviewlake.session import settings
+from reviewlake.session import with_settings
 from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.sources.storage import child
 
@@ -49,16 +49,15 @@ def drain(
     After a stop, the unfinished batch comes again under the same id; ``store`` must allow for it.
     By default, an aggregation has as many state stores as the session has shuffle partitions.
     """
-    writer = (
+    if state_partitions:
+        stream = with_settings(stream, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(store)
+        .start()
     )
-    # A stream copies the session's settings when it starts, so this one is needed only till then.
-    stores = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with settings(stream.sparkSession, stores):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -12,7 +12,6 @@ from reviewlake.operators.ranking import arrival_order
 from reviewlake.operators.sentiment import with_scores
 from reviewlake.operators.silver import normalize_silver
 from reviewlake.operators.sizing import spread
-from reviewlake.plans.upserts import upsert
 from reviewlake.sources.scratch import materialize
 from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.streaming.runner import checkpoint_of, drain
@@ -50,20 +49,19 @@ def maintain_weekly_sentiment(
         *arrival, "parent_asin", "text", F.trunc(event_date(), "week").alias("week_start")
     ).dropna(subset=["text", "week_start"])
 
-    def added_up(weeks: DataFrame) -> DataFrame:
-        return with_mean(weeks.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals)))
-
-    def with_mean(weeks: DataFrame) -> DataFrame:
-        return weeks.withColumn("avg_score", F.col("score_sum") / F.col("total_reviews"))
-
     def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.last_batch:
+            return
         per_product = (
             with_scores(spread(batch), lexicon, *arrival)
             .groupBy("parent_asin", "week_start")
             .agg(*(total.alias(name) for name, total in totals.items()))
         )
         weeks = totals_by_category(per_product, categories, "week_start")
-        upsert(table, with_mean(weeks), key, added_up, batch_id)
+        if table.exists:
+            weeks = weeks.unionByName(table.read().drop("avg_score"))
+        weeks = weeks.groupBy(*key).agg(*(F.sum(name).alias(name) for name in totals))
+        table.commit(weeks.withColumn("avg_score", F.expr("score_sum / total_reviews")), batch_id)
 
     drain(texts, checkpoint_of(table), store)
     return table

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewlake import schemas
-from reviewlake.session import build_session, settings
+from reviewlake.session import build_session
 
 LAYOUTS = {
     "raw_reviews": schemas.BRONZE_REVIEWS,
@@ -62,6 +62,19 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def without_broadcast(spark: SparkSession):
     """Make every table count as too large to broadcast, as on a large lake."""
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -44,6 +44,11 @@ def run(spark, tables, tmp_path):
         ("extracts --gold {scored_reviews} --root {out}", "gold/v_covid_impact_dashboard"),
         (f"mart-track {JSONL} --root {{out}} --database cli", "gold/brand_year"),
         (f"dashboard-track {LINES} --root {{out}} --database cli", "gold/reviews"),
+        (
+            f"dashboard-track {LINES} --root {{out}} --database cli --incremental",
+            "gold/current_reviews",
+        ),
+        (f"landed-mart-track {LINES} --root {{out}} --database cli", "quarantine/merged_reviews"),
     ],
 )
 def test_jobs_write_their_output(spark, run, tables, tmp_path, command, written):
@@ -77,6 +82,16 @@ def test_ingested_bronze_can_be_checked_and_streamed(spark, run, tmp_path, capsy
     assert top.count() == top.dropna(subset="line_id").count() > 0
 
 
+@pytest.mark.parametrize("kind", ["review", "product"])
+def test_a_table_is_updated_and_compacted(run, tmp_path, capsys, kind):
+    for _ in range(2):
+        run(f"update {kind}s --input {{{kind}_lines}} --table {{out}}/t --landing-format parquet")
+    run("compact --table {out}/t")
+
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == 2 / 3 * len(list(tmp_path.glob("t/data/*/*=*"))) > 0
+
+
 @pytest.mark.parametrize("table", cli.STREAMS)
 def test_streams(spark, run, tables, tmp_path, table):
     source = "beauty_reviews" if table == "month-trend" else "raw_reviews"

@@ -6,17 +6,36 @@ The feed lines, broken ones included, are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
+from datetime import datetime
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reviewlake import schemas
+from reviewlake.operators import parsing
 from reviewlake.operators.gold import Lineage
 from reviewlake.operators.marts import MARTS
-from reviewlake.plans import ingest, layers, marts, tracks
+from reviewlake.plans import dashboards, ingest, layers, marts, tracks
 from reviewlake.plans.lake import Lake
 from reviewlake.plans.merge_export import merge_to_csv
+from reviewlake.sources.parquet import read_gold
 from reviewlake.sources.snapshots import SnapshotTable
-from tests.support import column, frame, lines, millis, products, reviews, stopping_at, tuples
+from tests.support import (
+    arrow_table,
+    column,
+    frame,
+    lines,
+    millis,
+    physical_plan,
+    products,
+    reviews,
+    stopping_at,
+    tuples,
+)
 
 REVIEW = {
     "user_id": "u1",
@@ -127,6 +146,60 @@ def test_a_smaller_cap_lands_a_prefix_and_replaces_the_earlier_trial(spark, tmp_
     assert landed(2) == [(1, "a"), (2, "b")]
 
 
+def test_ingestion_parses_each_line_once_and_shuffles_none(spark, feeds, root):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", watched):
+        ingest.ingest(spark, *feeds, root, "jsonl")
+
+    reading = [plan for plan in plans if "FileScan text" in plan or "parseJson" in plan]
+    assert len(reading) == len(feeds) < len(plans)
+    for plan in reading:
+        assert plan.count("parseJson") == 1
+        assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+
+
+def test_a_capped_load_reads_only_as_many_files_as_it_needs(spark, tmp_path, root):
+    for day in range(1, 13):
+        source = land(tmp_path / "daily", f"{day}.jsonl", "broken", {"asin": str(day)})
+        os.utime(f"{source}/{day}.jsonl", (0, millis(f"2023-12-{day:02d}") / 1000))
+    # Reading the newest file, which is not what its name says, would fail the job.
+    (tmp_path / "daily" / "13.jsonl.gz").write_text("not compressed")
+    caps = {"max_reviews": 3, "max_products": 1}
+    tables = ingest.ingest_capped(spark, source, source, root, landing_format="jsonl", **caps)
+
+    assert tuples(tables["reviews"], "record_no", "asin") == [(1, "1"), (2, "2"), (3, "3")]
+
+
+@pytest.mark.parametrize("with_history", [False, True])
+def test_the_quality_check_counts_ingested_rows(spark, tmp_path, feeds, root, with_history):
+    flawed = {**REVIEW, "parent_asin": "B", "helpful_vote": -1, "rating": 0}
+    land(tmp_path / "r", "2.jsonl", flawed, {})
+    ingest.ingest(spark, *feeds, root, "jsonl")
+    lake, history = Lake(root), [str(tmp_path / "history")] * with_history
+    for path in history:
+        reviews(spark, {**REVIEW, "text": "fine"}, flawed).write.parquet(path)
+    bronze = [lake.bronze("reviews"), *history], lake.bronze("products")
+    report = layers.check_bronze(spark, *bronze, str(tmp_path / "violations"))
+
+    extra, example = (1, 2) if with_history else (0, None)
+    assert set(column(report, "checked_rows")) == {4 + 2 * extra}
+    assert tuples(report, "rule_name", "failed_rows", "first_row_id") == [
+        ("bad_rating", 2 + extra, example),
+        ("bad_time", 1, None),
+        ("bad_votes", 1 + extra, example),
+        ("no_product_key", 1, None),
+        ("no_reviewer", 1, None),
+        ("no_text", 1, None),
+        ("repeated", 1 + extra, None),
+        ("unknown_product", 1 + extra, example),
+    ]
+
+
 def test_the_quality_check_stores_the_rules_that_each_row_breaks(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("reviews", "products", "violations")]
     flawed = {**REVIEW, "parent_asin": "B", "helpful_vote": 3, "total_votes": 2}
@@ -149,6 +222,43 @@ def test_inspection_previews_at_most_a_hundred_stored_rows(spark, tmp_path):
     assert column(per_year, "review_year") == [None, 0, 2]
 
 
+def test_batch_folders_can_be_inspected_and_stay_behind_a_lasting_view(spark, tmp_path, root):
+    batches = {
+        "a": {"review_year": pa.array([2019], pa.int32()), "overall": [1.0], "note": [7]},
+        "b": {"review_year": [2020], "verified_purchase": [True], "note": ["x"]},
+        "c": {"review_year": [2020], "verified_purchase": [False], "note": ["y"]},
+    }
+    for name, columns in batches.items():
+        (tmp_path / "lake" / "silver" / name).mkdir(parents=True)
+        pq.write_table(pa.table(columns), f"{Lake(root).silver}/{name}/rows.parquet")
+    preview, per_year = marts.inspect_silver(spark, Lake(root).silver)
+    marts.build_marts(spark, root, "lasting")
+
+    assert sorted(column(preview, "note")) == ["7", "x", "y"]
+    assert tuples(per_year) == [(2019, 1), (2020, 2)]
+    lasting, own = spark.newSession().table("lasting.vw_silver"), spark.table("vw_silver")
+    assert (lasting.dtypes, tuples(lasting)) == (own.dtypes, tuples(own))
+    assert tuples(lasting, "rating", "verified_flag") == [(None, 0), (None, 1), (1.0, 0)]
+
+
+def test_a_column_that_older_gold_files_lack_keeps_its_values(spark, tmp_path):
+    stored = arrow_table(schemas.GOLD, [{"review_year": 2020, "brand": "Acme"}])
+    for name, rows in {"a": stored.drop("brand"), "b": stored, "c": stored.drop("brand")}.items():
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    dashboards.publish_dashboards(spark, str(tmp_path), database="grown")
+
+    for gold in (read_gold(spark, str(tmp_path)), spark.table("grown.v_gold_reviews_complete")):
+        assert tuples(gold, "brand") == [(None,), (None,), ("Acme",)]
+
+
+@pytest.mark.parametrize("use", [read_gold, dashboards.publish_dashboards])
+def test_a_table_that_is_not_gold_is_refused(spark, tmp_path, use):
+    pq.write_table(arrow_table(schemas.LEXICON, [{"word": "good"}]), tmp_path / "words.parquet")
+
+    with pytest.raises(schemas.LayoutError, match="lacks .*review_year"):
+        use(spark, str(tmp_path))
+
+
 def test_no_mart_is_written_if_one_folder_is_taken(spark, tmp_path, root):
     frame(spark, schemas.SILVER, [{"review_year": 2020}, {}]).write.parquet(Lake(root).silver)
     spark.range(1).write.parquet(Lake(root).gold("top_reviews"))
@@ -173,6 +283,64 @@ def test_the_mart_track_completes_after_a_stop(spark, feeds, root, step):
     assert set(column(marts.marts_report(spark, "mart_track"), "reviews_total")) == {1}
 
 
+def test_all_tracks_count_values_sent_under_older_names(spark, tmp_path):
+    older = {**REVIEW, "user_id": "u2", "rating": None, "helpful_vote": None}
+    sources = (
+        land(tmp_path / "r", "1.jsonl", REVIEW, {**older, "overall": 1, "helpful_votes": 9}),
+        land(tmp_path / "p", "1.jsonl", {**PRODUCT, "rating_count": 7}),
+    )
+    tracks.run_mart_track(spark, *sources, str(tmp_path / "bulk"), "bulk")
+    tracks.run_landed_mart_track(spark, *sources, str(tmp_path / "landed"), "landed", "jsonl")
+    settings = tracks.DashboardTrack(str(tmp_path / "daily"), *sources, "jsonl", database="daily")
+    tracks.run_dashboard_track(spark, settings, Lineage("first"))
+
+    assert column(spark.table("daily.v_time_trends_dashboard"), "avg_rating") == [3.0]
+    for database in ("bulk", "landed"):
+        assert column(marts.read_mart(spark, database, "year_summary"), "avg_rating") == [3.0]
+        top = marts.read_mart(spark, database, "top_reviews")
+        assert tuples(top, "rk", "helpful_vote") == [(1, 9), (2, 0)]
+        assert column(spark.table(f"{database}.vw_silver"), "rating_number") == [7, 7]
+
+
+def test_the_landed_mart_track_keeps_every_field_and_completes_after_a_stop(spark, tmp_path, root):
+    unknown = {"Title": "T", "a.b": {"c": [1]}, "main_category": 5, "line": None, "note": "mine"}
+    sources = (
+        land(tmp_path / "r", "1.jsonl", {**REVIEW, **unknown}, '{"cut'),
+        land(tmp_path / "p", "1.jsonl", {"parent_asin": "A"}, {**PRODUCT, "note": "theirs"}),
+    )
+    with stopping_at(marts, "store_mart"):
+        tracks.run_landed_mart_track(spark, *sources, root, "mixed", "jsonl")
+    tracks.run_landed_mart_track(spark, *sources, root, "mixed", "jsonl")
+
+    export = spark.read.csv(Lake(root).merged_csv, header=True, escape='"').first().asDict()
+    sent = {"Title_x": "T", "a.b": '{"c":[1]}', "main_category_x": "5", "line_x": None}
+    assert export.items() >= (sent | {"note": "mine", "note_y": "theirs", "overall": None}).items()
+    assert column(spark.read.parquet(Lake(root).quarantine("merged_reviews")), "line") == ['{"cut']
+    assert tuples(marts.read_mart(spark, "mixed", "category_year")) == [(2021, "Audio", 1, 5.0, 0)]
+
+
+def test_a_products_history_has_one_version_for_each_change(spark, tmp_path):
+    days = {day: datetime(2023, 12, day) for day in (1, 2, 3)}
+    states = [(None, "Old"), (1, "Passing"), (1, "Old"), (2, None), (3, "Old")]
+    records = [{"parent_asin": "A", "landed_at": days.get(day), "title": t} for day, t in states]
+    records += [{"parent_asin": code, "landed_at": days[2]} for code in ("B", " ")]
+    rated = {"2001-01-01": 2.0, "2023-12-01 23:59": 9.0, "2023-12-02": 5.0, "1970-01-01": 1.0}
+    written = [
+        {"parent_asin": code, "timestamp": millis(time), "rating": rating}
+        for code in "AB"
+        for time, rating in rated.items()
+    ]
+    bronze = frame(spark, {**schemas.ARRIVAL, **schemas.PRODUCT_FIELDS}, records)
+    history = layers.build_product_history(bronze, reviews(spark, *written), str(tmp_path))
+
+    assert tuples(history.drop("main_category", "product_price", "brand", "store")) == [
+        ("A", 1, None, days[2], "Old", 2, 2.0),
+        ("A", 2, days[2], days[3], None, 1, 5.0),
+        ("A", 3, days[3], None, "Old", 0, None),
+        ("B", 1, days[2], None, None, 1, 5.0),
+    ]
+
+
 @pytest.mark.parametrize("stage", ["build_silver", "build_gold", "publish_dashboards"])
 def test_the_dashboard_track_completes_after_a_stop(spark, tmp_path, feeds, root, stage):
     settings = tracks.DashboardTrack(root, *feeds, landing_format="jsonl", database=f"at_{stage}")

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reviewlake import schemas
 from reviewlake.operators import ranking
 from reviewlake.operators.joins import find_hot_keys, lookup_join
 from reviewlake.operators.merge import merge_reviews_metadata
+from reviewlake.operators.silver import bronze_to_silver
 from reviewlake.operators.sizing import spread
-from reviewlake.session import settings
-from tests.support import column, physical_plan, tuples, without_broadcast
+from reviewlake.sources.parquet import conform
+from tests.support import column, physical_plan, products, settings, tuples, without_broadcast
 
 
 @pytest.fixture
@@ -64,6 +66,34 @@ def test_a_merge_is_sliced_where_repeated_metadata_multiplies_the_reviews(spark)
     assert max(sizes) < sum(sizes) / 2
 
 
+def shuffled_rows(plan, name):
+    """The rows that each exchange of a finished plan has moved along with the named column."""
+    children = plan.children()
+    below = [n for i in range(children.size()) for n in shuffled_rows(children.apply(i), name)]
+    if plan.nodeName() == "Exchange" and f'"{name}"' in plan.schema().json():
+        return [plan.metrics().apply("shuffleRecordsWritten").value(), *below]
+    return below
+
+
+def test_silver_shuffles_each_text_once_and_thins_out_an_often_resent_review(spark):
+    deliveries = spark.range(0, 90_000, numPartitions=6).selectExpr(
+        "id AS row_id",
+        "int(id) AS helpful_vote",
+        "if(id % 3 = 0, 0, id) AS timestamp",
+        "if(id % 3 = 2, string(id), 'hot') AS parent_asin",
+        "string(if(id % 3 = 0, 0, id)) AS text",
+    )
+    with without_broadcast(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        known = products(spark, {"parent_asin": "hot"})
+        silver = bronze_to_silver(conform(deliveries, schemas.BRONZE_REVIEWS), known)
+        shown = silver.select(F.spark_partition_id().alias("task"), "text", "row_id")
+        result = shown.toArrow()
+
+    assert len(result) == 60_001 and 89_997 in result["row_id"].to_pylist()
+    assert sorted(shuffled_rows(shown._jdf.queryExecution().executedPlan(), "text")) == [6, 60_001]
+    assert max(result["task"].value_counts().field("counts").to_pylist()) < 30_000
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
     def plan(lookup_rows):
         known = spark.range(lookup_rows).withColumn("value", F.lit(1))

@@ -13,14 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.session import settings
-from reviewlake.sources import catalog, parquet
+from reviewlake.session import with_settings
+from reviewlake.sources import catalog, parquet, storage
 from reviewlake.sources.csv_files import read_csv, write_csv
 from reviewlake.sources.jsonl import read_jsonl, write_jsonl
 from reviewlake.sources.landing import read_landed_lines
-from reviewlake.sources.scratch import materialize, scratch_folder
+from reviewlake.sources.scratch import materialize, scratch_folder, workspace
 from reviewlake.sources.snapshots import UNDATED, SnapshotTable
-from tests.support import column, frame, physical_plan, records, reviews, tuples
+from tests.support import column, frame, physical_plan, records, reviews, settings, tuples
 
 
 def awkward_reviews(spark):
@@ -91,7 +91,10 @@ def test_landed_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     (tmp_path / "b.jsonl.gz").write_bytes(gzip.compress(b"first\nsecond\n"))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
-        landed = records(read_landed_lines(spark, str(tmp_path), "jsonl"))
+        numbered = read_landed_lines(spark, str(tmp_path), "jsonl")
+        above_the_offsets = physical_plan(numbered).partition("BroadcastExchange")[0]
+        landed = records(numbered)
+    assert "FileScan text" in above_the_offsets and "Exchange" not in above_the_offsets
 
     landed.sort(key=lambda row: (row["file_name"], row["line_id"]))
     assert [row["line"] for row in landed] == [*texts, "first", "second"]
@@ -165,6 +168,28 @@ def test_silver_files_of_any_shape_are_read_as_the_declared_columns(spark, tmp_p
     ]
 
 
+def test_opening_silver_takes_no_more_jobs_for_more_files(spark, tmp_path):
+    def jobs_for(files):
+        for number in range(files):
+            name = "rating" if number else "overall"
+            pq.write_table(pa.table({name: [1.0]}), tmp_path / f"export-{number}.parquet")
+        spark.sparkContext.setJobGroup(f"open-{files}", "")
+        silver = parquet.read_silver(spark, str(tmp_path))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert silver.agg(F.count("overall"), F.count("rating")).first() == (1, files - 1)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"open-{files}"))
+
+    assert jobs_for(2) == jobs_for(60)
+
+
+def test_a_glob_reads_only_the_silver_files_that_it_names(spark, tmp_path):
+    for name in ("2020-a,b", "2020-c", "2021"):
+        pq.write_table(pa.table({"title": [name]}), tmp_path / f"{name}.parquet")
+    silver = parquet.read_silver(spark, str(tmp_path / "2020*"))
+
+    assert tuples(silver, "title") == [("2020-a,b",), ("2020-c",)]
+
+
 def test_a_year_filter_on_silver_prunes_partitions(spark, tmp_path):
     rows = frame(spark, schemas.SILVER, [{"review_year": 2019}, {"review_year": 2020}])
     parquet.write_by_year(rows, str(tmp_path))
@@ -251,6 +276,24 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    lasting = materialize(spark.range(3), "test")
+    with workspace(spark, "test") as store:
+        file = store(spark.range(3)).inputFiles()[0]
+        assert storage.exists(spark, file)
+
+    assert not storage.exists(spark, file)
+    assert lasting.count() == 3
+
+
+def test_settings_for_one_job_stay_out_of_the_shared_session(spark):
+    name = "spark.sql.shuffle.partitions"
+    own = with_settings(spark.range(9).repartition("id"), {name: "3"})
+
+    assert (own.sparkSession.conf.get(name), spark.conf.get(name)) == ("3", "8")
+    assert ", 3), REPARTITION_BY_COL" in physical_plan(own)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

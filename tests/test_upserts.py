@@ -8,11 +8,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
-from reviewlake.plans import upserts
-from reviewlake.session import settings
+from reviewlake.operators.gold import Lineage, silver_to_gold
+from reviewlake.operators.lexicon import starter_lexicon
+from reviewlake.operators.silver import bronze_to_silver
+from reviewlake.plans import upkeep, upserts
+from reviewlake.plans.dashboards import publish_dashboards
+from reviewlake.plans.lake import register_tables
+from reviewlake.queries import maintenance
 from reviewlake.sources import storage
-from reviewlake.sources.snapshots import SnapshotTable
-from tests.support import frame, lines, millis, products, reviews, stopping_at, tuples
+from reviewlake.sources.scratch import materialize
+from reviewlake.sources.snapshots import MergeRule, SnapshotTable
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    lines,
+    millis,
+    products,
+    reviews,
+    settings,
+    stopping_at,
+    tuples,
+)
 
 OLD = {"user_id": "u1", "text": "old", "timestamp": millis("2015-03-01"), "rating": 2.0}
 RESENT = {"user_id": "u2", "text": "resent", "timestamp": millis("2020-03-01"), "rating": 3.0}
@@ -58,18 +74,64 @@ def test_a_merge_that_stops_loses_nothing_and_can_be_run_again(spark, tmp_path):
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "2000"], ids=["many changes", "few changes"])
 def test_upsert_gives_the_same_rows_with_either_plan(spark, tmp_path, broadcast_limit):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
     table = SnapshotTable(spark, str(tmp_path))
     table.commit(spark.range(5000).selectExpr("nullif(id, 0) AS key", "1L AS n"))
     changes = spark.createDataFrame([(None, 1), (7, 1), (7, 1), (-1, 9)], "key bigint, n bigint")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         for _ in range(2):
-            upserts.upsert(table, changes, ["key"], add_up, batch_id=0)
+            table.upsert(changes, MergeRule(["key"], totals={"n": "sum"}), batch_id=0)
+
+        assert table.read().count() == 5001
+        assert tuples(table.read().where("n > 1")) == [(None, 2), (-1, 9), (7, 3)]
+
+
+def rows_on_disk(table):
+    return upkeep.stored_files(table).first().stored_rows
+
+
+def test_a_batch_over_all_years_writes_only_itself_until_compaction(spark, tmp_path):
+    years = range(2000, 2024)
+    loaded = [{"text": str(n), "timestamp": millis(f"{y}-06-01")} for y in years for n in range(40)]
+    resent = file_of(spark, 1, *({**review, "helpful_vote": 3} for review in loaded[::40]))
+    table = upserts.review_table(spark, str(tmp_path))
+    upserts.load_reviews(table, reviews(spark, *loaded))
+
+    assert upserts.merge_review_lines(table, resent) == list(years)
+    assert rows_on_disk(table) == len(loaded) + len(years)
+    merged = tuples(table.read())
+    assert table.read().where("helpful_vote = 3 AND row_id % 40 = 1").count() == len(years)
+
+    with stopping_at(storage, "publish_file"):
+        table.compact()
+    assert tuples(SnapshotTable(spark, table.path).read()) == merged
+    assert len(upkeep.compact_table(spark, table.path)) == 3 * len(years)
+
+    table.expire(retained_versions=1)
+    assert tuples(table.read()) == merged
+    table.refresh()
+    table.expire()
+    assert rows_on_disk(table) == len(loaded)
+    upserts.merge_review_lines(table, resent)
+    assert tuples(table.read()) == merged
+
+
+def test_expiry_leaves_what_another_run_wrote(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).commit(spark.range(100))
+    table = SnapshotTable(spark, str(tmp_path))
+    for size in (10, 1):
+        table.commit(spark.range(size))
+    table.expire()
+
+    assert (rows_on_disk(table), len(table.superseded())) == (101, 1)
 
-    assert table.read().count() == 5001
-    assert tuples(table.read().where("n > 1")) == [(None, 2), (-1, 9), (7, 3)]
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_a_compacted_table_stores_each_review_once_in_few_files(request, spark, folder):
+    folder = request.getfixturevalue(folder)
+    report = maintenance.review_table_compaction(spark, folder)
+
+    assert_matches_sql(report.drop("data_files"), maintenance.REVIEWS_PER_YEAR_SQL, folder)
+    assert report.agg(F.max("data_files")).first()[0] <= 2
 
 
 @pytest.mark.parametrize("days", [(1, 2), (2, 1, 2)])
@@ -104,7 +166,8 @@ def test_backfill_repairs_only_unmatched_rows_and_only_once(spark, tmp_path):
     assert upserts.backfill_products(table, arrived) == [2020]
     assert upserts.backfill_products(table, arrived) == []
 
-    assert table.read().dtypes == [*schemas.GOLD.items(), ("repaired", "boolean")]
+    added = [("repaired", "boolean"), ("row_key", "string")]
+    assert table.read().dtypes == [*schemas.GOLD.items(), *added]
     assert tuples(table.read(), "match_type", "brand", "summary", "repaired") == [
         ("asin", "Kept", "s", False),
         ("parent_asin", "Found", "s", True),
@@ -113,6 +176,59 @@ def test_backfill_repairs_only_unmatched_rows_and_only_once(spark, tmp_path):
     ]
 
 
+def test_another_session_sees_a_finished_repair_through_the_published_views(spark, tmp_path):
+    waiting = {"review_year": 2020, "asin_unified": "A", "match_type": "unmatched"}
+    arrived = file_of(spark, 1, {"parent_asin": "A", "store": "Found"})
+    table = upserts.gold_table(spark, str(tmp_path / "gold 100%"))
+    upserts.load_gold(table, frame(spark, schemas.GOLD, [waiting, waiting, {"review_year": 2019}]))
+    publish_dashboards(spark, table.path, database="served")
+    register_tables(spark, "served", {"gold_copy": table.path, "gold_moved": table.path})
+    other_table = SnapshotTable(spark, str(tmp_path / "other"))
+    other_table.commit(spark.range(1))
+    other_table.serve("served", "gold_moved")
+    client = spark.newSession()
+
+    def shown():
+        return tuples(client.table("served.v_executive_dashboard"), "brand", "total_reviews")
+
+    with stopping_at(storage, "publish_file"):
+        upserts.backfill_products(table, arrived)
+    assert shown() == [(None, 1), (None, 2)]
+
+    with stopping_at(storage, "publish_file", afterwards=True):
+        upserts.backfill_products(table, arrived)
+    upserts.backfill_products(upserts.gold_table(spark, table.path), arrived)
+    assert shown() == [(None, 1), ("Found", 2)]
+    assert client.table("served.gold_copy").where("repaired").count() == 2
+    assert client.table("served.gold_moved").columns == ["id"]
+
+
+def test_a_gold_refresh_scores_only_what_changed_and_equals_a_rebuild(spark, tmp_path):
+    lexicon, table = starter_lexicon(spark), upserts.gold_table(spark, str(tmp_path))
+    of_a = {**OLD, "text": "great buy", "parent_asin": "A"}
+
+    def refresh(batch_id, deliveries, store):
+        known = products(spark, {"parent_asin": "A", "store": store})
+        silver = materialize(bronze_to_silver(reviews(spark, *deliveries), known), "silver")
+        return silver, upserts.refresh_gold(table, silver, lexicon, Lineage(batch_id))
+
+    refresh("first", [OLD, of_a, RESENT], "Old")
+    silver, _ = refresh("second", [OLD, of_a, RESENT, {**RESENT, "rating": 1.0}, NEW], "New")
+
+    assert tuples(table.read(), "review_text", "brand", "processing_batch_id") == [
+        ("great buy", "New", "first"),
+        ("new", None, "second"),
+        ("old", None, "first"),
+        ("resent", None, "second"),
+    ]
+    assert rows_on_disk(table) == 3 + 3
+    stamps = ("processing_batch_id", "processed_timestamp", "analysis_date")
+    compared = [name for name in schemas.GOLD if name not in stamps]
+    rebuilt = silver_to_gold(silver, lexicon, Lineage("whole"))
+    assert tuples(table.read(), *compared) == tuples(rebuilt, *compared)
+    assert upserts.refresh_gold(table, silver, lexicon, Lineage("third")) == []
+
+
 def test_a_refresh_rewrites_only_touched_years_and_survives_a_stop(spark, tmp_path):
     def mart():
         return upserts.MonthTrendMart(spark, str(tmp_path / "mart"), str(tmp_path / "reviews"))
