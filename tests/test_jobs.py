@@ -16,7 +16,6 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reviewlake import schemas
-from reviewlake.operators import parsing
 from reviewlake.operators.gold import Lineage
 from reviewlake.operators.marts import MARTS
 from reviewlake.plans import dashboards, ingest, layers, marts, tracks
