@@ -14,11 +14,14 @@ from reviewlake.operators.ranking import top_per_group
 
 UNKNOWN_BRAND = "Unknown"
 
+# The marts that break a year down by a column with few values, and that column.
+_BREAKDOWNS = {"category_year": "category", "month_trend": "month", "price_rating": "price_band"}
+SMALL_MARTS = ("year_summary", *_BREAKDOWNS)
+
 
 def year_summary(silver: DataFrame) -> DataFrame:
     """Per year, with the shares of reviews giving at least four and at most two stars."""
-    rating = F.col("rating")
-    return summarize(silver, positive_pct=share(rating >= 4), negative_pct=share(rating <= 2))
+    return summarize(silver, **_star_shares())
 
 
 def brand_year(silver: DataFrame, brand_field: str = "brand") -> DataFrame:
@@ -30,17 +33,17 @@ def brand_year(silver: DataFrame, brand_field: str = "brand") -> DataFrame:
 
 def category_year(silver: DataFrame) -> DataFrame:
     """Per year and category."""
-    return summarize(silver, F.col("main_category").alias("category"))
+    return summarize(silver, _breakdown("category"))
 
 
 def month_trend(silver: DataFrame, **extra_measures: Column) -> DataFrame:
     """Per stored year and the month of the review's time."""
-    return summarize(silver, F.month("event_ts").alias("month"), **extra_measures)
+    return summarize(silver, _breakdown("month"), **extra_measures)
 
 
 def price_rating(silver: DataFrame) -> DataFrame:
     """Per year and price band."""
-    return summarize(silver, price_band("product_price").alias("price_band"))
+    return summarize(silver, _breakdown("price_band"))
 
 
 def product_year(silver: DataFrame) -> DataFrame:
@@ -68,12 +71,46 @@ def top_reviews(silver: DataFrame, limit: int = 100) -> DataFrame:
 
 def summarize(silver: DataFrame, *dimensions: Column | str, **extra_measures: Column) -> DataFrame:
     """Review count, mean rating and verified share (0 to 1) per year and the given dimensions."""
-    return silver.groupBy(F.col("review_year").alias("year"), *dimensions).agg(
+    years = silver.groupBy(F.col("review_year").alias("year"), *dimensions)
+    return years.agg(*_measures(**extra_measures))
+
+
+def small_marts(silver: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """The ``SMALL_MARTS`` from a single pass over Silver, whose few rows ``keep`` must store."""
+    columns, shares = list(_BREAKDOWNS.values()), _star_shares()
+    keyed = silver.select("*", F.col("review_year").alias("year"), *map(_breakdown, columns))
+    names = (F.when(F.grouping(column) == 0, name) for name, column in _BREAKDOWNS.items())
+    sets = keyed.groupingSets([["year"], *(["year", c] for c in columns)], "year", *columns)
+    rows = keep(sets.agg(F.coalesce(*names).alias("mart"), *_measures(**shares)))
+
+    marts = {"year_summary": rows.where("mart IS NULL").drop("mart", *columns)}
+    for name, column in _BREAKDOWNS.items():
+        others = (other for other in columns if other != column)
+        marts[name] = rows.where(F.col("mart") == name).drop("mart", *others, *shares)
+    return marts
+
+
+def _breakdown(name: str) -> Column:
+    values = {
+        "category": F.col("main_category"),
+        "month": F.month("event_ts"),
+        "price_band": price_band("product_price"),
+    }
+    return values[name].alias(name)
+
+
+def _star_shares() -> dict[str, Column]:
+    rating = F.col("rating")
+    return {"positive_pct": share(rating >= 4), "negative_pct": share(rating <= 2)}
+
+
+def _measures(**extra_measures: Column) -> list[Column]:
+    return [
         F.count("*").alias("reviews_cnt"),
         F.avg("rating").alias("avg_rating"),
         *(measure.alias(name) for name, measure in extra_measures.items()),
         F.avg("verified_flag").alias("pct_verified"),
-    )
+    ]
 
 
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {

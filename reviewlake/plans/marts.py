@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 from reviewlake.concurrency import run_together
 from reviewlake.operators.joins import union_all
-from reviewlake.operators.marts import MARTS
+from reviewlake.operators.marts import MARTS, SMALL_MARTS, small_marts
 from reviewlake.operators.silver import normalize_silver, normalized_query, rows_per_year
 from reviewlake.plans.lake import Lake
 from reviewlake.sources import catalog
 from reviewlake.sources.batches import Batch, find_batches
 from reviewlake.sources.parquet import bound_query, bound_rows, read_as_stored, write_table
+from reviewlake.sources.scratch import workspace
 from reviewlake.sources.storage import check_target, require_paths
 
 SILVER_VIEW = "vw_silver"
@@ -63,15 +64,27 @@ def build_marts(
     catalog.create_database(spark, database, lake.warehouse)
 
     def publish(name: str) -> None:
-        store_mart(silver, root, name, replace=replace)
         table = f"ext_gold_{name}"
         catalog.register_table(spark, database, table, lake.gold(name))
         query = f"SELECT * FROM {catalog.quoted(database, table)}"
         catalog.create_view(spark, database, f"gold_{name}", query)
 
+    def build(name: str) -> None:
+        store_mart(silver, root, name, replace=replace)
+        publish(name)
+
+    def build_small() -> None:
+        def write(name: str, rows: DataFrame) -> None:
+            write_table(rows, lake.gold(name), replace=replace)
+            publish(name)
+
+        with workspace(spark, "small-marts") as store:
+            run_together(spark, [partial(write, *m) for m in small_marts(silver, store).items()])
+
     definition = normalized_query(bound_query(batches, schemas.SILVER))
     publish_silver = partial(catalog.create_view, spark, database, SILVER_VIEW, definition)
-    run_together(spark, [publish_silver, *(partial(publish, name) for name in MARTS)])
+    others = [partial(build, name) for name in MARTS if name not in SMALL_MARTS]
+    run_together(spark, [build_small, *others, publish_silver])
 
 
 def read_mart(spark: SparkSession, database: str, name: str) -> DataFrame:

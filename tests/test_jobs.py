@@ -17,7 +17,7 @@ from pyspark.sql import DataFrameWriter
 
 from reviewlake import schemas
 from reviewlake.operators.gold import Lineage
-from reviewlake.operators.marts import MARTS
+from reviewlake.operators.marts import MARTS, small_marts
 from reviewlake.plans import dashboards, ingest, layers, marts, tracks
 from reviewlake.plans.lake import Lake
 from reviewlake.plans.merge_export import merge_to_csv
@@ -25,12 +25,14 @@ from reviewlake.sources.parquet import read_gold
 from reviewlake.sources.snapshots import SnapshotTable
 from tests.support import (
     arrow_table,
+    assert_same_records,
     column,
     frame,
     lines,
     millis,
     physical_plan,
     products,
+    records,
     reviews,
     stopping_at,
     tuples,
@@ -258,6 +260,14 @@ def test_a_table_that_is_not_gold_is_refused(spark, tmp_path, use):
         use(spark, str(tmp_path))
 
 
+def test_marts_from_the_shared_pass_equal_those_made_alone(spark, odd_dir):
+    silver = marts.open_silver(spark, f"{odd_dir}/beauty_reviews.parquet")
+
+    for name, rows in small_marts(silver, lambda rows: rows).items():
+        assert rows.dtypes == MARTS[name](silver).dtypes
+        assert_same_records(records(rows), records(MARTS[name](silver)))
+
+
 def test_no_mart_is_written_if_one_folder_is_taken(spark, tmp_path, root):
     frame(spark, schemas.SILVER, [{"review_year": 2020}, {}]).write.parquet(Lake(root).silver)
     spark.range(1).write.parquet(Lake(root).gold("top_reviews"))
@@ -321,15 +331,15 @@ def test_the_landed_mart_track_keeps_every_field_and_completes_after_a_stop(spar
 def test_a_products_history_has_one_version_for_each_change(spark, tmp_path):
     days = {day: datetime(2023, 12, day) for day in (1, 2, 3)}
     states = [(None, "Old"), (1, "Passing"), (1, "Old"), (2, None), (3, "Old")]
-    records = [{"parent_asin": "A", "landed_at": days.get(day), "title": t} for day, t in states]
-    records += [{"parent_asin": code, "landed_at": days[2]} for code in ("B", " ")]
+    landed = [{"parent_asin": "A", "landed_at": days.get(day), "title": t} for day, t in states]
+    landed += [{"parent_asin": code, "landed_at": days[2]} for code in ("B", " ")]
     rated = {"2001-01-01": 2.0, "2023-12-01 23:59": 9.0, "2023-12-02": 5.0, "1970-01-01": 1.0}
     written = [
         {"parent_asin": code, "timestamp": millis(time), "rating": rating}
         for code in "AB"
         for time, rating in rated.items()
     ]
-    bronze = frame(spark, {**schemas.ARRIVAL, **schemas.PRODUCT_FIELDS}, records)
+    bronze = frame(spark, {**schemas.ARRIVAL, **schemas.PRODUCT_FIELDS}, landed)
     history = layers.build_product_history(bronze, reviews(spark, *written), str(tmp_path))
 
     assert tuples(history.drop("main_category", "product_price", "brand", "store")) == [
