@@ -35,11 +35,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
-def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """The same rows in a copy of their session with other settings, which no other job sees."""
-    spark = rows.sparkSession
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which no other job sees."""
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in values.items():
         copy.conf.set(name, value)
+    return copy
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be computed in another session of the application."""
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
+def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed with settings of their own."""
+    return in_session(rows, session_with(rows.sparkSession, values))

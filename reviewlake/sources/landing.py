@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlake import schemas
 from reviewlake.functions.cleaning import EPOCH_SQL
+from reviewlake.session import in_session, session_with
 
 JSONL = "jsonl"
 _LAYOUT = schemas.ddl(schemas.LANDED_LINES)
@@ -37,7 +38,7 @@ def read_landed_lines(
 ) -> DataFrame:
     """All lines, or those of the files that landed from ``since`` to ``until``, in UTC."""
     if file_format == JSONL:
-        rows, landed = spark.read.text(path, recursiveFileLookup=True), _MODIFIED
+        rows, landed = _read_text(spark, path), _MODIFIED
         moment = "TIMESTAMP '{}Z'"
     else:
         rows, landed = spark.read.load(path, file_format, _LAYOUT), "landed_at"
@@ -72,6 +73,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Text files that every scan splits alike, even if the cluster grows between two of them."""
+    fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    return in_session(session_with(spark, fixed).read.text(path, recursiveFileLookup=True), spark)
+
+
 def _origin() -> list[Column]:
     landed_at = F.timestamp_add("MICROSECOND", F.unix_micros(_MODIFIED), F.expr(EPOCH_SQL))
     return [F.col("_metadata.file_path").alias("file_name"), landed_at.alias("landed_at")]
