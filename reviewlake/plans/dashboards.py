@@ -35,7 +35,7 @@ def publish_dashboards(
 
     The views store nothing, so they always show the Gold table as it is now. With a ``database``
     they are kept in the catalog for every client; without one they last for this session. An
-    updatable Gold table needs a database, in which it is first registered as ``gold_reviews``.
+    updatable Gold table is first registered beside them as ``gold_reviews``.
     """
     require_paths(spark, gold=gold_path)
     if database:
@@ -94,8 +94,6 @@ def _gold_query(spark: SparkSession, path: str, file_format: str, database: str
         batches = find_batches(spark, path, file_format)
         require_gold(path, [batch.rows.schema for batch in batches])
         return bound_query(batches, schemas.GOLD)
-    if not database:
-        raise ValueError("An updatable table can be served only from a database")
     require_gold(path, [table.schema])
     table.serve(database, GOLD_TABLE)
     columns = ", ".join(bindings(table.schema, schemas.GOLD))

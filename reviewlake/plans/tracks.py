@@ -67,7 +67,6 @@ class DashboardTrack:
     ingestion began. They are read where they are, and every ingested row counts as newer.
 
     If ``incremental``, Gold is an updatable table in which only new and changed reviews are scored.
-    That needs a ``database``.
     """
 
     root: str

@@ -16,7 +16,7 @@ def quoted(*parts: str | None) -> str:
 
 
 def option_list(options: Mapping[str, str]) -> str:
-    """Names and values in brackets, as SQL takes table properties and reader options."""
+    """Names and values in brackets, as SQL takes the options of a reader."""
     return f"({', '.join(f'{_text(name)} = {_text(value)}' for name, value in options.items())})"
 
 
@@ -50,25 +50,16 @@ def register_table(
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
-def create_view(
-    spark: SparkSession,
-    database: str | None,
-    name: str,
-    query: str,
-    view_properties: Mapping[str, str] | None = None,
-) -> None:
+def create_view(spark: SparkSession, database: str | None, name: str, query: str) -> None:
     """Create or replace a view in the database; without one, for this session only."""
     kind = "VIEW" if database else "TEMPORARY VIEW"
-    noted = f" TBLPROPERTIES {option_list(view_properties)}" if view_properties else ""
-    spark.sql(f"CREATE OR REPLACE {kind} {quoted(database, name)}{noted} AS {query}")
+    spark.sql(f"CREATE OR REPLACE {kind} {quoted(database, name)} AS {query}")
 
 
-def properties(spark: SparkSession, database: str, name: str) -> dict[str, str]:
-    """The properties of a table or view; none if there is no such name."""
-    table = quoted(database, name)
-    if not spark.catalog.tableExists(table):
-        return {}
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+def view_query(spark: SparkSession, database: str | None, name: str) -> str:
+    """The query behind a view; empty if there is no such view."""
+    view = quoted(database, name)
+    return _describe(spark, view).get("view_text", "") if spark.catalog.tableExists(view) else ""
 
 
 def _text(value: str) -> str:

@@ -19,7 +19,6 @@ from reviewlake.sources import catalog, storage
 UNDATED = 0
 
 _PARTITION, _VERSION, _FOLDER = "stored_year", "stored_version", "folder_year"
-_VIEW_PROPERTY = "reviewlake.table"
 
 
 def year_partition(year: Column) -> Column:
@@ -61,6 +60,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, year: Column | None = None):
         self.spark = spark
         self.path = path
+        self._is_divided = year is not None
         self._partition = F.lit(UNDATED) if year is None else year_partition(year)
         self._written: list[storage.NewFolder] = []
         self.refresh()
@@ -139,7 +139,7 @@ class SnapshotTable:
         needed = {
             storage.child(self.path, folder)
             for manifest in self._newest_manifests(retained_versions + 1)
-            for folders in (manifest["folders"].values(), *manifest.get("changes", {}).values())
+            for folders in (manifest["folders"].values(), *manifest["changes"].values())
             for folder in folders
         }
         data = storage.child(self.path, "data")
@@ -162,14 +162,17 @@ class SnapshotTable:
             if update in own:
                 own[update].remove(name)
 
-    def serve(self, database: str, name: str) -> None:
-        """Offer the table to SQL as a view, which every later update points at the new state."""
+    def serve(self, database: str | None, name: str) -> None:
+        """Offer the table to SQL as a view, which every later update points at the new state.
+
+        Without a database, the view is this session's and follows only this session's updates.
+        """
         self._create_view(database, name)
         marker = storage.child(self.path, "views", quote(json.dumps([database, name]), safe=""))
         if not storage.exists(self.spark, f"{marker}.view"):
             storage.publish_file(self.spark, f"{marker}.view", b"")
 
-    def _create_view(self, database: str, name: str) -> None:
+    def _create_view(self, database: str | None, name: str) -> None:
         root = storage.qualified(self.spark, self.path)
 
         def relation(folders: list[str]) -> str:
@@ -177,16 +180,20 @@ class SnapshotTable:
                 return f"(SELECT inline(CAST(array() AS array<struct<{self.schema.toDDL()}>>)))"
             return catalog.quoted("parquet", storage.any_of([f"{root}/{f}" for f in folders]))
 
-        query = self._current_rows(None, self.schema.names, relation)
-        catalog.create_view(self.spark, database, name, query, {_VIEW_PROPERTY: root})
+        rows = self._current_rows(None, self.schema.names, relation)
+        catalog.create_view(self.spark, database, name, f"SELECT * FROM ({rows}) {self._alias}")
+
+    @property
+    def _alias(self) -> str:
+        """The table's own path as a SQL name, by which its views can be recognised."""
+        return catalog.quoted(storage.qualified(self.spark, self.path))
 
     def _update_views(self) -> None:
         """Views that have been dropped, or given to another table since, are left alone."""
         for marker in storage.list_names(self.spark, storage.child(self.path, "views")):
             if marker.endswith(".view"):
                 view = json.loads(unquote(marker.removesuffix(".view")))
-                shown = catalog.properties(self.spark, *view).get(_VIEW_PROPERTY)
-                if shown == storage.qualified(self.spark, self.path):
+                if catalog.view_query(self.spark, *view).endswith(self._alias):
                     self._create_view(*view)
 
     def _read(self, partitions: Iterable[int] | None, columns: list[str]) -> DataFrame:
@@ -232,7 +239,8 @@ class SnapshotTable:
         stamped = rows.withColumns(
             {_VERSION: F.lit(self._manifest["version"] + 1), _FOLDER: F.col(_PARTITION)}
         )
-        output = with_settings(stamped.hint("rebalance", _FOLDER), UNFUSED_WIDE_ROWS)
+        by_year = [_FOLDER] if self._is_divided or self.folders.keys() - {UNDATED} else []
+        output = with_settings(stamped.hint("rebalance", *by_year), UNFUSED_WIDE_ROWS)
         output.write.mode("append").partitionBy(_FOLDER).parquet(folder.path)
         return {
             name.partition("=")[2]: f"data/{folder.name}/{name}"

@@ -186,6 +186,7 @@ def test_another_session_sees_a_finished_repair_through_the_published_views(spar
     other_table = SnapshotTable(spark, str(tmp_path / "other"))
     other_table.commit(spark.range(1))
     other_table.serve("served", "gold_moved")
+    table.serve(None, "gold_here")
     client = spark.newSession()
 
     def shown():
@@ -200,6 +201,7 @@ def test_another_session_sees_a_finished_repair_through_the_published_views(spar
     upserts.backfill_products(upserts.gold_table(spark, table.path), arrived)
     assert shown() == [(None, 1), ("Found", 2)]
     assert client.table("served.gold_copy").where("repaired").count() == 2
+    assert spark.table("gold_here").where("repaired").count() == 2
     assert client.table("served.gold_moved").columns == ["id"]
 
 
