@@ -349,9 +349,9 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().selectExpr(*_REFRESH_REPORT, "processing_batch_id = 'refresh' AS rescored")
 
 
+_INPUTS_DIFFER = " OR ".join(f"late.{name} IS DISTINCT FROM early.{name}" for name in _SCORED_FROM)
 INCREMENTAL_GOLD_SQL = f"""
 SELECT {", ".join(f"late.{name}" for name in _REFRESH_REPORT)},
-    rescored: early.review_id IS NULL OR {
-        " OR ".join(f"late.{name} IS DISTINCT FROM early.{name}" for name in _SCORED_FROM)}
+    rescored: early.review_id IS NULL OR {_INPUTS_DIFFER}
 FROM ({_after_landing_sql("FROM scored_reviews")}) late
 LEFT JOIN ({SILVER_TO_GOLD_SQL}) early ON early.review_id = late.review_id"""
