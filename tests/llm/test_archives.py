@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.llm import archive_reader, zip_directory
+from reviewlake.llm import archive_reader, archive_writer, zip_directory
 from reviewlake.llm.archive_writer import UNKNOWN_URL, write_packages
 from tests.llm import corpus
 from tests.support import frame, tuples, without_broadcast
@@ -90,6 +90,22 @@ def test_every_page_comes_back_and_repeated_payloads_are_stored_once(spark, tmp_
         write_packages(pages, str(folder), NOON)
 
 
+def test_a_task_that_is_lost_and_run_again_leaves_one_whole_package(spark, tmp_path):
+    page = {"page_id": 1, "url": "u", "payload": b"hi", "digest": "0", "original_id": None}
+
+    def lost_midway():
+        yield page
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        archive_writer._write_package(lost_midway(), f"file:{tmp_path}", "part.wacz", NOON)
+    assert archive_reader.find_packages(spark, str(tmp_path)).isEmpty()
+    for _ in range(2):
+        archive_writer._write_package([page], f"file:{tmp_path}", "part.wacz", NOON)
+
+    assert tuples(read_all(spark, tmp_path), "payload") == [(b"hi",)]
+
+
 def test_packages_of_other_tools_are_read_and_can_be_filtered_first(spark, tmp_path):
     foreign_package(tmp_path / "plain.wacz")
     with mock.patch.object(zipfile, "ZIP64_LIMIT", 10):
