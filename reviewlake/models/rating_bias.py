@@ -8,19 +8,30 @@ product. That system is solved by conjugate gradients, with every vector held as
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewlake.functions.cleaning import is_filled
-from reviewlake.operators.joins import find_hot_keys, lookup_join, union_all
+from reviewlake.operators.joins import (
+    SLICE,
+    copy_to_slices,
+    deal_into_slices,
+    find_hot_keys,
+    lookup_join,
+    union_all,
+)
 from reviewlake.operators.ranking import arrival_order, best_per_key
 from reviewlake.operators.sizing import fits_broadcast
-from reviewlake.sources.scratch import materialize
+from reviewlake.sources.scratch import Store, cached, materialize, workspace
 
 USER, PRODUCT = "user_id", "parent_asin"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def bias_adjusted_ratings(
     reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-8, max_steps: int = 200
@@ -35,16 +46,28 @@ def bias_adjusted_ratings(
     order = arrival_order(reviews)
     valid = reviews.where(F.col("rating").between(1, 5) & is_filled(USER) & is_filled(PRODUCT))
     ratings = best_per_key(valid.select(USER, PRODUCT, "rating", *order), [USER, PRODUCT], order)
-    ratings = materialize(ratings.drop(*order), "ratings")
-    mean = ratings.agg(F.zeroifnull(F.avg("rating"))).first()[0]
-
+    with workspace(reviews.sparkSession, "offsets") as store, ExitStack() as caches:
+        ratings = store(ratings.drop(*order))
+        mean = ratings.agg(F.zeroifnull(F.avg("rating"))).first()[0]
+        equations, links = _equations(ratings, mean, penalty, store)
+        joins = {key: caches.enter_context(_joining(links, key, store)) for key in (USER, PRODUCT)}
+        multiply = partial(_multiply, joins)
+        solved = _conjugate_gradients(equations, multiply, tolerance, max_steps, store)
+        adjusted = (F.col("offset") + mean).alias("adjusted_rating")
+        return materialize(solved.select(PRODUCT, "reviewers", "avg_rating", adjusted), "ratings")
+
+
+def _equations(
+    ratings: DataFrame, mean: float, penalty: float, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Each product's equation, and the links through which the equations depend on each other."""
     # A reviewer's offset is `pull` times the sum of what the products leave unexplained.
     users = ratings.groupBy(USER).agg(
         (F.count("*") > 1).alias("is_shared"),
         (1 / (F.count("*") + penalty)).alias("pull"),
         F.sum(F.col("rating") - mean).alias("surplus"),
     )
-    links = materialize(lookup_join(ratings, users, USER), "links")
+    links = store(lookup_join(ratings, users, USER))
     pull = F.col("pull")
     equations = links.groupBy(PRODUCT).agg(
         F.count("*").alias("reviewers"),
@@ -55,40 +78,42 @@ def bias_adjusted_ratings(
         F.sum(F.col("rating") - mean - pull * F.col("surplus")).alias("residual"),
     )
     # Only reviewers of several products tie the equations together.
-    multiply = _system_matrix(links.where("is_shared").select(USER, PRODUCT, "pull"))
-    solved = _conjugate_gradients(equations, multiply, tolerance, max_steps)
-    adjusted = (F.col("offset") + mean).alias("adjusted_rating")
-    return solved.select(PRODUCT, "reviewers", "avg_rating", adjusted)
+    return equations, links.where("is_shared").select(USER, PRODUCT, "pull")
 
 
-def _system_matrix(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``response``, the system's matrix times the vector ``probe``.
+@contextmanager
+def _joining(links: DataFrame, key: str, store: Store) -> Iterator[Step]:
+    """Yield a function that joins values to the links, which are shuffled for it only once."""
+    if fits_broadcast(links):
+        yield lambda values: lookup_join(links, values, key, "inner")
+        return
+    hot_keys, on = store(find_hot_keys(links, key)), [key, SLICE]
+    dealt = deal_into_slices(links, key, hot_keys, F.xxhash64(USER, PRODUCT))
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(dealt.repartition(tasks, *on).sortWithinPartitions(*on)) as placed:
+        yield lambda values: placed.join(copy_to_slices(values, key, hot_keys), on)
 
-    It sums the probes per reviewer and those sums per product, so no pair of products is formed.
-    """
-    skewed = () if fits_broadcast(links) else (USER, PRODUCT)
-    hot = {key: materialize(find_hot_keys(links, key), "hot-keys") for key in skewed}
 
-    def along_links(values: DataFrame, key: str) -> DataFrame:
-        return lookup_join(links, values, key, "inner", hot_keys=hot.get(key))
+def _multiply(joins: Mapping[str, Step], state: DataFrame) -> DataFrame:
+    """Add ``response``, the system's matrix times the vector ``probe``.
 
-    def multiply(state: DataFrame) -> DataFrame:
-        probes = along_links(state.select(PRODUCT, "probe"), PRODUCT)
-        per_user = probes.groupBy(USER).agg(F.sum("probe").alias("probes"))
-        coupled = along_links(per_user, USER).selectExpr(PRODUCT, "-pull * probes AS response")
-        own = state.withColumn("response", F.expr("(diagonal + shared_pull) * probe"))
-        # Summing the two tables adds up the responses and carries the other columns along.
-        totals = [F.sum(name).alias(name) for name in own.columns if name != PRODUCT]
-        return union_all([own, coupled]).groupBy(PRODUCT).agg(*totals)
-
-    return multiply
+    It sums the probes per reviewer and those sums per product, so no pair of products is formed.
+    """
+    probes = joins[PRODUCT](state.select(PRODUCT, "probe"))
+    per_user = probes.groupBy(USER).agg(F.sum("probe").alias("probes"))
+    coupled = joins[USER](per_user).selectExpr(PRODUCT, "-pull * probes AS response")
+    own = state.withColumn("response", F.expr("(diagonal + shared_pull) * probe"))
+    # Summing the two tables adds up the responses and carries the other columns along.
+    totals = [F.sum(name).alias(name) for name in own.columns if name != PRODUCT]
+    return union_all([own, coupled]).groupBy(PRODUCT).agg(*totals)
 
 
 def _conjugate_gradients(
     equations: DataFrame,
-    multiply: Callable[[DataFrame], DataFrame],
+    multiply: Step,
     tolerance: float,
     max_steps: int,
+    store: Store,
 ) -> DataFrame:
     """Add the ``offset`` that solves the equations.
 
@@ -108,7 +133,7 @@ def _conjugate_gradients(
         observed = Observation()
         state = multiply(state.withColumn("probe", residual / F.col("diagonal")))
         state = state.observe(observed, *(metric.alias(name) for name, metric in metrics.items()))
-        state = materialize(state, "offsets")
+        state = store(state)
         sums = observed.get
         energy, curvature, error_bound = (sums[name] for name in metrics)
         if error_bound <= tolerance:

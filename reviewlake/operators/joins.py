@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from typing import Literal
 
@@ -46,20 +46,18 @@ def lookup_join(
         return join(rows, lookup, [key], how)
 
     hot = find_hot_keys(rows, key) if hot_keys is None else hot_keys
-    dealt, copied = in_slices(rows, lookup, key, hot, _salt(rows, key))
-    return join(dealt, copied, [key, SLICE], how).drop(SLICE)
-
-
-def in_slices(
-    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: DataFrame, salt: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``SLICE`` to join on too: the rows dealt by ``salt``, the lookup copied."""
-    hot, slices = F.broadcast(hot_keys), F.coalesce("_slices", F.lit(1))
-    dealt = null_safe_join(rows, hot, [key], "left").withColumn(SLICE, F.pmod(salt, slices))
-    copied = null_safe_join(lookup, hot, [key], "left").withColumn(
-        SLICE, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1))
-    )
-    return dealt.drop("_slices"), copied.drop("_slices")
+    dealt = deal_into_slices(rows, key, hot, _salt(rows, key))
+    return join(dealt, copy_to_slices(lookup, key, hot), [key, SLICE], how).drop(SLICE)
+
+
+def deal_into_slices(rows: DataFrame, key: str, hot_keys: DataFrame, salt: Column) -> DataFrame:
+    """Give each row a ``SLICE`` of its key by its ``salt``. Only hot keys have several."""
+    return _with_slice(rows, key, hot_keys, lambda n: F.pmod(salt, n))
+
+
+def copy_to_slices(lookup: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    """Each row once for every ``SLICE`` of its key."""
+    return _with_slice(lookup, key, hot_keys, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
 
 
 def find_hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -92,6 +90,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def _with_slice(
+    rows: DataFrame, key: str, hot_keys: DataFrame, choose: Callable[[Column], Column]
+) -> DataFrame:
+    counted = null_safe_join(rows, F.broadcast(hot_keys), [key], "left")
+    count = F.coalesce("_slices", F.lit(1)).cast("bigint")
+    return counted.withColumn(SLICE, choose(count)).drop("_slices")
+
+
 def _salt(rows: DataFrame, key: str) -> Column:
     """A number that varies among a key's rows but, unlike a random one, survives a task's retry.
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import cleaning
 from reviewlake.functions.cleaning import REVIEW_IDENTITY
-from reviewlake.operators.joins import SLICE, find_hot_keys, in_slices, lookup_join
+from reviewlake.operators.joins import (
+    SLICE,
+    copy_to_slices,
+    deal_into_slices,
+    find_hot_keys,
+    lookup_join,
+)
 from reviewlake.operators.products import PRODUCT_ATTRIBUTES, match_products, product_dimension
 from reviewlake.operators.ranking import arrival_order, best_per_key
 from reviewlake.operators.sizing import fits_broadcast
@@ -133,9 +139,9 @@ def _deduplicate_and_join(deliveries: DataFrame, products: DataFrame, key: str)
     thinned = marked.where(is_usual).select(deliveries.columns).unionByName(unusual)
 
     hot_keys = find_hot_keys(deliveries, key)
-    dealt, copied = in_slices(thinned, products, key, hot_keys, F.xxhash64("review_id"))
+    dealt = deal_into_slices(thinned, key, hot_keys, F.xxhash64("review_id"))
     reviews = best_per_key(dealt.repartition(key, SLICE), [key, SLICE, "review_id"], order)
-    return reviews.join(copied, [key, SLICE], "left").drop(SLICE)
+    return reviews.join(copy_to_slices(products, key, hot_keys), [key, SLICE], "left").drop(SLICE)
 
 
 def _with_valid_time_and_rating(reviews: DataFrame) -> DataFrame:
