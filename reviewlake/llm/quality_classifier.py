@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.batches import with_text_columns
+from reviewlake.llm.batches import ship_library, slices, with_text_columns
 from reviewlake.llm.frames import broadcast_if_few, unit_hash
 from reviewlake.llm.lists import Lists
 from reviewlake.llm.words import Words, ngrams
@@ -74,17 +74,16 @@ def train_classifier(
         shards = math.ceil(chosen.count() / training.examples_per_shard)
         if not shards:
             return model
-        examples = (
+        examples = store(
             docs.select("doc_id", "text")
             .join(broadcast_if_few(chosen), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.max("text").alias("text"))
             .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
         )
-        bags = with_text_columns(examples, "features binary, counts binary", _bags)
-        bags = store(bags.drop("text"))
+        ship_library(docs.sparkSession)
         for number in range(training.passes):
-            model = _train_pass(bags.repartitionById(shards, "shard"), model, training, number)
+            model = _train_pass(examples.repartitionById(shards, "shard"), model, training, number)
     return model
 
 
@@ -155,47 +154,48 @@ def _draw(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     return likely.orderBy(luck, "doc_id").limit(training.max_examples)
 
 
-def _bags(texts: pa.Array) -> list:
-    """Each text's different features, and how often it has them."""
-    subwords = _Subwords(texts)
-    bags = [np.unique(subwords.of_text(text), return_counts=True) for text in range(len(texts))]
-    return [[values.astype(np.int32).tobytes() for values in column] for column in zip(*bags)]
+def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's different features, and the share of all its features that each makes up."""
+    for part in slices(texts):
+        subwords = _Subwords(texts[part])
+        for text in range(part.stop - part.start):
+            repeated = subwords.of_text(text).astype(np.int32)
+            features, counts = np.unique(repeated, return_counts=True)
+            yield features, (counts / len(repeated)).astype(np.float32)
 
 
 def _train_pass(
-    bags: DataFrame, model: SubwordModel, training: Training, number: int
+    examples: DataFrame, model: SubwordModel, training: Training, number: int
 ) -> SubwordModel:
-    start = bags.sparkSession.sparkContext.broadcast(model.parameters)
+    start = examples.sparkSession.sparkContext.broadcast(model.parameters)
 
     def descend(shard: pa.Table) -> pa.Table:
         local = SubwordModel(start.value.copy())
         _descend(local, shard.sort_by("doc_id"), training, number)
         return pa.table({"shard": shard["shard"][:1], "parameters": [local.parameters.tobytes()]})
 
-    trained = bags.groupBy("shard").applyInArrow(descend, "shard int, parameters binary").collect()
+    trained = examples.groupBy("shard").applyInArrow(descend, "shard int, parameters binary")
+    copies = [np.frombuffer(parameters, np.float32) for _, parameters in sorted(trained.collect())]
     start.destroy()
-    copies = [np.frombuffer(parameters, np.float32) for _, parameters in sorted(trained)]
     return SubwordModel(sum(copies) / len(copies))
 
 
 def _descend(model: SubwordModel, shard: pa.Table, training: Training, number: int) -> None:
     """One pass of gradient steps on the cross-entropy; the rate falls to 0 over all passes."""
     embeddings, classes, biases = model.layers
-    features = Lists.from_binary(shard["features"], np.int32)
-    counts = Lists.from_binary(shard["counts"], np.int32)
-    labels = shard["label"].to_numpy()
+    bags, labels = list(_bags(shard["text"].combine_chunks())), shard["label"].to_numpy()
     steps = max(len(shard), training.min_steps)
     order = np.random.default_rng([training.seed, number]).permutation(steps) % len(shard)
     for step, example in enumerate(order):
         rate = training.learning_rate * (1 - (number + step / steps) / training.passes)
-        shares = (counts[example] / max(counts[example].sum(), 1)).astype(np.float32)
-        vectors = embeddings.take(features[example], axis=0)
+        features, shares = bags[example]
+        vectors = embeddings.take(features, axis=0)
         mean = shares @ vectors
         logits = classes @ mean + biases
         errors = np.exp(logits - np.logaddexp.reduce(logits))
         errors[labels[example]] -= 1
         # Scaled like this, a step moves the mean as far for a long text as for a short one.
         reach = shares / (shares @ shares or 1)
-        embeddings[features[example]] = vectors - np.outer(reach, rate * errors @ classes)
+        embeddings[features] = vectors - np.outer(reach, rate * errors @ classes)
         classes -= rate * np.outer(errors, mean) / (1 + mean @ mean)
         biases -= rate * errors
