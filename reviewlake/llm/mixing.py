@@ -59,7 +59,7 @@ def plan_curriculum(
         "doc_id",
         F.greatest(size, F.lit(0)).cast("bigint").alias("size"),
     )
-    outline = materialize(rows.drop("document"), "sizes")
+    outline = materialize(rows.select("source", "luck", "doc_id", "size"), "sizes")
     sources = _source_targets(outline, schedules, volume, max_epochs)
     queued = with_running_total(rows, outline.columns, size, "before", like=outline)
     queued = lookup_join(
