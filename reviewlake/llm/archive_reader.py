@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm import zip_directory
 from reviewlake.llm.batches import SLICE_BYTES, map_batches
+from reviewlake.llm.frames import task_count
 from reviewlake.operators.joins import lookup_join
 
 # The stretch of a package whose records one task reads in order.
@@ -59,8 +60,10 @@ def read_index(packages: DataFrame) -> DataFrame:
             while some := list(islice(entries, _INDEX_LINES_PER_BATCH)):
                 yield dict(zip(("package", "url", "offset", "length"), zip(*some)))
 
-    paths = packages.select("package").dropna().repartition(_tasks(packages), "package").distinct()
-    return map_batches(paths, "package string, url string, offset bigint, length bigint", read)
+    # Paths and ranges are tiny beside the work they stand for, so their tasks must not merge.
+    paths = packages.select("package").dropna().repartition(task_count(packages), "package")
+    layout = "package string, url string, offset bigint, length bigint"
+    return map_batches(paths.distinct(), layout, read)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def read_records(index: DataFrame) -> DataFrame:
 
     dealt = (
         index.select("package", "offset", "length")
-        .repartition(_tasks(index), "package", F.floor(F.col("offset") / SPLIT_BYTES))
+        .repartition(task_count(index), "package", F.floor(F.col("offset") / SPLIT_BYTES))
         .sortWithinPartitions("package", "offset")
     )
     return map_batches(dealt, ", ".join(map(" ".join, _RECORD.items())), read)
@@ -105,11 +108,6 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return lookup_join(referring, originals, "_referred").drop("_referred")
 
 
-def _tasks(rows: DataFrame) -> int:
-    """Paths and ranges are tiny beside the work they stand for, so their tasks must not merge."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _open(path: str) -> pa.NativeFile:
     file_system, inner_path = zip_directory.locate(path)
     return file_system.open_input_file(inner_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import reviewlake
+from reviewlake.llm.frames import task_count
 from reviewlake.llm.lists import Lists
 from reviewlake.sources.scratch import scratch_folder
 from reviewlake.sources.storage import publish_file
@@ -90,9 +92,10 @@ def map_batches(
     )
 
 
-def bucket_count(spark: SparkSession, records: int) -> int:
-    """Enough buckets to keep every shuffle partition busy and every bucket within memory."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-records // BUCKET_RECORDS))
+def bucket_count(rows: DataFrame, records: int) -> int:
+    """Equally many buckets for every task, and enough to keep each bucket within memory."""
+    tasks = task_count(rows)
+    return tasks * max(1, math.ceil(records / BUCKET_RECORDS / tasks))
 
 
 def deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, Lists]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reviewlake.sources.catalog import quoted
@@ -27,13 +27,23 @@ def restore(rows: DataFrame, *added: str) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A stored table of numeric keys, marked for broadcast only if a count shows it to be small.
+    """A table of numeric keys, marked for broadcast only if a count shows it to be small.
 
     Joining texts to it then moves no text. A larger table is left to a shuffle join.
     """
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the rows' session is set to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def grouped_by_number(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a dense number. The groups go to the tasks in turn, more evenly than by a hash."""
+    return rows.repartitionById(task_count(rows), number).groupBy(number)
+
+
 def unit_hash(*values: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but is the same whenever a task is run again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

@@ -140,7 +140,7 @@ class JaccardJoin:
         lead. Sets that are anchored to the hub at home then need not meet, so a large group of
         near copies costs about one verification for each.
         """
-        buckets = bucket_count(docs.sparkSession, sets.agg(F.sum("size")).first()[0] or 0)
+        buckets = bucket_count(docs, sets.agg(F.sum("size")).first()[0] or 0)
         shared = shingles.shared_shingles(docs, self.shingle_words, buckets)
         prefixes = store(shingles.prefixes(shared, sets, self._threshold))
         seats = store(self._paginate(store(shingles.neighbourhoods(prefixes, self._threshold))))

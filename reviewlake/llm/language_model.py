@@ -47,14 +47,13 @@ def score_documents(
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
-    spark = docs.sparkSession
     fold = F.when(unit_hash("doc_id", "text") < tuning_share, TUNING).otherwise(COUNTED)
     texts = docs.select("doc_id", "text", F.when(training, fold).otherwise(UNSEEN).alias("role"))
 
-    with workspace(spark, "language-model") as store:
-        blocks = store(ngram_counts.to_blocks(texts))
+    with workspace(docs.sparkSession, "language-model") as store:
+        blocks = ngram_counts.store_blocks(texts, store)
         sizes = blocks.groupBy("role").agg(F.sum("texts"), F.sum("tokens")).collect()
-        buckets = bucket_count(spark, sum(tokens for *_, tokens in sizes))
+        buckets = bucket_count(docs, sum(tokens for *_, tokens in sizes))
         # One order at a time, so that only one order's shuffle files are on the disks.
         by_order = [store(ngram_counts.look_up(blocks, n + 1, buckets)) for n in range(order)]
         vocabulary = by_order[0].agg(F.sum("types")).first()[0] or 0
@@ -138,9 +137,7 @@ def _learn_weights(tuning: DataFrame, answers: DataFrame, corpus: _Corpus) -> np
 
     layout = ", ".join(["bucket bigint", *(f"{name} double" for name in names), "count_all bigint"])
     cells = (
-        tuning.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(tally, layout)
+        ngram_counts.with_answers(tuning, answers, tally, layout)
         .groupBy("bucket", *names)
         .agg(F.sum("count_all").alias("tokens"))
         .toArrow()
@@ -174,7 +171,7 @@ def _score(
         f"doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, "
         "train_tokens bigint, base_score double, score double"
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, layout)
+    return ngram_counts.with_answers(blocks, answers, score, layout)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:

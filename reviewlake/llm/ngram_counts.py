@@ -7,7 +7,7 @@ asked, so that no n-gram has to travel back. A frequent n-gram thus costs one re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm import batches
+from reviewlake.llm.frames import grouped_by_number
 from reviewlake.llm.lists import Lists
 from reviewlake.llm.words import LOWER_CASE, Words, trailing_ngrams
+from reviewlake.sources.scratch import Store
 
 # A text's role. Tuning texts are counted as well, but are also told the counts without them.
 COUNTED, TUNING, UNSEEN = "counted", "tuning", "unseen"
@@ -27,8 +29,11 @@ COUNTED, TUNING, UNSEEN = "counted", "tuning", "unseen"
 _END = 0x2545F4914F6CDD1D
 
 
-def to_blocks(texts: DataFrame) -> DataFrame:
-    """Compress rows with a ``role`` and a ``text`` into numbered blocks that each have one role."""
+def store_blocks(texts: DataFrame, store: Store) -> DataFrame:
+    """Store rows with a ``role`` and a ``text`` in compressed blocks that each have one role.
+
+    The blocks are numbered with few gaps, so that dealing them out by number is even.
+    """
 
     def compress(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -37,20 +42,23 @@ def to_blocks(texts: DataFrame) -> DataFrame:
             for batch in rows
             for role in (COUNTED, TUNING, UNSEEN)
         )
-        for block in batches.sliced(by_role):
+        for place, block in enumerate(batches.sliced(by_role)):
             content = pa.BufferOutputStream()
             with pa.ipc.new_stream(content, block.schema, options=options) as writer:
                 writer.write_batch(block)
             yield {
+                "place": [place],
                 "role": block["role"][:1],
                 "texts": [len(block)],
                 "tokens": [Words(block["text"]).counts.sum() + len(block)],
                 "content": [content.getvalue().to_pybytes()],
             }
 
-    layout = "role string, texts bigint, tokens bigint, content binary"
+    layout = "place int, role string, texts bigint, tokens bigint, content binary"
     blocks = batches.map_batches(texts, layout, compress)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = store(blocks.withColumn("task", F.spark_partition_id()))
+    tasks = blocks.agg(F.zeroifnull(F.max("task")) + 1).first()[0]
+    return blocks.withColumn("block", F.col("place") * tasks + F.col("task"))
 
 
 def open_block(content: pa.Scalar) -> tuple[pa.RecordBatch, Lists]:
@@ -80,14 +88,16 @@ def look_up(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
                     "counts": batches.packed(dealt, counts),
                 }
 
-    questions = "bucket int, block bigint, tuning boolean, keys binary, counts binary"
-    answers = "bucket int, block bigint, deleted boolean, dtype string, counts binary, types bigint"
-    return (
-        batches.map_batches(blocks, questions, ask)
-        .groupBy("bucket")
-        .applyInArrow(_answer, answers)
-        .withColumn("order", F.lit(order))
-    )
+    questions = "bucket int, block int, tuning boolean, keys binary, counts binary"
+    answers = "bucket int, block int, deleted boolean, dtype string, counts binary, types bigint"
+    asked = grouped_by_number(batches.map_batches(blocks, questions, ask), "bucket")
+    return asked.applyInArrow(_answer, answers).withColumn("order", F.lit(order))
+
+
+def with_answers(blocks: DataFrame, answers: DataFrame, use: Callable, layout: str) -> DataFrame:
+    """The rows that ``use`` makes of each block and the answers to it, both as Arrow tables."""
+    met = grouped_by_number(blocks, "block").cogroup(grouped_by_number(answers, "block"))
+    return met.applyInArrow(use, layout)
 
 
 def token_counts(tokens: Lists, answers: pa.Table, order: int, buckets: int) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.literals import literal
-from reviewlake.llm.frames import unit_hash
+from reviewlake.llm.frames import task_count, unit_hash
 
 _KEYS_DRAWN_PER_RANGE = 20
 
@@ -30,7 +30,7 @@ def split_order(rows: DataFrame, order: Sequence[str], weight: Column) -> Ranges
     and they balance the rows' ``weight`` as well as their number.
     """
     key = F.struct(*order)
-    draws = _KEYS_DRAWN_PER_RANGE * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = _KEYS_DRAWN_PER_RANGE * task_count(rows)
     count, total = rows.agg(F.count("*"), F.sum(weight)).first()
     chance = (weight / (total or 1) + 1 / (count or 1)) * draws / 2
     drawn = rows.where(unit_hash(*order) < chance).agg(F.sort_array(F.collect_set(key)))

@@ -11,10 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.llm import language_model
+from reviewlake.llm import language_model, ngram_counts
 from reviewlake.llm.language_model import FREQUENCY_CLASSES, fit_weights, score_documents
 from tests.llm import corpus
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 START, END = 0, 1
 
@@ -105,6 +105,13 @@ def test_the_weights_of_a_known_mixture_are_recovered():
     assert weights[bucket + 9] == pytest.approx(weights[bucket], abs=0.001)
 
 
+def test_blocks_and_answers_meet_after_one_shuffle_each(spark):
+    blocks, answers = (spark.range(n).selectExpr("int(id) AS block") for n in (5, 9))
+    met = ngram_counts.with_answers(blocks, answers, lambda block, _: block, "block int")
+
+    assert physical_plan(met).count("Exchange") == 2
+
+
 def test_without_training_rows_scores_are_zero(spark):
     docs = corpus.documents(spark, corpus.numbered(["a b", None]))
 
