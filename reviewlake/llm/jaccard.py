@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from reviewlake.operators.families import connected_components
 from reviewlake.operators.joins import lookup_join
 from reviewlake.sources.scratch import Store, materialize, workspace
 
+# More pages than this would mostly multiply the visits, so only a lack of memory makes more.
+_WANTED_PAGES = 32
 _PAGE = ("hub", "page")
 _SET = ("node", "max_overlap", "anchor", "counts", "shingles")
 
@@ -37,8 +40,8 @@ class JaccardJoin:
     than ``shingle_words`` words is one shingle; one without words is linked with nothing.
 
     The other settings change no result. ``groups`` is the length of the count vectors. A page
-    holds about ``page_sets`` sets, or the square root of its neighbourhood's if that is more,
-    and about ``page_shingles`` shingles at most.
+    holds about ``page_sets`` sets, more in a large neighbourhood, but never much more than
+    ``page_shingles`` shingles.
     """
 
     threshold: float = 0.75
@@ -165,7 +168,7 @@ class JaccardJoin:
         """Fill each neighbourhood's pages in the order of set size, from a histogram of sizes."""
         sized = neighbours.withColumn("class", F.struct("hub", "size"))
         hub = Window.partitionBy("class.hub")
-        capacity = F.greatest(F.lit(self.page_sets), F.sqrt(F.sum("count").over(hub)))
+        capacity = F.greatest(F.lit(self.page_sets), F.sum("count").over(hub) / _WANTED_PAGES)
         room = F.greatest(1 / capacity, F.col("class.size") / self.page_shingles)
         span = F.col("span")
         classes = (
@@ -237,33 +240,50 @@ def _join_page(page: pa.Table, threshold: Fraction, every_link: bool) -> pa.Tabl
     """Search the tree of a page's indexed sets for each probing one, and verify what it finds."""
     hub, nodes = page["hub"][0].as_py(), page["node"].to_numpy()
     anchors = page["anchor"].to_numpy().copy()
-    sets = Lists.from_binary(page["shingles"], np.uint64)
+    sets = _PageSets(Lists.from_binary(page["shingles"], np.uint64))
     points = page["counts"].combine_chunks().flatten().to_numpy().reshape(len(page), -1)
-    limits = page["max_overlap"].to_pylist()
+    sizes, limits = points.sum(axis=1), page["max_overlap"].to_pylist()
     indexed = np.flatnonzero(page["indexed"].to_numpy())
     tree = CountTree(points[indexed])
 
     links: list[list] = [[] for _ in nodes]
     for probe in np.flatnonzero(page["probes"].to_numpy()):
-        size = sets.sizes[probe]
-        others = indexed[tree.search(points[probe], limits[probe] or size, threshold)]
-        for other in others[anchors[others] != anchors[probe]]:
-            if anchors[other] == anchors[probe]:
-                continue
-            overlap = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
-            if not reaches(threshold, overlap, size, sets.sizes[other]):
-                continue
+        waiting = indexed[tree.search(points[probe], limits[probe] or sizes[probe], threshold)]
+        # The likeliest few come first, because one link can make all further ones needless.
+        step = 1
+        while len(waiting := waiting[anchors[waiting] != anchors[probe]]):
+            step *= 8
+            others, waiting = waiting[:step], waiting[step:]
+            overlaps = sets.overlaps(probe, others)
+            linked = reaches(threshold, overlaps, sizes[probe], sizes[others])
             if every_link:
-                links[probe].append((nodes[other], overlap / (size + sets.sizes[other] - overlap)))
-            else:
-                kept, lost = sorted(anchors[[probe, other]], key=lambda node: (node != hub, node))
-                anchors[anchors == lost] = kept
+                similarities = overlaps / (sizes[probe] + sizes[others] - overlaps)
+                links[probe] += zip(nodes[others[linked]], similarities[linked])
+            elif linked.any():
+                joined = np.unique(anchors[np.append(others[linked], probe)])
+                anchors[np.isin(anchors, joined)] = hub if hub in joined else joined[0]
 
     link_type = pa.list_(pa.struct({"other": pa.int64(), "jaccard": pa.float64()}))
     page = page.set_column(page.column_names.index("anchor"), "anchor", pa.array(anchors))
     return page.append_column("links", pa.array(links, link_type))
 
 
+class _PageSets:
+    """A page's sets with their shingles numbered densely, so that membership is an array lookup."""
+
+    def __init__(self, sets: Lists):
+        numbers, different = pd.factorize(sets.values)
+        self._sets, self._held = sets.holding(numbers), np.zeros(len(different), bool)
+
+    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The exact number of shingles that one set shares with each of the others."""
+        chosen = self._sets.take(others)
+        self._held[self._sets[one]] = True
+        shared = chosen.holding(self._held[chosen.values]).sums(np.int64)
+        self._held[self._sets[one]] = False
+        return shared
+
+
 def _node() -> Column:
     return F.xxhash64("doc_id", "text").alias("node")
 
