@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm import batches
 from reviewlake.llm.count_tree import reaches
+from reviewlake.llm.frames import grouped_by_number
 from reviewlake.llm.lists import Lists
 from reviewlake.llm.words import LOWER_CASE, Words, ngrams, scramble
 from reviewlake.operators.joins import lookup_join
@@ -64,11 +65,8 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
             }
 
     layout = "bucket int, keys binary, owners binary"
-    return (
-        batches.map_batches(docs.select("text"), layout, post)
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "set_id bigint, token bigint, frequency bigint")
-    )
+    postings = grouped_by_number(batches.map_batches(docs.select("text"), layout, post), "bucket")
+    return postings.applyInArrow(_count_bucket, "set_id bigint, token bigint, frequency bigint")
 
 
 def prefixes(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
