@@ -38,8 +38,10 @@ def fit_log_ratios(
     trusted as often as any, which keeps the ratios of thinly filled buckets near 0. A null
     ``trusted`` is false; without trusted n-grams all ratios are 0.
     """
+    # Exploding a finished column, not the expression, lets Spark compile the loop that counts.
     counts = (
-        docs.select(trusted.alias("trusted"), F.explode(_ngram_hashes()).alias("ngram"))
+        docs.select(trusted.alias("trusted"), once(_ngram_hashes()).alias("ngrams"))
+        .select("trusted", F.explode("ngrams").alias("ngram"))
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
         .collect()
