@@ -25,8 +25,8 @@ from reviewlake.sources.storage import publish_file
 
 # The arrays made from a slice of text take some thirty times its size.
 SLICE_BYTES = 4 << 20
-# The records that one task holds at a time when it counts a bucket.
-BUCKET_RECORDS = 1_000_000
+# The memory that a task may use to count one bucket.
+BUCKET_BYTES = 150 << 20
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
@@ -92,10 +92,10 @@ def map_batches(
     )
 
 
-def bucket_count(rows: DataFrame, records: int) -> int:
+def bucket_count(rows: DataFrame, working_bytes: int) -> int:
     """Equally many buckets for every task, and enough to keep each bucket within memory."""
     tasks = task_count(rows)
-    return tasks * max(1, math.ceil(records / BUCKET_RECORDS / tasks))
+    return tasks * max(1, math.ceil(working_bytes / BUCKET_BYTES / tasks))
 
 
 def deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, Lists]:

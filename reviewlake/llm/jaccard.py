@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm import shingles
-from reviewlake.llm.batches import bucket_count, with_text_columns
+from reviewlake.llm.batches import with_text_columns
 from reviewlake.llm.count_tree import CountTree, reaches
 from reviewlake.llm.frames import broadcast_if_few, restore, stow, unit_hash
 from reviewlake.llm.lists import Lists
@@ -143,8 +143,8 @@ class JaccardJoin:
         lead. Sets that are anchored to the hub at home then need not meet, so a large group of
         near copies costs about one verification for each.
         """
-        buckets = bucket_count(docs, sets.agg(F.sum("size")).first()[0] or 0)
-        shared = shingles.shared_shingles(docs, self.shingle_words, buckets)
+        total = sets.agg(F.sum("size")).first()[0] or 0
+        shared = shingles.shared_shingles(docs, self.shingle_words, total)
         prefixes = store(shingles.prefixes(shared, sets, self._threshold))
         seats = store(self._paginate(store(shingles.neighbourhoods(prefixes, self._threshold))))
 

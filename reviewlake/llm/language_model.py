@@ -19,7 +19,7 @@ from reviewlake.llm import ngram_counts
 from reviewlake.llm.batches import bucket_count
 from reviewlake.llm.frames import unit_hash
 from reviewlake.llm.lists import Lists
-from reviewlake.llm.ngram_counts import COUNTED, TUNING, UNSEEN
+from reviewlake.llm.ngram_counts import BYTES_PER_NGRAM, COUNTED, TUNING, UNSEEN
 from reviewlake.operators.joins import union_all
 from reviewlake.sources.scratch import materialize, workspace
 
@@ -53,7 +53,7 @@ def score_documents(
     with workspace(docs.sparkSession, "language-model") as store:
         blocks = ngram_counts.store_blocks(texts, store)
         sizes = blocks.groupBy("role").agg(F.sum("texts"), F.sum("tokens")).collect()
-        buckets = bucket_count(docs, sum(tokens for *_, tokens in sizes))
+        buckets = bucket_count(docs, BYTES_PER_NGRAM * sum(tokens for *_, tokens in sizes))
         # One order at a time, so that only one order's shuffle files are on the disks.
         by_order = [store(ngram_counts.look_up(blocks, n + 1, buckets)) for n in range(order)]
         vocabulary = by_order[0].agg(F.sum("types")).first()[0] or 0

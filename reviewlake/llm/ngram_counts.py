@@ -25,6 +25,9 @@ from reviewlake.sources.scratch import Store
 # A text's role. Tuning texts are counted as well, but are also told the counts without them.
 COUNTED, TUNING, UNSEEN = "counted", "tuning", "unseen"
 
+# What answering a bucket takes in memory for each n-gram that it is asked about.
+BYTES_PER_NGRAM = 150
+
 # Stands among the word hashes for the end of a text.
 _END = 0x2545F4914F6CDD1D
 

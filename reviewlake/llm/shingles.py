@@ -24,6 +24,9 @@ from reviewlake.llm.lists import Lists
 from reviewlake.llm.words import LOWER_CASE, Words, ngrams, scramble
 from reviewlake.operators.joins import lookup_join
 
+# What counting a bucket takes in memory for each of its shingles.
+_BYTES_PER_POSTING = 50
+
 
 def shingle_sets(texts: pa.Array, words: int) -> Lists:
     """Each text's distinct shingle hashes, ascending. A shorter text is one shingle, or none."""
@@ -31,9 +34,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Lists:
     shingles = grams.holding(scramble(grams.values))
     for text in range(len(shingles)):
         shingles[text].sort()
-    is_new = shingles.values != np.roll(shingles.values, 1)
-    is_new[shingles.heads] = True
-    return shingles.where(is_new)
+    return shingles.where(_opens_a_run(shingles))
 
 
 def set_ids(sets: Lists) -> np.ndarray:
@@ -41,12 +42,14 @@ def set_ids(sets: Lists) -> np.ndarray:
     return sets.sums().view(np.int64)
 
 
-def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, words: int, total: int) -> DataFrame:
     """Each ``set_id`` with every ``token`` of it that other sets have, and its ``frequency``.
 
     A token is a shingle's bucket and half of its hash. Shingles that happen to share one only
-    look commoner than they are, which can add candidates but not lose any.
+    look commoner than they are, which can add candidates but not lose any. ``total`` is the summed
+    size of all different sets.
     """
+    buckets = batches.bucket_count(docs, total * _BYTES_PER_POSTING)
 
     def post(texts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         posted: set[int] = set()
@@ -56,15 +59,9 @@ def shared_shingles(docs: DataFrame, words: int, buckets: int) -> DataFrame:
             unseen = {key: text for text, key in enumerate(ids.tolist()) if key not in posted}
             posted.update(unseen)
             fresh = np.fromiter(unseen.values(), np.int64)
-            sets = sets.take(fresh)
-            numbers, dealt = batches.deal(sets.values, buckets)
-            yield {
-                "bucket": numbers,
-                "keys": batches.packed(dealt, sets.values.astype(np.uint32)),
-                "owners": batches.packed(dealt, np.repeat(ids[fresh], sets.sizes)),
-            }
-
-    layout = "bucket int, keys binary, owners binary"
+            yield _postings(sets.take(fresh), ids[fresh], buckets)
+
+    layout = "bucket int, keys binary, owners binary, sizes binary"
     postings = grouped_by_number(batches.map_batches(docs.select("text"), layout, post), "bucket")
     return postings.applyInArrow(_count_bucket, "set_id bigint, token bigint, frequency bigint")
 
@@ -108,23 +105,42 @@ def neighbourhoods(prefix_tokens: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _opens_a_run(lists: Lists) -> np.ndarray:
+    """Whether each value is the first of its list or differs from the one before it."""
+    opens = lists.values != np.roll(lists.values, 1)
+    opens[lists.heads] = True
+    return opens
+
+
+def _postings(sets: Lists, ids: np.ndarray, buckets: int) -> dict:
+    """Per bucket, its shingles' ``keys`` set by set, and those sets' ids and ``sizes`` there."""
+    numbers, dealt = batches.deal(sets.values, buckets)
+    owners = dealt.holding(np.repeat(ids, sets.sizes)[dealt.values])
+    opens = _opens_a_run(owners)
+    runs, sizes = owners.where(opens), np.diff(np.flatnonzero(opens), append=len(opens))
+    return {
+        "bucket": numbers,
+        "keys": batches.packed(dealt, sets.values.astype(np.uint32)),
+        "owners": runs.to_binary(),
+        "sizes": runs.holding(sizes.astype(np.uint32)).to_binary(),
+    }
+
+
 def _count_bucket(postings: pa.Table) -> pa.Table:
-    owners = Lists.from_binary(postings["owners"], np.int64)
-    # Several tasks may have posted the same set, each in one row. One of these rows counts.
-    rows = owners.owners
-    codes, different = pd.factorize(owners.values)
-    counted_row = np.empty(len(different), np.int64)
-    counted_row[codes] = rows
-    counted = rows == counted_row[codes]
-
-    keys = Lists.from_binary(postings["keys"], np.uint32).values[counted]
-    codes, _ = pd.factorize(keys)
-    frequency = np.bincount(codes)[codes]
-    shared = frequency > 1
+    owners = Lists.from_binary(postings["owners"], np.int64).values
+    sizes = Lists.from_binary(postings["sizes"], np.uint32).values
+    # Several tasks may have posted the same set, which counts once.
+    counted = ~pd.Index(owners).duplicated()
+    keys = Lists.from_binary(postings["keys"], np.uint32).values[np.repeat(counted, sizes)]
+
+    ascending = np.sort(keys)
+    common, repeats = np.unique(ascending[1:][ascending[1:] == ascending[:-1]], return_counts=True)
+    places = pd.Index(common).get_indexer(keys)
+    shared = Lists.of_sizes(places, sizes[counted]).where(places >= 0)
     return pa.table(
         {
-            "set_id": owners.values[counted][shared],
-            "token": keys[shared].astype(np.int64) | postings["bucket"][0].as_py() << 32,
-            "frequency": frequency[shared],
+            "set_id": np.repeat(owners[counted], shared.sizes),
+            "token": common[shared.values].astype(np.int64) | postings["bucket"][0].as_py() << 32,
+            "frequency": repeats[shared.values] + 1,
         }
     )

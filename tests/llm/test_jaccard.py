@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from reviewlake.llm import batches
 from reviewlake.llm.count_tree import CountTree
 from reviewlake.llm.jaccard import JaccardJoin
 from reviewlake.sources.scratch import workspace
@@ -68,10 +70,14 @@ def test_components_equal_those_of_all_pairs(spark, rows):
     assert tuples(found) == corpus.in_order(components(rows))
 
 
-def test_components_do_not_depend_on_pages_or_broadcasts(spark, rows):
+def test_components_do_not_depend_on_buckets_pages_or_broadcasts(spark, rows, monkeypatch):
+    counted = mock.Mock(wraps=batches.bucket_count)
+    monkeypatch.setattr(batches, "bucket_count", counted)
+    monkeypatch.setattr(batches, "BUCKET_BYTES", 20_000)
     with without_broadcast(spark):
         found = JaccardJoin(0.85, 3, **TINY_PAGES).components(corpus.documents(spark, rows))
 
+    assert counted(*counted.call_args.args) > 50
     assert tuples(found) == corpus.in_order(components(rows, 0.85, 3))
 
 
