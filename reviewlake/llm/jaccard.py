@@ -87,12 +87,7 @@ class JaccardJoin:
         """
         with workspace(docs.sparkSession, "jaccard") as store:
             _, sets = self._describe(docs, store)
-            found = self._search(docs, sets, store, every_link=True)
-            pairs = (
-                found.select("node", F.inline("links"))
-                .selectExpr("least(node, other) AS a", "greatest(node, other) AS b", "jaccard")
-                .distinct()
-            )
+            pairs = self._pairs(docs, sets, store)
             for end in "ab":
                 ids = sets.selectExpr(f"node AS {end}", f"first.doc_id AS id_{end}")
                 pairs = lookup_join(store(pairs), ids, end)
@@ -100,6 +95,30 @@ class JaccardJoin:
             named = pairs.select(ends[0].alias("doc_a"), ends[1].alias("doc_b"), "jaccard")
             return materialize(named, "links")
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """Per row, ``doc_id``, the ``representative`` of its set in ``links``, and ``n_links``.
+
+        ``n_links`` counts the other rows that it is linked with. Rows with equal sets count too,
+        but are never expanded into pairs. A row without words has none and represents itself.
+        """
+        with workspace(docs.sparkSession, "jaccard") as store:
+            rows, sets = self._describe(docs, store)
+            counted = store(sets.join(rows.groupBy("set_id").count(), "set_id"))
+            pairs = store(self._pairs(docs, sets, store))
+            ends = pairs.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+            near = (
+                lookup_join(ends, counted.selectExpr("node AS other", "count"), "other")
+                .groupBy("node")
+                .agg(F.sum("count").alias("near"))
+            )
+            totals = counted.join(near, "node", "left").select("set_id", "first", "count", "near")
+            result = lookup_join(rows, store(totals), "set_id").select(
+                "doc_id",
+                F.coalesce("first.doc_id", "doc_id").alias("representative"),
+                F.zeroifnull(F.col("count") - 1 + F.zeroifnull("near")).alias("n_links"),
+            )
+            return materialize(result, "link-counts")
+
     @property
     def _threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
@@ -121,6 +140,15 @@ class JaccardJoin:
             )
             return materialize(result, "near-duplicates")
 
+    def _pairs(self, docs: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+        """Each link once, as the nodes ``a`` and ``b`` and their ``jaccard``."""
+        return (
+            self._search(docs, sets, store, every_link=True)
+            .select("node", F.inline("links"))
+            .selectExpr("least(node, other) AS a", "greatest(node, other) AS b", "jaccard")
+            .distinct()
+        )
+
     def _describe(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """Each row with the id and size of its set, and each filled set with its first row."""
 

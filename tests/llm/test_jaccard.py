@@ -95,6 +95,18 @@ def test_every_link_between_different_sets_is_found_across_pages(spark, rows):
     assert tuples(links) == sorted(expected)
 
 
+def test_link_counts_and_representatives_equal_those_of_all_pairs(spark, rows):
+    sets = [shingles(row["text"]) for row in rows]
+    expected = []
+    for row, own in zip(rows, sets):
+        equals = {other["doc_id"] for other, theirs in zip(rows, sets) if own and theirs == own}
+        linked = sum(bool(similar(own, theirs, 0.75)) for theirs in sets) - bool(own)
+        expected.append((row["doc_id"], min(equals - {None}, default=row["doc_id"]), linked))
+
+    found = JaccardJoin().link_counts(corpus.documents(spark, rows, "count", "n_links"))
+    assert tuples(found) == corpus.in_order(expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = corpus.prose(random.Random(2), 50)
     listed = [(None, text), (7, f"{text} a"), (3, text), (3, text), (3, "other"), (4, ""), (5, "")]
