@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -43,7 +43,10 @@ class Vocabulary:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, sequence_tokens: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    phase: Column | None = None,
 ) -> DataFrame:
     """One row for each piece of a document that lies in one sequence, in the order of the curve.
 
@@ -53,14 +56,21 @@ def pack_documents(
 
     A null or empty text is just the end id. Each row is packed, repeated ones each time. Ties on
     the curve go by ``doc_id`` and then by text, so reruns agree. Other columns are ignored.
+
+    ``phase`` is a whole number for each row, such as its stretch of a curriculum. The phases are
+    packed in ascending order, null first, each along the whole curve. This keeps the curriculum,
+    and keeps a document's readings in different phases from landing side by side.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
     tokenizer = Tokenizer.from_file(vocabulary.path)
     dtype = tokenizing.id_type(tokenizer, vocabulary.end_id)
-    tokenized = materialize(_tokenize(docs, vocabulary, tokenizer.to_str(), dtype), "tokens")
+    phases = {} if phase is None else {"phase": phase.cast("bigint")}
+    texts = docs.withColumns(phases).select(*phases, "doc_id", "text")
+    tokenized = materialize(_tokenize(texts, vocabulary, tokenizer.to_str(), dtype), "tokens")
     size, before = F.col("doc_tokens"), F.col("before")
-    laid_out = with_running_total(tokenized, ["curve_key", "doc_id", "hash", "row"], size, "before")
+    order = [*phases, "curve_key", "doc_id", "hash", "row"]
+    laid_out = with_running_total(tokenized, order, size, "before")
 
     @F.arrow_udf("binary")
     def widen(ids: pa.Array) -> pa.Array:
@@ -126,6 +136,6 @@ def _tokenize(
         ids = ids.ending_with(vocabulary.end_id)
         return curve_keys(words), ids.sizes, ids.to_binary()
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    texts = docs.withColumn("hash", F.xxhash64("text"))
     tokens = with_text_columns(texts, "curve_key bigint, doc_tokens bigint, ids binary", tokenize)
     return tokens.drop("text").withColumn("row", F.monotonically_increasing_id())

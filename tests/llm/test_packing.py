@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewlake.llm import tokenizing
@@ -62,6 +63,19 @@ def test_the_pieces_are_the_documents_laid_end_to_end(spark, name, end_id, drops
     assert all(one["curve_key"] <= other["curve_key"] for one, other in pairwise(pieces))
 
 
+def test_phases_are_packed_one_after_another_each_along_the_curve(spark):
+    draw = random.Random(3)
+    docs = corpus.documents(spark, corpus.numbered(corpus.prose(draw, 20) for _ in range(40)))
+    readings = docs.withColumn("row", F.explode(F.array(F.lit(7), F.lit(None), F.lit(2))))
+    readings = readings.where("doc_id < CASE row WHEN 2 THEN 30 WHEN 7 THEN 20 ELSE 40 END")
+    pieces = pack_documents(readings, Vocabulary(tokenizer_file(), 2), 100, phase=F.col("row"))
+    laid = tuples(pieces, "sequence_id", "offset", "length", "start", "curve_key", "doc_id")
+
+    assert all(a[0] * 100 + a[1] + a[2] == b[0] * 100 + b[1] for a, b in pairwise(laid))
+    packed = [(key, doc_id) for *_, start, key, doc_id in laid if start == 0]
+    assert packed == [doc for ids in (40, 30, 20) for doc in sorted(set(packed)) if doc[1] < ids]
+
+
 @pytest.mark.parametrize(("documents", "last"), [(9, [2, 2, 2, 9, 9, 9]), (10, [2, 2, 2, 2])])
 def test_a_short_sequence_is_padded_except_at_a_power_of_two(spark, documents, last):
     docs = corpus.documents(spark, corpus.numbered([""] * documents))
