@@ -25,10 +25,23 @@ def year_summary(silver: DataFrame) -> DataFrame:
 
 
 def brand_year(silver: DataFrame, brand_field: str = "brand") -> DataFrame:
-    """Per year and the brand named in the product's JSON details."""
+    """Per year and the brand named in the product's JSON details.
+
+    Reviews with the same details are totalled first, so that these are parsed once for each year.
+    """
     json.allow_repeated_names(silver.sparkSession)
     brand = json.scalar_text(F.col("product_details"), brand_field)
-    return summarize(silver.withColumn("brand", F.coalesce(brand, F.lit(UNKNOWN_BRAND))), "brand")
+    totals = silver.groupBy(F.col("review_year").alias("year"), "product_details").agg(
+        F.count("*").alias("reviews"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("stars"),
+        F.sum("verified_flag").alias("verified"),
+    )
+    return totals.groupBy("year", F.coalesce(brand, F.lit(UNKNOWN_BRAND)).alias("brand")).agg(
+        F.sum("reviews").alias("reviews_cnt"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+        (F.sum("verified") / F.sum("reviews")).alias("pct_verified"),
+    )
 
 
 def category_year(silver: DataFrame) -> DataFrame:
