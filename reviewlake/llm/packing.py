@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from reviewlake.llm import tokenizing
 from reviewlake.llm.batches import with_text_columns
+from reviewlake.llm.frames import broadcast_if_few
 from reviewlake.llm.hilbert import hilbert_keys
 from reviewlake.llm.lists import Lists
 from reviewlake.llm.ranges import with_running_total
@@ -46,7 +47,9 @@ def pack_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
     sequence_tokens: int = SEQUENCE_TOKENS,
+    *,
     phase: Column | None = None,
+    repeats_last: bool = False,
 ) -> DataFrame:
     """One row for each piece of a document that lies in one sequence, in the order of the curve.
 
@@ -58,8 +61,11 @@ def pack_documents(
     the curve go by ``doc_id`` and then by text, so reruns agree. Other columns are ignored.
 
     ``phase`` is a whole number for each row, such as its stretch of a curriculum. The phases are
-    packed in ascending order, null first, each along the whole curve. This keeps the curriculum,
-    and keeps a document's readings in different phases from landing side by side.
+    packed in ascending order, null first, each along the whole curve.
+
+    Rows with the same id and text have the same place on the curve, and a model that reads them
+    side by side learns to copy. With ``repeats_last``, all but the first of them wait for a second
+    pass along the curve at the end of their phase.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -68,8 +74,11 @@ def pack_documents(
     phases = {} if phase is None else {"phase": phase.cast("bigint")}
     texts = docs.withColumns(phases).select(*phases, "doc_id", "text")
     tokenized = materialize(_tokenize(texts, vocabulary, tokenizer.to_str(), dtype), "tokens")
-    size, before = F.col("doc_tokens"), F.col("before")
     order = [*phases, "curve_key", "doc_id", "hash", "row"]
+    if repeats_last:
+        tokenized = _with_repeat(tokenized, [*phases, "doc_id", "hash"])
+        order.insert(len(phases), "repeat")
+    size, before = F.col("doc_tokens"), F.col("before")
     laid_out = with_running_total(tokenized, order, size, "before")
 
     @F.arrow_udf("binary")
@@ -125,6 +134,13 @@ def curve_keys(words: Words) -> np.ndarray:
     return hilbert_keys(cells, BITS_PER_DIMENSION)
 
 
+def _with_repeat(tokenized: DataFrame, keys: list[str]) -> DataFrame:
+    """Add whether each row is a ``repeat`` in the keys. The join is by row, so no key is hot."""
+    firsts = tokenized.groupBy(*keys).agg(F.min("row").alias("row"))
+    firsts = materialize(firsts.select("row", F.lit(False).alias("repeat")), "first-readings")
+    return tokenized.join(broadcast_if_few(firsts), "row", "left").fillna({"repeat": True})
+
+
 def _tokenize(
     docs: DataFrame, vocabulary: Vocabulary, definition: str, dtype: np.dtype
 ) -> DataFrame:

@@ -189,10 +189,13 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(texts, model).drop("text")
 
 
-def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_report(
+    docs: DataFrame, tokenizer_dir: str | None = None, *, repeats_last: bool = False
+) -> DataFrame:
     """The documents' pieces in sequences of 4,096 word-end tokens, with checksums for their ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(docs, Vocabulary(path, end_id=2, drops_spaces=True))
+    vocabulary = Vocabulary(path, end_id=2, drops_spaces=True)
+    pieces = pack_documents(docs, vocabulary, repeats_last=repeats_last)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

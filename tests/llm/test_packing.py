@@ -76,6 +76,15 @@ def test_phases_are_packed_one_after_another_each_along_the_curve(spark):
     assert packed == [doc for ids in (40, 30, 20) for doc in sorted(set(packed)) if doc[1] < ids]
 
 
+def test_repeats_can_wait_for_the_end_of_their_phase(spark):
+    ids_by_phase = {"1": [None, None, 4, 4, 4, 5], "2": [4, 6, 6]}
+    rows = [{"doc_id": n, "lang": phase} for phase, ids in ids_by_phase.items() for n in ids]
+    docs, vocabulary = corpus.documents(spark, rows, "repeat"), Vocabulary(tokenizer_file(), 2)
+    pieces = pack_documents(docs, vocabulary, phase=F.col("lang"), repeats_last=True)
+
+    assert tuples(pieces, "offset", "doc_id") == list(enumerate([None, 4, 5, None, 4, 4, 4, 6, 6]))
+
+
 @pytest.mark.parametrize(("documents", "last"), [(9, [2, 2, 2, 9, 9, 9]), (10, [2, 2, 2, 2])])
 def test_a_short_sequence_is_padded_except_at_a_power_of_two(spark, documents, last):
     docs = corpus.documents(spark, corpus.numbered([""] * documents))
