@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a sequence. A document that was taken twice is packed twice."""
-    return queries.piece_report(docs)
+    """One row for each piece of a sequence. Second readings are packed after all first ones."""
+    return queries.piece_report(docs, repeats_last=True)
 
 
 STAGES = [
