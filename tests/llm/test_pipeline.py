@@ -37,6 +37,10 @@ def test_the_stages_on_planted_cases(spark, planted_corpus_dir):
     assert max(Counter(mixed).values()) == 2
     assert Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0) == Counter(mixed)
 
+    pieces.sort(key=lambda piece: (piece["sequence_id"], piece["offset"]))
+    packed = [piece["doc_id"] for piece in pieces if piece["start"] == 0]
+    assert sorted(packed[: len(set(mixed))]) == sorted(set(mixed))
+
 
 def test_an_empty_table_passes_through(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
