@@ -14,6 +14,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ SPLIT_BYTES = 1 << 20
 _INDEX_NAME = re.compile(r"indexes/.+\.cdxj?(\.gz)?")
 _INDEX_LINES_PER_BATCH = 10_000
 _GZIP_MARK = b"\x1f\x8b"
+# What damaged content raises, unlike a file system that is out of reach.
+_DAMAGE = (KeyError, ValueError, EOFError, gzip.BadGzipFile, zlib.error)
 _RECORD = {
     "record_id": "string",
     "record_type": "string",
@@ -67,7 +70,7 @@ def read_index(packages: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The record for each row of ``read_index``. One that is cut off or is no record fails the job.
+    """The record for each row of ``read_index``. A damaged one fails the job, by name and offset.
 
     ``headers`` has the WARC fields under lower-case names. A record that holds an HTTP message has
     its ``http_head`` and its body, as it was sent, in ``payload``; any other has its whole block.
@@ -75,8 +78,11 @@ def read_records(index: DataFrame) -> DataFrame:
 
     def read(ranges: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held, size = [], 0
-        for content in _read_ranges(row for batch in ranges for row in batch.to_pylist()):
-            held.append(_parse_record(content))
+        rows = (row for batch in ranges for row in batch.to_pylist())
+        for path, offset, stored in _read_ranges(rows):
+            with _naming_damage(f"{path} at byte {offset}"):
+                content = gzip.decompress(stored) if stored.startswith(_GZIP_MARK) else stored
+                held.append(_parse_record(content))
             size += len(content)
             if size >= SLICE_BYTES:
                 yield dict(zip(_RECORD, zip(*held)))
@@ -113,24 +119,29 @@ def _open(path: str) -> pa.NativeFile:
     return file_system.open_input_file(inner_path)
 
 
-def _index_entries(path: str) -> Iterator[tuple]:
+@contextmanager
+def _naming_damage(place: str) -> Iterator[None]:
     try:
-        with _open(path) as file:
-            members = zip_directory.read_directory(file)
-            indexes = [name for name in members if _INDEX_NAME.fullmatch(name)]
-            if not indexes:
-                raise ValueError("it has no index")
-            for line in (line for name in indexes for line in _lines(file, members[name])):
-                entry = json.loads(line.split(b" ", 2)[-1])
-                warc = members.get(posixpath.join("archive", entry["filename"]))
-                if not warc or warc.method != zip_directory.STORED:
-                    raise ValueError(f"{entry['filename']} is not among its stored members")
-                offset, length = int(entry["offset"]), int(entry["length"])
-                if not 0 <= offset <= offset + length <= warc.size:
-                    raise ValueError(f"its index points outside {entry['filename']}")
-                yield path, entry.get("url"), warc.offset + offset, length
-    except (KeyError, ValueError) as error:
-        raise ValueError(f"{path} cannot be read: {error}") from error
+        yield
+    except _DAMAGE as error:
+        raise ValueError(f"{place} cannot be read: {error}") from error
+
+
+def _index_entries(path: str) -> Iterator[tuple]:
+    with _naming_damage(path), _open(path) as file:
+        members = zip_directory.read_directory(file)
+        indexes = [name for name in members if _INDEX_NAME.fullmatch(name)]
+        if not indexes:
+            raise ValueError("it has no index")
+        for line in (line for name in indexes for line in _lines(file, members[name])):
+            entry = json.loads(line.split(b" ", 2)[-1])
+            warc = members.get(posixpath.join("archive", entry["filename"]))
+            if not warc or warc.method != zip_directory.STORED:
+                raise ValueError(f"{entry['filename']} is not among its stored members")
+            offset, length = int(entry["offset"]), int(entry["length"])
+            if not 0 <= offset <= offset + length <= warc.size:
+                raise ValueError(f"its index points outside {entry['filename']}")
+            yield path, entry.get("url"), warc.offset + offset, length
 
 
 def _lines(file: pa.NativeFile, member: zip_directory.Member) -> Iterator[bytes]:
@@ -166,8 +177,8 @@ class _Inflater(io.RawIOBase):
         return 0
 
 
-def _read_ranges(ranges: Iterable[dict]) -> Iterator[bytes]:
-    """Ranges that follow each other within a split are fetched with one request."""
+def _read_ranges(ranges: Iterable[dict]) -> Iterator[tuple[str, int, bytes]]:
+    """Each range's package, offset and bytes. Those of one split are fetched with one request."""
     for path, own in groupby(ranges, lambda row: row["package"]):
         with _open(path) as file:
             for _, split in groupby(own, lambda row: row["offset"] // SPLIT_BYTES):
@@ -175,8 +186,7 @@ def _read_ranges(ranges: Iterable[dict]) -> Iterator[bytes]:
                 first = spans[0][0]
                 fetched = file.read_at(max(end for _, end in spans) - first, first)
                 for start, end in spans:
-                    stored = fetched[start - first : end - first]
-                    yield gzip.decompress(stored) if stored.startswith(_GZIP_MARK) else stored
+                    yield path, start, fetched[start - first : end - first]
 
 
 def _parse_record(content: bytes) -> tuple:

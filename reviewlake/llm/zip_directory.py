@@ -76,8 +76,8 @@ def _widen(values: list[int], extra: bytes) -> list[int]:
     while len(extra) >= _EXTRA.size:
         kind, length = _EXTRA.unpack_from(extra)
         if kind == _ZIP64_EXTRA:
-            layout = f"<{values.count(_IN_ZIP64_EXTRA)}Q"
-            wide = iter(struct.unpack_from(layout, extra, _EXTRA.size))
+            layout = struct.Struct(f"<{values.count(_IN_ZIP64_EXTRA)}Q")
+            wide = iter(_unpack(b"", layout, extra[_EXTRA.size :][: min(length, layout.size)]))
             return [next(wide) if value == _IN_ZIP64_EXTRA else value for value in values]
         extra = extra[_EXTRA.size + length :]
     return values

@@ -136,13 +136,45 @@ def test_a_file_without_a_directory_is_refused(content):
         zip_directory.read_directory(pa.BufferReader(content))
 
 
+def test_a_zip64_field_that_is_too_short_is_refused(tmp_path):
+    with mock.patch.object(zipfile, "ZIP64_LIMIT", 10):
+        foreign_package(tmp_path / "a.wacz")
+    content = (tmp_path / "a.wacz").read_bytes().replace(b"\x01\x00\x18\x00", b"\x01\x00\x08\x00")
+
+    with pytest.raises(ValueError, match="ZIP directory is damaged"):
+        zip_directory.read_directory(pa.BufferReader(content))
+
+
+def gzip_but_spoil(start, spoil):
+    """A ``pack`` for ``foreign_package`` that spoils the contents which begin with ``start``."""
+    return lambda content: (spoil if content.startswith(start) else bytes)(gzip.compress(content))
+
+
+@pytest.mark.parametrize(
+    ("start", "place"), [(b"!meta", r"bad\.wacz"), (b"WARC/", r"bad\.wacz at byte \d+")]
+)
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        pytest.param(lambda packed: packed[:-12], id="cut off"),
+        pytest.param(lambda packed: packed[:-8] + bytes(8), id="wrong checksum"),
+        pytest.param(lambda packed: packed[:10] + b"\xff" * 30, id="not deflated"),
+    ],
+)
+def test_damaged_compression_is_reported_with_its_place(spark, tmp_path, start, place, spoil):
+    foreign_package(tmp_path / "bad.wacz", gzip_but_spoil(start, spoil))
+
+    with pytest.raises(Exception, match=f"{place} cannot be read"):
+        read_all(spark, tmp_path).collect()
+
+
 @pytest.mark.parametrize(
     ("fault", "message"),
     [
         ({"index_name": "notes.txt"}, "bad.wacz cannot be read: it has no index"),
         ({"warc_method": zipfile.ZIP_DEFLATED}, "not among its stored members"),
         ({"shift": 10**6}, "points outside"),
-        ({"shift": 3}, "Not a whole WARC record"),
+        ({"shift": 3}, r"bad.wacz at byte \d+ cannot be read: Not a whole WARC record"),
     ],
 )
 def test_a_faulty_package_fails_the_job(spark, tmp_path, fault, message):
