@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import archive_reader, mixing
+from reviewlake.llm import archive_reader, fingerprints, mixing
 from reviewlake.llm.archive_writer import PAGE_ID_FIELD, write_packages
 from reviewlake.llm.frames import broadcast_if_few
 from reviewlake.llm.jaccard import JaccardJoin
@@ -133,6 +133,14 @@ SELECT doc_id, n_shingles, component_id: min(other)
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint, under the lexicon of all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    signed = fingerprints.signatures(docs, fingerprints.fit_lexicon(docs))
+    spelled = fingerprints.fingerprint(F.col("signature"))
+    return signed.select("doc_id", spelled.alias("fingerprint"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, read the packages back, and describe what they hold for each page."""
     pages = read_table(spark, data_dir, "pages")

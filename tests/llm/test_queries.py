@@ -18,7 +18,12 @@ STATEMENTS = {
     queries.archived_pages: queries.ARCHIVED_PAGES_SQL,
     queries.source_mix: queries.SOURCE_SIZES_SQL,
 }
-OTHERS = (queries.language_id, queries.language_model_scores, queries.quality_classifier)
+OTHERS = (
+    queries.document_fingerprints,
+    queries.language_id,
+    queries.language_model_scores,
+    queries.quality_classifier,
+)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
