@@ -109,7 +109,7 @@ class SnapshotTable:
 
         A ``batch_id`` is applied at most once.
         """
-        if batch_id is not None and batch_id <= self.last_batch:
+        if batch_id is not None and self.finish_if_committed(batch_id):
             return []
         rows = rule.combine(changes)
         if self.exists:
@@ -126,12 +126,21 @@ class SnapshotTable:
         )
         return sorted(map(int, written))
 
+    def finish_if_committed(self, batch_id: int) -> bool:
+        """Whether a batch is stored already. If so, update the views; its run may have stopped."""
+        if committed := batch_id <= self.last_batch:
+            self._update_views()
+        return committed
+
     def compact(self) -> list[int]:
         """Rewrite the partitions that have changes, with the same rows; return which they were."""
         changed = sorted(map(int, self._manifest["changes"]))
         if changed:
             written = self._write(self._read(changed, [*self.schema.names, _PARTITION]))
             self._publish(None, **self._replacing(written))
+        else:
+            # A compaction that stopped just after its manifest has left views on superseded files.
+            self._update_views()
         return changed
 
     def superseded(self, retained_versions: int = 0) -> list[str]:

@@ -50,7 +50,7 @@ def maintain_weekly_sentiment(
     ).dropna(subset=["text", "week_start"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch:
+        if table.finish_if_committed(batch_id):
             return
         per_product = (
             with_scores(spread(batch), lexicon, *arrival)

@@ -250,3 +250,32 @@ def test_a_refresh_rewrites_only_touched_years_and_survives_a_stop(spark, tmp_pa
         (2020, 3, 1, 0, 4.0, 0.0, True),
         (2023, 12, 1, 1, 5.0, 0.0, True),
     ]
+
+
+@pytest.fixture
+def served_table(spark, tmp_path):
+    """A table of one row, which SQL knows as ``served_values``."""
+    table = SnapshotTable(spark, str(tmp_path / "values"))
+    table.commit(spark.sql("SELECT 1 AS key, 'old' AS value"))
+    table.serve(None, "served_values")
+    return table
+
+
+def test_a_replayed_batch_updates_a_view_that_its_stopped_run_left_behind(spark, served_table):
+    change = spark.sql("SELECT 1 AS key, 'new' AS value"), MergeRule(["key"])
+    with stopping_at(SnapshotTable, "_update_views"):
+        served_table.upsert(*change, batch_id=0)
+    SnapshotTable(spark, served_table.path).upsert(*change, batch_id=0)
+
+    assert tuples(spark.table("served_values")) == [(1, "new")]
+
+
+def test_a_repeated_compaction_leaves_no_view_on_superseded_files(spark, served_table):
+    served_table.upsert(spark.sql("SELECT 1 AS key, 'new' AS value"), MergeRule(["key"]))
+    with stopping_at(SnapshotTable, "_update_views"):
+        upkeep.compact_table(spark, served_table.path)
+    upkeep.compact_table(spark, served_table.path)
+    served_table.refresh()
+    served_table.expire()
+
+    assert tuples(spark.table("served_values")) == [(1, "new")]
