@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import threading
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -96,6 +98,41 @@ def stopping_at(owner, name: str, call: int = 1, afterwards: bool = False) -> It
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget part of each finished shuffle, once, as it does when an executor is lost.
+
+    Later stages then read some blocks from the first attempt and some from tasks that ran again.
+    """
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    shuffles = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(tracker.shuffleStatuses())
+
+    def numbers() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose(spared: set[int]) -> int:
+        losses = 0
+        while not ended.wait(0.002):
+            for number in numbers() - spared:
+                status = shuffles.get(number)
+                if status is not None and status.findMissingPartitions().isEmpty():
+                    spared.add(number)
+                    for task, output in list(enumerate(status.mapStatuses()))[::2]:
+                        if output is not None:
+                            status.removeMapOutput(task, output.location())
+                            losses += 1
+        return losses
+
+    ended = threading.Event()
+    with ThreadPoolExecutor(1) as watcher:
+        lost = watcher.submit(lose, numbers())
+        try:
+            yield
+        finally:
+            ended.set()
+    assert lost.result() > 0
+
+
 def arrow_table(layout: schemas.Layout, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a layout. Columns left out are null; ``row_id`` and ``line_id`` count from 1."""
     numbered = [{"row_id": n, "line_id": n, **row} for n, row in enumerate(rows, start=1)]
