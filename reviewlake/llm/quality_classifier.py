@@ -25,6 +25,8 @@ from reviewlake.sources.scratch import workspace
 HASH_BITS = 17
 CHARACTER_NGRAMS = (3, 4, 5)
 
+_PARAMETER_PIECES = 64
+
 
 @dataclass(frozen=True)
 class Training:
@@ -168,17 +170,30 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _train_pass(
     examples: DataFrame, model: SubwordModel, training: Training, number: int
 ) -> SubwordModel:
+    """Tasks average the shards' parameters piece by piece, so that only one model is collected."""
     start = examples.sparkSession.sparkContext.broadcast(model.parameters)
 
     def descend(shard: pa.Table) -> pa.Table:
         local = SubwordModel(start.value.copy())
         _descend(local, shard.sort_by("doc_id"), training, number)
-        return pa.table({"shard": shard["shard"][:1], "parameters": [local.parameters.tobytes()]})
-
-    trained = examples.groupBy("shard").applyInArrow(descend, "shard int, parameters binary")
-    copies = [np.frombuffer(parameters, np.float32) for _, parameters in sorted(trained.collect())]
+        pieces = [piece.tobytes() for piece in np.array_split(local.parameters, _PARAMETER_PIECES)]
+        owner = pa.repeat(shard["shard"][0], len(pieces))
+        return pa.table({"shard": owner, "piece": np.arange(len(pieces)), "values": pieces})
+
+    def average(copies: pa.Table) -> pa.Table:
+        values = Lists.from_binary(copies.sort_by("shard")["values"], np.float32).values
+        mean = sum(values.reshape(len(copies), -1)) / len(copies)
+        return pa.table({"piece": copies["piece"][:1], "values": [mean.tobytes()]})
+
+    means = (
+        examples.groupBy("shard")
+        .applyInArrow(descend, "shard int, piece bigint, values binary")
+        .groupBy("piece")
+        .applyInArrow(average, "piece bigint, values binary")
+        .collect()
+    )
     start.destroy()
-    return SubwordModel(sum(copies) / len(copies))
+    return SubwordModel(np.frombuffer(b"".join(values for _, values in sorted(means)), np.float32))
 
 
 def _descend(model: SubwordModel, shard: pa.Table, training: Training, number: int) -> None:
