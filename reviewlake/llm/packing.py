@@ -8,12 +8,12 @@ cut into sequences, of which only the very last can be short.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reviewlake.llm import tokenizing
 from reviewlake.llm.batches import with_text_columns
@@ -69,11 +69,9 @@ def pack_documents(
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
-    tokenizer = Tokenizer.from_file(vocabulary.path)
-    dtype = tokenizing.id_type(tokenizer, vocabulary.end_id)
     phases = {} if phase is None else {"phase": phase.cast("bigint")}
     texts = docs.withColumns(phases).select(*phases, "doc_id", "text")
-    tokenized = materialize(_tokenize(texts, vocabulary, tokenizer.to_str(), dtype), "tokens")
+    tokenized = materialize(_tokenize(texts, vocabulary), "tokens")
     order = [*phases, "curve_key", "doc_id", "hash", "row"]
     if repeats_last:
         tokenized = _with_repeat(tokenized, [*phases, "doc_id", "hash"])
@@ -82,8 +80,8 @@ def pack_documents(
     laid_out = with_running_total(tokenized, order, size, "before")
 
     @F.arrow_udf("binary")
-    def widen(ids: pa.Array) -> pa.Array:
-        narrow = Lists.from_binary(ids, dtype)
+    def widen(ids: pa.Array, widths: pa.Array) -> pa.Array:
+        narrow = Lists.from_binary(ids, np.dtype(f"u{widths[0]}"))
         return narrow.holding(narrow.values.astype(ID_TYPE)).to_binary()
 
     first = F.expr(f"before DIV {sequence_tokens}")
@@ -91,11 +89,12 @@ def pack_documents(
     opens = F.col("sequence_id") * sequence_tokens - before
     start = F.greatest(opens, F.lit(0))
     length = F.least(opens + sequence_tokens, size) - start
+    width = F.expr("length(ids) DIV doc_tokens")
     return laid_out.withColumn("sequence_id", F.explode(F.sequence(first, last))).select(
         "doc_id",
         start.alias("start"),
         length.alias("length"),
-        widen(F.substring("ids", start * dtype.itemsize + 1, length * dtype.itemsize)).alias("ids"),
+        widen(F.substring("ids", start * width + 1, length * width), width).alias("ids"),
         "doc_tokens",
         "sequence_id",
         (start - opens).alias("offset"),
@@ -141,13 +140,11 @@ def _with_repeat(tokenized: DataFrame, keys: list[str]) -> DataFrame:
     return tokenized.join(broadcast_if_few(firsts), "row", "left").fillna({"repeat": True})
 
 
-def _tokenize(
-    docs: DataFrame, vocabulary: Vocabulary, definition: str, dtype: np.dtype
-) -> DataFrame:
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shipped = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_bytes())
 
     def tokenize(texts: pa.Array) -> tuple:
-        encoder, words = tokenizing.worker_encoder(shipped.value, dtype), Words(texts)
+        encoder, words = tokenizing.worker_encoder(shipped.value, vocabulary.end_id), Words(texts)
         ids = encoder.encode_words(words) if vocabulary.drops_spaces else encoder.encode(texts)
         ids = ids.ending_with(vocabulary.end_id)
         return curve_keys(words), ids.sizes, ids.to_binary()

@@ -16,19 +16,17 @@ MAX_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 200
 
 
-def id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
-    """The narrowest type that holds every id."""
-    return np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
-
-
 class Encoder:
-    """A tokenizer that adds no special tokens, and neither truncates nor pads."""
+    """A tokenizer that adds no special tokens, and neither truncates nor pads.
+
+    Ids come in the narrowest type that holds all of them and ``end_id``.
+    """
 
-    def __init__(self, definition: str, dtype: np.dtype):
+    def __init__(self, definition: str, end_id: int = 0):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._dtype = dtype
+        self._dtype = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
         self._forget()
 
     def encode(self, texts: pa.Array) -> Lists:
@@ -80,6 +78,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(definition: str, dtype: np.dtype) -> Encoder:
+def worker_encoder(definition: bytes, end_id: int) -> Encoder:
     """The ``Encoder`` that a Python worker keeps from one task to the next."""
-    return Encoder(definition, dtype)
+    return Encoder(definition.decode(), end_id)

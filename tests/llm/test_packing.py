@@ -98,7 +98,7 @@ def test_a_short_sequence_is_padded_except_at_a_power_of_two(spark, documents, l
 @pytest.fixture(scope="module")
 def encoder():
     with mock.patch.object(tokenizing, "MAX_REMEMBERED_WORDS", 50):
-        yield tokenizing.Encoder(Path(tokenizer_file()).read_text(), np.dtype(np.uint16))
+        yield tokenizing.Encoder(Path(tokenizer_file()).read_text())
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -127,3 +127,13 @@ def test_neighbours_on_the_curve_mostly_share_their_subject():
     along = subjects[np.argsort(curve_keys(Words(corpus.arrow(texts))))]
 
     assert np.mean(along[1:] == along[:-1]) > 0.7
+
+
+def test_ids_beyond_sixteen_bits_are_cut_at_the_right_places(spark):
+    text, end_id = "one two three four five", 70_000
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    pieces = pack_documents(docs, Vocabulary(tokenizer_file(), end_id), sequence_tokens=4)
+
+    ids = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
+    cut = [ids_of(piece.ids) for piece in pieces.orderBy("start").collect()]
+    assert cut == [ids[:4], [*ids[4:], end_id]]
