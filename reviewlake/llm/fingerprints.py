@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.literals import literal
 from reviewlake.functions.reuse import let, once
 from reviewlake.llm.frames import broadcast_if_few
-from reviewlake.sources.scratch import materialize
+from reviewlake.sources.scratch import materialize, workspace
 
 # For each subset, how many times the lexicon is halved to make it.
 HALVINGS = (0, *(halvings for halvings in range(1, 10) for _ in range(3)))
@@ -26,19 +26,30 @@ HALVINGS = (0, *(halvings for halvings in range(1, 10) for _ in range(3)))
 _TERM = r"[\p{L}\p{N}]+"
 
 
-def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 6.5) -> DataFrame:
+def fit_lexicon(docs: DataFrame, min_idf: float = 0.85, max_idf: float = 6.5) -> DataFrame:
     """The hashed terms whose ``idf``, ln(texts / texts with the term), lies within the band.
 
+    Equal texts count once, and a null text is empty. Near copies count each, so the band starts
+    well below ln 3: a group of them that holds a third of the texts keeps its terms, even those
+    that an eighth of the other texts have too.
+
     A term is a lower-cased run of letters and digits. However large the corpus, the lexicon has
     at most exp(``max_idf``) times as many terms as the average text.
     """
-    lexicon = (
-        docs.select(F.explode(_distinct_terms()).alias("spelling"))
-        .groupBy(F.xxhash64("spelling").alias("term"))
-        .agg(F.log(docs.count() / F.count("*")).alias("idf"))
-        .where(F.col("idf").between(min_idf, max_idf))
-    )
-    return materialize(lexicon, "lexicon")
+    texts = docs.select(F.ifnull("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("whole", F.xxhash64("text"))
+    with workspace(docs.sparkSession, "copies") as store:
+        copies = store(texts.groupBy("whole").agg(F.count("*").alias("copies")))
+        # The copies of a text share one count, which spares shuffling the texts to drop them.
+        holders = F.round(F.sum(1 / F.ifnull("copies", F.lit(1))))
+        lexicon = (
+            texts.join(broadcast_if_few(copies.where("copies > 1")), "whole", "left")
+            .select("copies", F.explode(_distinct_terms()).alias("spelling"))
+            .groupBy(F.xxhash64("spelling").alias("term"))
+            .agg(F.log(copies.count() / holders).alias("idf"))
+            .where(F.col("idf").between(min_idf, max_idf))
+        )
+        return materialize(lexicon, "lexicon")
 
 
 def signatures(

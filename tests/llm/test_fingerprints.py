@@ -31,8 +31,9 @@ def test_signatures_are_equal_exactly_when_the_terms_in_the_band_are(spark, text
     rows = corpus.numbered([*texts, *reworded, *corpus.ODD_TEXTS, texts[0] + " unheard"])
     rows = corpus.with_odd_ids(rows)
     docs = corpus.documents(spark, rows, "term", "idf", "signature")
-    counts = Counter(term for row in rows for term in terms(row["text"]))
-    band = {term for term, count in counts.items() if 1 <= math.log(len(rows) / count) <= 3.5}
+    distinct = {row["text"] or "" for row in rows}
+    counts = Counter(term for text in distinct for term in terms(text))
+    band = {term for term, count in counts.items() if 1 <= math.log(len(distinct) / count) <= 3.5}
 
     lexicon = fingerprints.fit_lexicon(docs, 1, 3.5)
     signed = fingerprints.signatures(docs, lexicon, ["doc_id", "text", "term"])
@@ -64,3 +65,27 @@ def test_likeness_tells_edited_copies_from_other_texts(spark, texts):
     assert set(same) == {1.0}
     assert fmean(unrelated) < 0.02
     assert fmean(copies) > 0.5 and sorted(copies)[3] > 0
+
+
+def test_exact_copies_do_not_change_the_lexicon(spark, texts):
+    def lexicon(texts):
+        return tuples(fingerprints.fit_lexicon(corpus.documents(spark, corpus.numbered(texts))))
+
+    assert lexicon([*texts, *[texts[0]] * 700, *texts[:9], None, ""]) == lexicon([*texts, ""])
+
+
+@pytest.mark.parametrize("changes", [0, 3])
+def test_edited_copies_stay_alike_in_a_group_with_a_third_of_the_rows(spark, texts, changes):
+    draw = random.Random(3)
+    original = corpus.prose(draw, 290)
+    group = [corpus.edit(draw, original, changes) for _ in range(len(texts) // 2)]
+    lexicon = fingerprints.fit_lexicon(corpus.documents(spark, corpus.numbered(texts + group)))
+    edited = [corpus.edit(draw, original, 3) for _ in range(20)]
+    compared = corpus.documents(spark, corpus.numbered([original, *edited, *texts]))
+    signed = fingerprints.signatures(compared, lexicon)
+
+    first = signed.where("doc_id = 0").selectExpr("signature AS other")
+    near = fingerprints.likeness(F.col("signature"), F.col("other"))
+    _, *found = [value for _, value in tuples(signed.crossJoin(first).select("doc_id", near))]
+    assert fmean(found[: len(edited)]) > 0.8 and min(found[: len(edited)]) > 0.4
+    assert fmean(found[len(edited) :]) < 0.02
