@@ -4,9 +4,9 @@ A theme is a set of words that keep turning up in different sentences of the sam
 who writes about the battery goes on to the charger. Stock phrases stay within one sentence and
 praise or blame follows the stars, so neither is mistaken for a theme.
 
-The words' affinities are a sparse table, in which any word can take part however rare it is. They
-are grouped by shared nearest neighbours (Jarvis and Patrick 1973), so the number of themes follows
-from the texts.
+The words' affinities are a sparse table, in which any word can take part however rare it is. Shared
+nearest neighbours (Jarvis and Patrick 1973) seed the themes, so their number follows from the
+texts. The other related words then join them, so a theme can have any number of words.
 """
 
 from __future__ import annotations
@@ -44,14 +44,18 @@ MIN_AFFINITY_SHARE = 0.4
 def learn_topics(reviews: DataFrame) -> DataFrame:
     """Each theme's ``word``s with their ``weight``; ``topic`` counts from the heaviest theme.
 
-    Two words are of one theme if each is a neighbour of the other and they have a third in common.
+    Two words seed one theme if each is a neighbour of the other and they have a third in common.
+    Any other word joins the theme to whose words it has the highest summed affinity, if any.
+    So does a whole seed that has more affinity to another than to itself.
     """
     with workspace(reviews.sparkSession, "themes") as store:
         worded = _in_words(reviews)
         neutral = store(_neutral_words(worded, reviews.agg(F.avg(valid_rating())).scalar()))
-        ties = store(_ties(_affinities(store(_meetings(worded)), neutral, store), store))
+        affinities = store(_affinities(store(_meetings(worded)), neutral, store))
+        ties = store(_ties(affinities, store))
         weights = ties.groupBy(F.col("a").alias("node")).agg(F.sum("affinity").alias("weight"))
-        words = store(connected_components(ties.select("a", "b")).join(weights, "node"))
+        seeds = store(connected_components(ties.select("a", "b")).join(weights, "node"))
+        words = _with_related_words(_merged(seeds, affinities, store), affinities, store)
         themes = words.groupBy("component").agg(
             F.round(F.sum("weight"), 9).alias("total"), F.min("node").alias("first")
         )
@@ -192,3 +196,39 @@ def _ties(affinities: DataFrame, store: Store) -> DataFrame:
     )
     mutual = near.join(near.selectExpr("b AS a", "a AS b", "circle AS other_circle"), ["a", "b"])
     return mutual.where(F.arrays_overlap("circle", "other_circle")).select("a", "b", "affinity")
+
+
+def _merged(seeds: DataFrame, affinities: DataFrame, store: Store) -> DataFrame:
+    """Reunite the seeds that a theme splits into when it has far more words than ``NEIGHBOURS``."""
+    while True:
+        pairs = affinities
+        for end in "ab":
+            homes = seeds.selectExpr(f"node AS {end}", f"component AS seed_{end}")
+            pairs = lookup_join(pairs, homes, end, "inner")
+        pulls = pairs.groupBy("seed_a", "seed_b").agg(F.sum("affinity")).toDF("a", "b", "pull")
+        strongest = top_per_group(pulls, ["a"], [F.round("pull", 9).desc(), "b"], 1)
+        moves = store(strongest.where("a != b").select("a", "b"))
+        if moves.isEmpty():
+            return seeds
+        unions = connected_components(moves).selectExpr("node AS component", "component AS united")
+        moved = lookup_join(seeds, unions, "component")
+        seeds = store(moved.selectExpr("node", "ifnull(united, component) AS component", "weight"))
+
+
+def _with_related_words(words: DataFrame, affinities: DataFrame, store: Store) -> DataFrame:
+    """Grow the themes until no word outside them is related to one inside.
+
+    A word's ``weight`` is its summed affinity to the theme that it joins.
+    """
+    while True:
+        outside = affinities.join(words.selectExpr("node AS a"), "a", "left_anti")
+        pulls = (
+            lookup_join(outside, words.selectExpr("node AS b", "component"), "b", "inner")
+            .groupBy(F.col("a").alias("node"), "component")
+            .agg(F.sum("affinity").alias("weight"))
+        )
+        strongest = top_per_group(pulls, ["node"], [F.round("weight", 9).desc(), "component"], 1)
+        joining = store(strongest.drop("rk"))
+        if joining.isEmpty():
+            return words
+        words = store(words.unionByName(joining))

@@ -207,6 +207,19 @@ def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
     assert tuples(topics.learn_topics(rows), "topic", "word") == [(1, w) for w in sorted(rare)]
 
 
+def test_large_themes_keep_their_less_common_words(spark):
+    draw = random.Random(6)
+    # The words and reviews are made up for the test; twelve words of each theme are the common ones.
+    themes = [[f"{head}x{tail}" for tail in "abcdefghijklmnopqrstuvwxy"] for head in "bcdfgh"]
+    texts = [". ".join(draw.choices(theme, [4] * 12 + [1] * 13, k=3)) for theme in themes * 4000]
+    rows = reviews(spark, *({"text": text, "rating": 4.0} for text in texts)).repartition(4)
+
+    model = topics.learn_topics(rows)
+    found = dict(tuples(model.groupBy("topic").agg(F.collect_list("word"))))
+    assert sorted(map(sorted, found.values())) == themes
+    assert topics.NO_TOPIC not in column(topics.with_topic(rows, model), "topic")
+
+
 def test_every_review_is_counted_under_one_theme(spark, odd_dir):
     counted = sum(column(wording.review_topics(spark, odd_dir), "reviews"))
 
