@@ -28,7 +28,7 @@ from reviewlake.sources.scratch import Store, materialize, workspace
 NO_TOPIC = 0
 LABEL_WORDS = 6
 
-# A word is paired with those of later sentences among so many that follow it, stop words aside.
+# A word is paired with so many words from the start of the next sentence on, stop words aside.
 # The pairs thus grow only in proportion to a review's length.
 REACH_WORDS = 10
 # A word whose reviews are rated this many stars off the mean, beyond chance, is an opinion.
@@ -149,17 +149,27 @@ def _meetings(worded: DataFrame) -> DataFrame:
     In the mass, a long review that touches on everything counts no more than a short one.
     """
 
-    def pairs_from(entry: Column, place: Column) -> Column:
-        following = F.slice("words", place + 2, REACH_WORDS)
-        later = F.filter(following, lambda other: other.sentence > entry.sentence).word
-        return F.transform(
-            F.array_remove(later, entry.word),
-            lambda word: F.concat_ws(" ", F.least(word, entry.word), F.greatest(word, entry.word)),
-        )
+    words, starts = F.col("words"), F.col("starts")
+
+    def opening(entry: Column, place: Column) -> Column:
+        return F.when(~entry.sentence.eqNullSafe(F.get(words, place - 1).sentence), place + 1)
+
+    def pairs_from(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.col("length") + 1)
+        later = F.slice(words, end, REACH_WORDS).word
+
+        def pairs_of(own: Column) -> Column:
+            return F.transform(
+                F.array_remove(later, own),
+                lambda word: F.concat_ws(" ", F.least(word, own), F.greatest(word, own)),
+            )
+
+        return F.flatten(F.transform(F.slice(words, start, end - start).word, pairs_of))
 
-    pairs = F.array_distinct(F.flatten(F.transform("words", pairs_from)))
+    pairs = F.array_distinct(F.flatten(F.transform(starts, pairs_from)))
     return (
         worded.select(F.size("words").alias("length"), "words")
+        .withColumn("starts", once(F.array_compact(F.transform(words, opening))))
         .select("length", F.explode(pairs).alias("pair"))
         .groupBy("pair")
         .agg(F.count("*").alias("reviews"), F.sum(1 / F.col("length")).alias("mass"))

@@ -209,7 +209,7 @@ def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
 
 def test_large_themes_keep_their_less_common_words(spark):
     draw = random.Random(6)
-    # The words and reviews are made up for the test; twelve words of each theme are the common ones.
+    # The words and reviews are made up for the test; twelve words of each theme are common.
     themes = [[f"{head}x{tail}" for tail in "abcdefghijklmnopqrstuvwxy"] for head in "bcdfgh"]
     texts = [". ".join(draw.choices(theme, [4] * 12 + [1] * 13, k=3)) for theme in themes * 4000]
     rows = reviews(spark, *({"text": text, "rating": 4.0} for text in texts)).repartition(4)
@@ -220,6 +220,19 @@ def test_large_themes_keep_their_less_common_words(spark):
     assert topics.NO_TOPIC not in column(topics.with_topic(rows, model), "topic")
 
 
+def test_words_early_in_a_long_sentence_meet_the_next_sentence(spark):
+    draw = random.Random(7)
+    # The words and reviews are made up for the test; eleven chance words follow the first one.
+    filler = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    themes = [[f"{head}x{tail}" for tail in "abcd"] for head in "bcdfgh"]
+    pairs = [draw.sample(theme, 2) for theme in themes * 300]
+    texts = [f"{one} {' '.join(draw.sample(filler, 11))}. {other}" for one, other in pairs]
+    model = topics.learn_topics(reviews(spark, *({"text": text, "rating": 4.0} for text in texts)))
+
+    found = dict(tuples(model.groupBy("topic").agg(F.collect_list("word"))))
+    assert sorted(map(sorted, found.values())) == themes
+
+
 def test_every_review_is_counted_under_one_theme(spark, odd_dir):
     counted = sum(column(wording.review_topics(spark, odd_dir), "reviews"))
 
