@@ -14,7 +14,7 @@ from reviewlake.llm import mixing, queries
 from reviewlake.llm.frames import restore, stow
 from reviewlake.llm.jaccard import JaccardJoin
 from reviewlake.llm.quality_classifier import classify_quality
-from reviewlake.llm.quality_rules import apply_rules
+from reviewlake.llm.quality_rules import apply_rules, fit_rules
 from reviewlake.queries.tables import read_table
 from reviewlake.sources.scratch import materialize, workspace
 
@@ -27,8 +27,9 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those unlike the ones labelled as good."""
-    log_ratios = queries.trusted_log_ratios(docs, read_table(spark, sf_dir, "labels"))
-    return restore(apply_rules(stow(docs, "text"), log_ratios).where("kept"))
+    marked = queries.with_trust(docs, read_table(spark, sf_dir, "labels"))
+    log_ratios, threshold = fit_rules(marked, marked.trusted)
+    return restore(apply_rules(stow(docs, "text"), log_ratios, threshold).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 The likeness is the importance weight of Xie, Santurkar, Ma and Liang (2023): the log-likelihood
 ratio of a text's hashed tokens and token pairs under two multinomials, one of the trusted
 documents and one of the whole corpus. Here it is divided by the number of n-grams and held against
-a fixed threshold, so that nothing is drawn at random. Everything runs in built-in SQL functions.
+a threshold, fixed or fitted, so that nothing is drawn at random. Everything runs in built-in SQL
+functions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from reviewlake.llm.frames import restore, stow
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
+LOOSEST_THRESHOLD = -0.5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WORD = r"\S+"
@@ -38,23 +40,40 @@ def fit_log_ratios(
     trusted as often as any, which keeps the ratios of thinly filled buckets near 0. A null
     ``trusted`` is false; without trusted n-grams all ratios are 0.
     """
-    # Exploding a finished column, not the expression, lets Spark compile the loop that counts.
-    counts = (
-        docs.select(trusted.alias("trusted"), once(_ngram_hashes()).alias("ngrams"))
-        .select("trusted", F.explode("ngrams").alias("ngram"))
-        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
-        .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
-        .collect()
-    )
-    ratios = [0.0] * buckets
-    if targets := sum(row.target for row in counts):
-        share = targets / sum(row.raw for row in counts)
-        for bucket, raw, target in counts:
-            ratios[bucket] = math.log((target / share + prior) / (raw + prior))
-    return ratios
+    return _log_ratios(*_bucket_counts(docs, trusted, buckets), prior)
 
 
-def apply_rules(docs: DataFrame, log_ratios: Sequence[float], threshold: float = -0.5) -> DataFrame:
+def fit_rules(
+    docs: DataFrame,
+    trusted: Column,
+    buckets: int = 10_000,
+    prior: float = 20.0,
+    deviations: float = 12.0,
+) -> tuple[list[float], Column]:
+    """``fit_log_ratios``, and a threshold so many standard ``deviations`` below the trusted mean.
+
+    The rarer junk is, the nearer to 0 it scores, so no fixed threshold suits a nearly clean corpus.
+    The margin is wide, since one n-gram that shares a bucket with junk can move a clean text far.
+    For texts shorter than usual it grows as their standard error does, by ``n_words``.
+
+    Every trusted text with a token is scored as if it were not trusted, or it would vouch for
+    itself. The threshold is at least ``LOOSEST_THRESHOLD``, and just that if they show no spread.
+    """
+    raw, target = _bucket_counts(docs, trusted, buckets)
+    scored = _left_out_ratios(docs.where(trusted), raw, target, prior).where("n_words > 0")
+    mean, spread, usual_words = scored.agg(
+        F.avg("log_ratio"), F.round(F.stddev("log_ratio"), 9), 1 / F.avg(1 / F.col("n_words"))
+    ).first()
+    threshold = F.lit(LOOSEST_THRESHOLD)
+    if spread:
+        widening = F.sqrt(F.greatest(F.try_divide(F.lit(usual_words), "n_words"), F.lit(1)))
+        threshold = F.greatest(mean - deviations * spread * widening, threshold)
+    return _log_ratios(raw, target, prior), threshold
+
+
+def apply_rules(
+    docs: DataFrame, log_ratios: Sequence[float], threshold: float | Column = LOOSEST_THRESHOLD
+) -> DataFrame:
     """Add the ``MEASURES``, ``base_failed``, ``kept`` and ``log_ratio`` to every document.
 
     Words are runs of anything but ASCII white space, and ``word_chars`` counts their code points.
@@ -83,6 +102,53 @@ def apply_rules(docs: DataFrame, log_ratios: Sequence[float], threshold: float =
     return restore(judged, *MEASURES, "base_failed", "kept", "log_ratio")
 
 
+def _bucket_counts(docs: DataFrame, trusted: Column, buckets: int) -> tuple[list[int], list[int]]:
+    """Each bucket's number of n-grams in all rows, and in the trusted ones."""
+    # Exploding a finished column, not the expression, lets Spark compile the loop that counts.
+    counts = (
+        docs.select(trusted.alias("trusted"), once(_ngram_hashes()).alias("ngrams"))
+        .select("trusted", F.explode("ngrams").alias("ngram"))
+        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+        .agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
+        .collect()
+    )
+    raw, target = [0] * buckets, [0] * buckets
+    for row in counts:
+        raw[row.bucket], target[row.bucket] = row.raw, row.target
+    return raw, target
+
+
+def _log_ratios(raw: list[int], target: list[int], prior: float) -> list[float]:
+    if not any(target):
+        return [0.0] * len(raw)
+    share = sum(target) / sum(raw)
+    return [math.log((own / share + prior) / (every + prior)) for every, own in zip(raw, target)]
+
+
+def _left_out_ratios(docs: DataFrame, raw: list[int], target: list[int], prior: float) -> DataFrame:
+    """Each trusted text's ``log_ratio`` once its own n-grams are taken out of the ``target``."""
+    ordered, ends, size = F.col("ordered"), F.col("ends"), F.size("ordered")
+    raws, targets = literal(raw, "array<bigint>"), literal(target, "array<bigint>")
+    share = (sum(target) - size) / sum(raw)
+
+    def run_end(bucket: Column, i: Column) -> Column:
+        return F.when(~bucket.eqNullSafe(F.get(ordered, i + 1)), i)
+
+    def run_ratio(end: Column, i: Column) -> Column:
+        bucket, own = ordered[end], end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+        others = F.try_divide(targets[bucket] - own, share)
+        return own * F.log((others + prior) / (raws[bucket] + prior))
+
+    buckets = F.transform(_ngram_hashes(), lambda ngram: F.pmod(ngram, F.lit(len(raw))))
+    total = F.aggregate(F.transform(ends, run_ratio), F.lit(0.0), lambda so_far, x: so_far + x)
+    return (
+        docs.withColumn("n_words", F.regexp_count("text", F.lit(_WORD)))
+        .select("n_words", once(F.sort_array(buckets)).alias("ordered"))
+        .withColumn("ends", once(F.array_compact(F.transform(ordered, run_end))))
+        .select("n_words", once(F.try_divide(total, size)).alias("log_ratio"))
+    )
+
+
 def _ngram_hashes() -> Column:
     """The hash of each token of the text, and of each token with the one before it, if any."""
 

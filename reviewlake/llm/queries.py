@@ -72,11 +72,15 @@ SELECT doc_id, n_words, n_base: len(found), first_word: found[1].start, last_wor
 FROM places"""
 
 
+def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``text``, with ``trusted`` set if the document is labelled as good."""
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    return docs.select("doc_id", "text").join(broadcast_if_few(good), "doc_id", "left")
+
+
 def trusted_log_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     """``fit_log_ratios`` with the documents that are labelled as good as the trusted ones."""
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
-    marked = docs.select("doc_id", "text").join(broadcast_if_few(good), "doc_id", "left")
-    return fit_log_ratios(marked, F.col("trusted"))
+    return fit_log_ratios(with_trust(docs, labels), F.col("trusted"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

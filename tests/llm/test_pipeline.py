@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from unittest import mock
 
 import corpus_pipeline
 from reviewlake.queries.tables import read_table
 from tests.llm import corpus
+from tests.llm.conftest import write_tables
 from tests.support import records
 
 
@@ -42,5 +44,17 @@ def test_the_stages_on_planted_cases(spark, planted_corpus_dir):
     assert sorted(packed[: len(set(mixed))]) == sorted(set(mixed))
 
 
+def test_the_rules_reject_rare_junk_and_keep_clean_texts(spark, tmp_path):
+    draw = random.Random(2)
+    clean = [corpus.prose(draw, draw.randint(30, 300)) for _ in range(2000)]
+    # The junk is made up for the test: prose of which a third is spoilt.
+    junk = [f"{corpus.prose(draw, 80)} {corpus.spam(draw, 40)}" for _ in range(10)]
+    labels = [{"doc_id": doc_id, "quality": 1} for doc_id in range(0, len(clean), 3)]
+    folder = write_tables(tmp_path, documents=corpus.numbered(clean + junk), labels=labels)
+
+    kept = corpus_pipeline.keep_by_rules(spark, read_table(spark, folder, "documents"), folder)
+    assert sorted(row["doc_id"] for row in records(kept)) == list(range(len(clean)))
+
+
 def test_an_empty_table_passes_through(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
