@@ -3,39 +3,38 @@
 A word that some language knows is scored by its log frequency in each. Any other word is scored
 by its known character n-grams of the greatest length at which it has any. A text's score is the
 mean over its words, which are its lower-cased runs of letters and combining marks.
+
+Common words are looked up in a broadcast. All other words, and the n-grams, are joined.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.batches import map_batches, sliced, with_text_columns
+from reviewlake.llm.frames import restore, stow
 from reviewlake.llm.words import Words, ngrams
-from reviewlake.operators.joins import lookup_join
-from reviewlake.sources.scratch import materialize, workspace
+from reviewlake.operators.joins import hot_keys_among, lookup_join
+from reviewlake.sources.scratch import Store, materialize, workspace
 
 UNDETERMINED = "und"
-# Some 300 MB in every Python worker.
-MAX_PROFILE_ROWS = 8_000_000
 
 _WHOLE_WORD = 0
 
 
-def fit_profiles(docs: DataFrame, longest: int = 5, min_frequency: float = 1e-6) -> DataFrame:
+def fit_profiles(docs: DataFrame, longest: int = 5, min_frequency: float = 0.0) -> DataFrame:
     """Per ``lang``, the relative ``frequency`` of its hashed words and n-grams of each ``length``.
 
-    All texts that have a language are counted; whole words have length 0. A language knows the
-    features that reach ``min_frequency``, so at most its inverse for each length, whatever the size
-    of the corpus. Rarer words still count through their n-grams.
+    All texts that have a language are counted; whole words have length 0. A language knows all of
+    its features, unless a ``min_frequency`` is given for them to reach.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     words = (
@@ -57,74 +56,128 @@ def fit_profiles(docs: DataFrame, longest: int = 5, min_frequency: float = 1e-6)
         return materialize(shares.where(F.col("frequency") >= min_frequency), "languages")
 
 
-def identify_languages(docs: DataFrame, profiles: DataFrame, floor: float = 1e-7) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, profiles: DataFrame, floor: float = 1e-7, broadcast_gains: int = 16_000_000
+) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the language's share of the likelihoods per word.
 
-    A language that lacks a known feature counts it at the frequency ``floor``. Ties go to the
-    first language by name. A null text, one without a letter, and any text when no language has
-    been learned is ``UNDETERMINED`` with score 0.
+    A language that lacks a known feature counts it at the frequency ``floor``, or at half the least
+    one in the profiles if that is lower, so that knowing a feature never counts against it. Ties go
+    to the first language by name. A null text, one without a letter, and any text when no language
+    has been learned is ``UNDETERMINED`` with score 0.
+
+    At most ``broadcast_gains`` numbers are broadcast, which changes no result.
+    """
+    rarest = dict(profiles.groupBy("lang").agg(F.min("frequency")).collect())
+    rows, language, share = stow(docs, _whole()), F.lit(UNDETERMINED), F.lit(0.0)
+    if languages := sorted(rarest):
+        gain = F.log(F.col("frequency") / min(floor, min(rarest.values()) / 2))
+        gains = (F.zeroifnull(F.max(F.when(F.col("lang") == name, gain))) for name in languages)
+        known = profiles.groupBy("length", "feature").agg(
+            F.array(*gains).alias("gains"),
+            (F.max("frequency") * broadcast_gains >= len(languages) ** 2).alias("is_common"),
+        )
+        scored = _text_scores(docs, known, len(languages))
+        hot_keys = hot_keys_among(scored, "whole")
+        rows = lookup_join(rows, scored.drop("count"), "whole", hot_keys=hot_keys)
+
+        best = F.array_max("scores")
+        place = F.array_position("scores", best).cast("int") - 1
+        odds = F.aggregate("scores", F.lit(0.0), lambda total, own: total + F.exp(own - best))
+        language = F.coalesce(F.get(F.lit(languages), place), language)
+        share = F.coalesce(1 / odds, share)
+    return restore(rows.withColumns({"lang_pred": language, "score": share}), "lang_pred", "score")
+
+
+def _text_scores(docs: DataFrame, known: DataFrame, languages: int) -> DataFrame:
+    """For each different text with a letter, its ``count`` and its words' mean gains, ``scores``.
+
+    A ``known`` feature's ``gains`` are its log frequencies above the floor, one for each language.
     """
-    if profiles.count() > MAX_PROFILE_ROWS:
-        raise ValueError("The profiles are too large to broadcast; fit with a higher min_frequency")
-    model = docs.sparkSession.sparkContext.broadcast(_Model.of(profiles.toArrow(), floor))
-    return with_text_columns(
-        docs, "lang_pred string, score double", lambda texts: model.value.predict(texts)
+    with workspace(docs.sparkSession, "language-words") as store:
+        known = store(known)
+        words = known.where(F.col("length") == _WHOLE_WORD).withColumnRenamed("feature", "word")
+        common = docs.sparkSession.sparkContext.broadcast(
+            _CommonWords.of(words.where("is_common").select("word", "gains").toArrow(), languages)
+        )
+        layout = """has_letter boolean, n_words bigint, gains array<double>,
+            rare array<struct<word: bigint, text: string>>"""
+        read = with_text_columns(
+            docs.select(_whole(), "text"), layout, lambda texts: common.value.read(texts)
+        )
+        firsts = (F.first(name).alias(name) for name in ("n_words", "gains", "rare"))
+        count = F.count("*").alias("count")
+        texts = store(read.where("has_letter").groupBy("whole").agg(count, *firsts))
+
+        uses, rare = texts.select("whole", F.inline("rare")), words.where("NOT is_common")
+        unseen = uses.select("word", "text").distinct().join(rare, "word", "left_anti")
+        guessed = _backed_off(unseen, known.where(F.col("length") != _WHOLE_WORD), languages, store)
+        by_word = store(rare.select("word", "gains").unionByName(guessed))
+        added = lookup_join(uses.drop("text"), by_word, "word", "inner").drop("word")
+        means = _per_language(languages, lambda gain: F.sum(gain) / F.max("n_words"))
+        scores = (
+            texts.drop("rare")
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy("whole")
+            .agg(F.max("count").alias("count"), means.alias("scores"))
+        )
+        return materialize(scores, "language-scores")
+
+
+def _backed_off(unseen: DataFrame, grams: DataFrame, languages: int, store: Store) -> DataFrame:
+    """Each ``word`` with the mean ``gains`` of its longest known n-grams."""
+    longest = grams.agg(F.max("length")).first()[0] or 0
+    cut = map_batches(unseen, "word bigint, feature bigint", lambda rows: _cut(rows, longest))
+    return (
+        lookup_join(store(cut), grams, "feature", "inner")
+        .groupBy("word", "length")
+        .agg(_per_language(languages, F.avg).alias("gains"))
+        .groupBy("word")
+        .agg(F.max_by("gains", "length").alias("gains"))
     )
 
 
 @dataclass(frozen=True)
-class _Model:
-    """Per language, the ``features`` that it knows and their log frequencies above the floor."""
+class _CommonWords:
+    """The ``hashes`` of the words that tasks look up themselves, and their rows of ``gains``."""
 
-    features: pd.Index
-    longest: int
-    gains: dict[str, tuple[np.ndarray, np.ndarray]]
+    hashes: pd.Index
+    gains: np.ndarray
 
     @classmethod
-    def of(cls, profiles: pa.Table, floor: float) -> _Model:
-        features, numbers = np.unique(profiles["feature"].to_numpy(), return_inverse=True)
-        above_floor = np.log(profiles["frequency"].to_numpy()) - math.log(floor)
-        gains = {}
-        for language in sorted(profiles["lang"].unique().to_pylist()):
-            own = pc.equal(profiles["lang"], language).to_numpy()
-            gains[language] = numbers[own], above_floor[own]
-        longest = pc.max(profiles["length"]).as_py() or 0
-        return cls(pd.Index(features.view(np.uint64)), longest, gains)
-
-    def predict(self, texts: pa.Array) -> tuple:
-        if not self.gains:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    def of(cls, words: pa.Table, languages: int) -> _CommonWords:
+        gains = pc.list_flatten(words["gains"]).to_numpy().reshape(len(words), languages)
+        return cls(pd.Index(words["word"].to_numpy().view(np.uint64)), gains)
+
+    def read(self, texts: pa.Array) -> tuple:
+        """Per text: has it a letter, its word count, its common words' gains, its other words."""
         words = _letter_words(texts)
         codes, different = words.distinct()
-        owners, features = self._evidence(words, different)
-        shares = 1 / np.bincount(owners)[owners]
-
-        scores = np.empty((len(self.gains), len(texts)))
-        for language, (known, gains) in enumerate(self.gains.values()):
-            by_feature = np.zeros(len(self.features))
-            by_feature[known] = gains
-            by_word = np.bincount(owners, by_feature[features] * shares, len(different))
-            scores[language] = words.hashes.holding(by_word[codes]).sums()
-        scores /= np.maximum(words.counts, 1)
-
-        has_letter = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        best = np.array(list(self.gains), object)[scores.argmax(axis=0)]
-        share = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-        return np.where(has_letter, best, UNDETERMINED), share * has_letter
-
-    def _evidence(self, words: Words, different: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word and a feature that scores it: itself, or its longest known n-grams."""
-        whole = self.features.get_indexer(words.hashes.values[different])
-        owners, features = [np.flatnonzero(whole >= 0)], [whole[whole >= 0]]
-        unseen = np.flatnonzero(whole < 0)
-        for length in range(self.longest, 0, -1):
-            grams = ngrams(words.characters(different[unseen]), length)
-            numbers = self.features.get_indexer(grams.values)
-            known = grams.holding(numbers).where(numbers >= 0)
-            owners.append(unseen[known.owners])
-            features.append(known.values)
-            unseen = unseen[known.sizes == 0]
-        return np.concatenate(owners), np.concatenate(features)
+        hashes = words.hashes.values[different]
+        numbers = self.hashes.get_indexer(hashes)
+        is_rare = numbers < 0
+
+        common = words.hashes.holding(numbers[codes]).where(~is_rare[codes])
+        sums = np.column_stack([common.holding(own[common.values]).sums() for own in self.gains.T])
+        rare = words.hashes.holding(codes).where(is_rare[codes])
+        spellings = pa.array(words.spellings(different[is_rare]), pa.string())
+        entries = pa.StructArray.from_arrays(
+            [pa.array(hashes[is_rare].view(np.int64)), spellings], ["word", "text"]
+        ).take(np.cumsum(is_rare)[rare.values] - 1)
+        return (
+            pc.match_substring_regex(texts, r"\pL").fill_null(False),
+            words.counts,
+            pa.ListArray.from_arrays(np.arange(len(texts) + 1) * sums.shape[1], sums.ravel()),
+            pa.ListArray.from_arrays(rare.offsets, entries),
+        )
+
+
+def _whole() -> Column:
+    return F.xxhash64("text").alias("whole")
+
+
+def _per_language(languages: int, total: Callable[[Column], Column]) -> Column:
+    return F.array(*(total(F.col("gains")[number]) for number in range(languages)))
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -159,3 +212,11 @@ def _count_features(counted_words: Iterator[pa.RecordBatch], longest: int) -> It
                 "feature": sums["feature"].to_numpy(),
                 "count": sums["count_sum"].to_numpy(),
             }
+
+
+def _cut(words: Iterator[pa.RecordBatch], longest: int) -> Iterator[dict]:
+    for batch in sliced(words):
+        characters = Words(batch["text"]).characters(np.arange(len(batch)))
+        for length in range(1, longest + 1):
+            grams = ngrams(characters, length)
+            yield {"word": batch["word"].take(grams.owners), "feature": grams.values.view(np.int64)}

@@ -12,7 +12,7 @@ import regex
 
 from reviewlake.llm.language_id import UNDETERMINED, fit_profiles, identify_languages
 from tests.llm import corpus
-from tests.support import tuples
+from tests.support import tuples, without_broadcast
 
 SYLLABLES = {
     "aa": "ba de ki lo mu na".split(),
@@ -84,6 +84,29 @@ def test_scores_follow_the_backoff_from_words_to_shorter_ngrams(spark, profiles)
         assert score == pytest.approx(shares[language]) == pytest.approx(max(shares.values()))
 
 
+def test_scores_are_the_same_when_every_word_is_joined(spark):
+    rows = [*labelled(2, 15, 3), {"text": "qöq qöq ba"}]
+    whole = fit_profiles(corpus.documents(spark, TRAINING))
+    with without_broadcast(spark):
+        predicted = identify_languages(corpus.documents(spark, rows * 2), whole, broadcast_gains=0)
+        found = tuples(predicted, "text", "lang_pred", "score")
+
+    expected = brute_force(TRAINING, 0)
+    assert len(found) == 2 * len(rows)
+    for text, language, score in found:
+        shares = expected(text)
+        assert score == pytest.approx(shares[language]) == pytest.approx(max(shares.values()))
+
+
+def test_a_word_seen_once_in_over_a_million_counts_for_its_language(spark):
+    large = [{"text": text, "lang": "aa"} for text in ["bade " * 100_000] * 11 + ["zützü"]]
+    learned = fit_profiles(corpus.documents(spark, [*large, {"text": "zützüt", "lang": "bb"}]))
+    docs = corpus.documents(spark, [{"text": "zützü"}])
+
+    for floor in (1e-7, 1e-5):
+        assert tuples(identify_languages(docs, learned, floor), "lang_pred") == [("aa",)]
+
+
 def test_held_out_texts_are_recognised(spark, profiles):
     predicted = identify_languages(corpus.documents(spark, labelled(3, 40, 12)), profiles)
 
