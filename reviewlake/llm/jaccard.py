@@ -103,22 +103,29 @@ class JaccardJoin:
         """
         with workspace(docs.sparkSession, "jaccard") as store:
             rows, sets = self._describe(docs, store)
-            counted = store(sets.join(rows.groupBy("set_id").count(), "set_id"))
-            pairs = store(self._pairs(docs, sets, store))
-            ends = pairs.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-            near = (
-                lookup_join(ends, counted.selectExpr("node AS other", "count"), "other")
-                .groupBy("node")
-                .agg(F.sum("count").alias("near"))
-            )
-            totals = counted.join(near, "node", "left").select("set_id", "first", "count", "near")
+            totals = _link_totals(rows, sets, store(self._pairs(docs, sets, store)), store)
             result = lookup_join(rows, store(totals), "set_id").select(
                 "doc_id",
                 F.coalesce("first.doc_id", "doc_id").alias("representative"),
-                F.zeroifnull(F.col("count") - 1 + F.zeroifnull("near")).alias("n_links"),
+                F.zeroifnull("n_links").alias("n_links"),
             )
             return materialize(result, "link-counts")
 
+    def counted_components(self, docs: DataFrame) -> DataFrame:
+        """``components`` with the ``n_links`` of ``link_counts``, from one search for all links."""
+        with workspace(docs.sparkSession, "jaccard") as store:
+            rows, sets = self._describe(docs, store)
+            pairs = store(self._pairs(docs, sets, store).select("a", "b"))
+            totals = _link_totals(rows, sets, pairs, store)
+            per_set = store(_set_leaders(sets, pairs, store).join(totals, "set_id"))
+            result = lookup_join(rows, per_set, "set_id").select(
+                "doc_id",
+                F.col("size").alias("n_shingles"),
+                F.coalesce("leader", _seniority())["doc_id"].alias("component_id"),
+                F.zeroifnull("n_links").alias("n_links"),
+            )
+            return materialize(result, "near-duplicates")
+
     @property
     def _threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
@@ -129,13 +136,7 @@ class JaccardJoin:
             rows, sets = self._describe(docs, store)
             found = self._search(docs, sets, store, every_link=False)
             edges = found.selectExpr("node AS a", "anchor AS b").where("a != b")
-            linked = store(sets.join(connected_components(edges), "node"))
-            firsts = linked.groupBy("component").agg(F.min("first").alias("leader"))
-            led = lookup_join(linked, firsts, "component").select("set_id", "leader")
-            leaders = sets.join(led, "set_id", "left").select(
-                "set_id", F.coalesce("leader", "first").alias("leader")
-            )
-            result = lookup_join(rows, leaders, "set_id").select(
+            result = lookup_join(rows, _set_leaders(sets, edges, store), "set_id").select(
                 "doc_id", "node", "size", F.coalesce("leader", _seniority()).alias("leader")
             )
             return materialize(result, "near-duplicates")
@@ -264,6 +265,29 @@ class JaccardJoin:
         )
 
 
+def _set_leaders(sets: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
+    """Each ``set_id`` with its ``leader``, the first row among the sets that the edges reach."""
+    linked = store(sets.join(connected_components(edges), "node"))
+    firsts = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    led = lookup_join(linked, firsts, "component").select("set_id", "leader")
+    return sets.join(led, "set_id", "left").select(
+        "set_id", F.coalesce("leader", "first").alias("leader")
+    )
+
+
+def _link_totals(rows: DataFrame, sets: DataFrame, pairs: DataFrame, store: Store) -> DataFrame:
+    """Each ``set_id`` with its ``first`` row, and the ``n_links`` that each of its rows has."""
+    counted = store(sets.join(rows.groupBy("set_id").count(), "set_id"))
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    near = (
+        lookup_join(ends, counted.selectExpr("node AS other", "count"), "other")
+        .groupBy("node")
+        .agg(F.sum("count").alias("near"))
+    )
+    links = F.col("count") - 1 + F.zeroifnull("near")
+    return counted.join(near, "node", "left").select("set_id", "first", links.alias("n_links"))
+
+
 def _join_page(page: pa.Table, threshold: Fraction, every_link: bool) -> pa.Table:
     """Search the tree of a page's indexed sets for each probing one, and verify what it finds."""
     hub, nodes = page["hub"][0].as_py(), page["node"].to_numpy()

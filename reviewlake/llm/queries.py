@@ -112,8 +112,8 @@ FROM texts LEFT JOIN covered USING (doc_id)"""
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: five-word shingles, Jaccard similarity from 0.75."""
-    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+    """Each document's group of near copies and number of links: five-word shingles, from 0.75."""
+    return JaccardJoin().counted_components(read_table(spark, data_dir, "documents"))
 
 
 NEAR_DUPLICATES_SQL = f"""
@@ -132,9 +132,10 @@ links AS (
     HAVING 100 * count(*) >= 75 * (x.n_shingles + y.n_shingles - count(*))),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
-    UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
-SELECT doc_id, n_shingles, component_id: min(other)
-FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other),
+degrees AS (SELECT doc_id: a, n: count(*) FROM links WHERE a != b GROUP BY ALL)
+SELECT doc_id, n_shingles, component_id: min(other), n_links: coalesce(n, 0)
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL"""
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,14 @@ def test_link_counts_and_representatives_equal_those_of_all_pairs(spark, rows):
     assert tuples(found) == corpus.in_order(expected)
 
 
+def test_counted_components_equal_those_of_all_pairs(spark, rows):
+    sets = [shingles(row["text"]) for row in rows]
+    links = [sum(bool(similar(own, other, 0.75)) for other in sets) - bool(own) for own in sets]
+
+    found = JaccardJoin().counted_components(corpus.documents(spark, rows, "n_links"))
+    assert tuples(found) == corpus.in_order((*row, n) for row, n in zip(components(rows), links))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = corpus.prose(random.Random(2), 50)
     listed = [(None, text), (7, f"{text} a"), (3, text), (3, text), (3, "other"), (4, ""), (5, "")]
