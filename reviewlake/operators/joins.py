@@ -18,6 +18,8 @@ MAX_SLICES = 16_384
 # A key outside the busiest thousand holds under a thousandth of the rows; adaptive execution
 # splits what skew is left.
 MAX_HOT_KEYS = 1_000
+# A filter of this many 64-bit words makes a hash table of at most some 50 MB.
+FILTER_WORDS = 1_000_000
 
 _PLAIN_TYPES = (NumericType, StringType)
 
@@ -76,6 +78,19 @@ def hot_keys_among(counts: DataFrame, key: str, rows_per_slice: int = ROWS_PER_S
     )
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``keys`` and few others, so that a join shuffles only these.
+
+    What is broadcast is a Bloom filter of bounded size; more keys only let more other rows pass.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    bits = F.expr(f"(1L << int({hashed} >>> 58)) | (1L << int(({hashed} >>> 52) & 63))")
+    marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

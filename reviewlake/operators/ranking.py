@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators.joins import hot_keys_among, lookup_join
+from reviewlake.operators.joins import find_hot_keys, hot_keys_among, lookup_join
 from reviewlake.schemas import ARRIVAL
 from reviewlake.sources.scratch import materialize
 
@@ -39,6 +39,20 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: C
     return grouped.select(*(f"_best.{name}" if name in values else name for name in names))
 
 
+def thin_out(
+    rows: DataFrame, keys: Sequence[str], order: Order, group: Column, also: Column | None = None
+) -> DataFrame:
+    """``best_per_key`` for only the rows of a ``group`` that would fill a task; the others pass.
+
+    ``group`` is a number that a key's rows share. ``also`` marks further rows to be thinned out.
+    """
+    grouped = rows.withColumn("_group", group)
+    marked = grouped.join(F.broadcast(find_hot_keys(grouped, "_group")), "_group", "left")
+    passes = F.col("_slices").isNull() if also is None else F.col("_slices").isNull() & ~also
+    thinned = best_per_key(marked.where(~passes).select(rows.columns), keys, order)
+    return marked.where(passes).select(rows.columns).unionByName(thinned)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Order, limit: int, rank: str = "rk"
 ) -> DataFrame:

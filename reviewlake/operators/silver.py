@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import cleaning
 from reviewlake.functions.cleaning import REVIEW_IDENTITY
-from reviewlake.operators.joins import (
-    SLICE,
-    copy_to_slices,
-    deal_into_slices,
-    find_hot_keys,
-    lookup_join,
-)
+from reviewlake.operators.joins import SLICE, deal_into_slices, find_hot_keys
+from reviewlake.operators.layout import FILE, YearFiles
 from reviewlake.operators.products import PRODUCT_ATTRIBUTES, match_products, product_dimension
-from reviewlake.operators.ranking import arrival_order, best_per_key
+from reviewlake.operators.ranking import arrival_order, best_per_key, thin_out
 from reviewlake.operators.sizing import fits_broadcast
 from reviewlake.schemas import ALIASES
 
@@ -62,14 +57,14 @@ def bronze_to_silver(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
     A review is its delivery with the most helpful votes, and of those the last: votes only grow, so
     they tell the newest state even if it arrives out of order. Impossible times and ratings become
-    null; no review is dropped.
+    null; no review is dropped. Each partition of the result holds one file's worth of one year.
     """
     matched = match_products(
-        reviews.drop("images").withColumn("review_id", cleaning.review_id()),
+        reviews.drop("images"),
         product_dimension(products).select("parent_asin", *PRODUCT_ATTRIBUTES),
         _deduplicate_and_join,
     )
-    typed = _with_valid_time_and_rating(matched)
+    typed = _with_valid_time_and_rating(matched.withColumn("review_id", cleaning.review_id()))
     flagged = typed.withColumn("verified_flag", cleaning.verified_flag())
     return flagged.select(*arrival_order(reviews), *REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES)
 
@@ -124,24 +119,27 @@ def _fold_aliases(rows: DataFrame) -> DataFrame:
 def _deduplicate_and_join(deliveries: DataFrame, products: DataFrame, key: str) -> DataFrame:
     """Each review's best delivery with its product, for one shuffle of the texts.
 
-    A review's deliveries share their product and their slice of it, so the join's shuffle brings
-    them together as well. Two kinds are thinned out beforehand: those without a parent, whose
-    variants may differ, and those of an author, product and time that would fill a task.
+    A review's deliveries share their year, their product and their slice of it, so they meet in
+    one file's task, and each product is sent to the files that need it. Two kinds are thinned out
+    beforehand: those without a parent, whose variants may differ, and those of an author, product
+    and time that would fill a task.
     """
     order = ["helpful_vote", *arrival_order(deliveries)]
-    if fits_broadcast(products):
-        return lookup_join(best_per_key(deliveries, ["review_id"], order), products, key)
+    files = YearFiles(deliveries, F.year(cleaning.event_date()))
+    hot_keys = find_hot_keys(deliveries, key)
 
-    sent = deliveries.withColumn("_occasion", F.xxhash64("timestamp", "user_id", "parent_asin"))
-    marked = sent.join(F.broadcast(find_hot_keys(sent, "_occasion")), "_occasion", "left")
-    is_usual = cleaning.is_filled("parent_asin") & F.col("_slices").isNull()
-    unusual = best_per_key(marked.where(~is_usual).select(deliveries.columns), ["review_id"], order)
-    thinned = marked.where(is_usual).select(deliveries.columns).unionByName(unusual)
+    def assigned(rows: DataFrame) -> DataFrame:
+        dealt = deal_into_slices(rows, key, hot_keys, F.xxhash64(*REVIEW_IDENTITY))
+        return files.assign(dealt, F.hash(key) + F.col(SLICE)).drop(SLICE)
 
-    hot_keys = find_hot_keys(deliveries, key)
-    dealt = deal_into_slices(thinned, key, hot_keys, F.xxhash64("review_id"))
-    reviews = best_per_key(dealt.repartition(key, SLICE), [key, SLICE, "review_id"], order)
-    return reviews.join(copy_to_slices(products, key, hot_keys), [key, SLICE], "left").drop(SLICE)
+    occasion = F.hash("timestamp", "user_id", "parent_asin")
+    is_orphan = ~cleaning.is_filled("parent_asin")
+    thinned = thin_out(deliveries, REVIEW_IDENTITY, order, occasion, also=is_orphan)
+    reviews = best_per_key(files.gather(assigned(thinned)), [FILE, key, *REVIEW_IDENTITY], order)
+    if fits_broadcast(products):
+        return reviews.join(F.broadcast(products), key, "left").drop(FILE)
+    copies = assigned(deliveries).select(FILE, key).distinct().join(products, key)
+    return reviews.join(files.gather(copies).hint("merge"), [FILE, key], "left").drop(FILE)
 
 
 def _with_valid_time_and_rating(reviews: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from reviewlake.operators.joins import union_all
 from reviewlake.operators.lexicon import starter_lexicon
 from reviewlake.operators.silver import bronze_to_silver
 from reviewlake.operators.sizing import spread
-from reviewlake.session import UNFUSED_WIDE_ROWS, with_settings
-from reviewlake.sources.parquet import write_by_year, write_table
+from reviewlake.session import UNFUSED_WIDE_ROWS, UNSORTED_WRITES, with_settings
+from reviewlake.sources.parquet import write_table
 from reviewlake.sources.scratch import workspace
 from reviewlake.sources.storage import require_paths
 
@@ -27,7 +27,7 @@ def build_silver(
 ) -> DataFrame:
     """Rebuild Silver from all of Bronze, partitioned by year, and return the stored table."""
     silver = bronze_to_silver(_read_all(spark, bronze_reviews), _read_all(spark, bronze_products))
-    return write_by_year(silver, silver_path)
+    return write_table(silver, silver_path, replace=True, partition_by=["review_year"])
 
 
 def build_gold(
@@ -43,7 +43,7 @@ def build_gold(
     # Silver's files each hold one year, so Gold inherits that layout without being rebalanced.
     silver = spread(spark.read.parquet(silver_path), "review_year", "review_id")
     gold = silver_to_gold(silver, lexicon, lineage)
-    unfused = with_settings(gold, UNFUSED_WIDE_ROWS)
+    unfused = with_settings(gold, UNFUSED_WIDE_ROWS | UNSORTED_WRITES)
     write_table(unfused, gold_path, replace=True, partition_by=["review_year"])
     return spark.read.schema(gold.schema).parquet(gold_path).select(*gold.columns)
 

@@ -15,6 +15,8 @@ from reviewlake import schemas
 from reviewlake.functions import cleaning
 from reviewlake.operators import marts, products
 from reviewlake.operators.gold import GOLD_NAMES, Lineage, silver_to_gold
+from reviewlake.operators.joins import likely_among, union_all
+from reviewlake.operators.layout import FILE, YearFiles
 from reviewlake.operators.parsing import parse_product_lines, parse_review_lines
 from reviewlake.operators.ranking import best_per_key
 from reviewlake.operators.sizing import spread
@@ -25,11 +27,12 @@ from reviewlake.sources.snapshots import MergeRule, SnapshotTable
 _NEWEST = tuple(schemas.ARRIVAL)
 _BEST_REVIEW = ("helpful_vote", *_NEWEST)
 
-# Gold rows have no key of their own, so the updatable table gives them one.
-_LAST_GOLD_ROW = MergeRule(["row_key"])
 # The Silver columns that can change under one review id: those that scores use, and the product's.
 _SCORED_INPUTS = ("title", "rating", "helpful_vote", "total_votes", "is_verified", "asin_unified")
 _PRODUCT_INPUTS = ("match_type", *products.GOLD_ATTRIBUTES)
+# Gold rows have no key of their own, so the updatable table gives them one. A version without a
+# review id never wins, and so brings only new product attributes.
+_LAST_GOLD_ROW = MergeRule(["row_key"], ["review_id"], newest=_PRODUCT_INPUTS)
 
 
 def outcome() -> Column:
@@ -109,26 +112,40 @@ def refresh_gold(
     """Bring Gold up to date with Silver, and return the partitions that were touched.
 
     The two are compared without their texts. Only new and changed reviews are scored and stamped;
-    one whose product alone has changed gets the new attributes and keeps the rest. After a change
-    of the lexicon, Gold has to be rebuilt instead.
+    for one whose product alone has changed, just the new attributes are stored. Gold's first files
+    follow Silver's, which should be divided by year. After a change of the lexicon, Gold has to be
+    rebuilt instead.
     """
 
     def scored(reviews: DataFrame) -> DataFrame:
-        marked = spread(reviews).withColumn("repaired", F.lit(False))
+        marked = reviews.withColumn("repaired", F.lit(False))
         return silver_to_gold(marked, lexicon, lineage, carried=["repaired", "row_key"])
 
     if not table.exists:
-        table.commit(scored(silver.withColumn("row_key", F.col("review_id"))))
+        reviews = spread(silver, "review_year", "review_id")
+        table.commit(scored(reviews.withColumn("row_key", F.col("review_id"))), arranged=True)
         return sorted(table.folders)
 
-    stored = table.read()
+    files = YearFiles(silver, F.col("review_year"))
+    now, stored = (
+        files.assign(rows, F.hash("review_id")).withColumn("_id", _digest("review_id"))
+        for rows in (silver, table.read())
+    )
+
+    def fetched(keys: DataFrame) -> DataFrame:
+        return (
+            files.gather(likely_among(now, keys, "_id"))
+            .join(files.gather(keys).hint("merge"), [FILE, "_id"])
+            .withColumn("row_key", F.coalesce("row_key", "review_id"))
+            .dropDuplicates([FILE, "row_key"])
+        )
+
     with workspace(table.spark, "gold-changes") as store:
-        changes = store(_gold_changes(silver, stored))
-        keys = changes.where("rescore").select("review_id", "row_key")
-        rescored = store(silver.join(keys, "review_id"))
-        attributes = changes.where("NOT rescore").select("row_key", "product.*")
-        refreshed = stored.drop(*_PRODUCT_INPUTS).join(attributes, "row_key")
-        return table.upsert(scored(rescored).unionByName(refreshed), _LAST_GOLD_ROW)
+        changes = store(_gold_changes(now, stored, files))
+        rescored = scored(fetched(changes.where("rescore")))
+        refreshed = fetched(changes.where("NOT rescore"))
+        attributes = refreshed.select("row_key", "review_year", *_PRODUCT_INPUTS)
+        return table.upsert(union_all([rescored, attributes]), _LAST_GOLD_ROW, arranged=True)
 
 
 class MonthTrendMart:
@@ -171,23 +188,33 @@ class MonthTrendMart:
         )
 
 
-def _gold_changes(silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """The reviews whose Gold row is missing or out of date, and whether they need a ``rescore``."""
+def _gold_changes(silver: DataFrame, gold: DataFrame, files: YearFiles) -> DataFrame:
+    """The reviews whose Gold row is missing or out of date, and whether they need a ``rescore``.
 
-    def inputs(rows: DataFrame, age: str, *kept: str) -> DataFrame:
-        review, product = F.struct(*_SCORED_INPUTS), F.struct(*_PRODUCT_INPUTS)
-        return rows.select(*kept, review.alias(f"{age}review"), product.alias(f"{age}product"))
+    ``row_key`` is null unless the Gold row has one other than its review id.
+    """
+
+    def inputs(rows: DataFrame, age: str, *kept: Column) -> DataFrame:
+        review, product = _digest(*_SCORED_INPUTS), _digest(*_PRODUCT_INPUTS)
+        digests = review.alias(f"{age}review"), product.alias(f"{age}product")
+        return files.gather(rows.select(FILE, "_id", *kept, *digests))
 
-    now = inputs(silver.withColumn("is_verified", F.col("verified_flag") == 1), "", "review_id")
+    now = inputs(silver.withColumn("is_verified", F.col("verified_flag") == 1), "")
     renamed = gold.withColumnsRenamed({new: old for old, new in GOLD_NAMES.items()})
+    before = inputs(renamed, "old_", F.nullif("row_key", "review_id").alias("row_key"))
     return (
-        now.join(inputs(renamed, "old_", "review_id", "row_key"), "review_id", "left")
+        now.join(before.hint("merge"), [FILE, "_id"], "left")
         .withColumn("rescore", F.expr("NOT review <=> old_review"))
         .where("rescore OR NOT product <=> old_product")
-        .selectExpr("review_id", "coalesce(row_key, review_id) AS row_key", "rescore", "product")
+        .select(FILE, "_id", "row_key", "rescore")
     )
 
 
+def _digest(*columns: str) -> Column:
+    """128 bits that stand for the values in a comparison."""
+    return F.unhex(F.substring(cleaning.fingerprint(*columns), 1, 32))
+
+
 def _review_versions(deliveries: DataFrame, fields: Iterable[str]) -> DataFrame:
     kept = {name: schemas.REVIEW_FIELDS[name] for name in fields}
     layout = {"review_id": "string", **schemas.ARRIVAL, **kept}

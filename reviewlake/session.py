@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 # and all other new code runs unoptimised until then.
 UNFUSED_WIDE_ROWS = {"spark.sql.codegen.maxFields": "60"}
 
+# For wide rows that lie by year already: a task keeps a file open for each of its years, instead of
+# sorting all its rows by year and spilling them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+
+# Review texts and ids take far less room in Zstandard than in Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
 DEFAULT_SETTINGS = {
     **UNFUSED_WIDE_ROWS,
     "spark.sql.session.timeZone": "UTC",

@@ -11,6 +11,7 @@ from reviewlake import schemas
 from reviewlake.functions.cleaning import EPOCH_SQL
 from reviewlake.operators.dashboards import GOLD_COLUMNS_USED
 from reviewlake.operators.joins import union_all
+from reviewlake.session import PARQUET_CODEC
 from reviewlake.sources.batches import Batch, find_batches
 from reviewlake.sources.snapshots import SnapshotTable
 from reviewlake.sources.storage import list_names, writing_to
@@ -25,7 +26,8 @@ def write_table(
     """
     spark = rows.sparkSession
     with writing_to(path, rows, replace) as folder:
-        rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+        writer = rows.write.mode("append").partitionBy(*partition_by)
+        writer.parquet(folder, compression=PARQUET_CODEC)
         if partition_by and not any("=" in name for name in list_names(spark, folder)):
             # A partitioned write of no rows leaves no file from which to learn the schema.
             rows.limit(0).write.mode("append").parquet(folder)

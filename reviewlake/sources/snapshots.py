@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from reviewlake.functions.cleaning import FIRST_YEAR, LAST_YEAR
 from reviewlake.operators.ranking import best_per_key
-from reviewlake.session import UNFUSED_WIDE_ROWS, with_settings
+from reviewlake.operators.sizing import fits_broadcast
+from reviewlake.session import PARQUET_CODEC, UNFUSED_WIDE_ROWS, UNSORTED_WRITES, with_settings
 from reviewlake.sources import catalog, storage
 
 UNDATED = 0
 
 _PARTITION, _VERSION, _FOLDER = "stored_year", "stored_version", "folder_year"
+_IS_CHANGE = "_is_change"
 
 
 def year_partition(year: Column) -> Column:
@@ -31,12 +33,14 @@ class MergeRule:
     """How the versions of a row, which agree in ``key`` and in their year, become one.
 
     The version that is highest in ``order`` wins, then the one stored last. ``totals`` names the
-    columns that are instead the ``sum``, ``min`` or ``max`` of all versions.
+    columns that are instead the ``sum``, ``min`` or ``max`` of all versions. The ``newest``
+    columns always come from the version stored last, so one that loses can update just these.
     """
 
     key: Sequence[str]
     order: Sequence[str] = ()
     totals: Mapping[str, str] = field(default_factory=dict)
+    newest: Sequence[str] = ()
 
     def combine(self, versions: DataFrame) -> DataFrame:
         """One row for each key."""
@@ -99,22 +103,35 @@ class SnapshotTable:
         """The committed rows of the given partitions, or of all. Later commits do not affect it."""
         return self._read(partitions, self.schema.names)
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace each partition that occurs in ``rows`` by its rows there; keep all others."""
-        written = self._write(rows.withColumn(_PARTITION, self._partition))
+    def commit(
+        self, rows: DataFrame, batch_id: int | None = None, *, arranged: bool = False
+    ) -> None:
+        """Replace each partition that occurs in ``rows`` by its rows there; keep all others.
+
+        Rows that are ``arranged`` by year already are written where they lie, without a shuffle.
+        """
+        written = self._write(rows.withColumn(_PARTITION, self._partition), arranged)
         self._publish(batch_id, schema=rows.schema.jsonValue(), **self._replacing(written))
 
-    def upsert(self, changes: DataFrame, rule: MergeRule, batch_id: int | None = None) -> list[int]:
+    def upsert(
+        self,
+        changes: DataFrame,
+        rule: MergeRule,
+        batch_id: int | None = None,
+        *,
+        arranged: bool = False,
+    ) -> list[int]:
         """Add versions of rows without reading any stored one; return the partitions touched.
 
-        A ``batch_id`` is applied at most once.
+        A ``batch_id`` is applied at most once. Changes that hold each key once and are ``arranged``
+        by year already are written where they lie, without a shuffle.
         """
         if batch_id is not None and self.finish_if_committed(batch_id):
             return []
-        rows = rule.combine(changes)
+        rows = changes if arranged else rule.combine(changes)
         if self.exists:
             rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in self.schema.toNullable()))
-        written = self._write(rows.withColumn(_PARTITION, self._partition))
+        written = self._write(rows.withColumn(_PARTITION, self._partition), arranged)
         folders, pending = self._manifest["folders"], self._manifest["changes"]
         added = {year: [*pending.get(year, ()), written[year]] for year in written.keys() & folders}
         self._publish(
@@ -205,13 +222,17 @@ class SnapshotTable:
                 if catalog.view_query(self.spark, *view).endswith(self._alias):
                     self._create_view(*view)
 
-    def _read(self, partitions: Iterable[int] | None, columns: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         stored = self.schema.add(_PARTITION, "integer").add(_VERSION, "integer")
+        paths = [storage.child(self.path, folder) for folder in folders]
+        return self.spark.read.schema(stored).parquet(*paths)
+
+    def _read(self, partitions: Iterable[int] | None, columns: list[str]) -> DataFrame:
         scans: dict[str, DataFrame] = {}
 
         def relation(folders: list[str]) -> str:
-            name, paths = f"scan_{len(scans)}", [storage.child(self.path, f) for f in folders]
-            scans[name] = self.spark.read.schema(stored).parquet(*paths)
+            name = f"scan_{len(scans)}"
+            scans[name] = self._scan(folders)
             return f"{{{name}}}"
 
         return self.spark.sql(self._current_rows(partitions, columns, relation), **scans)
@@ -221,8 +242,9 @@ class SnapshotTable:
     ) -> str:
         """The query for the table's rows. ``relation`` turns a list of folders into SQL.
 
-        Only the stored rows that have changes are merged. The others pass through an anti join,
-        which shuffles nothing as long as the changed keys are few enough to broadcast.
+        While the changes are few enough to broadcast, only the stored rows that have some are
+        merged, and the others pass through an anti join. Beyond that, each of those joins would
+        shuffle the stored rows, so all rows of the changed years are merged in one shuffle instead.
         """
         folders, changes = self._manifest["folders"], self._manifest["changes"]
         years = sorted(folders if partitions is None else folders.keys() & map(str, partitions))
@@ -232,16 +254,16 @@ class SnapshotTable:
         if changed:
             rule = MergeRule(**self._manifest["rule"])
             old = relation([folders[year] for year in changed])
-            new = relation([folder for year in changed for folder in changes[year]])
-            same = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in rule.key)
-            versions = f"SELECT * FROM {old} old SEMI JOIN {new} new ON {same}"
-            parts += [
-                f"SELECT {listed} FROM {old} old ANTI JOIN {new} new ON {same}",
-                _merged(f"{versions} UNION ALL SELECT * FROM {new}", columns, rule),
-            ]
+            pending = [folder for year in changed for folder in changes[year]]
+            new = relation(pending)
+            if fits_broadcast(self._scan(pending)):
+                same = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in rule.key)
+                parts.append(f"SELECT {listed} FROM {old} old ANTI JOIN {new} new ON {same}")
+                old = f"{old} old SEMI JOIN {new} new ON {same}"
+            parts.append(_merged(_versions(old, new), columns, rule))
         return " UNION ALL ".join(parts)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
         """Store the rows in files of even size, and return the new folder of each partition."""
         folder = storage.NewFolder(self.spark, storage.child(self.path, "data"), "update")
         self._written.append(folder)
@@ -249,8 +271,10 @@ class SnapshotTable:
             {_VERSION: F.lit(self._manifest["version"] + 1), _FOLDER: F.col(_PARTITION)}
         )
         by_year = [_FOLDER] if self._is_divided or self.folders.keys() - {UNDATED} else []
-        output = with_settings(stamped.hint("rebalance", *by_year), UNFUSED_WIDE_ROWS)
-        output.write.mode("append").partitionBy(_FOLDER).parquet(folder.path)
+        output = stamped if arranged else stamped.hint("rebalance", *by_year)
+        settings = UNFUSED_WIDE_ROWS | (UNSORTED_WRITES if arranged else {})
+        writer = with_settings(output, settings).write.mode("append").partitionBy(_FOLDER)
+        writer.parquet(folder.path, compression=PARQUET_CODEC)
         return {
             name.partition("=")[2]: f"data/{folder.name}/{name}"
             for name in storage.list_names(self.spark, folder.path)
@@ -282,13 +306,24 @@ class SnapshotTable:
         return [json.loads(storage.read_text(self.spark, path)) for path in paths]
 
 
+def _versions(old: str, new: str) -> str:
+    return f"SELECT *, false AS {_IS_CHANGE} FROM {old} UNION ALL SELECT *, true FROM {new}"
+
+
 def _merged(versions: str, columns: list[str], rule: MergeRule) -> str:
-    """The rule in SQL. Each update stores a key at most once, so its window stays small."""
-    by_key = f"PARTITION BY {_listed(rule.key)}"
+    """The rule in SQL. Each update stores a key at most once, so its window stays small.
+
+    Rows whose key has no change pass as they are, even if they share it.
+    """
     best_first = ", ".join(f"`{name}` DESC" for name in [*rule.order, _VERSION])
-    totals = {name: f"{how}(`{name}`) OVER ({by_key})" for name, how in rule.totals.items()}
-    values = ", ".join(f"{totals.get(name, f'`{name}`')} AS `{name}`" for name in columns)
-    place = f"row_number() OVER ({by_key} ORDER BY {best_first}) AS _place"
+    by_key = f"PARTITION BY {_listed(rule.key)} ORDER BY {best_first}"
+    of_key = f"OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    has_change = f"max({_IS_CHANGE}) {of_key}"
+    shared = {name: f"{how}(`{name}`)" for name, how in rule.totals.items()}
+    shared |= {name: f"max_by(`{name}`, {_VERSION})" for name in rule.newest}
+    merged = {name: f"if({has_change}, {how} {of_key}, `{name}`)" for name, how in shared.items()}
+    values = ", ".join(f"{merged.get(name, f'`{name}`')} AS `{name}`" for name in columns)
+    place = f"if({has_change}, row_number() OVER ({by_key}), 1) AS _place"
     ranked = f"SELECT {values}, {place} FROM ({versions})"
     return f"SELECT {_listed(columns)} FROM ({ranked}) WHERE _place = 1"
 

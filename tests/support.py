@@ -133,6 +133,13 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
     assert lost.result() > 0
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def arrow_table(layout: schemas.Layout, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a layout. Columns left out are null; ``row_id`` and ``line_id`` count from 1."""
     numbered = [{"row_id": n, "line_id": n, **row} for n, row in enumerate(rows, start=1)]

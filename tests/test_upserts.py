@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import random
+from base64 import b64encode
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from reviewlake import schemas
 from reviewlake.operators.gold import Lineage, silver_to_gold
 from reviewlake.operators.lexicon import starter_lexicon
 from reviewlake.operators.silver import bronze_to_silver
-from reviewlake.plans import upkeep, upserts
+from reviewlake.plans import layers, upkeep, upserts
 from reviewlake.plans.dashboards import publish_dashboards
 from reviewlake.plans.lake import register_tables
 from reviewlake.queries import maintenance
@@ -23,11 +25,14 @@ from tests.support import (
     frame,
     lines,
     millis,
+    physical_plan,
     products,
     reviews,
     settings,
+    shuffled_bytes,
     stopping_at,
     tuples,
+    without_broadcast,
 )
 
 OLD = {"user_id": "u1", "text": "old", "timestamp": millis("2015-03-01"), "rating": 2.0}
@@ -279,3 +284,41 @@ def test_a_repeated_compaction_leaves_no_view_on_superseded_files(spark, served_
     served_table.expire()
 
     assert tuples(spark.table("served_values")) == [(1, "new")]
+
+
+@pytest.fixture
+def bulky():
+    """Reviews of product A and their texts' size. The texts are made up so as not to compress."""
+    draw = random.Random(1)
+    texts = [b64encode(draw.randbytes(3000)).decode() for _ in range(50)]
+    return [{**OLD, "parent_asin": "A", "text": text} for text in texts], sum(map(len, texts))
+
+
+def test_texts_move_once_for_silver_and_not_for_a_changed_product(spark, tmp_path, bulky):
+    loaded, text_bytes = bulky
+    table, bronze = upserts.gold_table(spark, str(tmp_path / "gold")), str(tmp_path / "bronze")
+    reviews(spark, *loaded).write.parquet(bronze)
+
+    for batch_id, store in [("first", "Old"), ("second", None)]:
+        known = str(tmp_path / batch_id)
+        products(spark, {"parent_asin": "A", "store": store}).write.parquet(known)
+        before = shuffled_bytes(spark)
+        with without_broadcast(spark):
+            silver = layers.build_silver(spark, bronze, known, str(tmp_path / "silver"))
+            upserts.refresh_gold(table, silver, starter_lexicon(spark), Lineage(batch_id))
+        assert shuffled_bytes(spark) - before < 1.5 * text_bytes
+
+    current = tuples(table.read(), "review_text", "store", "processing_batch_id")
+    assert current == sorted((review["text"], None, "first") for review in loaded)
+    stored = upkeep.stored_files(table, F.col("review_text").isNotNull().alias("has_text"))
+    assert tuples(stored, "has_text", "stored_rows") == [(False, 50), (True, 50)]
+
+
+def test_many_changes_are_read_in_one_shuffle_that_leaves_other_rows_alone(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.commit(spark.sql("FROM VALUES (1, 1L), (1, 2L), (2, 3L) AS t(key, n)"))
+    table.upsert(spark.sql("SELECT 2 AS key, 4L AS n"), MergeRule(["key"], totals={"n": "sum"}))
+
+    with without_broadcast(spark):
+        assert tuples(table.read()) == [(1, 1), (1, 2), (2, 7)]
+        assert physical_plan(table.read()).count("Exchange") == 1
