@@ -18,7 +18,7 @@ from reviewlake.operators.gold import GOLD_NAMES, Lineage, silver_to_gold
 from reviewlake.operators.joins import likely_among, union_all
 from reviewlake.operators.layout import FILE, YearFiles
 from reviewlake.operators.parsing import parse_product_lines, parse_review_lines
-from reviewlake.operators.ranking import best_per_key
+from reviewlake.operators.ranking import best_per_key, thin_out
 from reviewlake.operators.sizing import spread
 from reviewlake.sources.parquet import conform
 from reviewlake.sources.scratch import cached, workspace
@@ -55,7 +55,10 @@ def load_reviews(
     """Start the table with the ``fields`` of each review's best delivery, unless it exists."""
     if not table.exists:
         versions = _review_versions(deliveries, fields)
-        table.commit(best_per_key(versions, ["review_id"], _BEST_REVIEW))
+        files, salt = YearFiles(versions, F.year(cleaning.event_date())), F.hash("review_id")
+        assigned = files.assign(thin_out(versions, ["review_id"], _BEST_REVIEW, salt), salt)
+        best = best_per_key(files.gather(assigned), [FILE, "review_id"], _BEST_REVIEW)
+        table.commit(best.drop(FILE), arranged=True)
 
 
 def merge_review_lines(table: SnapshotTable, lines: DataFrame) -> list[int]:

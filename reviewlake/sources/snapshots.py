@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlake.functions.cleaning import FIRST_YEAR, LAST_YEAR
+from reviewlake.operators.layout import FILE, YearFiles
 from reviewlake.operators.ranking import best_per_key
 from reviewlake.operators.sizing import fits_broadcast
 from reviewlake.session import PARQUET_CODEC, UNFUSED_WIDE_ROWS, UNSORTED_WRITES, with_settings
@@ -153,7 +154,7 @@ class SnapshotTable:
         """Rewrite the partitions that have changes, with the same rows; return which they were."""
         changed = sorted(map(int, self._manifest["changes"]))
         if changed:
-            written = self._write(self._read(changed, [*self.schema.names, _PARTITION]))
+            written = self._write(self._compacted(), arranged=True)
             self._publish(None, **self._replacing(written))
         else:
             # A compaction that stopped just after its manifest has left views on superseded files.
@@ -263,7 +264,22 @@ class SnapshotTable:
             parts.append(_merged(_versions(old, new), columns, rule))
         return " UNION ALL ".join(parts)
 
-    def _write(self, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
+    def _compacted(self) -> DataFrame:
+        """The rows of the changed partitions, merged in the shuffle that lays out their files."""
+        folders, changes = self._manifest["folders"], self._manifest["changes"]
+        rule = MergeRule(**self._manifest["rule"])
+        versions = self.spark.sql(
+            _versions("{old}", "{new}"),
+            old=self._scan([folders[year] for year in changes]),
+            new=self._scan([folder for pending in changes.values() for folder in pending]),
+        )
+        key = F.xxhash64(*rule.key)
+        files = YearFiles(versions, F.col(_PARTITION), F.approx_count_distinct(key))
+        within_file = replace(rule, key=[FILE, *rule.key])
+        merged = _merged("SELECT * FROM {versions}", [*self.schema.names, _PARTITION], within_file)
+        return self.spark.sql(merged, versions=files.gather(files.assign(versions, key)))
+
+    def _write(self, rows: DataFrame, arranged: bool) -> dict[str, str]:
         """Store the rows in files of even size, and return the new folder of each partition."""
         folder = storage.NewFolder(self.spark, storage.child(self.path, "data"), "update")
         self._written.append(folder)

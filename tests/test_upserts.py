@@ -322,3 +322,19 @@ def test_many_changes_are_read_in_one_shuffle_that_leaves_other_rows_alone(spark
     with without_broadcast(spark):
         assert tuples(table.read()) == [(1, 1), (1, 2), (2, 7)]
         assert physical_plan(table.read()).count("Exchange") == 1
+
+
+def test_loading_and_compacting_each_move_the_texts_once(spark, tmp_path, bulky):
+    loaded, text_bytes = bulky
+    table = upserts.review_table(spark, str(tmp_path))
+    with without_broadcast(spark):
+        before = shuffled_bytes(spark)
+        upserts.load_reviews(table, reviews(spark, *loaded))
+        assert shuffled_bytes(spark) - before < 1.5 * text_bytes
+
+        upserts.merge_review_lines(table, file_of(spark, 1, {**loaded[0], "helpful_vote": 1}))
+        merged, before = tuples(table.read()), shuffled_bytes(spark)
+        assert table.compact() == [2015]
+        assert shuffled_bytes(spark) - before < 1.5 * text_bytes
+
+    assert tuples(table.read()) == merged
