@@ -48,11 +48,13 @@ def merge_to_csv(
     *,
     review_layout: schemas.Layout | None = schemas.BRONZE_REVIEWS,
     product_layout: schemas.Layout | None = schemas.BRONZE_PRODUCTS,
+    compress: bool = False,
 ) -> MergedExport:
     """Give every review its product's metadata and write the result, replacing an earlier export.
 
     A layout of None is inferred from the files. Both sources are checked in full first, so a
-    malformed line or a missing key leaves the earlier export as it was.
+    malformed line or a missing key leaves the earlier export as it was. The export repeats a
+    product's metadata for each of its reviews; ``compress`` packs its files with gzip.
     """
     require_paths(spark, reviews=reviews_path, products=products_path)
     reviews = _read_source(spark, "reviews", reviews_path, review_layout)
@@ -64,7 +66,8 @@ def merge_to_csv(
         product_count = products.count()
         merged = merge_reviews_metadata(reviews, products, review_counts=per_key)
         written = Observation()
-        write_csv(merged.observe(written, F.count("*").alias("rows")), output_path, replace=True)
+        counted = merged.observe(written, F.count("*").alias("rows"))
+        write_csv(counted, output_path, replace=True, compress=compress)
 
     shapes = {
         "reviews": (review_count, len(reviews.columns)),
@@ -110,7 +113,7 @@ def merge_landed_feeds(
         last = latest_products(products, *arrival)
         products = store(products.join(last, last.columns, "left_semi").drop(*arrival))
         merged = lookup_join(reviews, prefix_product_columns(products), MERGE_KEY)
-        write_csv(merged, lake.merged_csv, replace=True)
+        write_csv(merged, lake.merged_csv, replace=True, compress=True)
     return read_csv(spark, lake.merged_csv, merged.schema)
 
 

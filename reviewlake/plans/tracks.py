@@ -40,6 +40,7 @@ def run_mart_track(
         lake.merged_csv,
         review_layout={**schemas.BRONZE_REVIEWS, **schemas.OLDER_REVIEW_FIELDS},
         product_layout={**schemas.BRONZE_PRODUCTS, **schemas.OLDER_PRODUCT_FIELDS},
+        compress=True,
     )
     write_by_year(merged_to_silver(export.rows), lake.silver)
     build_marts(spark, root, database, replace=True)

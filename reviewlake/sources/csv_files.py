@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from reviewlake.sources.storage import writing_to
+from reviewlake.sources.storage import GZIPPED, writing_to
 
 _DIALECT = {
     "header": True,
@@ -24,14 +24,16 @@ _DIALECT = {
 ROWS_PER_FILE = 100_000
 
 
-def write_csv(rows: DataFrame, path: str, *, replace: bool = False) -> None:
+def write_csv(
+    rows: DataFrame, path: str, *, replace: bool = False, compress: bool = False
+) -> None:
     """Write a folder of CSV files with headers. Null and empty text both become an empty field."""
     flat = rows.withColumns(
         {field.name: F.to_json(field.name) for field in rows.schema if _is_nested(field)}
     )
     writer = flat.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
     with writing_to(path, rows, replace) as folder:
-        writer.options(**_DIALECT).csv(folder, emptyValue="")
+        writer.options(**_DIALECT, **(GZIPPED if compress else {})).csv(folder, emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

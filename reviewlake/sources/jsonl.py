@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.sources.storage import GZIPPED
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
@@ -49,6 +50,6 @@ def lacks_field(spark: SparkSession, path: str, name: str) -> bool:
     return having_field.isEmpty() and not lines.isEmpty()
 
 
-def write_jsonl(rows: DataFrame, path: str) -> None:
+def write_jsonl(rows: DataFrame, path: str, *, compress: bool = False) -> None:
     """Write one JSON object per row to a new folder, null fields included."""
-    rows.write.json(path, ignoreNullFields=False)
+    rows.write.options(**(GZIPPED if compress else {})).json(path, ignoreNullFields=False)

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 # What a table's folder holds: data files, partition folders, commit markers and checksums.
 _TABLE_ENTRY = re.compile(r"part-.*|.*\.(?:parquet|csv|crc)|\w+=.*|_.*|\.spark-staging-.*")
 
+# Writer options for compressed text. One task reads a whole gzip file, so files are kept small.
+GZIPPED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 100_000}
+
 
 class NewFolder:
     """A folder that this run makes under a name of its own: the only kind that is ever removed."""

@@ -83,6 +83,18 @@ def test_the_export_can_keep_fields_that_no_layout_declares(spark, tmp_path, fee
     assert tuples(export.rows, "main_category", "weight") == [("Audio", None)] * 2
 
 
+def test_the_bronze_csv_does_not_spell_out_a_product_for_each_review(spark, tmp_path, root):
+    description = " ".join(map(str, range(1000)))
+    sent = land(tmp_path / "r", "1.jsonl", *({**REVIEW, "text": str(n)} for n in range(200)))
+    known = land(tmp_path / "p", "1.jsonl", {**PRODUCT, "description": [description]})
+    tracks.run_mart_track(spark, sent, known, root, "packed")
+
+    stored = sum(file.stat().st_size for file in os.scandir(Lake(root).merged_csv))
+    assert stored < 200 * len(description) / 4
+    mart = marts.read_mart(spark, "packed", "category_year")
+    assert tuples(mart, "category", "reviews_cnt") == [("Audio", 200)]
+
+
 def test_bad_sources_leave_the_earlier_export_alone(spark, tmp_path, feeds, root):
     earlier = merge_to_csv(spark, *feeds, root)
     keyless = land(tmp_path / "keyless", "1.jsonl", {"asin": "A"})
