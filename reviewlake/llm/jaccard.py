@@ -8,8 +8,10 @@ trees' top level, which a join searches for the sets that must visit other pages
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ from reviewlake.sources.scratch import Store, materialize, workspace
 _WANTED_PAGES = 32
 _PAGE = ("hub", "page")
 _SET = ("node", "max_overlap", "anchor", "counts", "shingles")
+# What a set also carries while its links are counted.
+_TALLY = ("copies", "hubs", "root")
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,7 @@ class JaccardJoin:
         """
         with workspace(docs.sparkSession, "jaccard") as store:
             rows, sets = self._describe(docs, store)
-            totals = _link_totals(rows, sets, store(self._pairs(docs, sets, store)), store)
+            totals = _link_totals(sets, self._tallies(docs, sets, store))
             result = lookup_join(rows, store(totals), "set_id").select(
                 "doc_id",
                 F.coalesce("first.doc_id", "doc_id").alias("representative"),
@@ -112,12 +116,13 @@ class JaccardJoin:
             return materialize(result, "link-counts")
 
     def counted_components(self, docs: DataFrame) -> DataFrame:
-        """``components`` with the ``n_links`` of ``link_counts``, from one search for all links."""
+        """``components`` with the ``n_links`` of ``link_counts``, from one search."""
         with workspace(docs.sparkSession, "jaccard") as store:
             rows, sets = self._describe(docs, store)
-            pairs = store(self._pairs(docs, sets, store).select("a", "b"))
-            totals = _link_totals(rows, sets, pairs, store)
-            per_set = store(_set_leaders(sets, pairs, store).join(totals, "set_id"))
+            tallies = self._tallies(docs, sets, store)
+            edges = store(tallies.selectExpr("node AS a", "root AS b").where("a != b").distinct())
+            totals = _link_totals(sets, tallies)
+            per_set = store(_set_leaders(sets, edges, store).join(totals, "set_id"))
             result = lookup_join(rows, per_set, "set_id").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
@@ -150,6 +155,10 @@ class JaccardJoin:
             .distinct()
         )
 
+    def _tallies(self, docs: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+        """Per ``node`` and page, the rows ``near`` it there, and a ``root`` to which links lead."""
+        return self._search(docs, sets, store, every_link=True, tally=True)
+
     def _describe(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """Each row with the id and size of its set, and each filled set with its first row."""
 
@@ -160,17 +169,20 @@ class JaccardJoin:
         texts = docs.select("doc_id", _node(), "text")
         rows = store(with_text_columns(texts, "set_id bigint, size bigint", describe).drop("text"))
         filled = rows.where("size > 0")
-        sets = filled.groupBy("set_id", "size").agg(F.min(_seniority()).alias("first"))
+        sets = filled.groupBy("set_id", "size").agg(
+            F.min(_seniority()).alias("first"), F.count("*").alias("copies")
+        )
         return rows, store(sets.withColumn("node", F.col("first.node")))
 
     def _search(
-        self, docs: DataFrame, sets: DataFrame, store: Store, every_link: bool
+        self, docs: DataFrame, sets: DataFrame, store: Store, every_link: bool, tally: bool = False
     ) -> DataFrame:
         """The nodes, each once for every page that it was tried in, with what it met there.
 
         That is all its ``links`` or, unless ``every_link`` is set, an ``anchor`` to which links
         lead. Sets that are anchored to the hub at home then need not meet, so a large group of
-        near copies costs about one verification for each.
+        near copies costs about one verification for each. With ``tally``, each task counts the
+        links that it finds instead of listing them.
         """
         total = sets.agg(F.sum("size")).first()[0] or 0
         shared = shingles.shared_shingles(docs, self.shingle_words, total)
@@ -179,18 +191,21 @@ class JaccardJoin:
 
         hubs = seats.select(*_PAGE, "is_split", F.col("hub").alias("node")).distinct()
         nodes = seats.select(F.explode(F.array("node", "hub")).alias("node"))
+        seats = seats.unionByName(hubs, allowMissingColumns=True)
+        carried = (*_SET, *_TALLY) if tally else _SET
         members = (
-            seats.unionByName(hubs, allowMissingColumns=True)
+            (_seats_for_tally(seats, sets) if tally else seats)
             .join(self._vectors(docs, nodes), "node")
             .withColumn("anchor", F.col("node"))
-            .selectExpr(*_PAGE, "is_split", *_SET, "true AS probes", "true AS indexed")
+            .selectExpr(*_PAGE, "is_split", *carried, "true AS probes", "true AS indexed")
         )
-        at_home = store(self._join_within(members, _PAGE, every_link))
-        found = at_home.select("node", "anchor", "links")
+        within = self._tally_within if tally else partial(self._join_within, every_link=every_link)
+        at_home = store(within(members, _PAGE))
+        found = at_home.select("node", *(("root", "near") if tally else ("anchor", "links")))
         split = at_home.where("is_split AND node != hub")
         if split.where("anchor != hub").isEmpty():
             return found
-        away = self._join_within(self._visits(split, store), (*_PAGE, "party"), every_link)
+        away = within(self._visits(split, carried, store), (*_PAGE, "party"))
         return found.unionByName(store(away.select(*found.columns)))
 
     def _paginate(self, neighbours: DataFrame) -> DataFrame:
@@ -226,7 +241,7 @@ class JaccardJoin:
         described = with_text_columns(wanted, "counts array<int>, shingles binary", describe)
         return described.drop("text").dropDuplicates(["node"])
 
-    def _visits(self, members: DataFrame, store: Store) -> DataFrame:
+    def _visits(self, members: DataFrame, carried: tuple, store: Store) -> DataFrame:
         """Send each set that is not anchored to its hub to the other pages whose boxes it reaches.
 
         These strays travel in parties of about a page's size, and each party gets its own copy of
@@ -242,7 +257,7 @@ class JaccardJoin:
         handed_in = F.sum("strays").over(Window.partitionBy("hub").orderBy("host"))
         boxes = store(boxes.withColumn("party", F.ceil(handed_in)))
         parties = boxes.select("hub", F.col("host").alias("page"), "party")
-        strays = members.where(is_stray).select(*_SET, *_PAGE).join(parties, list(_PAGE))
+        strays = members.where(is_stray).select(*carried, *_PAGE).join(parties, list(_PAGE))
 
         minima = F.zip_with("counts", "top", lambda count, top: F.least(count, top))
         bound = F.least(_total(minima), "max_overlap")
@@ -250,7 +265,7 @@ class JaccardJoin:
             lookup_join(strays, boxes.select("hub", "host", "top", "smallest"), "hub", "inner")
             .where(F.col("host") != F.col("page"))
             .where(reaches(self._threshold, bound, _total(F.col("counts")), F.col("smallest")))
-            .select("hub", F.col("host").alias("page"), "party", *_SET)
+            .select("hub", F.col("host").alias("page"), "party", *carried)
         )
         hosts = members.join(visitors.select(*_PAGE, "party").distinct(), list(_PAGE))
         return visitors.selectExpr("*", "true AS probes", "false AS indexed").unionByName(
@@ -264,6 +279,27 @@ class JaccardJoin:
             lambda page: _join_page(page, threshold, every_link), layout
         )
 
+    def _tally_within(self, members: DataFrame, keys: tuple) -> DataFrame:
+        threshold = self._threshold
+        return members.groupBy(*keys).applyInArrow(
+            lambda page: _tally_page(page, threshold), f"{members.schema.toDDL()}, near bigint"
+        )
+
+
+def _seats_for_tally(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each seat with its set's number of ``copies``, all its ``hubs``, and itself as ``root``.
+
+    Two sets may meet at several hubs, and count each other only at the least. So that they do meet
+    there, a set takes the loosest of its bounds on the overlap to every seat; a hub has no bound.
+    """
+    is_hub = F.bool_or(F.col("node") == F.col("hub"))
+    per_node = seats.groupBy("node").agg(
+        F.collect_set("hub").alias("hubs"),
+        F.when(~is_hub, F.max("max_overlap")).alias("max_overlap"),
+    )
+    described = per_node.join(sets.selectExpr("node", "copies", "node AS root"), "node")
+    return seats.drop("max_overlap").join(described, "node")
+
 
 def _set_leaders(sets: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
     """Each ``set_id`` with its ``leader``, the first row among the sets that the edges reach."""
@@ -275,32 +311,65 @@ def _set_leaders(sets: DataFrame, edges: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _link_totals(rows: DataFrame, sets: DataFrame, pairs: DataFrame, store: Store) -> DataFrame:
+def _link_totals(sets: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each ``set_id`` with its ``first`` row, and the ``n_links`` that each of its rows has."""
-    counted = store(sets.join(rows.groupBy("set_id").count(), "set_id"))
-    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    near = (
-        lookup_join(ends, counted.selectExpr("node AS other", "count"), "other")
-        .groupBy("node")
-        .agg(F.sum("count").alias("near"))
-    )
-    links = F.col("count") - 1 + F.zeroifnull("near")
-    return counted.join(near, "node", "left").select("set_id", "first", links.alias("n_links"))
+    near = tallies.groupBy("node").agg(F.sum("near").alias("near"))
+    links = F.col("copies") - 1 + F.zeroifnull("near")
+    return sets.join(near, "node", "left").select("set_id", "first", links.alias("n_links"))
 
 
-def _join_page(page: pa.Table, threshold: Fraction, every_link: bool) -> pa.Table:
-    """Search the tree of a page's indexed sets for each probing one, and verify what it finds."""
-    hub, nodes = page["hub"][0].as_py(), page["node"].to_numpy()
-    anchors = page["anchor"].to_numpy().copy()
-    sets = _PageSets(Lists.from_binary(page["shingles"], np.uint64))
+def _candidates(page: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probing set of a page, with what it finds in the tree of the indexed ones."""
     points = page["counts"].combine_chunks().flatten().to_numpy().reshape(len(page), -1)
     sizes, limits = points.sum(axis=1), page["max_overlap"].to_pylist()
     indexed = np.flatnonzero(page["indexed"].to_numpy())
     tree = CountTree(points[indexed])
+    for probe in np.flatnonzero(page["probes"].to_numpy()):
+        yield probe, indexed[tree.search(points[probe], limits[probe] or sizes[probe], threshold)]
+
+
+def _unite(labels: np.ndarray, members: np.ndarray, hub: int) -> None:
+    """Give the groups of these members one label: the hub, if it is among theirs."""
+    joined = np.unique(labels[members])
+    if len(joined) > 1:
+        labels[np.isin(labels, joined)] = hub if hub in joined else joined[0]
+
+
+def _tally_page(page: pa.Table, threshold: Fraction) -> pa.Table:
+    """Verify a page's candidates, but keep only their number of rows and what they connect."""
+    hub, copies = page["hub"][0].as_py(), page["copies"].to_numpy()
+    roots, near = page["root"].to_numpy().copy(), np.zeros(len(page), np.int64)
+    contents = Lists.from_binary(page["shingles"], np.uint64)
+    sets, sizes = _PageSets(contents), contents.sizes
+    listed = page["hubs"].combine_chunks().cast(pa.list_(pa.int64()))
+    hubs = Lists.of_sizes(listed.flatten().to_numpy(), listed.value_lengths().to_numpy())
+    lesser = hubs.where(hubs.values < hub)
+    met_before = _PageSets(lesser)
+
+    for probe, others in _candidates(page, threshold):
+        others = others[others != probe]
+        if lesser.sizes[probe]:
+            others = others[met_before.overlaps(probe, others) == 0]
+        if len(others):
+            overlaps = sets.overlaps(probe, others)
+            linked = others[reaches(threshold, overlaps, sizes[probe], sizes[others])]
+            near[probe] = copies[linked].sum()
+            _unite(roots, np.append(linked, probe), hub)
+
+    page = page.set_column(page.column_names.index("root"), "root", pa.array(roots))
+    page = page.set_column(page.column_names.index("hubs"), "hubs", listed)
+    return page.append_column("near", pa.array(near))
+
+
+def _join_page(page: pa.Table, threshold: Fraction, every_link: bool) -> pa.Table:
+    """Search the tree of a page's indexed sets for each probing one, and verify what it finds."""
+    hub, nodes = page["hub"][0].as_py(), page["node"].to_numpy()
+    anchors = page["anchor"].to_numpy().copy()
+    contents = Lists.from_binary(page["shingles"], np.uint64)
+    sets, sizes = _PageSets(contents), contents.sizes
 
     links: list[list] = [[] for _ in nodes]
-    for probe in np.flatnonzero(page["probes"].to_numpy()):
-        waiting = indexed[tree.search(points[probe], limits[probe] or sizes[probe], threshold)]
+    for probe, waiting in _candidates(page, threshold):
         # The likeliest few come first, because one link can make all further ones needless.
         step = 1
         while len(waiting := waiting[anchors[waiting] != anchors[probe]]):
@@ -312,8 +381,7 @@ def _join_page(page: pa.Table, threshold: Fraction, every_link: bool) -> pa.Tabl
                 similarities = overlaps / (sizes[probe] + sizes[others] - overlaps)
                 links[probe] += zip(nodes[others[linked]], similarities[linked])
             elif linked.any():
-                joined = np.unique(anchors[np.append(others[linked], probe)])
-                anchors[np.isin(anchors, joined)] = hub if hub in joined else joined[0]
+                _unite(anchors, np.append(others[linked], probe), hub)
 
     link_type = pa.list_(pa.struct({"other": pa.int64(), "jaccard": pa.float64()}))
     page = page.set_column(page.column_names.index("anchor"), "anchor", pa.array(anchors))

@@ -10,7 +10,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from reviewlake.llm import batches
+from reviewlake.llm import batches, jaccard
 from reviewlake.llm.count_tree import CountTree
 from reviewlake.llm.jaccard import JaccardJoin
 from reviewlake.sources.scratch import workspace
@@ -115,6 +115,22 @@ def test_counted_components_equal_those_of_all_pairs(spark, rows):
     assert tuples(found) == corpus.in_order((*row, n) for row, n in zip(components(rows), links))
 
 
+def test_links_are_counted_across_pages_without_a_row_for_each(spark, rows, monkeypatch):
+    original = corpus.prose(random.Random(4), 100)
+    copies = corpus.numbered([f"{original} ending{n}" for n in range(300)])
+    rows = [*rows, *({**row, "doc_id": row["doc_id"] + 10_000} for row in copies)]
+    sets = [shingles(row["text"]) for row in rows]
+    links = [sum(bool(similar(own, other, 0.75)) for other in sets) - bool(own) for own in sets]
+    connect = mock.Mock(wraps=jaccard.connected_components)
+    edge_counts = []
+    connect.side_effect = lambda edges: edge_counts.append(edges.count()) or mock.DEFAULT
+    monkeypatch.setattr(jaccard, "connected_components", connect)
+
+    found = JaccardJoin(page_sets=16).counted_components(corpus.documents(spark, rows))
+    assert tuples(found) == corpus.in_order((*row, n) for row, n in zip(components(rows), links))
+    assert edge_counts[0] < 2 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = corpus.prose(random.Random(2), 50)
     listed = [(None, text), (7, f"{text} a"), (3, text), (3, text), (3, "other"), (4, ""), (5, "")]
